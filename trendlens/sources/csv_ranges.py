@@ -1,0 +1,157 @@
+"""Parts of CSV files that Spark's reader cannot address: a header alone, or a range of a large file.
+
+Spark reads a CSV file with line breaks in its fields in a single task, because a reader that starts in
+the middle cannot know whether it stands inside a quoted field. Here each range first works out how it
+would end in either case, a window chains those answers from the start of the file, and the ranges are
+then cut into records in parallel. Splitting records into fields is left to Spark.
+"""
+
+import io
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import islice
+from typing import BinaryIO
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from trendlens.session import shuffle_width
+
+# Tasks get this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_ROWS_PER_BATCH = 10_000
+
+
+def can_seek(folder: str) -> bool:
+    """Tell whether Arrow can open a fully qualified folder, which everything else here depends on."""
+    try:
+        system, location = _file_system(folder)
+        return system.get_file_info(location).type == FileType.Directory
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def header_lines(files: DataFrame, folder: str, escape: str) -> DataFrame:
+    """Return the ``header`` text of each ``file_name`` that has one, reading nothing else of the files."""
+    spread = files.select("file_name").repartition(shuffle_width(files.sparkSession), "file_name")
+    headers = _map_files(spread, folder, partial(_header, _record_pattern(escape)), "header binary")
+    return headers.withColumn("header", F.col("header").cast("string"))
+
+
+def record_texts(files: DataFrame, folder: str, escape: str, range_bytes: int, tasks: int) -> DataFrame:
+    """Return the text of every ``record`` after the header of files given by ``file_name`` and ``size``."""
+    pattern = _record_pattern(escape)
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes))
+    ranges = files.select("file_name", F.explode(starts).alias("start")).repartition(tasks, "file_name", "start")
+    endings = _map_files(
+        ranges, folder, partial(_endings, pattern, range_bytes), "start bigint, if_outside int, if_inside int"
+    )
+
+    # A range keeps the state, flips it, or sets it whatever it was. Count the flips since it was last set.
+    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    sets_state = F.col("if_outside") == F.col("if_inside")
+    last_set = F.last(F.when(sets_state, F.col("if_outside") - F.col("flips")), ignorenulls=True).over(earlier)
+    chained = (
+        endings.withColumn("flips", F.count_if(F.col("if_outside") > F.col("if_inside")).over(earlier))
+        .select("file_name", "start", ((F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2).alias("inside"))
+        .repartition(tasks, "file_name", "start")
+    )
+    records = _map_files(chained, folder, partial(_range_records, pattern, range_bytes), "record binary")
+    return records.withColumn("record", F.col("record").cast("string"))
+
+
+def _record_pattern(escape: str) -> re.Pattern[bytes]:
+    """Match one record with its line end. Only a quote that opens a field can hide commas and line ends."""
+    mark = re.escape(escape)
+    quoted = r'[^"]++|""' if escape == '"' else rf'[^"{mark}]++|{mark}.'
+    field = rf'(?:"(?:{quoted})*+"|(?!"))[^,\n]*+'
+    return re.compile(rf"{field}(?:,{field})*+\n".encode(), re.DOTALL)
+
+
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    scheme, _, location = folder.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+
+
+def _map_files(parts: DataFrame, folder: str, read: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """Call ``read(file, **other_columns)`` for each row with a ``file_name``, and gather what it yields."""
+    schema = StructType.fromDDL(f"file_name string, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, location = _file_system(folder)
+        for part in (row for batch in batches for row in batch.to_pylist()):
+            name = part.pop("file_name")
+            with io.BufferedReader(system.open_input_file(f"{location}/{name}")) as file:
+                found = iter(read(file, **part))
+                while rows := list(islice(found, _ROWS_PER_BATCH)):
+                    yield pa.record_batch([[name] * len(rows), *zip(*rows)], schema=arrow_schema)
+
+    return parts.mapInArrow(read_parts, schema)
+
+
+def _header(record: re.Pattern[bytes], file: BinaryIO) -> list[tuple[bytes]]:
+    """Read the first record of a file, which leaves the file just behind it."""
+    for line in file:
+        if text := line.removeprefix(_BYTE_ORDER_MARK).rstrip(b"\r\n"):
+            return [(_complete(record, text + b"\n", file).rstrip(b"\r\n"),)]
+    return []
+
+
+def _range_lines(record: re.Pattern[bytes], size: int, file: BinaryIO, start: int) -> bytes:
+    """Read the lines after the header that begin in a range, each with its line end."""
+    _header(record, file)
+    if start > file.tell():
+        file.seek(start - 1)
+        file.readline()
+    lines = file.read(max(start + size - file.tell(), 0))
+    if lines and not lines.endswith(b"\n"):
+        lines += file.readline().removesuffix(b"\n") + b"\n"
+    return lines
+
+
+def _cut(record: re.Pattern[bytes], lines: bytes) -> tuple[list[bytes], bytes]:
+    """Split lines into whole records and the rest, which is a record with a field still open."""
+    records, position = [], 0
+    while match := record.match(lines, position):
+        records.append(match[0])
+        position = match.end()
+    return records, lines[position:]
+
+
+def _complete(record: re.Pattern[bytes], text: bytes, file: BinaryIO) -> bytes:
+    """Read on until the record that ``text`` begins is closed."""
+    lines, closed = [text], record.match(text)
+    while not closed and (line := file.readline()):
+        lines.append(line)
+        closed = record.match(b'"' + line)
+    return b"".join(lines)
+
+
+def _endings(record: re.Pattern[bytes], size: int, file: BinaryIO, start: int) -> list[tuple[int, ...]]:
+    """Tell whether a range ends inside a quoted field, if it starts outside one and if it starts inside."""
+    lines = _range_lines(record, size, file, start)
+    return [(start, *(int(bool(_cut(record, opening + lines)[1])) for opening in (b"", b'"')))]
+
+
+def _range_records(
+    record: re.Pattern[bytes], size: int, file: BinaryIO, start: int, inside: int
+) -> Iterator[tuple[bytes]]:
+    """Yield the records that begin in a range, without blank lines."""
+    records, rest = _cut(record, b'"' * inside + _range_lines(record, size, file, start))
+    if rest and len(records) >= inside:
+        records.append(_complete(record, rest, file))
+    for text in records[inside:]:
+        if text := text.removesuffix(b"\n").removesuffix(b"\r"):
+            yield (text,)
