@@ -11,6 +11,9 @@ from trendlens.session import rows_per_task, shuffle_width
 # The longest run of copies that is built as one array.
 _LONGEST_RUN = 10_000
 
+# The elements of an array that one task pairs with those after them.
+_PORTION = 64
+
 
 def repeat_rows(rows: DataFrame, times: str, index: str | None = None) -> DataFrame:
     """Repeat each row as often as its column ``times`` says; ``index`` numbers the copies from 1.
@@ -28,6 +31,25 @@ def repeat_rows(rows: DataFrame, times: str, index: str | None = None) -> DataFr
     return runs.withColumn(index or "_copy", copy).drop("_from", "_copy")
 
 
+def ordered_pairs(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:
+    """Replace the array ``items`` by one row for each element, ``first``, and each later one, ``second``.
+
+    Meant for arrays that are already pruned and de-duplicated, and for an aggregate to follow, so that the
+    pairs are counted where they arise. A long array is worked off in portions that go to different tasks.
+    """
+    portions = (
+        rows.where(F.size(items) > 1)
+        .withColumn("_from", F.explode(F.sequence(F.lit(1), F.size(items) - 1, F.lit(_PORTION))))
+        .repartition(shuffle_width(rows.sparkSession), *rows.columns, "_from")
+    )
+    later = F.slice(items, F.col("_from") + F.col("_offset") + 1, F.size(items))
+    return (
+        portions.select("*", F.posexplode(F.slice(items, F.col("_from"), _PORTION)).alias("_offset", first))
+        .withColumn(second, F.explode(later))
+        .drop(items, "_from", "_offset")
+    )
+
+
 def matched_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_rows: str, right_rows: str
 ) -> DataFrame:

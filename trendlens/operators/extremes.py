@@ -19,6 +19,11 @@ def least_row(*columns: str) -> Column:
     return F.min(F.struct(*keys)).dropFields(*(f"_{name}_is_null" for name in columns))
 
 
+def leader(measure: str, name: str) -> Column:
+    """Aggregate: the ``name`` with the highest non-null integer ``measure``, ties by the lowest name."""
+    return F.min(F.struct(F.bitwise_not(measure), name))[name]
+
+
 def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
     """Keep all rows that reach their group's highest non-null ``measure``, ties and repeats included.
 

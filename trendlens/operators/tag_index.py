@@ -1,15 +1,20 @@
-"""The monthly index from tags to the videos that carry them."""
+"""Rows per tag, and the monthly index from tags to the videos that carry them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
-from trendlens.functions.tags import has_tags, tag_tokens
+from trendlens.functions.tags import has_tags, tag_set, tag_tokens
 
 MONTH = ["dataset", "month"]
 MONTH_TAG = [*MONTH, "tag"]
 
 
+def by_tag(rows: DataFrame) -> DataFrame:
+    """Replace the text ``tags`` by one row for each distinct non-empty ``tag`` in it."""
+    return rows.withColumn("tag", F.explode(tag_set(F.col("tags")))).drop("tags")
+
+
 def monthly_tag_texts(snapshots: DataFrame) -> DataFrame:
     """Return each month's distinct pairs of video and tags text. Works on a stream as well.
 

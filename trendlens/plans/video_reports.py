@@ -13,8 +13,7 @@ from trendlens.plans.report import Report
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
 from trendlens.sources.documents import Level, json_object
-
-COUNTERS = ["views", "likes", "dislikes"]
+from trendlens.sources.schema import COUNTERS
 
 
 def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:

@@ -55,13 +55,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, write them to a :func:`scratch_path` and return them as read from there."""
-    path = scratch_path(rows.sparkSession, "table")
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, and return them as read from there."""
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into a table at a :func:`scratch_path`."""
+    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that are materialized within the ``with`` block when it ends."""
