@@ -15,16 +15,18 @@ def by_tag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tag", F.explode(tag_set(F.col("tags")))).drop("tags")
 
 
+def dated_tag_texts(snapshots: DataFrame) -> DataFrame:
+    """Return the dataset, month, video and tags text of each snapshot that has a day and tags."""
+    tagged = snapshots.where(F.isnotnull("day") & has_tags(F.col("tags")))
+    return tagged.select("dataset", month_start("day").alias("month"), "video_id", "tags")
+
+
 def monthly_tag_texts(snapshots: DataFrame) -> DataFrame:
-    """Return each month's distinct pairs of video and tags text. Works on a stream as well.
+    """Return each month's distinct pairs of video and tags text.
 
     A video that keeps its tags counts once a month, however long it trends; a changed text counts again.
     """
-    return (
-        snapshots.where(F.col("day").isNotNull() & has_tags(F.col("tags")))
-        .select("dataset", month_start("day").alias("month"), "video_id", "tags")
-        .distinct()
-    )
+    return dated_tag_texts(snapshots).distinct()
 
 
 def tag_postings(texts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The reports with one record per period: each week's top category and each month's top tags."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import or_zero
@@ -48,7 +48,7 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
     """
     postings = tag_postings(materialize(monthly_tag_texts(snapshots)))
     uses = postings.groupBy(*MONTH_TAG).agg(F.count("*").alias("number_of_videos"))
-    winners = top_k(uses, MONTH, tag_order(), k, "tag_rank")
+    winners = top_k(uses, MONTH, largest_first("number_of_videos", "tag"), k, "tag_rank")
     months = materialize(
         join_on(period_spine(date_bounds(snapshots), "month", "month"), winners, MONTH, "left").withColumns(
             {name: or_zero(name) for name in ("tag_rank", "number_of_videos")}
@@ -71,11 +71,6 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
     return Report(3, "months", rows, levels)
 
 
-def tag_order() -> list[Column]:
-    """Return the order of a month's tags: the most used first, ties alphabetically."""
-    return largest_first("number_of_videos", "tag")
-
-
 def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
     """Add ``video_ids`` to a report's table. Documents list the same ids without building the array."""
     lists = members.groupBy(*key).agg(sorted_ids().alias("video_ids"))

@@ -1,24 +1,18 @@
 """The snapshot table, kept current from a feed of new, late and corrected records."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.dates import parse_day
 from trendlens.operators.extremes import greatest_row
 from trendlens.operators.joins import join_on
 from trendlens.operators.videos import VIDEO_DAY, sightings
 from trendlens.scratch import materialize, scratch_scope
-from trendlens.sources.schema import DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, to_snapshots
+from trendlens.sources.schema import DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason, to_snapshots
 from trendlens.sources.stored_table import StoredTable
 
 _ARRIVAL = ["received_at", "delivery_id"]
 
 
-def missing_key_reason() -> Column:
-    """Say why a record cannot be filed under a video and day: ``no_video_id``, ``bad_date`` or null."""
-    return F.when(F.isnull("video_id"), "no_video_id").when(parse_day("trending_date").isNull(), "bad_date")
-
-
 class SnapshotTable:
     """Snapshots in ``<folder>/snapshots``, and the deliveries that were rejected in ``<folder>/quarantine``.
 
@@ -55,7 +49,7 @@ class SnapshotTable:
 
     def _changes(self, winners: DataFrame) -> DataFrame:
         stored = (
-            join_on(self.snapshots.read(), winners.select(VIDEO_DAY), VIDEO_DAY, "left_semi")
+            self.snapshots.matching(winners, VIDEO_DAY)
             .groupBy(*VIDEO_DAY)
             .agg(
                 F.bool_or(F.col("action") != "inserted").alias("was_loaded"),

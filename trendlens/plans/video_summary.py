@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.extremes import greatest_row
-from trendlens.operators.joins import join_on
 from trendlens.operators.videos import VIDEO
 from trendlens.scratch import materialize, scratch_scope
 from trendlens.sources.stored_table import StoredTable
@@ -34,8 +33,7 @@ class VideoSummary:
             return
         with scratch_scope(snapshots.sparkSession):
             batch = materialize(summarise_videos(snapshots))
-            stored = join_on(self.table.read(), batch.select(VIDEO), VIDEO, "left_semi")
-            self.table.upsert(_combine(stored.unionByName(batch)), label)
+            self.table.upsert(_combine(self.table.matching(batch, VIDEO).unionByName(batch)), label)
 
 
 def summarise_videos(snapshots: DataFrame) -> DataFrame:

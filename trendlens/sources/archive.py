@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from trendlens.files import FileInfo, list_files, literal_path, qualified
 from trendlens.functions.counters import parse_integer
 from trendlens.functions.dates import parse_day
-from trendlens.functions.names import DATASET_SUFFIX, dataset_of, lies_directly_in, source_file_name
+from trendlens.functions.names import (
+    DATASET_SUFFIX,
+    dataset_of,
+    lies_directly_in,
+    region_of,
+    source_file_name,
+)
 from trendlens.operators.joins import join_on
 from trendlens.scratch import materialize
 from trendlens.session import csv_range_bytes
@@ -181,6 +187,12 @@ class Archive:
         return ", ".join(f"{name} string" for name in self._field_names())
 
 
+def load_archive(spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAPE) -> DataFrame:
+    """Read a folder into typed rows with their ``dataset`` and ``region``, under the files' column names."""
+    snapshots = Archive(spark, folder, escape).snapshots().withColumnRenamed("day", "trending_date")
+    return snapshots.select("dataset", region_of("dataset").alias("region"), *SNAPSHOT_COLUMNS)
+
+
 def _header_names(header: Column) -> Column:
     names = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit('("[^"]*"|[^,]*),'), 1)
     return F.transform(names, lambda name: F.regexp_replace(name, r'\A"([^"]*)"\z', "$1"))

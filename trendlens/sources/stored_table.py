@@ -66,6 +66,13 @@ class StoredTable:
         untouched = join_on(rows, changes.select(self._key), self._key, "left_anti")
         return untouched.unionByName(current.where(~F.col("_deleted")).select(rows.columns))
 
+    def matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Return the rows that agree in ``columns`` with some row of a materialized ``batch``.
+
+        If the batch is small enough to broadcast, the table is scanned but not shuffled.
+        """
+        return join_on(self.read(), batch.select(*columns), columns, "left_semi")
+
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
         self._commit("replace", rows, label)
