@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -13,10 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendlens.session import ROWS_PER_TASK
-from trendlens.sources.schema import RECORD_SCHEMA, to_snapshots
+from trendlens.sources.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS, to_snapshots
 
 TABLES = ("trending_snapshots", "snapshot_feed", "archive_files", "category_files")
 
+# A CSV header, one record under it, and that record as loaded.
+HEADER = ",".join(SNAPSHOT_COLUMNS)
+ROW = "a,24.05.02,T,X,10,t,5,4,3,D"
+LOADED = ("a", date(2024, 2, 5), "T", "X", 10, "t", 5, 4, 3, "D")
+
 # Settings under which a few dozen rows count as a hot group and no side of a join is small.
 AS_IF_LARGE = {ROWS_PER_TASK: "9", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -70,10 +77,35 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """Compare a result with that of a statement, and return their number of rows."""
     columns, expected = run_sql(statement, data_dir)
     assert result.columns == columns
     assert_same_rows(result.toArrow().to_pylist(), expected)
+    return len(expected)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
+def file_states(folder: Path) -> dict[Path, int]:
+    """Return the modification time of every file below a folder."""
+    states = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert states
+    return states
+
+
+def read_json_documents(folder: Path) -> dict[tuple[str, int], dict]:
+    """Parse the documents of an output folder without Spark, by dataset and report number."""
+    documents = {}
+    for place in folder.glob("dataset=*/report=*"):
+        dataset, report = (unquote(name.partition("=")[2]) for name in place.parts[-2:])
+        documents[dataset, int(report)] = json.loads(b"".join(map(Path.read_bytes, sorted(place.glob("part-*")))))
+    return documents
 
 
 def _plain(value):

@@ -123,7 +123,7 @@ def month_end_ranking(snapshots: DataFrame, k: int = 20) -> DataFrame:
     same months are added up first, so that channels and not videos are repeated for each month.
     """
     video_month = [*VIDEO, "month"]
-    seen = sightings(snapshots).withColumn("month", month_start("day"))
+    seen = snapshots.dropna(subset="video_id").withColumn("month", month_start("day"))
     closing = materialize(
         rows_at_max(seen, video_month, "day")
         .groupBy(*video_month, "channel_title")

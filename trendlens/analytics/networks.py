@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.names import is_whole_video_id
 from trendlens.operators.baskets import tag_links
-from trendlens.operators.communities import communities, strengths
+from trendlens.operators.communities import communities
 from trendlens.operators.extremes import leader
-from trendlens.operators.graphs import chained, connected_components, iterated, spread
+from trendlens.operators.graphs import chained, connected_components
 from trendlens.operators.joins import join_on
+from trendlens.operators.ranking import largest_first
 from trendlens.operators.tag_index import by_tag
+from trendlens.operators.walks import iterated, spread, walk_nodes, walk_steps, with_scores
 from trendlens.scratch import materialize
 
 # The chance that a random walk follows a link and does not start anew.
@@ -44,16 +46,15 @@ def channel_aliases(snapshots: DataFrame) -> DataFrame:
 def central_tags(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
     """Return the weighted PageRank ``score`` of every tag in the graph of tags that are used together."""
     links = tag_links(snapshots)
-    tags = materialize(strengths(links))
+    tags = walk_nodes(links)
+    steps = walk_steps(links, tags, tags)
     uniform = 1 / max(tags.count(), 1)
-    share = (F.col("weight") / F.col("strength")).alias("share")
-    steps = materialize(join_on(links, tags, ["node"]).select("node", "neighbour", share))
 
     def step(scores: DataFrame) -> DataFrame:
         return spread(scores, steps).withColumn("score", (1 - DAMPING) * uniform + DAMPING * F.col("score"))
 
-    scores = iterated(tags.select("node", F.lit(uniform).alias("score")), step, iterations, cut_every=10)
-    return join_on(tags, scores, ["node"]).withColumnRenamed("node", "tag")
+    scores = iterated(tags.withColumn("score", F.lit(uniform)), step, iterations, cut_every=10)
+    return with_scores(tags, scores).select(F.col("node").alias("tag"), "links", "strength", "score")
 
 
 def tag_themes(snapshots: DataFrame) -> DataFrame:
@@ -66,27 +67,20 @@ def tag_themes(snapshots: DataFrame) -> DataFrame:
 def related_channels(snapshots: DataFrame, iterations: int = 10) -> DataFrame:
     """Score every tagged channel by a random walk through shared tags from the one that trends most."""
     texts = materialize(snapshots.dropna(subset="channel_title").groupBy("channel_title", "tags").count())
-    links = materialize(by_tag(texts.drop("count")).distinct())
-    rows = texts.groupBy("channel_title").agg(F.sum("count").alias("rows"))
-    channels = materialize(join_on(links.groupBy("channel_title").count(), rows, ["channel_title"]))
-    source = channels.agg(leader("rows", "channel_title")).first()[0]
-    to_tags = _even_steps(links.select("channel_title", "tag"))
-    to_channels = _even_steps(links.select("tag", "channel_title"))
+    uses = materialize(by_tag(texts.drop("count")).distinct())
+    outward = uses.select("channel_title", "tag", F.lit(1)).toDF("node", "neighbour", "weight")
+    inward = outward.toDF("neighbour", "node", "weight")
+    channels, tags = walk_nodes(outward), walk_nodes(inward)
+    to_tags, to_channels = walk_steps(outward, channels, tags), walk_steps(inward, tags, channels)
 
-    is_source = F.col("node") == F.lit(source)
+    rows = texts.groupBy(F.col("channel_title").alias("node")).agg(F.sum("count").alias("rows"))
+    source = channels.join(rows, "node").orderBy(*largest_first("rows", "node")).first()
+    is_source = F.col("id") == F.lit(source and source.id)
 
     def step(scores: DataFrame) -> DataFrame:
-        restart = F.when(is_source, 1 - DAMPING).otherwise(0.0)
-        return spread(spread(scores, to_tags), to_channels).withColumn("score", restart + DAMPING * F.col("score"))
+        score = F.when(is_source, 1 - DAMPING).otherwise(0.0) + DAMPING * F.col("score")
+        return spread(spread(scores, to_tags), to_channels).withColumn("score", score)
 
-    nodes = channels.select("channel_title", "count").toDF("node", "tags").withColumn("is_source", is_source)
-    start = nodes.where("is_source").select("node", F.lit(1.0).alias("score"))
-    scores = iterated(start, step, iterations, cut_every=5)
-    return join_on(nodes, scores, ["node"], "left").fillna({"score": 0.0}).withColumnRenamed("node", "channel_title")
-
-
-def _even_steps(links: DataFrame) -> DataFrame:
-    """Turn links from a first to a second column into steps in which a node splits its score evenly."""
-    steps = links.toDF("node", "neighbour")
-    shares = steps.groupBy("node").agg((1 / F.count("*")).alias("share"))
-    return materialize(join_on(steps, shares, ["node"]))
+    scores = iterated(channels.where(is_source).withColumn("score", F.lit(1.0)), step, iterations, cut_every=5)
+    scored = with_scores(channels, scores).select("node", "links", is_source, "score")
+    return scored.toDF("channel_title", "tags", "is_source", "score")

@@ -9,6 +9,7 @@ from trendlens.functions.names import is_whole_video_id
 from trendlens.functions.text import digest, is_blank
 from trendlens.operators.joins import join_on
 from trendlens.operators.periods import date_bounds
+from trendlens.operators.skew import salted_join
 from trendlens.operators.videos import VIDEO_DAY, sightings
 from trendlens.scratch import materialize
 from trendlens.sources.schema import COUNTERS, NUMBER_COLUMNS, SNAPSHOT_COLUMNS
@@ -73,7 +74,7 @@ def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
         return F.when(some_null | (F.min(name) != F.max(name)), name)
 
     return (
-        join_on(narrow, repeated, VIDEO_DAY)
+        salted_join(narrow, repeated, VIDEO_DAY)
         .distinct()
         .groupBy(*VIDEO_DAY, "copies")
         .agg(

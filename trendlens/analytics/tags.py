@@ -8,6 +8,7 @@ from trendlens.functions.tags import fold_tag, tag_set
 from trendlens.operators.extremes import greatest_row, leader
 from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import largest_first, top_k
+from trendlens.operators.skew import salted_join
 from trendlens.operators.tag_index import (
     MONTH,
     MONTH_TAG,
@@ -55,9 +56,9 @@ def most_viewed(snapshots: DataFrame, k: int = 20) -> DataFrame:
         sightings(snapshots.dropna(subset="views"))
         .groupBy(*VIDEO)
         .agg(greatest_row("day", "views", "tags", "channel_title").alias("latest"))
-        .select(*VIDEO, "latest.*")
+        .select(*VIDEO, "latest.views", "latest.channel_title", tag_set(F.col("latest.tags")).alias("tags"))
     )
-    uses = by_tag(materialize(videos))
+    uses = materialize(videos).withColumn("tag", F.explode("tags"))
     totals = uses.groupBy("dataset", "tag").agg(F.sum("views").alias("total_views"), F.count("*").alias("videos"))
     winners = materialize(top_k(totals, ["dataset"], largest_first("total_views", "tag"), k, "tag_rank"))
     return (
@@ -128,7 +129,7 @@ def edits(snapshots: DataFrame) -> DataFrame:
         .where(F.isnotnull("previous_day") & ~F.col("repeats").eqNullSafe(True))
         .select(*VIDEO_DAY, "previous_day", F.explode(F.array("day", "previous_day")).alias("seen"))
     )
-    texts = join_on(tagged.withColumnRenamed("day", "seen"), suspects, [*VIDEO, "seen"])
+    texts = salted_join(tagged.withColumnRenamed("day", "seen"), suspects, [*VIDEO, "seen"])
     is_today = F.col("seen") == F.col("day")
     tags = (
         by_tag(texts)

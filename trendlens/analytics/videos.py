@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS
-from trendlens.operators.extremes import greatest_row
+from trendlens.operators.extremes import greatest_row, rows_at_max
 from trendlens.operators.joins import join_on
-from trendlens.operators.ranking import ascending, descending, running_total, top_k
+from trendlens.operators.ranking import ascending, running_total
+from trendlens.operators.skew import salted_join
 from trendlens.operators.videos import (
     CATEGORY,
     VIDEO,
     VIDEO_DAY,
-    peak_ratios,
+    latest_rows,
     rated_rows,
     sightings,
     video_days,
@@ -51,9 +52,7 @@ def histories(snapshots: DataFrame) -> DataFrame:
 
 def current_state(snapshots: DataFrame, categories: DataFrame) -> DataFrame:
     """Return all rows on each video's latest day, with category names and their number, ``rows_on_day``."""
-    seen = sightings(snapshots)
-    days = seen.groupBy(*VIDEO_DAY).agg(F.count("*").alias("rows_on_day"))
-    latest = join_on(seen, top_k(days, VIDEO, descending("day"), 1, "_rank"), VIDEO_DAY)
+    latest = latest_rows(snapshots).withColumnRenamed("ties", "rows_on_day")
     attributes = ["title", "channel_title", "category_id", "category_name", "views", "likes", "dislikes"]
     return with_category_name(latest, categories).select(*VIDEO_DAY, *attributes, "rows_on_day")
 
@@ -101,15 +100,14 @@ def rating_peaks(snapshots: DataFrame, min_views: int = POPULAR_VIEWS) -> DataFr
 
     ``percentile`` is the share of the category's videos whose peak is no higher.
     """
-    rated = rated_rows(snapshots, min_views)
-    peaks = materialize(peak_ratios(rated))
-    histogram = materialize(peaks.groupBy(*CATEGORY, "ratio").count())
+    video = [*CATEGORY, "video_id"]
+    peak_rows = materialize(
+        rows_at_max(rated_rows(snapshots, min_views), video, "ratio").select(*video, "day", "title", "views", "ratio")
+    )
+    histogram = materialize(peak_rows.groupBy(*CATEGORY, "ratio").agg(F.count_distinct("video_id").alias("count")))
     sizes = materialize(histogram.groupBy(*CATEGORY).agg(F.sum("count").alias("videos")))
     counted = running_total(histogram, CATEGORY, ascending("ratio"), F.col("count"), "no_higher")
     percentiles = join_on(counted, sizes, CATEGORY).select(
         *CATEGORY, "ratio", (F.col("no_higher") / F.col("videos")).alias("percentile")
     )
-    peak_rows = join_on(rated, peaks, [*CATEGORY, "video_id", "ratio"], "left_semi")
-    return join_on(peak_rows, percentiles, [*CATEGORY, "ratio"]).select(
-        *CATEGORY, "video_id", "day", "title", "views", "ratio", "percentile"
-    )
+    return salted_join(peak_rows, percentiles, [*CATEGORY, "ratio"])

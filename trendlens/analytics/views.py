@@ -9,6 +9,7 @@ from trendlens.operators.extremes import least_row
 from trendlens.operators.growth import VIDEO_WEEK
 from trendlens.operators.joins import join_on
 from trendlens.operators.quantiles import lower_medians
+from trendlens.operators.skew import salted_join
 from trendlens.operators.videos import VIDEO_DAY, sightings, video_days, video_timeline
 from trendlens.scratch import materialize
 
@@ -41,7 +42,7 @@ def weekly_growth_pairs(snapshots: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.array("first_day", "last_day")))
     )
     # The id lets exact copies of a row fall into different tiles of the join.
-    ends = materialize(join_on(seen, spans, VIDEO_DAY).withColumn("id", F.monotonically_increasing_id()))
+    ends = materialize(salted_join(seen, spans, VIDEO_DAY).withColumn("id", F.monotonically_increasing_id()))
 
     def side(end: str, *columns: str) -> DataFrame:
         own = [F.col(name).alias(f"{end}_{name}") for name in ("id", "views")]

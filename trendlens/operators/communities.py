@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.graphs import chained, connected_components, relabelled
+from trendlens.operators.graphs import chained, connected_components, relabelled, strengths
 from trendlens.operators.joins import join_on
 from trendlens.scratch import materialize
 
@@ -13,11 +13,6 @@ from trendlens.scratch import materialize
 _MOVING_PERCENT = 70
 
 
-def strengths(links: DataFrame) -> DataFrame:
-    """Return each ``node``'s number of ``links`` and their summed weight, its ``strength``."""
-    return links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
-
-
 def communities(links: DataFrame, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
     """Return each ``node`` with its ``strength`` and the ``label`` of its community, which is connected.
 

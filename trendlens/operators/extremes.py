@@ -1,11 +1,13 @@
-"""The rows at the top or bottom of each group, found by aggregation so that hot groups shrink map-side."""
+"""The rows at the top or bottom of each group, found without gathering a hot group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on
+from trendlens.operators.skew import hot_keys
+from trendlens.scratch import materialize
 
 
 def greatest_row(*columns: str) -> Column:
@@ -25,11 +27,22 @@ def leader(measure: str, name: str) -> Column:
 
 
 def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
-    """Keep all rows that reach their group's highest non-null ``measure``, ties and repeats included.
+    """Keep all rows that reach their group's highest non-null ``measure``, and add their number, ``ties``.
 
-    A window would send a whole group to one task. Here the measure is part of the join key, which spreads
-    a hot group, and adaptive execution splits what remains of it.
+    Ordinary groups are ranked in a window. The peaks of hot groups are aggregated and joined back, so that
+    their rows are filtered where they lie. The group columns are read an extra time.
     """
-    measured = rows.where(F.col(measure).isNotNull())
-    peaks = measured.groupBy(*group).agg(F.max(measure).alias(measure))
-    return join_on(measured, peaks, [*group, measure], "left_semi")
+    hot = hot_keys(rows, group)
+    measured = rows.where(F.isnotnull(measure))
+    ordinary = measured if hot is None else join_on(measured, hot, group, "left_anti")
+    highest_first = Window.partitionBy(*group).orderBy(F.desc(measure))
+    top_rows = (
+        ordinary.withColumn("_rank", F.rank().over(highest_first))
+        .where(F.col("_rank") == 1)
+        .select(*rows.columns, F.count("*").over(highest_first).alias("ties"))
+    )
+    if hot is None:
+        return top_rows
+    levels = join_on(measured, hot, group, "left_semi").groupBy(*group, measure).agg(F.count("*").alias("ties"))
+    peaks = levels.groupBy(*group).agg(greatest_row(measure, "ties").alias("peak")).select(*group, "peak.*")
+    return top_rows.unionByName(join_on(measured, materialize(peaks), [*group, measure]))

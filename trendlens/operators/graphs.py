@@ -1,4 +1,4 @@
-"""Iterative algorithms on a graph given as rows of ``node`` and ``neighbour``.
+"""Connected components and relabelling, on a graph given as rows of ``node`` and ``neighbour``.
 
 Every iteration is a join and an aggregate, so a hub's links are never gathered in one place, and
 intermediate results are written tables, so plans stay short and outlive executors.
@@ -22,6 +22,11 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *links.drop("node", "neighbour").columns)
 
 
+def strengths(links: DataFrame) -> DataFrame:
+    """Return each ``node``'s number of ``links`` and their summed weight, its ``strength``."""
+    return links.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("strength"))
+
+
 def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each link by their ``label`` in ``labels``, which has one row per ``node``."""
     for end in ("node", "neighbour"):
@@ -63,19 +68,3 @@ def connected_components(links: DataFrame) -> DataFrame:
     for earlier in reversed(contractions):
         labels = chained(earlier, labels)
     return materialize(labels)
-
-
-def spread(scores: DataFrame, steps: DataFrame) -> DataFrame:
-    """Pass each node's ``score`` on to its neighbours, in the ``share`` that each row of ``steps`` gives."""
-    received = join_on(steps, scores, ["node"]).groupBy(F.col("neighbour").alias("node"))
-    return received.agg(F.sum(F.col("score") * F.col("share")).alias("score"))
-
-
-def iterated(start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:
-    """Apply ``step`` a number of times. Steps between two lineage cuts share one shuffle of their links."""
-    state = start
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % cut_every == 0 or done == times:
-            state = materialize(state)
-    return state

@@ -81,7 +81,7 @@ def running_total(
         .select(*group, "_slice", F.sum("_weight").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    local = sliced.withColumn(name, within("_slice", *group))
+    local = sliced.repartitionById(slices, "_slice").withColumn(name, within("_slice", *group))
     return (
         join_on(local, F.broadcast(offsets), [*group, "_slice"], "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))

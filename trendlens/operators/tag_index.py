@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
-from trendlens.functions.tags import has_tags, tag_set, tag_tokens
+from trendlens.functions.tags import has_tags, tag_tokens
 
 MONTH = ["dataset", "month"]
 MONTH_TAG = [*MONTH, "tag"]
 
 
 def by_tag(rows: DataFrame) -> DataFrame:
-    """Replace the text ``tags`` by one row for each distinct non-empty ``tag`` in it."""
-    return rows.withColumn("tag", F.explode(tag_set(F.col("tags")))).drop("tags")
+    """Replace the text ``tags`` by one row for each non-empty ``tag`` in it, repeats included."""
+    return rows.withColumn("tag", F.explode(tag_tokens(F.col("tags")))).where(F.col("tag") != "").drop("tags")
 
 
 def dated_tag_texts(snapshots: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def video_timeline() -> WindowSpec:
 
 
 def latest_rows(snapshots: DataFrame) -> DataFrame:
-    """Keep all rows on each video's latest day in its dataset, repeats included."""
+    """Keep all rows on each video's latest day in its dataset, repeats included; ``ties`` counts them."""
     return rows_at_max(snapshots.where(F.col("video_id").isNotNull()), VIDEO, "day")
 
 

@@ -23,7 +23,8 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{SNAPSHOT_SCHEMA}, delivery_id bigint, received_at timestamp, action string"
         self.snapshots = StoredTable(spark, f"{folder}/snapshots", schema, key=VIDEO_DAY)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", f"{DELIVERY_SCHEMA}, reason string")
+        rejected = f"{DELIVERY_SCHEMA}, reason string"
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, key=["delivery_id"])
 
     def load(self, snapshots: DataFrame) -> None:
         """Write the starting table."""
@@ -37,7 +38,7 @@ class SnapshotTable:
         boundaries matter. Only the key columns of the table are read, and only the changes are written.
         """
         rejected = deliveries.withColumn("reason", missing_key_reason()).dropna(subset="reason")
-        self.quarantine.append(rejected, label)
+        self.quarantine.upsert(rejected, label)
         if self.snapshots.has(label):
             return
         usable = sightings(to_snapshots(deliveries))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.trendlens.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 500_000
+DEFAULT_ROWS_PER_TASK = 200_000
 CSV_RANGE_BYTES = "spark.trendlens.csvRangeBytes"
 DEFAULT_CSV_RANGE_BYTES = 32 * 1024 * 1024
 

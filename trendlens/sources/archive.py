@@ -86,7 +86,7 @@ class Archive:
         self._can_seek = csv_ranges.can_seek(self._folder)
         self._headers = materialize(self._read_headers())
         self._width, rejected = self._headers.agg(
-            F.greatest(F.max("width"), F.lit(1)), F.count_if(F.size("missing") > 0)
+            F.greatest(F.max("width"), F.lit(len(SNAPSHOT_COLUMNS))), F.count_if(F.size("missing") > 0)
         ).first()
         if rejected:
             first = {row.file_name: row.missing for row in self.rejected().take(_NAMES_LOGGED)}
@@ -161,10 +161,14 @@ class Archive:
     def _read_whole(self, largest: float) -> DataFrame:
         # With a column to prune the parser pads and cuts records itself, rather than treat them as malformed.
         schema = f"{self._field_schema()}, _unused string"
+        names = self._field_names()
+        # The parser takes a file's line end from its first line. Where CRLF lines follow LF ones, the
+        # carriage return stays on the last field, or makes a record of a blank line.
+        is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
         return (
             self._scan("csv", schema, header=True, multiLine=True, escape=self._escape)
-            .where(F.col("_metadata.file_size") <= largest)
-            .select(source_file_name().alias("file_name"), *self._field_names())
+            .where((F.col("_metadata.file_size") <= largest) & ~is_blank_line)
+            .select(source_file_name().alias("file_name"), *map(_without_line_end, names, [*names[1:], None]))
         )
 
     def _read_in_ranges(self, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
@@ -193,6 +197,12 @@ def load_archive(spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAP
     return snapshots.select("dataset", region_of("dataset").alias("region"), *SNAPSHOT_COLUMNS)
 
 
+def _without_line_end(field: str, next_field: str | None) -> Column:
+    is_last = F.isnull(next_field) if next_field else F.lit(True)
+    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+    return F.when(is_last & F.col(field).endswith("\r"), shortened).otherwise(F.col(field)).alias(field)
+
+
 def _header_names(header: Column) -> Column:
     names = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit('("[^"]*"|[^,]*),'), 1)
     return F.transform(names, lambda name: F.regexp_replace(name, r'\A"([^"]*)"\z', "$1"))

@@ -22,24 +22,22 @@ def read_category_folder(spark: SparkSession, folder: str) -> DataFrame:
     The first item with an id gives its ``category_name`` and ``position``, and ``listings`` counts the
     items with that id. Items without an id, and files that are not valid JSON, give no rows.
     """
-    return _lookup_table(
-        spark.read.options(pathGlobFilter=f"*{CATEGORY_SUFFIX}", recursiveFileLookup=True, **_STRICT_JSON)
-        .json(literal_path(folder), CATEGORY_FILE_SCHEMA, multiLine=True)
+    return parse_category_files(
+        spark.read.options(pathGlobFilter=f"*{CATEGORY_SUFFIX}", recursiveFileLookup=True)
+        .text(literal_path(folder), wholetext=True)
         .where(lies_directly_in(qualified(spark, folder)))
-        .select(source_file_name().alias("file_name"), "items")
+        .select(source_file_name().alias("file_name"), F.col("value").alias("content"))
     )
 
 
 def parse_category_files(files: DataFrame) -> DataFrame:
     """Like :func:`read_category_folder`, for files given as rows of ``file_name`` and ``content``."""
-    document = F.from_json("content", CATEGORY_FILE_SCHEMA, _STRICT_JSON)
-    return _lookup_table(files.select("file_name", document["items"].alias("items")))
-
-
-def _lookup_table(documents: DataFrame) -> DataFrame:
+    # Spark's parser stops at the end of the first value; inside an array it must read on and meets any rest.
+    is_one_document = F.json_array_length(F.concat(F.lit("["), "content", F.lit(", null]"))) == 2
+    items = F.from_json("content", CATEGORY_FILE_SCHEMA, _STRICT_JSON)["items"]
     return (
-        documents.where(F.col("file_name") == category_file_of("file_name"))
-        .select(region_of("file_name").alias("region"), F.posexplode("items").alias("index", "item"))
+        files.where((F.col("file_name") == category_file_of("file_name")) & is_one_document)
+        .select(region_of("file_name").alias("region"), F.posexplode(items).alias("index", "item"))
         .where(F.col("item.id").isNotNull())
         .groupBy("region", F.col("item.id").alias("category_key"))
         .agg(

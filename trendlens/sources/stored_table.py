@@ -88,7 +88,7 @@ class StoredTable:
         """Let ``rows`` replace all stored rows of their keys; those matching ``delete_where`` only delete."""
         if not self._key:
             raise ValueError("A table without a key cannot take upserts.")
-        deleted = F.lit(False) if delete_where is None else delete_where
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         version = F.lit(len(self._commits))
         self._commit("upsert", rows, label, version.alias("_version"), deleted.alias("_deleted"))
         live = self._commits[self._generations()[-1] :]
