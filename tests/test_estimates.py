@@ -51,7 +51,9 @@ def test_quantiles_occur_and_are_within_half_a_percent_of_rank(spark, data_dir):
 
 
 def test_heavy_tags_are_found_among_more_tags_than_the_sketch_has_counters(spark):
-    texts = [[f"rare {n}-{i}" for i in range(30)] + [f"tag {i}" for i in range(1, 40) if n % i == 0] for n in range(4000)]
+    texts = [
+        [f"rare {n}-{i}" for i in range(30)] + [f"tag {i}" for i in range(1, 40) if n % i == 0] for n in range(4000)
+    ]
     truth = Counter(tag for text in texts for tag in text)
     records = [record(tags="|".join(text)) for text in texts] + [record(dataset="GBvideos", tags="|")]
     found = tuples(heavy_tags(snapshots_of(spark, records).coalesce(2)), "tag", "tokens", "estimate")

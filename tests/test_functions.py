@@ -39,7 +39,8 @@ def test_periods_cover_both_ends(spark):
     first, last = [date(2023, 12, 31)], F.lit(date(2024, 1, 8))
     mondays = [date(2023, 12, 25), date(2024, 1, 1), date(2024, 1, 8)]
     assert evaluate(spark, lambda x: period_starts(x, last, "week"), first, "date") == [mondays]
-    assert evaluate(spark, lambda x: period_starts(x, last, "month"), first, "date") == [[date(2023, 12, 1), mondays[1]]]
+    months = [date(2023, 12, 1), date(2024, 1, 1)]
+    assert evaluate(spark, lambda x: period_starts(x, last, "month"), first, "date") == [months]
     assert evaluate(spark, lambda x: period_end(x, "month"), [date(2024, 2, 1)], "date") == [date(2024, 2, 29)]
 
 
@@ -72,5 +73,6 @@ def test_a_ratio_without_dislikes_is_null(spark):
 def test_links_and_words(spark):
     # The links are made up.
     text = "Über https://WWW.A-b.example../x\nhttp://www.www.c.example HTTP://d ほほ"
-    assert evaluate(spark, lambda x: F.transform(link_authorities(x), host_name), [text]) == [["a-b.example", "www.c.example"]]
+    hosts = evaluate(spark, lambda x: F.transform(link_authorities(x), host_name), [text])
+    assert hosts == [["a-b.example", "www.c.example"]]
     assert evaluate(spark, words, [text, None]) == [["über", "ほほ"], []]

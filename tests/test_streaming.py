@@ -94,7 +94,8 @@ def test_a_tags_text_counts_once_a_month_across_batches(results):
 
 def test_a_higher_ratio_displaces_rows_and_lets_another_video_back_in(results, categories):
     batches = [[record("a", likes=5), record("a", likes=5), record("b", likes=3)], [record("a", likes=6)]]
-    seen = results(lambda *job: BestRatedVideos(*job, categories, k=2), batches, "position", "delivery_id", "category_name")
+    columns = ("position", "delivery_id", "category_name")
+    seen = results(lambda *job: BestRatedVideos(*job, categories, k=2), batches, *columns)
     assert seen == [[(1, 1, "Music"), (2, 2, "Music")], [(1, 4, "Music"), (2, 3, "Music")]]
 
 

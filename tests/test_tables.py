@@ -89,7 +89,11 @@ def test_a_merged_summary_equals_one_built_from_everything(spark, messy_dir, tmp
 
 
 def test_a_late_row_counts_but_leaves_the_latest_figures(spark):
-    rows = [record(day="2024-01-05", views=5, title="new"), record(day="2024-01-02", views=9), record(day=None, views=7)]
+    rows = [
+        record(day="2024-01-05", views=5, title="new"),
+        record(day="2024-01-02", views=9),
+        record(day=None, views=7),
+    ]
     summary = summarise_videos(snapshots_of(spark, rows))
     columns = ("appearances", "first_day", "last_day", "peak_views", "latest_views", "title")
     assert tuples(summary, *columns) == [(3, date(2024, 1, 2), date(2024, 1, 5), 9, 5, "new")]

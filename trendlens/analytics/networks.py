@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.names import is_whole_video_id
 from trendlens.operators.baskets import tag_links
-from trendlens.operators.communities import communities
+from trendlens.operators.communities import communities, connected_parts
 from trendlens.operators.extremes import leader
 from trendlens.operators.graphs import chained, connected_components
 from trendlens.operators.joins import join_on
@@ -59,7 +59,8 @@ def central_tags(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
 
 def tag_themes(snapshots: DataFrame) -> DataFrame:
     """Group tags that are used with one another far more than with others; a group's first tag names it."""
-    tags = materialize(communities(tag_links(snapshots)))
+    links = tag_links(snapshots)
+    tags = materialize(connected_parts(links, communities(links)))
     themes = tags.groupBy("label").agg(F.min("node").alias("community"), F.count("*").alias("community_size"))
     return join_on(tags, themes, ["label"]).drop("label").withColumnRenamed("node", "tag")
 

@@ -37,7 +37,8 @@ def overlap(snapshots: DataFrame) -> DataFrame:
     sizes = reach.withColumn("dataset", F.explode("datasets")).groupBy("dataset").agg(F.sum("videos").alias("n"))
     listed = numbered(materialize(sizes), [], ascending("dataset"), "place")
     later = listed.toDF("dataset_b", "videos_b", "place").withColumn("earlier", F.col("place") - 1)
-    pairs = join_on(repeat_rows(later, "earlier", "place_a"), listed.toDF("dataset_a", "videos_a", "place_a"), ["place_a"])
+    earlier = listed.toDF("dataset_a", "videos_a", "place_a")
+    pairs = join_on(repeat_rows(later, "earlier", "place_a"), earlier, ["place_a"])
 
     shared = or_zero("shared")
     jaccard = shared / (F.col("videos_a") + F.col("videos_b") - shared)

@@ -17,7 +17,7 @@ from trendlens.operators.baskets import (
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.joins import join_on
 from trendlens.operators.set_similarity import similar_sets
-from trendlens.operators.tag_index import by_tag
+from trendlens.operators.tag_index import video_tags
 from trendlens.scratch import materialize
 
 
@@ -53,11 +53,10 @@ def related_videos(snapshots: DataFrame, min_tags: int = 5, min_jaccard: Fractio
     Videos with equal tags are searched for as one set and are always paired. The scores are exact;
     :func:`trendlens.operators.set_similarity.similar_sets` says which other pairs can be missed.
     """
-    texts = snapshots.dropna(subset="video_id").select("video_id", "tags").distinct()
-    video_tags = materialize(by_tag(texts).distinct())
-    videos = _grouped_by_equal_tags(video_tags, min_tags)
+    uses = materialize(video_tags(snapshots))
+    videos = _grouped_by_equal_tags(uses, min_tags)
     sets = videos.where(F.col("video_id") == F.col("set"))
-    members = join_on(video_tags, sets, ["video_id"]).select("set", "size", F.col("tag").alias("item"))
+    members = join_on(uses, sets, ["video_id"]).select("set", "size", F.col("tag").alias("item"))
 
     equal = sets.where(F.col("videos") > 1).select("set", "set", "size", F.lit(1.0))
     set_pairs = similar_sets(materialize(members), min_jaccard).union(equal)
@@ -76,7 +75,7 @@ def related_videos(snapshots: DataFrame, min_tags: int = 5, min_jaccard: Fractio
     )
 
 
-def _grouped_by_equal_tags(video_tags: DataFrame, min_tags: int) -> DataFrame:
+def _grouped_by_equal_tags(uses: DataFrame, min_tags: int) -> DataFrame:
     """Give each video the ``size`` of its tag set, and the ``set``'s lowest video id and number of ``videos``.
 
     Sets are told apart by a 128-bit fingerprint that is aggregated tag by tag, so none is ever collected.
@@ -84,7 +83,7 @@ def _grouped_by_equal_tags(video_tags: DataFrame, min_tags: int) -> DataFrame:
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "tag")).alias(half) for half in ("high", "low")]
     fingerprint = ["size", "high", "low"]
     videos = materialize(
-        video_tags.groupBy("video_id").agg(F.count("*").alias("size"), *halves).where(F.col("size") >= min_tags)
+        uses.groupBy("video_id").agg(F.count("*").alias("size"), *halves).where(F.col("size") >= min_tags)
     )
     sets = videos.groupBy(*fingerprint).agg(F.min("video_id").alias("set"), F.count("*").alias("videos"))
     return materialize(join_on(videos, sets, fingerprint).select("video_id", "set", "size", "videos"))

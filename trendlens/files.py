@@ -46,6 +46,12 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> lis
     return sorted(found)
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists. An empty file cannot be seen half written."""
     system, location = _locate(spark, path)

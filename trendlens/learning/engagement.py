@@ -40,7 +40,7 @@ def reception_clusters(snapshots: DataFrame, k: int = 4, min_views: int = POPULA
         .sortWithinPartitions("cell")
         .withColumn("features", array_to_vector(F.col("cell")))
     )
-    model = KMeans(k=k, weightCol="count", seed=1, initSteps=5, tol=0.01).fit(grid)
+    model = KMeans(k=k, weightCol="count", seed=1, initSteps=5, tol=0.01, solver="row").fit(grid)
 
     assigned = model.transform(points.withColumn("features", array_to_vector(F.array(*in_cells))))
     means = assigned.groupBy("prediction").agg(F.avg("log_like_rate").alias("mean"))

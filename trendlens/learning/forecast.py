@@ -55,7 +55,10 @@ def daily_features(snapshots: DataFrame) -> DataFrame:
 def train(examples: DataFrame, model_dir: str) -> PipelineModel:
     """Fit the model to :func:`daily_features` that have ``next_views``, by the normal equations."""
     target = _clamped(F.log(F.col("next_views") / F.col("views")), *_LOG_GROWTH_RANGE)
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(solver="normal", regParam=1e-4)]
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LinearRegression(solver="normal", regParam=1e-4),
+    ]
     return fit_and_save(stages, examples.withColumn("label", target), model_dir)
 
 

@@ -52,7 +52,10 @@ def debuts(snapshots: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, model_dir: str) -> PipelineModel:
     """Fit a logistic regression to :func:`debuts` whose outcome is known."""
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)]
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
+    ]
     return fit_and_save(stages, examples.withColumn("label", F.col("long_run").cast("double")), model_dir)
 
 

@@ -47,14 +47,16 @@ def suggest(snapshots: DataFrame, k: int = 10, min_channels: int = 5) -> DataFra
     fallback = repeat_rows(depths, "depth", "tag_no").select("channel_title", "tag_no", F.lit(0.0).alias("vote"))
     votes = _peer_votes(uses).unionByName(fallback).groupBy(*uses.columns)
     unused = join_on(votes.agg(F.round(F.sum("vote"), 9).alias("votes")), uses, uses.columns, "left_anti")
-    best = top_k(join_on(unused, candidates, ["tag_no"]), ["channel_title"], largest_first("votes", "tag_no"), k, "position")
-    return best.select("channel_title", "position", "tag")
+    best = top_k(unused, ["channel_title"], largest_first("votes", "tag_no"), k, "position")
+    return join_on(best, candidates, ["tag_no"]).select("channel_title", "position", "tag")
 
 
 def _peer_votes(uses: DataFrame) -> DataFrame:
     picks = [F.min(F.xxhash64(F.lit(n), "tag_no")) for n in range(_GROUPS_PER_CHANNEL)]
     memberships = materialize(
-        uses.groupBy("channel_title").agg(F.array(*picks).alias("groups")).select("channel_title", F.explode("groups").alias("group"))
+        uses.groupBy("channel_title")
+        .agg(F.array(*picks).alias("groups"))
+        .select("channel_title", F.explode("groups").alias("group"))
     )
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
     users = join_on(uses, memberships, ["channel_title"]).groupBy("group", "tag_no").count()

@@ -1,69 +1,79 @@
-"""Topics in titles, tags and descriptions, by latent Dirichlet allocation."""
+"""Topics in titles, tags and descriptions, learned without the fixed categories.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+Titles and tags are short and descriptions are mostly filler, so topic models that start at random end up
+sorting videos by language. Here the communities of the tag graph are the seeds. A video whose tags point
+clearly to one community is an example of its topic, and a text model learned from those examples then
+places every video, also those without tags.
+"""
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
-from trendlens.learning.training import video_texts
+from trendlens.learning.training import TAG_MARK, video_texts
+from trendlens.operators.baskets import tag_links
+from trendlens.operators.communities import communities
+from trendlens.operators.extremes import leader
 from trendlens.operators.joins import join_on
+from trendlens.operators.ranking import largest_first, top_k
+from trendlens.operators.tag_index import video_tags
 from trendlens.operators.videos import sightings
 from trendlens.scratch import materialize
-from trendlens.session import shuffle_width
-
-# The model's terms are in at least this many videos, and in at most this share of them. The upper bound
-# removes filler words in any language.
-_MIN_VIDEOS = 3
-_MAX_SHARE = 0.4
-_VOCABULARY_SIZE = 30_000
-
-# Online training sees a batch per iteration: each video about once in all, and more often if they are few.
-_ITERATIONS = 20
-_MIN_BATCH = 2_000
 
+# A video is an example of a community if at least this many of its tags, and most of them, lie in it.
+_MIN_SEED_TAGS = 2
+_HASHED_TERMS = 2**17
 _TERMS_SHOWN = 8
 
 
-def assign_topics(snapshots: DataFrame, k: int = 16) -> DataFrame:
-    """Return each video's main ``topic``, from 1 to ``k``, and that topic's leading ``terms``.
+def assign_topics(snapshots: DataFrame, max_topics: int = 24) -> DataFrame:
+    """Return each video's ``terms`` and ``topic``. Topics count from 1, that with the most examples first.
 
-    Both are null for a video that has none of the model's terms.
+    Without any community of tags to learn from, the topic is null.
     """
-    spread_out = video_texts(snapshots).repartition(shuffle_width(snapshots.sparkSession), "video_id")
-    videos = materialize(spread_out.select("video_id", "terms"))
-    count = videos.count()
-    most_videos = max(_MAX_SHARE * count, _MIN_VIDEOS)
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=_MIN_VIDEOS, maxDF=most_videos, vocabSize=_VOCABULARY_SIZE
-    ).fit(videos)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return videos.select("video_id", F.lit(None).cast("int"), F.lit(None).cast("array<string>")).toDF(
-            "video_id", "topic", "terms"
-        )
+    videos = materialize(video_texts(snapshots).select("video_id", "terms"))
+    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS).transform(videos)
+    examples = _examples(sightings(snapshots), max_topics)
+    if examples.isEmpty():
+        return videos.withColumn("topic", F.lit(None).cast("int"))
+    model = NaiveBayes(modelType="complement").fit(features.join(examples, "video_id"))
+    topic = (F.col("prediction") + 1).cast("int").alias("topic")
+    return materialize(model.transform(features).select(*videos.columns, topic))
 
-    documents = materialize(vectorizer.transform(videos).select("video_id", F.col("features").alias("features", metadata={})))
-    batch_share = min(1.0, max(1 / _ITERATIONS, _MIN_BATCH / count))
-    model = LDA(k=k, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=1).fit(documents)
-    described = model.describeTopics(_TERMS_SHOWN).orderBy("topic").take(k)
-    names = F.lit([[vocabulary[index] for index in topic.termIndices] for topic in described])
 
-    topic = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")).cast("int"))
-    return materialize(
-        model.transform(documents)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .select("video_id", topic.alias("topic"), F.element_at(names, topic).alias("terms"))
+def _examples(snapshots: DataFrame, max_topics: int) -> DataFrame:
+    """Return the videos that clearly belong to one of the largest communities, numbered from 0 as ``label``."""
+    themes = communities(tag_links(snapshots)).select("node", "label").toDF("tag", "theme")
+    seeds = materialize(
+        join_on(video_tags(snapshots), themes, ["tag"])
+        .groupBy("video_id", "theme")
+        .count()
+        .groupBy("video_id")
+        .agg(leader("count", "theme").alias("theme"), F.max("count").alias("own"), F.sum("count").alias("all"))
+        .where((F.col("own") >= _MIN_SEED_TAGS) & (2 * F.col("own") > F.col("all")))
     )
+    largest = top_k(seeds.groupBy("theme").count(), [], largest_first("count", "theme"), max_topics, "topic")
+    return seeds.join(materialize(largest), "theme").select("video_id", (F.col("topic") - 1).alias("label"))
+
+
+def describe_topics(videos: DataFrame) -> DataFrame:
+    """Return the ``terms`` that are both common in each topic of :func:`assign_topics` and peculiar to it."""
+    uses = videos.select("topic", F.explode("terms").alias("term"))
+    counts = uses.groupBy("topic", F.ltrim("term", F.lit(TAG_MARK)).alias("term")).count()
+    score = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("term")))
+    best = top_k(counts.withColumn("score", score), ["topic"], largest_first("score", "term"), _TERMS_SHOWN, "n")
+    return best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("n", "term")))["term"].alias("terms"))
 
 
-def monthly_shares(snapshots: DataFrame, topics: DataFrame) -> DataFrame:
+def monthly_shares(snapshots: DataFrame, videos: DataFrame) -> DataFrame:
     """Return each month's videos and snapshots per topic of :func:`assign_topics`, and its share of them."""
     months = sightings(snapshots).groupBy("video_id", month_start("day").alias("month")).count()
-    return (
-        join_on(months, topics, ["video_id"])
-        .groupBy("month", "topic", "terms")
+    totals = (
+        join_on(months, videos.drop("terms"), ["video_id"])
+        .groupBy("month", "topic")
         .agg(F.count("*").alias("videos"), F.sum("count").alias("snapshots"))
         .withColumn("share", F.col("snapshots") / F.sum("snapshots").over(Window.partitionBy("month")))
     )
+    return join_on(totals, describe_topics(videos), ["topic"])

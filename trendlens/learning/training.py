@@ -11,14 +11,16 @@ from trendlens.functions.text import words
 from trendlens.operators.extremes import least_row
 from trendlens.operators.videos import sightings
 
+TAG_MARK = "#"
+
 
 def video_texts(snapshots: DataFrame) -> DataFrame:
     """Describe each video as it was first seen in any dataset: ``first_day``, ``category_id`` and ``terms``.
 
-    The terms are the distinct words of its title and description, and its tags behind a ``#``.
+    The terms are the distinct words of its title and description, and its tags behind ``TAG_MARK``.
     """
     first = least_row("day", "dataset", "category_id", "title", "tags", "description")
-    tags = F.transform(tag_set(F.col("first.tags")), lambda tag: F.concat(F.lit("#"), fold_tag(tag)))
+    tags = F.transform(tag_set(F.col("first.tags")), lambda tag: F.concat(F.lit(TAG_MARK), fold_tag(tag)))
     terms = F.array_distinct(F.concat(words("first.title"), tags, words("first.description")))
     return (
         sightings(snapshots)

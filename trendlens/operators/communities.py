@@ -14,7 +14,7 @@ _MOVING_PERCENT = 70
 
 
 def communities(links: DataFrame, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
-    """Return each ``node`` with its ``strength`` and the ``label`` of its community, which is connected.
+    """Return each ``node`` with its ``strength`` and the ``label`` of its community.
 
     ``links`` has ``node``, ``neighbour`` and ``weight``, in both directions. On each level, nodes move to
     the neighbouring community that raises modularity most, for that level's number of ``sweeps``, and the
@@ -31,7 +31,7 @@ def communities(links: DataFrame, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
         if level + 1 < len(sweeps):
             merged = relabelled(graph, state).groupBy("node", "neighbour")
             graph = materialize(merged.agg(F.sum("weight").alias("weight")))
-    return _split_into_connected_parts(links, materialize(labels))
+    return materialize(labels)
 
 
 def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFrame:
@@ -57,8 +57,8 @@ def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFra
     )
 
 
-def _split_into_connected_parts(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """A community falls apart when the node that bridged it moves on; give each part a label of its own."""
+def connected_parts(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Split the :func:`communities` that fell apart when a node that bridged them moved on."""
     inside = join_on(
         join_on(links, labels.select("node", "label"), ["node"]),
         labels.select(F.col("node").alias("neighbour"), "label"),

@@ -4,8 +4,6 @@ Every iteration is a join and an aggregate, so a hub's links are never gathered
 intermediate results are written tables, so plans stay short and outlive executors.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -15,6 +15,11 @@ def by_tag(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tag", F.explode(tag_tokens(F.col("tags")))).where(F.col("tag") != "").drop("tags")
 
 
+def video_tags(snapshots: DataFrame) -> DataFrame:
+    """Return each distinct pair of a non-null ``video_id`` and a ``tag`` on any of its rows."""
+    return by_tag(snapshots.dropna(subset="video_id").select("video_id", "tags").distinct()).distinct()
+
+
 def dated_tag_texts(snapshots: DataFrame) -> DataFrame:
     """Return the dataset, month, video and tags text of each snapshot that has a day and tags."""
     tagged = snapshots.where(F.isnotnull("day") & has_tags(F.col("tags")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.files import FileInfo
+from trendlens.files import FileInfo, create_folder
 from trendlens.functions.counters import or_zero
 from trendlens.functions.names import dataset_of
 from trendlens.plans.publishing import publish_all
@@ -45,6 +45,7 @@ class ResumableRun:
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, escape: str = BACKSLASH_ESCAPE):
         self._spark, self._input_dir, self._output_dir, self._escape = spark, input_dir, output_dir, escape
+        create_folder(spark, output_dir)
         schema = "file_name string, size bigint, modified bigint, run int"
         self._ledger = StoredTable(spark, f"{output_dir}/_finished", schema)
         self._waves_finished = 0

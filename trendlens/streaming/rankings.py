@@ -13,7 +13,7 @@ from trendlens.functions.counters import POPULAR_VIEWS
 from trendlens.operators.extremes import greatest_row
 from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import ascending, largest_first, top_k
-from trendlens.operators.tag_index import MONTH, MONTH_TAG, dated_tag_texts, tag_postings
+from trendlens.operators.tag_index import MONTH_TAG, dated_tag_texts, tag_postings
 from trendlens.operators.videos import CATEGORY, VIDEO, leading_peaks, rated_rows
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
@@ -94,7 +94,8 @@ class BestRatedVideos(StreamJob):
     ):
         super().__init__(spark, folder)
         self.categories, self.k, self.min_views = categories, k, min_views
-        category, row = "dataset string, category_id int", "video_id string, delivery_id bigint, ratio double, views bigint"
+        category = "dataset string, category_id int"
+        row = "video_id string, delivery_id bigint, ratio double, views bigint"
         self.contenders = self.table("contenders", f"{category}, {row}")
         self.ranking = self.table("ranking", f"{category}, category_name string, position bigint, {row}")
 

@@ -85,11 +85,11 @@ class ChannelViews(StreamJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         tallies = materialize(self._merged_with_stored(batch))
-        was_current = F.col("old_rows") > 0
+        was_current, counts_now = F.col("old_rows") > 0, F.col("is_current").cast("int")
         changes = tallies.select(
             *CHANNEL,
-            (F.col("is_current").cast("int") - was_current.cast("int")).alias("videos"),
-            *((F.col("is_current").cast("int") * F.col(name) - F.col(f"old_{name}")).alias(name) for name in self._MEASURES),
+            (counts_now - was_current.cast("int")).alias("videos"),
+            *((counts_now * F.col(name) - F.col(f"old_{name}")).alias(name) for name in self._MEASURES),
         )
         revised = self.totals.matching(tallies, CHANNEL).unionByName(changes).groupBy(*CHANNEL)
         self.totals.upsert(revised.agg(*_sums("videos", *self._MEASURES)), label, delete_where=F.col("rows") == 0)
