@@ -67,11 +67,10 @@ def running_total(
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum(weight).over(so_far)
 
-    largest, total = rows.groupBy(*group).count().agg(F.max("count"), F.sum("count")).first()
-    if (largest or 0) <= rows_per_task(spark):
+    if rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task(spark)).isEmpty():
         return rows.withColumn(name, within(*group))
 
-    slices = max(shuffle_width(spark), math.ceil(total / rows_per_task(spark)))
+    slices = max(shuffle_width(spark), math.ceil(rows.count() / rows_per_task(spark)))
     sliced = _ordered_slices(rows, [*group, *order], slices)
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only the group that runs on from the previous slice has an offset, so there is at most one per slice.

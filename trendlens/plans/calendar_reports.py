@@ -38,7 +38,7 @@ def weekly_category_report(snapshots: DataFrame, categories: DataFrame) -> Repor
         Level(weeks, ["period_no"], json_object(*date_span(), *fields), "video_ids"),
         _id_level(members, ["period_no"]),
     ]
-    return Report(2, "weeks", rows, levels)
+    return Report(2, "weeks", rows, levels, weeks.select("dataset", "number_of_videos"))
 
 
 def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
@@ -68,7 +68,7 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
         Level(tags, path, json_object("tag", "number_of_videos"), "video_ids"),
         _id_level(members, path),
     ]
-    return Report(3, "months", rows, levels)
+    return Report(3, "months", rows, levels, tags.select("dataset", "number_of_videos"))
 
 
 def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ def viewed_channels_report(snapshots: DataFrame, k: int = 20) -> Report:
     A video that changed its channel counts for the new one. A channel's dates span all its rows.
     """
     latest = materialize(latest_rows(snapshots).select(*CHANNEL, "video_id", "views"))
-    totals = latest.groupBy(*CHANNEL).agg(F.sum("views").alias("total_views"))
+    totals = latest.groupBy(*CHANNEL).agg(F.sum("views").alias("total_views"), F.count("*").alias("latest_rows"))
     spans = snapshots.groupBy(*CHANNEL).agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
     channels = materialize(join_on(spans, _leading_channels(totals, "total_views", k), CHANNEL))
     entries = join_on(latest, channels, CHANNEL).withColumnRenamed("channel_title", "channel_name")
@@ -33,7 +33,7 @@ def viewed_channels_report(snapshots: DataFrame, k: int = 20) -> Report:
         Level(channels, ["channel_rank"], heading, "videos_views"),
         Level(videos, ["channel_rank", "position"], json_object("video_id", "views")),
     ]
-    return Report(4, "channels", rows, levels)
+    return Report(4, "channels", rows, levels, channels.select("dataset", "latest_rows"))
 
 
 def trending_channels_report(snapshots: DataFrame, k: int = 10) -> Report:
@@ -58,7 +58,7 @@ def trending_channels_report(snapshots: DataFrame, k: int = 10) -> Report:
         Level(channels, ["channel_rank"], heading, "videos_days"),
         Level(videos, ["channel_rank", "position"], json_object(*video_fields)),
     ]
-    return Report(5, "channels", rows, levels)
+    return Report(5, "channels", rows, levels, channels.select("dataset", "total_trending_days"))
 
 
 def _leading_channels(totals: DataFrame, measure: str, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Publishing reports as JSON documents, one per dataset and report."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial, reduce
@@ -32,10 +32,11 @@ def build_reports(snapshots: DataFrame, categories: DataFrame) -> list[Report]:
         return [report.result() for report in running]
 
 
-def publish(reports: Iterable[Report], snapshots: DataFrame, output_dir: str) -> None:
+def publish(reports: Sequence[Report], snapshots: DataFrame, output_dir: str) -> None:
     """Write the documents of ``reports`` for each dataset of ``snapshots``, replacing older ones."""
-    datasets = materialize(snapshots.select("dataset").distinct())
-    write_documents(reduce(DataFrame.unionByName, [report.lines(datasets) for report in reports]), output_dir)
+    datasets = snapshots.select("dataset").distinct()
+    lines = reduce(DataFrame.unionByName, [report.lines(datasets) for report in reports])
+    write_documents(lines, reduce(DataFrame.unionByName, [report.lengths() for report in reports]), output_dir)
 
 
 def publish_all(snapshots: DataFrame, categories: DataFrame, output_dir: str) -> None:

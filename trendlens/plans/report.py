@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendlens.functions.dates import format_day
 from trendlens.sources.documents import Level, document_lines
@@ -13,18 +14,24 @@ from trendlens.sources.documents import Level, document_lines
 class Report:
     """One report over any number of datasets, as a typed table and as nested JSON documents.
 
-    ``rows`` is the table. ``levels`` fill the list under the documents' only key, ``root_key``.
+    ``rows`` is the table. ``levels`` fill the list under the documents' only key, ``root_key``. ``lists``
+    has a row for each innermost list: its dataset and an upper bound on its length.
     """
 
     number: int
     root_key: str
     rows: DataFrame
     levels: Sequence[Level]
+    lists: DataFrame
 
     def lines(self, datasets: DataFrame) -> DataFrame:
         """Return the lines of this report's document for each of ``datasets``."""
         return document_lines(datasets, self.number, self.root_key, self.levels)
 
+    def lengths(self) -> DataFrame:
+        """Return what tells the writer how long these documents are, without producing them."""
+        return self.lists.toDF("dataset", "length").withColumn("report", F.lit(self.number))
+
 
 def date_span() -> list[Column]:
     """Return ``start_date`` and ``end_date`` as documents show them."""

@@ -47,7 +47,7 @@ def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:
         Level(videos, ["video_rank"], json_object(F.col("video_id").alias("id"), *latest), "trending_days"),
         Level(history, ["video_rank", "position"], json_object(format_day("day").alias("date"), *COUNTERS)),
     ]
-    return Report(1, "videos", rows, levels)
+    return Report(1, "videos", rows, levels, winners.select("dataset", "appearances"))
 
 
 def best_rated_report(
@@ -83,4 +83,4 @@ def best_rated_report(
         Level(listed, ["category_no"], json_object("category_id", "category_name"), "videos"),
         Level(videos, ["category_no", "position"], json_object(*video_fields)),
     ]
-    return Report(6, "categories", rows, levels)
+    return Report(6, "categories", rows, levels, heads.select("dataset", F.lit(k)))

@@ -84,17 +84,20 @@ def document_lines(datasets: DataFrame, report: int, root_key: str, levels: Sequ
     return reduce(DataFrame.unionByName, parts).withColumn("report", F.lit(report))
 
 
-def write_documents(lines: DataFrame, folder: str) -> None:
-    """Write :func:`document_lines`, replacing older versions of these documents and touching no others."""
+def write_documents(lines: DataFrame, lengths: DataFrame, folder: str) -> None:
+    """Write :func:`document_lines`, replacing older versions of these documents and touching no others.
+
+    ``lengths`` has rows of dataset, report and ``length`` that add up to about each document's lines.
+    """
     spark = lines.sparkSession
     limit = _SINGLE_FILE_FACTOR * rows_per_task(spark)
-    too_long = lines.groupBy(*DOCUMENT).count().where(F.col("count") > limit)
+    too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
     if too_long.isEmpty():
         spread = lines.repartition(shuffle_width(spark), *DOCUMENT)
     else:
         # All lines of an ordinary document share one key, so only the long ones are cut into ranges.
         spread = join_on(lines, materialize(too_long), DOCUMENT, "left").repartitionByRange(
-            shuffle_width(spark), *DOCUMENT, F.when(F.col("count").isNotNull(), F.col("place"))
+            shuffle_width(spark), *DOCUMENT, F.when(F.isnotnull("length"), F.col("place"))
         )
     (
         spread.sortWithinPartitions(*DOCUMENT, "place")
