@@ -22,6 +22,7 @@ TEXTS = [
     'say "hi", then \\ leave\\',
     "#two\n\nlines ",
     "]}",
+    '"\0',
     "null",
     "see https://WWW.One.example./a and http://www.www.two.example, http://. HTTP://no.example",
     "https://www. https://one.example http://http://three.example",

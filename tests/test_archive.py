@@ -13,7 +13,7 @@ from trendlens.plans.archive_run import ResumableRun
 from trendlens.plans.publishing import publish, publish_all
 from trendlens.plans.video_reports import top_videos_report
 from trendlens.session import CSV_RANGE_BYTES, temporary_settings
-from trendlens.sources import csv_ranges
+from trendlens.sources import arrow_files
 from trendlens.sources.archive import Archive, load_archive
 from trendlens.sources.categories import read_category_folder
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE, DOUBLED_QUOTES
@@ -41,12 +41,17 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 
 
 def test_headers_are_found_on_a_file_system_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_ranges, "can_seek", lambda folder: False)
+    monkeypatch.setattr(arrow_files, "can_open", lambda folder: False)
     archive = Archive(spark, write_files(tmp_path, MIXED_FOLDER))
     assert tuples(archive.snapshots()) == [(name, *LOADED) for name in ["GB a+b%20[1]", "USplain", "USreversed.v2"]]
     assert tuples(archive.rejected(), "file_name") == [("USempty.csv",), ("USlacking.csv",), ("_hidden.csv",)]
 
 
+def test_a_file_that_would_break_the_parser_is_rejected_without_being_read(spark, tmp_path):
+    archive = Archive(spark, write_files(tmp_path, {"US.csv": f"{HEADER}\n{ROW}", "GB.csv": "a\n" + "," * 30_000}))
+    assert tuples(archive.snapshots()) == [("US", *LOADED)]
+
+
 def test_the_audit_explains_every_file(spark, tmp_path):
     ignored = ("ignored", None, None, None, None)
     assert tuples(audit_folder(spark, write_files(tmp_path, MIXED_FOLDER))) == [

@@ -1,6 +1,7 @@
 """Writing documents, replacing them and reading them back."""
 
 import json
+from urllib.parse import unquote
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.support import AS_IF_LARGE, file_states, read_json_documents, record,
 from trendlens.plans.publishing import publish, publish_all, refresh_changed
 from trendlens.plans.video_reports import top_videos_report
 from trendlens.session import temporary_settings
+from trendlens.sources.document_export import export_documents
 from trendlens.sources.documents import read_documents
 from trendlens.sources.tables import read_categories, read_snapshots
 
@@ -53,6 +55,13 @@ def test_reading_by_lines_agrees_with_a_json_parser(spark, published, block_byte
         assert (row.root_key, row.label, row.children, parsed) == expected[row.dataset, row.report, row.position]
 
 
+def test_exported_documents_are_single_files_named_after_dataset_and_report(spark, published, tmp_path):
+    _, in_parts = published
+    expected = {f"{dataset}-{report}.json": text for (dataset, report), text in read_json_documents(in_parts).items()}
+    assert export_documents(spark, str(in_parts), str(tmp_path)) == len(expected)
+    assert {unquote(file.name): json.loads(file.read_bytes()) for file in tmp_path.iterdir()} == expected
+
+
 def test_publishing_again_replaces_a_document(spark, tmp_path):
     for video_id in ("old", "new"):
         snapshots = snapshots_of(spark, [record(video_id)])

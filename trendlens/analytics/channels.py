@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start, period_starts, week_start
@@ -11,6 +11,7 @@ from trendlens.functions.tags import tag_tokens
 from trendlens.operators.extremes import greatest_row, rows_at_max
 from trendlens.operators.growth import WEEK
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import window_by
 from trendlens.operators.ranking import ascending, descending, largest_first, numbered, top_k
 from trendlens.operators.videos import CHANNEL, VIDEO, latest_rows, sightings
 from trendlens.scratch import materialize
@@ -56,13 +57,13 @@ def rolling_week(snapshots: DataFrame) -> DataFrame:
     days = materialize(
         snapshots.dropna(subset="day").groupBy(*CHANNEL, "video_id", "day").agg(F.count("*").alias("snapshots"))
     )
-    next_day = F.lead("day").over(Window.partitionBy(*CHANNEL, "video_id").orderBy("day"))
+    next_day = F.lead("day").over(window_by(*CHANNEL, "video_id").orderBy("day"))
     is_video = F.isnotnull("video_id").cast("long")
     enters = F.struct("day", "snapshots", is_video.alias("change"))
     leaves = F.struct(F.col("until").alias("day"), F.lit(0).alias("snapshots"), (-is_video).alias("change"))
 
     def rows_in_period(*group: str) -> Column:
-        period = Window.partitionBy(*group).orderBy("day_no").rangeBetween(1 - _ROLLING_DAYS, 0)
+        period = window_by(*group).orderBy("day_no").rangeBetween(1 - _ROLLING_DAYS, 0)
         return F.sum("snapshots").over(period)
 
     channels = (
@@ -76,7 +77,7 @@ def rolling_week(snapshots: DataFrame) -> DataFrame:
             "day",
             "snapshots",
             rows_in_period(*CHANNEL).alias("snapshots_7d"),
-            F.sum("change").over(Window.partitionBy(*CHANNEL).orderBy("day_no")).alias("videos_7d"),
+            F.sum("change").over(window_by(*CHANNEL).orderBy("day_no")).alias("videos_7d"),
         )
         .where(F.col("snapshots") > 0)
     )
@@ -97,7 +98,7 @@ def weekly_chart(snapshots: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("dataset", week_start("day").alias("week_start"), "channel_title")
         .agg(F.count("*").alias("trending_days"))
     )
-    career = Window.partitionBy(*CHANNEL).orderBy("week_start")
+    career = window_by(*CHANNEL).orderBy("week_start")
     trended_last_week = F.lag("week_start").over(career) == F.date_sub("week_start", 7)
     previous_rank = F.when(trended_last_week, F.lag("channel_rank").over(career))
     on_chart = F.col("channel_rank") <= k
@@ -129,7 +130,7 @@ def month_end_ranking(snapshots: DataFrame, k: int = 20) -> DataFrame:
         .groupBy(*video_month, "channel_title")
         .agg(F.sum("views").alias("views"))
     )
-    next_month = F.lead("month").over(Window.partitionBy(*VIDEO).orderBy("month"))
+    next_month = F.lead("month").over(window_by(*VIDEO).orderBy("month"))
     terms = closing.select(video_month).distinct().withColumn("until", F.add_months(next_month, -1))
     final_months = materialize(closing.groupBy("dataset").agg(F.max("month").alias("final_month")))
     standing = (

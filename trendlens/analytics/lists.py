@@ -1,4 +1,4 @@
-"""How the daily trending lists change: who enters, stays and leaves."""
+"""How the daily trending lists change: who enters, climbs, stays and leaves."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trendlens.functions.counters import or_zero
 from trendlens.functions.dates import week_start
 from trendlens.operators.joins import join_on
-from trendlens.operators.videos import video_days, video_timeline
+from trendlens.operators.keys import varied_first
+from trendlens.operators.ranking import largest_first, numbered
+from trendlens.operators.videos import VIDEO, video_days, video_timeline
 from trendlens.scratch import materialize
 
 
@@ -67,3 +69,23 @@ def cohort_retention(snapshots: DataFrame, max_age: int = 28) -> DataFrame:
         .agg(F.sum("at_risk").alias("at_risk"), or_zero(F.sum("trending")).alias("trending"))
         .withColumn("retention", F.col("trending") / F.col("at_risk"))
     )
+
+
+def chart_runs(snapshots: DataFrame, top: int = 10) -> DataFrame:
+    """Rank each day's list by views, and return every video's first, best and last place on it.
+
+    ``best_day`` is the first day at the best place, and ``days_on_top`` counts those within the first ``top``.
+    """
+    days = materialize(video_days(snapshots.dropna(subset="views")))
+    return (
+        numbered(days, ["dataset", "day"], largest_first("views", "video_id"), "place")
+        .groupBy(varied_first(*VIDEO))
+        .agg(
+            F.count("*").alias("days"),
+            F.min_by("place", "day").alias("first_place"),
+            F.min(F.struct(F.col("place").alias("best_place"), F.col("day").alias("best_day"))).alias("best"),
+            F.max_by("place", "day").alias("last_place"),
+            F.count_if(F.col("place") <= top).alias("days_on_top"),
+        )
+        .select(*VIDEO, "days", "first_place", "best.*", "last_place", "days_on_top")
+    )

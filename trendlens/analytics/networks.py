@@ -9,8 +9,9 @@ from trendlens.operators.communities import communities, connected_parts
 from trendlens.operators.extremes import leader
 from trendlens.operators.graphs import chained, connected_components
 from trendlens.operators.joins import join_on
-from trendlens.operators.ranking import largest_first
+from trendlens.operators.ranking import largest_first, top_k
 from trendlens.operators.tag_index import by_tag
+from trendlens.operators.videos import CHANNEL
 from trendlens.operators.walks import iterated, spread, walk_nodes, walk_steps, with_scores
 from trendlens.scratch import materialize
 
@@ -43,6 +44,21 @@ def channel_aliases(snapshots: DataFrame) -> DataFrame:
     return join_on(labelled, groups, ["label"]).drop("label")
 
 
+def merged_channel_ranking(snapshots: DataFrame, k: int = 10) -> DataFrame:
+    """Return each dataset's ``k`` channels with the most rows, counting all :func:`channel_aliases` as one.
+
+    A channel stands under its main name, and ``names`` counts those that it had in the dataset.
+    """
+    main_names = channel_aliases(snapshots).select("channel_title", "main_name")
+    totals = (
+        join_on(snapshots.groupBy(*CHANNEL).count(), main_names, ["channel_title"])
+        .groupBy("dataset", "main_name")
+        .agg(F.sum("count").alias("trending_days"), F.count("*").alias("names"))
+    )
+    ranked = top_k(totals, ["dataset"], largest_first("trending_days", "main_name"), k, "channel_rank")
+    return ranked.select("dataset", "channel_rank", "main_name", "trending_days", "names")
+
+
 def central_tags(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
     """Return the weighted PageRank ``score`` of every tag in the graph of tags that are used together."""
     links = tag_links(snapshots)
@@ -53,7 +69,7 @@ def central_tags(snapshots: DataFrame, iterations: int = 20) -> DataFrame:
     def step(scores: DataFrame) -> DataFrame:
         return spread(scores, steps).withColumn("score", (1 - DAMPING) * uniform + DAMPING * F.col("score"))
 
-    scores = iterated(tags.withColumn("score", F.lit(uniform)), step, iterations, cut_every=10)
+    scores = iterated(tags.withColumn("score", F.lit(uniform)), step, iterations, cut_every=5)
     return with_scores(tags, scores).select(F.col("node").alias("tag"), "links", "strength", "score")
 
 
@@ -82,6 +98,6 @@ def related_channels(snapshots: DataFrame, iterations: int = 10) -> DataFrame:
         score = F.when(is_source, 1 - DAMPING).otherwise(0.0) + DAMPING * F.col("score")
         return spread(spread(scores, to_tags), to_channels).withColumn("score", score)
 
-    scores = iterated(channels.where(is_source).withColumn("score", F.lit(1.0)), step, iterations, cut_every=5)
+    scores = iterated(channels.where(is_source).withColumn("score", F.lit(1.0)), step, iterations, cut_every=2)
     scored = with_scores(channels, scores).select("node", "links", is_source, "score")
     return scored.toDF("channel_title", "tags", "is_source", "score")

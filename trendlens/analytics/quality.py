@@ -1,4 +1,4 @@
-"""What is wrong with the snapshots: bad values, repeated rows and days that were never collected."""
+"""What is wrong with the snapshots: bad values and ids, repeated rows, stale counters and missing days."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from trendlens.functions.text import digest, is_blank
 from trendlens.operators.joins import join_on
 from trendlens.operators.periods import date_bounds
 from trendlens.operators.skew import salted_join
-from trendlens.operators.videos import VIDEO_DAY, sightings
+from trendlens.operators.videos import VIDEO, VIDEO_DAY, sightings, video_days, video_timeline
 from trendlens.scratch import materialize
 from trendlens.sources.schema import COUNTERS, NUMBER_COLUMNS, SNAPSHOT_COLUMNS
 
@@ -74,7 +74,7 @@ def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
         return F.when(some_null | (F.min(name) != F.max(name)), name)
 
     return (
-        salted_join(narrow, repeated, VIDEO_DAY)
+        salted_join(narrow, repeated, VIDEO_DAY, size="copies")
         .distinct()
         .groupBy(*VIDEO_DAY, "copies")
         .agg(
@@ -86,6 +86,45 @@ def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def frozen_counters(snapshots: DataFrame, min_days: int = 3) -> DataFrame:
+    """Return the runs of at least ``min_days`` successive trending days on which a video's views stood still.
+
+    Views of a trending video keep rising, so such a run points to a stale source, and it adds no growth.
+    """
+    has_moved = F.col("views") != F.lag("views").over(video_timeline())
+    return (
+        video_days(snapshots.dropna(subset="views"))
+        .withColumn("has_moved", has_moved)
+        .withColumn("run", F.count_if("has_moved").over(video_timeline()))
+        .groupBy(*VIDEO, "run", "views")
+        .agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count("*").alias("days"))
+        .where(F.col("days") >= min_days)
+        .drop("run")
+    )
+
+
+def recoverable_ids(snapshots: DataFrame) -> DataFrame:
+    """Propose the true id for rows whose id is null or damaged, from intact rows with their channel and title.
+
+    ``candidates`` counts the ids on such rows, in any dataset, and ``recovered_video_id`` is set if there is
+    exactly one. Rows without a channel or title have no candidates.
+    """
+    identity = ["channel_title", "title"]
+    is_intact = is_whole_video_id("video_id").eqNullSafe(True)
+    damaged = materialize(snapshots.where(~is_intact).groupBy(*VIDEO, *identity).agg(F.count("*").alias("snapshots")))
+    intact = snapshots.where(is_intact).dropna(subset=identity).select(*identity, "video_id")
+    matches = (
+        salted_join(intact, damaged.select(identity), identity, "left_semi")
+        .distinct()
+        .groupBy(*identity)
+        .agg(F.count("*").alias("candidates"), F.min("video_id").alias("candidate"))
+    )
+    recovered = F.when(F.col("candidates") == 1, F.col("candidate"))
+    return join_on(damaged, matches, identity, "left").select(
+        *damaged.columns, or_zero("candidates").alias("candidates"), recovered.alias("recovered_video_id")
+    )
+
+
 def calendar_gaps(snapshots: DataFrame) -> DataFrame:
     """List every week and month of each dataset's range, with the days on which nothing was collected."""
     collected = materialize(snapshots.groupBy("dataset", "day").count())

@@ -28,6 +28,11 @@ def video_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.histories(read_snapshots(spark, data_dir))
 
 
+def video_history_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's snapshots as numbered rows, newest first."""
+    return videos.history_entries(read_snapshots(spark, data_dir))
+
+
 def latest_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows on every video's latest trending day, with category names."""
     return videos.current_state(read_snapshots(spark, data_dir), read_categories(spark, data_dir))
@@ -78,6 +83,11 @@ def debut_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.cohort_retention(read_snapshots(spark, data_dir))
 
 
+def video_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's first, best and last place when each day's list is ranked by views."""
+    return lists.chart_runs(read_snapshots(spark, data_dir))
+
+
 def channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every channel's trending days, videos, dates and views, with its place in both rankings."""
     return channels.totals(read_snapshots(spark, data_dir))
@@ -140,6 +150,11 @@ def monthly_tag_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.monthly_index(read_snapshots(spark, data_dir))
 
 
+def monthly_tag_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index from each month's tags to their videos, as one row per tag and video."""
+    return tags.monthly_postings(read_snapshots(spark, data_dir))
+
+
 def rising_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten tags that gained the most videos over the month before."""
     return tags.rising(read_snapshots(spark, data_dir))
@@ -210,6 +225,16 @@ def repeated_snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_snapshots(read_snapshots(spark, data_dir))
 
 
+def frozen_counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of three or more trending days on which a video's views stood still."""
+    return quality.frozen_counters(read_snapshots(spark, data_dir))
+
+
+def damaged_id_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true ids of rows with a null or damaged one, where channel and title give them away."""
+    return quality.recoverable_ids(read_snapshots(spark, data_dir))
+
+
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week and month of each dataset, with the days on which nothing was collected."""
     return quality.calendar_gaps(read_snapshots(spark, data_dir))
@@ -236,6 +261,11 @@ def channel_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.channel_aliases(read_snapshots(spark, data_dir))
 
 
+def renamed_channel_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dataset's ten channels with the most trending days, with a renamed channel counted as one."""
+    return networks.merged_channel_ranking(read_snapshots(spark, data_dir))
+
+
 def tag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags scored by how central they are among the tags that they are used with."""
     return networks.central_tags(read_snapshots(spark, data_dir))

@@ -7,13 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.baskets import (
-    MIN_LINK_BASKETS,
-    as_tag_pairs,
-    count_baskets,
-    frequent_sets,
-    tag_baskets,
-)
+from trendlens.operators.baskets import MIN_LINK_BASKETS, as_tag_pairs, count_baskets, frequent_sets, tag_baskets
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.joins import join_on
 from trendlens.operators.set_similarity import similar_sets

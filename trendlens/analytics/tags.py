@@ -1,22 +1,16 @@
 """Single tags: their videos, their rise, their views, their categories, their spellings and their edits."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
 from trendlens.functions.tags import fold_tag, tag_set
 from trendlens.operators.extremes import greatest_row, leader
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import varied_first, window_by
 from trendlens.operators.ranking import largest_first, top_k
 from trendlens.operators.skew import salted_join
-from trendlens.operators.tag_index import (
-    MONTH,
-    MONTH_TAG,
-    by_tag,
-    monthly_tag_texts,
-    sorted_ids,
-    tag_postings,
-)
+from trendlens.operators.tag_index import MONTH, MONTH_TAG, by_tag, monthly_tag_texts, sorted_ids, tag_postings
 from trendlens.operators.videos import VIDEO, VIDEO_DAY, sightings, video_timeline
 from trendlens.scratch import materialize
 
@@ -24,9 +18,10 @@ from trendlens.scratch import materialize
 def monthly_index(snapshots: DataFrame) -> DataFrame:
     """Return every tag of every month with the list of its videos, one entry per use.
 
-    Each list is one value. :func:`trendlens.operators.tag_index.tag_postings` has the same index as rows.
+    Each list is one value. :func:`monthly_postings` has the same index as rows.
     """
-    lists = tag_postings(monthly_tag_texts(snapshots)).groupBy(*MONTH_TAG).agg(sorted_ids().alias("video_ids"))
+    postings = tag_postings(monthly_tag_texts(snapshots))
+    lists = postings.groupBy(varied_first(*MONTH_TAG)).agg(sorted_ids().alias("video_ids"))
     ids = F.col("video_ids")
     distinct_ids = F.size(F.array_distinct(ids)) - F.isnull(F.element_at(ids, -1)).cast("int")
     return lists.select(
@@ -34,11 +29,16 @@ def monthly_index(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def monthly_postings(snapshots: DataFrame) -> DataFrame:
+    """Return one row per month, tag and video with its ``uses``, so that a tag can have any number of videos."""
+    return tag_postings(monthly_tag_texts(snapshots)).groupBy(*MONTH_TAG, "video_id").agg(F.count("*").alias("uses"))
+
+
 def rising(snapshots: DataFrame, k: int = 10) -> DataFrame:
     """Return each month's ``k`` tags that gained the most videos; months after an empty one are skipped."""
     seen = sightings(snapshots)
     counts = by_tag(monthly_tag_texts(seen)).groupBy(*MONTH_TAG).agg(F.count_distinct("video_id").alias("videos"))
-    history = Window.partitionBy("dataset", "tag").orderBy("month")
+    history = window_by("dataset", "tag").orderBy("month")
     used_last_month = F.lag("month").over(history) == F.add_months("month", -1)
     gains = (
         counts.withColumn("previous_videos", F.when(used_last_month, F.lag("videos").over(history)).otherwise(0))
@@ -54,7 +54,7 @@ def most_viewed(snapshots: DataFrame, k: int = 20) -> DataFrame:
     """Return each dataset's ``k`` tags whose videos have the most views, by one latest row per video."""
     videos = (
         sightings(snapshots.dropna(subset="views"))
-        .groupBy(*VIDEO)
+        .groupBy(varied_first(*VIDEO))
         .agg(greatest_row("day", "views", "tags", "channel_title").alias("latest"))
         .select(*VIDEO, "latest.views", "latest.channel_title", tag_set(F.col("latest.tags")).alias("tags"))
     )
@@ -83,7 +83,7 @@ def category_signatures(snapshots: DataFrame, k: int = 10, min_videos: int = 2)
         .agg(F.count_distinct("video_id").alias("videos"))
     )
     scored = (
-        counts.withColumn("tag_videos", F.max("videos").over(Window.partitionBy("tag")))
+        counts.withColumn("tag_videos", F.max("videos").over(window_by("tag")))
         .where(F.isnotnull("category_id") & (F.col("videos") >= min_videos))
         .withColumn("score", F.col("videos").cast("double") * F.col("videos") / F.col("tag_videos"))
     )

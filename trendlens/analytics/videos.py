@@ -1,12 +1,13 @@
 """Each video's time on the trending lists: its history, current state, streaks, versions and best rating."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS
 from trendlens.operators.extremes import greatest_row, rows_at_max
 from trendlens.operators.joins import join_on
-from trendlens.operators.ranking import ascending, running_total
+from trendlens.operators.keys import varied_first, window_by
+from trendlens.operators.ranking import ascending, descending, numbered, running_total
 from trendlens.operators.skew import salted_join
 from trendlens.operators.videos import (
     CATEGORY,
@@ -20,17 +21,18 @@ from trendlens.operators.videos import (
 )
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
+from trendlens.sources.schema import COUNTERS
 
 
 def histories(snapshots: DataFrame) -> DataFrame:
     """Return one row per dataset and video, with its latest attributes and its ``history``, newest first.
 
-    The history is one value with an entry per snapshot. Report 1 lists histories of any length as rows.
+    The history is one value with an entry per snapshot. :func:`history_entries` lists it as rows.
     """
-    entry = ["day", "views", "likes", "dislikes"]
+    entry = ["day", *COUNTERS]
     return (
         snapshots.dropna(subset="video_id")
-        .groupBy(*VIDEO)
+        .groupBy(varied_first(*VIDEO))
         .agg(
             F.count("*").alias("appearances"),
             F.min("day").alias("first_day"),
@@ -50,6 +52,13 @@ def histories(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def history_entries(snapshots: DataFrame) -> DataFrame:
+    """Return the entries of all :func:`histories` as numbered rows, so that a history can have any length."""
+    entry = ["day", *COUNTERS]
+    entries = snapshots.dropna(subset="video_id").select(*VIDEO, *entry)
+    return numbered(entries, VIDEO, descending(*entry), "position").select(*VIDEO, "position", *entry)
+
+
 def current_state(snapshots: DataFrame, categories: DataFrame) -> DataFrame:
     """Return all rows on each video's latest day, with category names and their number, ``rows_on_day``."""
     latest = latest_rows(snapshots).withColumnRenamed("ties", "rows_on_day")
@@ -82,11 +91,13 @@ def attribute_versions(snapshots: DataFrame) -> DataFrame:
     Of several rows on one day, the one with the most views speaks for it. ``valid_to`` is exclusive.
     """
     attributes = ["title", "channel_title", "category_id"]
-    daily = sightings(snapshots).groupBy(*VIDEO_DAY).agg(greatest_row("views", *attributes).alias("state"))
+    state = greatest_row("views", *attributes).dropFields("views").alias("state")
     is_new = ~F.col("state").eqNullSafe(F.lag("state").over(video_timeline()))
-    next_start = F.lead("valid_from").over(Window.partitionBy(*VIDEO).orderBy("version"))
+    next_start = F.lead("valid_from").over(window_by(*VIDEO).orderBy("version"))
     return (
-        daily.withColumn("state", F.col("state").dropFields("views"))
+        sightings(snapshots)
+        .groupBy(varied_first(*VIDEO_DAY))
+        .agg(state)
         .withColumn("is_new", is_new)
         .withColumn("version", F.count_if("is_new").over(video_timeline()))
         .groupBy(*VIDEO, "version", "state")

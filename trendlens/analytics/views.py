@@ -8,6 +8,7 @@ from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.extremes import least_row
 from trendlens.operators.growth import VIDEO_WEEK
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import varied_first
 from trendlens.operators.quantiles import lower_medians
 from trendlens.operators.skew import salted_join
 from trendlens.operators.videos import VIDEO_DAY, sightings, video_days, video_timeline
@@ -91,7 +92,7 @@ def growth_curves(snapshots: DataFrame) -> DataFrame:
     days = (
         sightings(snapshots.where(F.col("views") > 0))
         .withColumn("minus_views", -F.col("views"))
-        .groupBy(*VIDEO_DAY)
+        .groupBy(varied_first(*VIDEO_DAY))
         .agg(least_row("minus_views", "category_id").alias("top"))
     )
     points = materialize(

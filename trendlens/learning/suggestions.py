@@ -39,8 +39,8 @@ def suggest(snapshots: DataFrame, k: int = 10, min_channels: int = 5) -> DataFra
     """
     all_uses = materialize(channel_tags(snapshots))
     popular = materialize(all_uses.groupBy("tag").count().where(F.col("count") >= min_channels))
-    candidates = materialize(numbered(popular, [], largest_first("count", "tag"), "tag_no").drop("count"))
-    uses = materialize(salted_join(all_uses, candidates, ["tag"]).drop("tag"))
+    candidates = materialize(numbered(popular, [], largest_first("count", "tag"), "tag_no"))
+    uses = materialize(salted_join(all_uses, candidates, ["tag"], size="count").drop("tag", "count"))
 
     # A channel with n candidates lacks at least k of the n + k most popular, so these fill any short list.
     depths = uses.groupBy("channel_title").agg((F.count("*") + k).alias("depth"))

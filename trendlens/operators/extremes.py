@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import window_by
 from trendlens.operators.skew import hot_keys
 from trendlens.scratch import materialize
 
@@ -35,7 +36,7 @@ def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str) -> DataFram
     hot = hot_keys(rows, group)
     measured = rows.where(F.isnotnull(measure))
     ordinary = measured if hot is None else join_on(measured, hot, group, "left_anti")
-    highest_first = Window.partitionBy(*group).orderBy(F.desc(measure))
+    highest_first = window_by(*group).orderBy(F.desc(measure))
     top_rows = (
         ordinary.withColumn("_rank", F.rank().over(highest_first))
         .where(F.col("_rank") == 1)

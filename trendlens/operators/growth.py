@@ -5,12 +5,13 @@ last day, and every pair counts. The pairs are never listed here: their number a
 follow from the row counts and view sums of the two days.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import or_zero
 from trendlens.functions.dates import week_start
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import window_by
 from trendlens.operators.ranking import largest_first, top_k
 
 WEEK = ["dataset", "week_start"]
@@ -39,7 +40,7 @@ def day_tallies(snapshots: DataFrame) -> DataFrame:
 
 def endpoint_tallies(tallies: DataFrame) -> DataFrame:
     """Keep the tallies of each video's ``first_day`` and ``last_day`` in each week, and add those days."""
-    week = Window.partitionBy(*VIDEO_WEEK)
+    week = window_by(*VIDEO_WEEK)
     bounded = tallies.withColumns({"first_day": F.min("day").over(week), "last_day": F.max("day").over(week)})
     return bounded.where(F.col("day").isin(F.col("first_day"), F.col("last_day")))
 
@@ -49,7 +50,7 @@ def video_week_growth(tallies: DataFrame) -> DataFrame:
 
     def on_first_day(measure: str) -> Column:
         value = F.when(F.col("day") == F.col("first_day"), F.col(measure))
-        return F.sum(value).over(Window.partitionBy(*VIDEO_WEEK))
+        return F.sum(value).over(window_by(*VIDEO_WEEK))
 
     def product(left: str, right: str) -> Column:
         # A much repeated video can overflow 64 bits here although the difference below fits.

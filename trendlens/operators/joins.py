@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators.keys import varied_first
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, which appear once in the result. Null matches null.
@@ -15,7 +17,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
     There is no broadcast hint. Spark broadcasts a side if its size is under the session's threshold.
     """
-    twins = {key: f"_right_{key}" for key in keys}
+    twins = {key: f"_right_{key}" for key in varied_first(*keys)}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
     if how == "full":

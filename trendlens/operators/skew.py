@@ -30,13 +30,22 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _counted_hot_keys(counts: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
+    tasks = F.ceil(F.col(size) / rows_per_task(counts.sparkSession)).cast("int").alias("_tasks")
+    hot = counts.select(*keys, tasks).where(F.col("_tasks") > 1)
+    return None if hot.isEmpty() else materialize(hot)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
+) -> DataFrame:
     """Like :func:`join_on`, with the rows of a hot key spread over as many tasks as they need.
 
     ``lookup`` has few rows per key, and only those of hot keys are replicated. ``how`` is ``inner`` or one
-    of the left joins. The keys of ``rows`` are read an extra time, so it should be a scan.
+    of the left joins. If ``lookup`` is a materialized count of ``rows`` by key, name that column as
+    ``size``. Otherwise the keys of ``rows`` are read an extra time, so it should be a scan.
     """
-    hot = hot_keys(rows, keys)
+    hot = _counted_hot_keys(lookup, keys, size) if size else hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
     tasks = F.coalesce("_tasks", F.lit(1))

@@ -1,10 +1,11 @@
 """Views of the snapshots, by video, that several jobs start from."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS, like_ratio
 from trendlens.operators.extremes import rows_at_max
+from trendlens.operators.keys import window_by
 from trendlens.operators.ranking import largest_first, top_k
 
 VIDEO = ["dataset", "video_id"]
@@ -29,7 +30,7 @@ def video_timeline() -> WindowSpec:
     Use it on one row per video and day. The calendar then bounds every partition, however many
     snapshots share an id.
     """
-    return Window.partitionBy(*VIDEO).orderBy("day")
+    return window_by(*VIDEO).orderBy("day")
 
 
 def latest_rows(snapshots: DataFrame) -> DataFrame:

@@ -31,10 +31,13 @@ def walk_steps(links: DataFrame, sources: DataFrame, targets: DataFrame) -> Data
 
 
 def spread(scores: DataFrame, steps: DataFrame) -> DataFrame:
-    """Pass scores along :func:`walk_steps`. Scores are rows of ``id``, ``shards`` and ``score``."""
+    """Pass scores along :func:`walk_steps`. Scores are rows of ``id``, ``shards`` and ``score``.
+
+    Scores are spread evenly and are far fewer than links, so hashing them beats sorting the links each time.
+    """
     offered = scores.select("id", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "score")
     return (
-        steps.join(offered, ["id", "shard"])
+        steps.join(offered.hint("shuffle_hash"), ["id", "shard"])
         .groupBy("next_id", "next_shards")
         .agg(F.sum(F.col("score") * F.col("share")))
         .toDF("id", "shards", "score")

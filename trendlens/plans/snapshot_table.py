@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.extremes import greatest_row
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import varied_first
 from trendlens.operators.videos import VIDEO_DAY, sightings
 from trendlens.scratch import materialize, scratch_scope
 from trendlens.sources.schema import DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason, to_snapshots
@@ -43,7 +44,7 @@ class SnapshotTable:
             return
         usable = sightings(to_snapshots(deliveries))
         values = [name for name in usable.columns if name not in VIDEO_DAY + _ARRIVAL]
-        newest = usable.groupBy(*VIDEO_DAY).agg(greatest_row(*_ARRIVAL, *values).alias("row"))
+        newest = usable.groupBy(varied_first(*VIDEO_DAY)).agg(greatest_row(*_ARRIVAL, *values).alias("row"))
         with scratch_scope(deliveries.sparkSession):
             winners = materialize(newest.select(*VIDEO_DAY, "row.*"))
             self.snapshots.upsert(self._changes(winners), label)

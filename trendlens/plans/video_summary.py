@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators.extremes import greatest_row
+from trendlens.operators.keys import varied_first
 from trendlens.operators.videos import VIDEO
 from trendlens.scratch import materialize, scratch_scope
 from trendlens.sources.stored_table import StoredTable
@@ -54,7 +55,7 @@ def summarise_videos(snapshots: DataFrame) -> DataFrame:
 
 def _combine(summaries: DataFrame) -> DataFrame:
     return (
-        summaries.groupBy(*VIDEO)
+        summaries.groupBy(varied_first(*VIDEO))
         .agg(
             F.sum("appearances").alias("appearances"),
             F.min("first_day").alias("first_day"),

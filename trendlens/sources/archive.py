@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 from trendlens.files import FileInfo, list_files, literal_path, qualified
 from trendlens.functions.counters import parse_integer
 from trendlens.functions.dates import parse_day
-from trendlens.functions.names import (
-    DATASET_SUFFIX,
-    dataset_of,
-    lies_directly_in,
-    region_of,
-    source_file_name,
-)
+from trendlens.functions.names import DATASET_SUFFIX, dataset_of, lies_directly_in, region_of, source_file_name
 from trendlens.operators.joins import join_on
 from trendlens.scratch import materialize
 from trendlens.session import csv_range_bytes
-from trendlens.sources import csv_ranges
+from trendlens.sources import arrow_files, csv_ranges
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
 from trendlens.sources.schema import NUMBER_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
 
@@ -34,18 +28,12 @@ _log = logging.getLogger(__name__)
 
 # Cutting a file into ranges reads it twice, which pays only from a few ranges on.
 _RANGES_WORTH_CUTTING = 4
-_NAMES_LOGGED = 20
 _LISTING_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
-def is_dataset_file(name: str) -> bool:
-    """Tell whether a path within the folder is a dataset: directly in it, and ending in ``.csv``."""
-    return name.endswith(DATASET_SUFFIX) and "/" not in name
-
-
 def dataset_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """List the dataset files of a folder."""
-    return [file for file in list_files(spark, folder) if is_dataset_file(file.name)]
+    """List the datasets of a folder: the files directly in it whose names end in ``.csv``."""
+    return [file for file in list_files(spark, folder) if file.name.endswith(DATASET_SUFFIX)]
 
 
 def file_table(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
@@ -83,14 +71,14 @@ class Archive:
         self._spark, self._folder, self._escape = spark, qualified(spark, folder), escape
         self._whole_folder = files is None
         self._files = dataset_files(spark, folder) if files is None else list(files)
-        self._can_seek = csv_ranges.can_seek(self._folder)
+        self._can_seek = arrow_files.can_open(self._folder)
         self._headers = materialize(self._read_headers())
-        self._width, rejected = self._headers.agg(
-            F.greatest(F.max("width"), F.lit(len(SNAPSHOT_COLUMNS))), F.count_if(F.size("missing") > 0)
-        ).first()
-        if rejected:
-            first = {row.file_name: row.missing for row in self.rejected().take(_NAMES_LOGGED)}
-            _log.warning("Skipping %d file(s) in %s that lack columns, such as %s", rejected, folder, first)
+        self._layouts = self._headers.where(F.size("missing") == 0).select("file_name", "positions", "width")
+        self._width = self._layouts.agg(F.max("width")).first()[0] or len(SNAPSHOT_COLUMNS)
+        self._rejected_names = set()
+        for name, missing in self.rejected().toLocalIterator():
+            _log.warning("Skipping %s, which lacks the columns %s", name, ", ".join(missing))
+            self._rejected_names.add(name)
 
     def headers(self) -> DataFrame:
         """Return each ``file_name`` with the snapshot columns ``missing`` from it and its ``extra`` ones."""
@@ -102,13 +90,9 @@ class Archive:
 
     def raw_records(self) -> DataFrame:
         """Return every record as ``file_name``, ``dataset`` and the ten snapshot columns, all as text."""
-        layouts = self._headers.where(F.size("missing") == 0).select("file_name", "positions")
-
-        def field_at(position: Column) -> Column:
-            return F.elt(position, *self._field_names())
-
-        values = [field_at(F.col("positions")[n]).alias(name) for n, name in enumerate(SNAPSHOT_COLUMNS)]
-        return join_on(self._numbered_fields(), layouts, ["file_name"]).select(
+        fields = [F.col(name) for name in self._field_names()]
+        values = [F.elt(F.col("positions")[n], *fields).alias(name) for n, name in enumerate(SNAPSHOT_COLUMNS)]
+        return join_on(self._numbered_fields(), self._layouts, ["file_name"]).select(
             "file_name", dataset_of("file_name").alias("dataset"), *values
         )
 
@@ -149,14 +133,16 @@ class Archive:
         """Return all records as ``file_name`` and numbered fields. Large files are read in ranges."""
         range_bytes = csv_range_bytes(self._spark)
         largest_whole = _RANGES_WORTH_CUTTING * range_bytes if self._can_seek else math.inf
+        records = self._read_whole(largest_whole)
         # Spark's reader also skips names that begin with an underscore or a dot.
-        in_ranges = [
+        unread = [
             file
             for file in self._files
-            if self._can_seek and file.size and (file.size > largest_whole or file.name[0] in "_.")
+            if (file.size > largest_whole or file.name[0] in "_.") and file.name not in self._rejected_names
         ]
-        records = self._read_whole(largest_whole)
-        return records.unionByName(self._read_in_ranges(in_ranges, range_bytes)) if in_ranges else records
+        if unread and self._can_seek:
+            return records.unionByName(self._read_in_ranges(unread, range_bytes))
+        return records
 
     def _read_whole(self, largest: float) -> DataFrame:
         # With a column to prune the parser pads and cuts records itself, rather than treat them as malformed.
@@ -167,7 +153,8 @@ class Archive:
         is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
         return (
             self._scan("csv", schema, header=True, multiLine=True, escape=self._escape)
-            .where((F.col("_metadata.file_size") <= largest) & ~is_blank_line)
+            .where((F.col("_metadata.file_size") <= largest) & ~source_file_name().isin(self._rejected_names))
+            .where(~is_blank_line)
             .select(source_file_name().alias("file_name"), *map(_without_line_end, names, [*names[1:], None]))
         )
 

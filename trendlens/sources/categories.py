@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.files import literal_path, qualified
-from trendlens.functions.names import (
-    CATEGORY_SUFFIX,
-    category_file_of,
-    lies_directly_in,
-    region_of,
-    source_file_name,
-)
+from trendlens.functions.names import CATEGORY_SUFFIX, category_file_of, lies_directly_in, region_of, source_file_name
 
 CATEGORY_FILE_SCHEMA = "items array<struct<id: string, snippet: struct<title: string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -19,14 +19,24 @@ def write_csv(records: DataFrame, folder: str, escape: str, records_per_file: in
     (
         records.select("dataset", *SNAPSHOT_COLUMNS)
         .write.partitionBy("dataset")
-        .option("maxRecordsPerFile", records_per_file)
-        .csv(folder, header=True, escape=escape, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(maxRecordsPerFile=records_per_file, **_dialect(escape))
+        .csv(folder)
     )
 
 
 def read_csv(spark: SparkSession, folder: str, escape: str) -> DataFrame:
     """Read what :func:`write_csv` wrote. Every value survives, except that empty text becomes null."""
-    records = spark.read.csv(
-        literal_path(folder), RECORD_SCHEMA, header=True, multiLine=True, escape=escape, lineSep="\n"
-    )
+    records = spark.read.options(**_dialect(escape)).csv(literal_path(folder), RECORD_SCHEMA, multiLine=True)
     return records.select(F.coalesce("dataset", F.lit("")).alias("dataset"), *SNAPSHOT_COLUMNS)
+
+
+def _dialect(escape: str) -> dict[str, str | bool]:
+    return {
+        "header": True,
+        "lineSep": "\n",
+        "escape": escape,
+        # With doubled quotes this defaults to the NUL character, which would then be lost beside a quote.
+        "charToEscapeQuoteEscaping": escape,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    }

@@ -8,40 +8,26 @@ then cut into records in parallel. Splitting records into fields is left to Spar
 
 import io
 import re
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import islice
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendlens.session import shuffle_width
+from trendlens.sources.arrow_files import open_folder, ship_with_tasks
 
-# Tasks get this module's functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _ROWS_PER_BATCH = 10_000
 
 
-def can_seek(folder: str) -> bool:
-    """Tell whether Arrow can open a fully qualified folder, which everything else here depends on."""
-    try:
-        system, location = _file_system(folder)
-        return system.get_file_info(location).type == FileType.Directory
-    except (pa.ArrowException, OSError):
-        return False
-
-
 def header_lines(files: DataFrame, folder: str, escape: str) -> DataFrame:
     """Return the ``header`` text of each ``file_name`` that has one, reading nothing else of the files."""
     spread = files.select("file_name").repartition(shuffle_width(files.sparkSession), "file_name")
@@ -79,18 +65,13 @@ def _record_pattern(escape: str) -> re.Pattern[bytes]:
     return re.compile(rf"{field}(?:,{field})*+\n".encode(), re.DOTALL)
 
 
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    scheme, _, location = folder.partition(":")
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
-
-
 def _map_files(parts: DataFrame, folder: str, read: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
     """Call ``read(file, **other_columns)`` for each row with a ``file_name``, and gather what it yields."""
     schema = StructType.fromDDL(f"file_name string, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, location = _file_system(folder)
+        system, location = open_folder(folder)
         for part in (row for batch in batches for row in batch.to_pylist()):
             name = part.pop("file_name")
             with io.BufferedReader(system.open_input_file(f"{location}/{name}")) as file:

@@ -1,0 +1,47 @@
+"""Copies of published documents under plain file names, for tools that expect one folder of JSON files."""
+
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from trendlens.files import create_folder, literal_path, qualified
+from trendlens.session import shuffle_width
+from trendlens.sources.arrow_files import open_folder
+from trendlens.sources.documents import DOCUMENT, part_number
+from trendlens.sources.schema import BINARY_FILE_SCHEMA
+
+
+def export_documents(spark: SparkSession, folder: str, target: str) -> int:
+    """Copy each document of ``folder`` to ``<target>/<dataset>-<report>.json``, and return their number.
+
+    Tasks stream the bytes, and a copy takes its name, replacing an older one, only when it is complete.
+    """
+    folder, target = qualified(spark, folder), qualified(spark, target)
+    create_folder(spark, target)
+    parts = spark.read.load(literal_path(folder), "binaryFile", f"{BINARY_FILE_SCHEMA}, dataset string, report string")
+    part = F.struct(part_number(), F.substr("path", F.lit(len(folder) + 2)).alias("path")).alias("part")
+    documents = (
+        parts.select(*DOCUMENT, part)
+        .repartition(shuffle_width(spark), *DOCUMENT)
+        .groupBy(*DOCUMENT)
+        .agg(F.sort_array(F.collect_list("part"))["path"].alias("paths"))
+    )
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source_system, source), (target_system, destination) = open_folder(folder), open_folder(target)
+        for batch in batches:
+            for document in batch.to_pylist():
+                unfinished = f"{destination}/.{uuid.uuid4().hex}"
+                with target_system.open_output_stream(unfinished) as output:
+                    for path in document["paths"]:
+                        with source_system.open_input_stream(f"{source}/{path}") as text:
+                            shutil.copyfileobj(text, output)
+                dataset = (document["dataset"] or "").replace("/", "%2F")
+                target_system.move(unfinished, f"{destination}/{dataset}-{document['report']}.json")
+            yield batch
+
+    return documents.mapInArrow(copy, documents.schema).count()

@@ -143,18 +143,22 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def part_number() -> Column:
+    """Return the number of the part file that a row was read from."""
+    return F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
+
+
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Return the lines of all documents, with their ``depth`` and their order as ``block`` and ``line``."""
     stored = spark.read.load(literal_path(folder), "text", "value string, dataset string, report string")
     if not stored.inputFiles():
         stored = stored.limit(0)
-    part = F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
     body = F.ltrim("value", F.lit(" ,"))
     depth = ((F.length("value") - F.length(body)) / _INDENT).cast("int")
     return stored.select(
         F.coalesce("dataset", F.lit("")).alias("dataset"),
         F.col("report").cast("int"),
-        F.struct(part, "_metadata.file_block_start").alias("block"),
+        F.struct(part_number(), "_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         depth.alias("depth"),
         F.when(depth > 1, F.ltrim("value")).otherwise(body).alias("text"),

@@ -14,12 +14,13 @@ from collections.abc import Sequence
 from typing import Literal, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlens.files import OwnFolder, create_marker, exists, list_files, literal_path
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import window_by
 
 Kind = Literal["replace", "append", "upsert"]
 
@@ -35,12 +36,13 @@ class _Commit(NamedTuple):
 class StoredTable:
     """A table at ``path`` with the columns of the DDL text ``schema``.
 
-    With a ``key`` it takes upserts. They write the changed keys only and are applied when the table is
-    read; after ``compact_after`` of them the table is written whole again.
+    With a ``key`` it takes upserts, which write the changed keys only and are applied when the table is
+    read. After ``compact_after`` changes the table is written whole again; pass None for a table that is
+    only appended to and is too large for that.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int = 32
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int | None = 32
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._fields = StructType.fromDDL(schema).fields
@@ -54,14 +56,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the table as of the last commit that this object has seen."""
-        live = self._commits[self._generations()[-1] :]
+        live = self._live_commits()
         rows = self._scan([commit for commit in live if commit.kind != "upsert"], self._schema)
         upserts = [commit for commit in live if commit.kind == "upsert"]
         if not upserts:
             return rows
         changes = current = self._scan(upserts, f"{self._schema}, {_CHANGE_COLUMNS}")
         if len(upserts) > 1:
-            age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+            age = F.rank().over(window_by(*self._key).orderBy(F.desc("_version")))
             current = changes.withColumn("_age", age).where(F.col("_age") == 1)
         untouched = join_on(rows, changes.select(self._key), self._key, "left_anti")
         return untouched.unionByName(current.where(~F.col("_deleted")).select(rows.columns))
@@ -91,9 +93,6 @@ class StoredTable:
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         version = F.lit(len(self._commits))
         self._commit("upsert", rows, label, version.alias("_version"), deleted.alias("_deleted"))
-        live = self._commits[self._generations()[-1] :]
-        if sum(commit.kind == "upsert" for commit in live) >= self._compact_after:
-            self.replace(self.read(), f"compaction-{len(self._commits)}")
 
     def _commit(self, kind: Kind, rows: DataFrame, label: str, *extra: Column) -> None:
         if self.has(label):
@@ -105,6 +104,9 @@ class StoredTable:
         create_marker(self._spark, f"{self._path}/_commits/{marker}")
         self._commits.append(_Commit(kind, folder.name, label))
         self._own_folders[folder.name] = folder
+        changes = sum(commit.kind != "replace" for commit in self._live_commits())
+        if self._compact_after and changes >= self._compact_after:
+            self.replace(self.read(), f"compaction-{len(self._commits)}")
 
     def _read_commits(self) -> list[_Commit]:
         log = f"{self._path}/_commits"
@@ -116,6 +118,9 @@ class StoredTable:
         """Return the versions at which the table started anew."""
         return [0] + [version for version, commit in enumerate(self._commits) if commit.kind == "replace"]
 
+    def _live_commits(self) -> list[_Commit]:
+        return self._commits[self._generations()[-1] :]
+
     def _remove_outdated_folders(self) -> None:
         """Remove what this object wrote before the previous generation, which readers may still be on."""
         for commit in self._commits[: self._generations()[-2:][0]]:

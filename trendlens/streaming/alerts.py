@@ -66,7 +66,7 @@ class CrossRegionMatches(StreamJob):
         self.seen = self.table(
             "seen", "video_id string, day date, region string, delivery bigint, received bigint, views bigint"
         )
-        self.matches = self.table(
+        self.matches = self.sink(
             "matches",
             "delivery_a bigint, delivery_b bigint, video_id string, day date, region_a string, "
             "region_b string, views_gap bigint",

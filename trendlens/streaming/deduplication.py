@@ -31,7 +31,7 @@ class DistinctRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = self.table("records", RECORD_SCHEMA)
+        self.records = self.sink("records", RECORD_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.select("dataset", *SNAPSHOT_COLUMNS))

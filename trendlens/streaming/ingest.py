@@ -11,11 +11,9 @@ from trendlens.functions.names import DATASET_SUFFIX, lies_directly_in, source_f
 from trendlens.scratch import materialize
 from trendlens.sources.archive import Archive
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
-from trendlens.sources.schema import DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason
+from trendlens.sources.schema import BINARY_FILE_SCHEMA, DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason
 from trendlens.streaming.job import ANY_FILE_AGE, StreamJob
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class ArchiveIngest(StreamJob):
     """Append the snapshots of each CSV file that arrives in ``input_dir`` to a table.
@@ -27,15 +25,15 @@ class ArchiveIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, input_dir: str, escape: str = BACKSLASH_ESCAPE):
         super().__init__(spark, folder)
         self.input_dir, self.escape = qualified(spark, input_dir), escape
-        self.snapshots = self.table("snapshots", SNAPSHOT_SCHEMA)
-        self.rejected = self.table("rejected", "file_name string, missing array<string>")
+        self.snapshots = self.sink("snapshots", SNAPSHOT_SCHEMA)
+        self.rejected = self.sink("rejected", "file_name string, missing array<string>")
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """Return the stream of arriving files that this job is started on."""
         reader = self.spark.readStream.options(
             pathGlobFilter=f"*{DATASET_SUFFIX}", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
         )
-        return reader.load(literal_path(self.input_dir), "binaryFile", _BINARY_FILE_SCHEMA, **ANY_FILE_AGE)
+        return reader.load(literal_path(self.input_dir), "binaryFile", BINARY_FILE_SCHEMA, **ANY_FILE_AGE)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         in_folder = stream.where(lies_directly_in(self.input_dir))
@@ -73,7 +71,7 @@ class LateRowRouter(StreamJob):
         super().__init__(spark, folder)
         self.max_delay_days = max_delay_days
         schema = f"{DELIVERY_SCHEMA}, day date, delay_days bigint, reason string"
-        self.routes = {route: self.table(route, schema) for route in ("current", "late", "quarantine")}
+        self.routes = {route: self.sink(route, schema) for route in ("current", "late", "quarantine")}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         delay = F.col("delay_days")

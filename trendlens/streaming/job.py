@@ -16,7 +16,7 @@ from trendlens.sources.schema import DELIVERY_SCHEMA
 from trendlens.sources.stored_table import StoredTable
 
 # State that is never evicted belongs on disk and not on the executors' heaps.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -69,7 +69,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._process)
         )
-        with temporary_settings(stream.sparkSession, STATE_SETTINGS):
+        session = stream.sparkSession
+        defaults = {name: session.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with temporary_settings(session, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -77,9 +79,13 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        """Open one of the job's tables."""
+        """Open one of the tables that the job reads in every batch, which is kept compact."""
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
 
+    def sink(self, name: str, schema: str) -> StoredTable:
+        """Open one of the tables that the job only appends to, which is never rewritten."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, compact_after=None)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.update(batch, f"batch-{batch_id}")

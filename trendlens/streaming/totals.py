@@ -14,6 +14,7 @@ from trendlens.operators.growth import (
     revised_category_growth,
 )
 from trendlens.operators.joins import join_on
+from trendlens.operators.keys import window_by
 from trendlens.operators.videos import CHANNEL, VIDEO, VIDEO_DAY, sightings
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
@@ -52,7 +53,7 @@ class WeeklyTopCategory(StreamJob):
         before = materialize(self.endpoints.matching(arrived, VIDEO_WEEK))
         after = merged_tallies(before, arrived)
         totals = revised_category_growth(self.standings.matching(arrived, WEEK), before, after)
-        rank = F.row_number().over(Window.partitionBy(*WEEK).orderBy(*category_order()))
+        rank = F.row_number().over(window_by(*WEEK).orderBy(*category_order()))
         self.standings.upsert(totals.withColumn("category_rank", rank), label)
         self.endpoints.upsert(endpoint_tallies(after), label)
 
@@ -139,7 +140,7 @@ class ChannelSpells(StreamJob):
                 F.count("*").alias("snapshots"), F.max("views").alias("peak_views")
             )
         )
-        in_order = Window.partitionBy(*CHANNEL).orderBy("start_date")
+        in_order = window_by(*CHANNEL).orderBy("start_date")
         reached = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         spells = (
             self.spells.matching(single_days, CHANNEL)
