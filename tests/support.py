@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trendlens.session import ROWS_PER_TASK
+from trendlens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from trendlens.sources.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS, to_snapshots
 
 TABLES = ("trending_snapshots", "snapshot_feed", "archive_files", "category_files")
@@ -25,7 +25,7 @@ ROW = "a,24.05.02,T,X,10,t,5,4,3,D"
 LOADED = ("a", date(2024, 2, 5), "T", "X", 10, "t", 5, 4, 3, "D")
 
 # Settings under which a few dozen rows count as a hot group and no side of a join is small.
-AS_IF_LARGE = {ROWS_PER_TASK: "9", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {ROWS_PER_TASK: "9", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def sample_dir(name: str) -> str:

@@ -19,7 +19,7 @@ from trendlens.operators.joins import join_on
 from trendlens.operators.quantiles import lower_medians
 from trendlens.operators.ranking import ascending, descending, numbered, running_total, top_k
 from trendlens.operators.set_similarity import similar_sets
-from trendlens.operators.skew import hot_keys, salted_join
+from trendlens.operators.skew import hot_keys, lookup_join
 from trendlens.scratch import materialize
 from trendlens.session import temporary_settings
 
@@ -100,16 +100,16 @@ def test_first_row_aggregates_put_nulls_last(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
     rows = frame(spark, skewed_rows(), KEYED)
-    lookup = frame(spark, [(None, 1), (None, 2), ("key 3", 3), ("absent", 4)], "key string, found int")
+    lookup = materialize(frame(spark, [(None, 1), (None, 2), ("key 3", 3), ("absent", 4)], "key string, found int"))
     assert tuples(hot_keys(rows, ["key"]), "key") == [("hot",), (None,)]
-    assert tuples(salted_join(rows, lookup, ["key"], how)) == tuples(join_on(rows, lookup, ["key"], how))
+    assert tuples(lookup_join(rows, lookup, ["key"], how)) == tuples(join_on(rows, lookup, ["key"], how))
 
 
 def test_salting_spreads_a_hot_key(spark):
     rows = materialize(spark.range(400, numPartitions=8).select(F.lit("hot").alias("key")))
     with temporary_settings(spark, AS_IF_LARGE | NO_COALESCING):
         assert busiest_task_share(join_on(rows, rows.distinct(), ["key"])) == 1
-        assert busiest_task_share(salted_join(rows, rows.distinct(), ["key"])) <= 0.5
+        assert busiest_task_share(lookup_join(rows, materialize(rows.distinct()), ["key"])) <= 0.5
 
 
 @pytest.mark.usefixtures("as_if_large")

@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import record, snapshots_of
 from trendlens.analytics import queries
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.ranking import descending, top_k
 from trendlens.operators.videos import peak_ratios, rated_rows
-from trendlens.session import temporary_settings
+from trendlens.plans.video_reports import top_videos_report
+from trendlens.scratch import materialize
+from trendlens.session import BROADCAST_BYTES, temporary_settings
+from trendlens.sources.stored_table import StoredTable
 from trendlens.sources.tables import read_snapshots
 
 
@@ -43,6 +47,25 @@ def test_timelines_take_one_scan_and_are_aggregated_before_their_window(spark, m
     assert steps[steps.index("Exchange") - 1].endswith("Aggregate")
 
 
+@pytest.mark.parametrize(("size", "strategy"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, size, strategy):
+    with temporary_settings(spark, {BROADCAST_BYTES: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lookup = broadcast_if_small(materialize(spark.range(size)))
+        assert strategy in plan_of(join_on(spark.range(10), lookup, ["id"]))
+
+
+def test_a_history_of_copies_is_not_broadcast_although_it_is_tiny_on_disk(spark, plan_of):
+    plan = plan_of(top_videos_report(snapshots_of(spark, [record()] * 1000)).rows)
+    tree = plan.partition("\n\n")[0]
+    assert "Window" not in tree[tree.index("BroadcastExchange") :]
+
+
+def test_a_table_of_upserts_alone_is_read_without_a_join(spark, plan_of, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(3), "first")
+    assert "Join" not in plan_of(table.read())
+
+
 def test_a_hot_key_joined_to_its_own_aggregate_is_split_by_adaptive_execution(spark, plan_of):
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

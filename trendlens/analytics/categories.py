@@ -16,7 +16,7 @@ from trendlens.operators.growth import (
     video_week_growth,
     with_winners,
 )
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.periods import date_bounds, period_spine
 from trendlens.operators.videos import CATEGORY
 from trendlens.scratch import materialize
@@ -47,7 +47,7 @@ def restated_weeks(snapshots: DataFrame, arrivals: DataFrame) -> DataFrame:
     late = materialize(day_tallies(arrivals))
     published = period_spine(date_bounds(snapshots), "week", "week_start").select(WEEK)
     weeks = materialize(join_on(published, late.select(WEEK).distinct(), WEEK, "left_semi"))
-    tallies = materialize(join_on(day_tallies(snapshots), weeks, WEEK, "left_semi"))
+    tallies = materialize(join_on(day_tallies(snapshots), broadcast_if_small(weeks), WEEK, "left_semi"))
 
     old_totals = materialize(category_growth(video_week_growth(tallies)))
     before = join_on(tallies, late.select(VIDEO_WEEK), VIDEO_WEEK, "left_semi")

@@ -10,7 +10,7 @@ from trendlens.functions.names import region_of
 from trendlens.functions.tags import tag_tokens
 from trendlens.operators.extremes import greatest_row, rows_at_max
 from trendlens.operators.growth import WEEK
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.keys import window_by
 from trendlens.operators.ranking import ascending, descending, largest_first, numbered, top_k
 from trendlens.operators.videos import CHANNEL, VIDEO, latest_rows, sightings
@@ -88,7 +88,8 @@ def rolling_week(snapshots: DataFrame) -> DataFrame:
         .select("dataset", "day", rows_in_period("dataset").alias("all_rows"))
     )
     share = F.col("snapshots_7d") / F.col("all_rows")
-    return join_on(channels, lists, ["dataset", "day"]).withColumn("share_7d", share).drop("all_rows")
+    with_totals = join_on(channels, broadcast_if_small(lists), ["dataset", "day"])
+    return with_totals.withColumn("share_7d", share).drop("all_rows")
 
 
 def weekly_chart(snapshots: DataFrame, k: int = 10) -> DataFrame:
@@ -139,7 +140,7 @@ def month_end_ranking(snapshots: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.sum("views").alias("views"), F.count("*").alias("videos"))
     )
     month_ends = (
-        join_on(standing, final_months, ["dataset"])
+        join_on(standing, broadcast_if_small(final_months), ["dataset"])
         .withColumn("month", F.explode(period_starts("month", F.coalesce("until", "final_month"), "month")))
         .groupBy(*CHANNEL, F.last_day("month").alias("as_of"))
         .agg(F.sum("views").alias("total_views"), F.sum("videos").alias("videos"))

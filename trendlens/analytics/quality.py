@@ -9,7 +9,7 @@ from trendlens.functions.names import is_whole_video_id
 from trendlens.functions.text import digest, is_blank
 from trendlens.operators.joins import join_on
 from trendlens.operators.periods import date_bounds
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import VIDEO, VIDEO_DAY, sightings, video_days, video_timeline
 from trendlens.scratch import materialize
 from trendlens.sources.schema import COUNTERS, NUMBER_COLUMNS, SNAPSHOT_COLUMNS
@@ -74,7 +74,7 @@ def repeated_snapshots(snapshots: DataFrame) -> DataFrame:
         return F.when(some_null | (F.min(name) != F.max(name)), name)
 
     return (
-        salted_join(narrow, repeated, VIDEO_DAY, size="copies")
+        lookup_join(narrow, repeated, VIDEO_DAY, size="copies")
         .distinct()
         .groupBy(*VIDEO_DAY, "copies")
         .agg(
@@ -114,7 +114,7 @@ def recoverable_ids(snapshots: DataFrame) -> DataFrame:
     damaged = materialize(snapshots.where(~is_intact).groupBy(*VIDEO, *identity).agg(F.count("*").alias("snapshots")))
     intact = snapshots.where(is_intact).dropna(subset=identity).select(*identity, "video_id")
     matches = (
-        salted_join(intact, damaged.select(identity), identity, "left_semi")
+        lookup_join(intact, damaged.select(identity), identity, "left_semi")
         .distinct()
         .groupBy(*identity)
         .agg(F.count("*").alias("candidates"), F.min("video_id").alias("candidate"))

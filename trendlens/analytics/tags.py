@@ -9,7 +9,7 @@ from trendlens.operators.extremes import greatest_row, leader
 from trendlens.operators.joins import join_on
 from trendlens.operators.keys import varied_first, window_by
 from trendlens.operators.ranking import largest_first, top_k
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import MONTH, MONTH_TAG, by_tag, monthly_tag_texts, sorted_ids, tag_postings
 from trendlens.operators.videos import VIDEO, VIDEO_DAY, sightings, video_timeline
 from trendlens.scratch import materialize
@@ -62,7 +62,7 @@ def most_viewed(snapshots: DataFrame, k: int = 20) -> DataFrame:
     totals = uses.groupBy("dataset", "tag").agg(F.sum("views").alias("total_views"), F.count("*").alias("videos"))
     winners = materialize(top_k(totals, ["dataset"], largest_first("total_views", "tag"), k, "tag_rank"))
     return (
-        join_on(uses, winners, ["dataset", "tag"])
+        lookup_join(uses, winners, ["dataset", "tag"])
         .groupBy("dataset", "tag_rank", "tag", "total_views", "videos")
         .agg(
             F.count_distinct("channel_title").alias("channels"),
@@ -129,7 +129,7 @@ def edits(snapshots: DataFrame) -> DataFrame:
         .where(F.isnotnull("previous_day") & ~F.col("repeats").eqNullSafe(True))
         .select(*VIDEO_DAY, "previous_day", F.explode(F.array("day", "previous_day")).alias("seen"))
     )
-    texts = salted_join(tagged.withColumnRenamed("day", "seen"), suspects, [*VIDEO, "seen"])
+    texts = lookup_join(tagged.withColumnRenamed("day", "seen"), suspects, [*VIDEO, "seen"])
     is_today = F.col("seen") == F.col("day")
     tags = (
         by_tag(texts)

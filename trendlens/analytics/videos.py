@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS
 from trendlens.operators.extremes import greatest_row, rows_at_max
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.keys import varied_first, window_by
 from trendlens.operators.ranking import ascending, descending, numbered, running_total
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import (
     CATEGORY,
     VIDEO,
@@ -118,7 +118,7 @@ def rating_peaks(snapshots: DataFrame, min_views: int = POPULAR_VIEWS) -> DataFr
     histogram = materialize(peak_rows.groupBy(*CATEGORY, "ratio").agg(F.count_distinct("video_id").alias("count")))
     sizes = materialize(histogram.groupBy(*CATEGORY).agg(F.sum("count").alias("videos")))
     counted = running_total(histogram, CATEGORY, ascending("ratio"), F.col("count"), "no_higher")
-    percentiles = join_on(counted, sizes, CATEGORY).select(
+    percentiles = join_on(counted, broadcast_if_small(sizes), CATEGORY).select(
         *CATEGORY, "ratio", (F.col("no_higher") / F.col("videos")).alias("percentile")
     )
-    return salted_join(peak_rows, percentiles, [*CATEGORY, "ratio"])
+    return lookup_join(peak_rows, materialize(percentiles), [*CATEGORY, "ratio"])

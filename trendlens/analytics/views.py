@@ -7,10 +7,9 @@ from trendlens.functions.dates import week_start
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.extremes import least_row
 from trendlens.operators.growth import VIDEO_WEEK
-from trendlens.operators.joins import join_on
 from trendlens.operators.keys import varied_first
 from trendlens.operators.quantiles import lower_medians
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import VIDEO_DAY, sightings, video_days, video_timeline
 from trendlens.scratch import materialize
 
@@ -29,7 +28,7 @@ def daily_gains(snapshots: DataFrame) -> DataFrame:
 def weekly_growth_pairs(snapshots: DataFrame) -> DataFrame:
     """List the pairs behind the weekly reports: each first-day row of a video's week with each last-day row."""
     seen = sightings(snapshots).select(*VIDEO_DAY, "category_id", "views")
-    spans = (
+    spans = materialize(
         seen.groupBy(*VIDEO_DAY)
         .count()
         .groupBy("dataset", week_start("day").alias("week_start"), "video_id")
@@ -43,7 +42,7 @@ def weekly_growth_pairs(snapshots: DataFrame) -> DataFrame:
         .withColumn("day", F.explode(F.array("first_day", "last_day")))
     )
     # The id lets exact copies of a row fall into different tiles of the join.
-    ends = materialize(salted_join(seen, spans, VIDEO_DAY).withColumn("id", F.monotonically_increasing_id()))
+    ends = materialize(lookup_join(seen, spans, VIDEO_DAY).withColumn("id", F.monotonically_increasing_id()))
 
     def side(end: str, *columns: str) -> DataFrame:
         own = [F.col(name).alias(f"{end}_{name}") for name in ("id", "views")]
@@ -76,11 +75,11 @@ def gain_outliers(snapshots: DataFrame, max_spreads: float = 6, min_steps: int =
         .where(F.col("gap") == 1)
         .drop("gap")
     )
-    medians = lower_medians(steps, peers, F.col("factor"), "median_factor")
-    centred = join_on(steps, materialize(medians.where(F.col("size") >= min_steps).drop("size")), peers)
+    medians = materialize(lower_medians(steps, peers, F.col("factor"), "median_factor"))
+    centred = lookup_join(steps, medians, peers).where(F.col("size") >= min_steps).drop("size")
     deviation = F.abs(F.col("factor") - F.col("median_factor"))
-    spreads = lower_medians(centred, peers, deviation, "spread").where(F.col("spread") > 0).drop("size")
-    return join_on(centred, materialize(spreads), peers).where(deviation > max_spreads * F.col("spread"))
+    spreads = materialize(lower_medians(centred, peers, deviation, "spread")).where(F.col("spread") > 0).drop("size")
+    return lookup_join(centred, spreads, peers).where(deviation > max_spreads * F.col("spread"))
 
 
 def growth_curves(snapshots: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def growth_curves(snapshots: DataFrame) -> DataFrame:
     # Residuals take a second pass: deriving them from the sums would cancel to noise for a close fit.
     residual = y - F.col("exponent") * x
     return (
-        join_on(points, slopes, ["category_id"])
+        lookup_join(points, slopes, ["category_id"])
         .groupBy("category_id", "exponent")
         .agg(F.count("*").alias("points"), F.sqrt(F.avg(residual * residual)).alias("rmse"))
         .select("category_id", "points", "exponent", "rmse")

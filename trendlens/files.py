@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Return the number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
     """List a folder's files by name, including the empty and hidden ones that Spark's readers skip."""
     system, location = _locate(spark, folder)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS
 from trendlens.operators.extremes import greatest_row
+from trendlens.operators.joins import broadcast_if_small
 from trendlens.operators.ranking import ascending, top_k
 from trendlens.scratch import materialize
 from trendlens.sources.schema import COUNTERS
@@ -45,4 +46,5 @@ def reception_clusters(snapshots: DataFrame, k: int = 4, min_views: int = POPULA
     assigned = model.transform(points.withColumn("features", array_to_vector(F.array(*in_cells))))
     means = assigned.groupBy("prediction").agg(F.avg("log_like_rate").alias("mean"))
     numbers = materialize(top_k(means, [], ascending("mean", "prediction"), k, "cluster"))
-    return assigned.join(numbers, "prediction").select(*points.columns, F.col("cluster").cast("int"))
+    clustered = assigned.join(broadcast_if_small(numbers), "prediction")
+    return clustered.select(*points.columns, F.col("cluster").cast("int"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendlens.operators.expansion import repeat_rows
 from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import largest_first, numbered, top_k
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import by_tag
 from trendlens.scratch import materialize
 
@@ -40,7 +40,7 @@ def suggest(snapshots: DataFrame, k: int = 10, min_channels: int = 5) -> DataFra
     all_uses = materialize(channel_tags(snapshots))
     popular = materialize(all_uses.groupBy("tag").count().where(F.col("count") >= min_channels))
     candidates = materialize(numbered(popular, [], largest_first("count", "tag"), "tag_no"))
-    uses = materialize(salted_join(all_uses, candidates, ["tag"], size="count").drop("tag", "count"))
+    uses = materialize(lookup_join(all_uses, candidates, ["tag"], size="count").drop("tag", "count"))
 
     # A channel with n candidates lacks at least k of the n + k most popular, so these fill any short list.
     depths = uses.groupBy("channel_title").agg((F.count("*") + k).alias("depth"))

@@ -1,6 +1,6 @@
 """Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) in synchronous steps."""
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,25 +12,30 @@ from trendlens.scratch import materialize
 # If all nodes moved at once, neighbours would swap communities for ever. This share moves in each sweep.
 _MOVING_PERCENT = 70
 
+# A level that shrinks the graph by no more than this factor is the last.
+_MIN_SHRINKAGE = 4
 
-def communities(links: DataFrame, sweeps: Sequence[int] = (4, 3)) -> DataFrame:
+
+def communities(links: DataFrame, sweeps: int = 4) -> DataFrame:
     """Return each ``node`` with its ``strength`` and the ``label`` of its community.
 
-    ``links`` has ``node``, ``neighbour`` and ``weight``, in both directions. On each level, nodes move to
-    the neighbouring community that raises modularity most, for that level's number of ``sweeps``, and the
-    communities then become the nodes of the next level.
+    ``links`` has ``node``, ``neighbour`` and ``weight``, in both directions. For a number of ``sweeps``,
+    nodes move to the neighbouring community that raises modularity most. The communities then become the
+    nodes of the next level, for as long as that shrinks the graph a lot.
     """
-    nodes = materialize(strengths(links).drop("links"))
+    graph, nodes = links, materialize(strengths(links).drop("links"))
     total = nodes.agg(F.sum("strength")).first()[0] or 1
-    graph, labels = links, nodes.withColumn("label", F.col("node"))
-    for level, count in enumerate(sweeps):
-        state = (materialize(strengths(graph)) if level else nodes).withColumn("label", F.col("node"))
-        for sweep in range(count):
+    labels = nodes.withColumn("label", F.col("node"))
+    for level in count():
+        state = nodes.withColumn("label", F.col("node"))
+        for sweep in range(sweeps):
             state = materialize(_moved(graph, state, total, f"{level}/{sweep}"))
         labels = chained(labels, state)
-        if level + 1 < len(sweeps):
-            merged = relabelled(graph, state).groupBy("node", "neighbour")
-            graph = materialize(merged.agg(F.sum("weight").alias("weight")))
+        before, after = state.agg(F.count("*"), F.count_distinct("label")).first()
+        if before <= _MIN_SHRINKAGE * after:
+            break
+        graph = materialize(relabelled(graph, state).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        nodes = materialize(strengths(graph))
     return materialize(labels)
 
 

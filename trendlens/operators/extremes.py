@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.keys import window_by
 from trendlens.operators.skew import hot_keys
 from trendlens.scratch import materialize
@@ -46,4 +46,4 @@ def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str) -> DataFram
         return top_rows
     levels = join_on(measured, hot, group, "left_semi").groupBy(*group, measure).agg(F.count("*").alias("ties"))
     peaks = levels.groupBy(*group).agg(greatest_row(measure, "ties").alias("peak")).select(*group, "peak.*")
-    return top_rows.unionByName(join_on(measured, materialize(peaks), [*group, measure]))
+    return top_rows.unionByName(join_on(measured, broadcast_if_small(materialize(peaks)), [*group, measure]))

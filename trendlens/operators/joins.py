@@ -1,11 +1,15 @@
-"""The equi-join that all plans use."""
+"""The equi-join that all plans use, and the size check that decides on a broadcast."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.files import file_size
 from trendlens.operators.keys import varied_first
+from trendlens.session import broadcast_bytes
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,8 +18,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     A null channel or category is a group like any other, so it must find its partner. Null-safe keys
     also give each side a shuffle of its own, even a side that was just grouped by the same columns, and
     only then can adaptive execution split a hot key over several tasks. Pass the large side as ``left``.
-
-    There is no broadcast hint. Spark broadcasts a side if its size is under the session's threshold.
     """
     twins = {key: f"_right_{key}" for key in varied_first(*keys)}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
@@ -23,3 +25,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
+
+
+def is_small(lookup: DataFrame) -> bool:
+    """Tell whether the files of a materialized table, or of a selection from one, are small enough to broadcast.
+
+    Pass only tables without repeated rows, which compress so well that their size on disk says nothing.
+    """
+    spark = lookup.sparkSession
+    limit = broadcast_bytes(spark)
+    return all(size <= limit for size in accumulate(file_size(spark, unquote(uri)) for uri in lookup.inputFiles()))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it :func:`is_small`. A larger one joins by shuffle."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import ascending, running_total
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
 # The sketch errs by at most 0.05% of a group's rows, so these two quantiles always enclose the median.
@@ -25,7 +25,8 @@ def lower_medians(rows: DataFrame, group: Sequence[str], value: Column, name: st
     band = F.percentile_approx(name, _BAND, _SKETCH_ACCURACY)
     bands = materialize(values.groupBy(*group).agg(band.alias("band"), F.count("*").alias("size")))
     clamped = F.greatest(F.col("band")[0], F.least(F.col("band")[1], F.col(name)))
-    histogram = materialize(join_on(values, bands, group).groupBy(*group, "size", clamped.alias(name)).count())
+    banded = lookup_join(values, bands, group)
+    histogram = materialize(banded.groupBy(*group, "size", clamped.alias(name)).count())
     counted = running_total(histogram, group, ascending(name), F.col("count"), "up_to")
     below = F.col("up_to") - F.col("count")
     is_middle = (2 * below < F.col("size")) & (2 * F.col("up_to") >= F.col("size"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import ascending, numbered
-from trendlens.operators.skew import salted_join
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
 # Sets that share an item are all compared only if at most this many sets hold the item.
@@ -54,7 +54,7 @@ def _reaches(shared: Column, threshold: Fraction) -> Column:
 def _buckets(members: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     """File each set under its rarest items. ``rest`` counts its items from that one to the most common."""
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    shareable = materialize(salted_join(members, holders, ["item"]))
+    shareable = materialize(lookup_join(members, materialize(holders), ["item"], size="holders"))
     common_first = [F.desc("holders"), *ascending("item")]
     rarest = materialize(
         numbered(shareable, ["set"], common_first, "rest").where(

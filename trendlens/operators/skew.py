@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, is_small, join_on
 from trendlens.scratch import materialize
 from trendlens.session import rows_per_task
 
@@ -24,34 +24,35 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     limit = rows_per_task(rows.sparkSession)
     sampled = min(limit, _SAMPLED_PER_TASK)
-    tasks = F.ceil(F.count("*") / sampled).cast("int").alias("_tasks")
-    sample = rows.select(*keys).sample(sampled / limit, seed=1)
-    hot = materialize(sample.groupBy(*keys).agg(tasks).where(F.col("_tasks") > 1))
-    return None if hot.isEmpty() else hot
+    counts = rows.select(*keys).sample(sampled / limit, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return _keys_above(counts, keys, "_rows", sampled)
 
 
-def _counted_hot_keys(counts: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
-    tasks = F.ceil(F.col(size) / rows_per_task(counts.sparkSession)).cast("int").alias("_tasks")
-    hot = counts.select(*keys, tasks).where(F.col("_tasks") > 1)
-    return None if hot.isEmpty() else materialize(hot)
-
-
-def salted_join(
+def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: str | None = None
 ) -> DataFrame:
-    """Like :func:`join_on`, with the rows of a hot key spread over as many tasks as they need.
+    """Like :func:`join_on`, for a materialized ``lookup`` with few rows per key and an inner or left join.
 
-    ``lookup`` has few rows per key, and only those of hot keys are replicated. ``how`` is ``inner`` or one
-    of the left joins. If ``lookup`` is a materialized count of ``rows`` by key, name that column as
-    ``size``. Otherwise the keys of ``rows`` are read an extra time, so it should be a scan.
+    A small lookup is broadcast. Otherwise the rows of each hot key are salted over as many tasks as they
+    need. If the lookup counts the ``rows`` of each key, name that column as ``size``; if not, their keys
+    are read an extra time to find the hot ones.
     """
-    hot = _counted_hot_keys(lookup, keys, size) if size else hot_keys(rows, keys)
+    if is_small(lookup):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    hot = _keys_above(lookup, keys, size, rows_per_task(rows.sparkSession)) if size else hot_keys(rows, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how)
+
     tasks = F.coalesce("_tasks", F.lit(1))
     # Unlike a random number, a row's input partition is the same when a lost task runs again.
-    salted = join_on(rows.withColumn("_origin", F.spark_partition_id()), hot, keys, "left")
-    salted = salted.select(*rows.columns, (F.col("_origin") % tasks).alias("_salt"))
+    marked = join_on(rows.withColumn("_origin", F.spark_partition_id()), hot, keys, "left")
+    salted = marked.select(*rows.columns, (F.col("_origin") % tasks).alias("_salt"))
     salts = F.explode(F.sequence(F.lit(0), tasks - 1)).alias("_salt")
     replicated = join_on(lookup, hot, keys, "left").select(*lookup.columns, salts)
     return join_on(salted, replicated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _keys_above(counts: DataFrame, keys: Sequence[str], size: str, limit: int) -> DataFrame | None:
+    tasks = F.ceil(F.col(size) / limit).cast("int").alias("_tasks")
+    hot = materialize(counts.where(F.col(size) > limit).select(*keys, tasks))
+    return None if hot.isEmpty() else broadcast_if_small(hot)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.graphs import strengths
-from trendlens.operators.joins import join_on
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 from trendlens.session import rows_per_task
 
@@ -23,10 +23,11 @@ def walk_nodes(links: DataFrame) -> DataFrame:
 
 def walk_steps(links: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
     """Return a table of the links between two :func:`walk_nodes`, with the ``share`` of a score they carry."""
-    ends = targets.select("node", "id", "shards").toDF("neighbour", "next_id", "next_shards")
+    ends = targets.select("node", "links", "id", "shards").toDF("neighbour", "next_links", "next_id", "next_shards")
     shard = F.pmod(F.hash("neighbour"), "shards").alias("shard")
     share = (F.col("weight") / F.col("strength")).alias("share")
-    steps = join_on(join_on(links, sources, ["node"]), ends, ["neighbour"])
+    outgoing = lookup_join(links, sources, ["node"], size="links")
+    steps = lookup_join(outgoing, ends, ["neighbour"], size="next_links")
     return materialize(steps.select("id", shard, "next_id", "next_shards", share))
 
 

@@ -9,6 +9,7 @@ from trendlens.operators.growth import WEEK, category_growth, day_tallies, video
 from trendlens.operators.joins import join_on
 from trendlens.operators.periods import date_bounds, period_spine
 from trendlens.operators.ranking import ascending, largest_first, numbered, top_k
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import MONTH, MONTH_TAG, monthly_tag_texts, sorted_ids, tag_postings
 from trendlens.plans.report import Report, date_span
 from trendlens.scratch import materialize
@@ -27,7 +28,7 @@ def weekly_category_report(snapshots: DataFrame, categories: DataFrame) -> Repor
     weeks = materialize(with_category_name(with_winners(spine, category_growth(growth)), categories))
 
     record = ["dataset", "period_no"]
-    winning = join_on(growth, weeks.select(*WEEK, "category_id", "period_no"), [*WEEK, "category_id"])
+    winning = lookup_join(growth, weeks, [*WEEK, "category_id"])
     members = materialize(repeat_rows(winning.select(*record, "video_id", "pairs"), "pairs").drop("pairs"))
 
     fields = ["category_id", "category_name", "number_of_videos", "total_views"]
@@ -57,9 +58,7 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
     tags = months.where(F.col("tag_rank") > 0)
 
     path = ["period_no", "tag_rank"]
-    members = materialize(
-        join_on(postings, tags.select(*MONTH_TAG, *path), MONTH_TAG).select("dataset", *path, "video_id")
-    )
+    members = materialize(lookup_join(postings, tags, MONTH_TAG).select("dataset", *path, "video_id"))
     rows = _with_id_lists(months, members, ["dataset", *path]).select(
         "dataset", "start_date", "end_date", "tag_rank", "tag", "number_of_videos", "video_ids"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import largest_first, numbered, top_k
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import CHANNEL, latest_rows
 from trendlens.plans.report import Report, date_span
 from trendlens.scratch import materialize
@@ -22,7 +23,7 @@ def viewed_channels_report(snapshots: DataFrame, k: int = 20) -> Report:
     totals = latest.groupBy(*CHANNEL).agg(F.sum("views").alias("total_views"), F.count("*").alias("latest_rows"))
     spans = snapshots.groupBy(*CHANNEL).agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
     channels = materialize(join_on(spans, _leading_channels(totals, "total_views", k), CHANNEL))
-    entries = join_on(latest, channels, CHANNEL).withColumnRenamed("channel_title", "channel_name")
+    entries = lookup_join(latest, channels, CHANNEL).withColumnRenamed("channel_title", "channel_name")
     videos = numbered(entries, _RECORD, largest_first("views", "video_id"), "position")
 
     rows = videos.select(
@@ -45,7 +46,7 @@ def trending_channels_report(snapshots: DataFrame, k: int = 10) -> Report:
     channels = materialize(_leading_channels(totals, "total_trending_days", k))
     name = F.col("channel_title").alias("channel_name")
     entries = materialize(
-        join_on(snapshots, channels, CHANNEL)
+        lookup_join(snapshots, channels, CHANNEL)
         .groupBy(*_RECORD, name, "total_trending_days", "video_id", F.col("title").alias("video_title"))
         .agg(F.count("*").alias("trending_days"))
     )

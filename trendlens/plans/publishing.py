@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from trendlens.operators.skew import lookup_join
 from trendlens.plans.calendar_reports import monthly_tags_report, weekly_category_report
 from trendlens.plans.channel_reports import trending_channels_report, viewed_channels_report
 from trendlens.plans.report import Report
@@ -53,6 +54,6 @@ def refresh_changed(
     Arrivals count as further snapshots. The files of all other datasets stay as they are.
     """
     changed = materialize(arrivals.select("dataset").distinct())
-    affected = snapshots.join(changed, "dataset", "left_semi").unionByName(arrivals.select(snapshots.columns))
-    publish_all(affected, categories, output_dir)
+    history = lookup_join(snapshots, changed, ["dataset"], "left_semi")
+    publish_all(history.unionByName(arrivals.select(snapshots.columns)), categories, output_dir)
     return changed

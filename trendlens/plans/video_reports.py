@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from trendlens.functions.counters import POPULAR_VIEWS, or_zero
 from trendlens.functions.dates import format_day
 from trendlens.operators.extremes import greatest_row
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.ranking import ascending, descending, largest_first, numbered, top_k
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import CATEGORY, VIDEO, leading_peaks, rated_rows
 from trendlens.plans.report import Report
 from trendlens.scratch import materialize
@@ -26,10 +27,10 @@ def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:
         top_k(appearances, ["dataset"], largest_first("appearances", "video_id"), k, "video_rank")
     )
     attributes = ["day", *COUNTERS, "title", "description"]
-    winner_rows = materialize(join_on(snapshots.select(*VIDEO, *attributes), winners, VIDEO))
+    winner_rows = materialize(lookup_join(snapshots.select(*VIDEO, *attributes), winners, VIDEO))
 
     latest = ["title", "description", *(f"latest_{name}" for name in COUNTERS)]
-    videos = (
+    videos = materialize(
         winner_rows.groupBy("dataset", "video_rank", "video_id", "appearances")
         .agg(greatest_row(*attributes).alias("latest"))
         .select("*", "latest.*")
@@ -40,7 +41,7 @@ def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:
     entries = winner_rows.select(*record, "day", *COUNTERS)
     history = numbered(entries, record, descending("day", *COUNTERS), "position")
 
-    rows = join_on(history, videos, record).select(
+    rows = join_on(history, broadcast_if_small(videos), record).select(
         *record, "video_id", "appearances", *latest, "position", "day", *COUNTERS
     )
     levels = [
@@ -59,12 +60,7 @@ def best_rated_report(
     without such rows is still listed.
     """
     rated = rated_rows(snapshots, min_views)
-    peak_rows = join_on(
-        rated.select(*CATEGORY, "video_id", "ratio", "day", "views", "title"),
-        materialize(leading_peaks(rated, k)),
-        [*CATEGORY, "video_id", "ratio"],
-        "left_semi",
-    )
+    peak_rows = lookup_join(rated, materialize(leading_peaks(rated, k)), [*CATEGORY, "video_id", "ratio"])
     best = top_k(peak_rows, CATEGORY, largest_first("ratio", "video_id", "day", "views", "title"), k, "position")
     used = with_category_name(snapshots.select(*CATEGORY).distinct(), categories)
     video_fields = ["video_id", "video_title", "ratio_likes_dislikes", "views"]

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.trendlens.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
+BROADCAST_BYTES = "spark.trendlens.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 CSV_RANGE_BYTES = "spark.trendlens.csvRangeBytes"
 DEFAULT_CSV_RANGE_BYTES = 32 * 1024 * 1024
 
@@ -15,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The six reports alone generate more classes than the default cache of 100 keeps between waves.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,6 +52,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """Return the size on disk up to which a lookup table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def csv_range_bytes(spark: SparkSession) -> int:
     """Return the number of bytes of a large CSV file that one task reads."""
     return int(spark.conf.get(CSV_RANGE_BYTES, str(DEFAULT_CSV_RANGE_BYTES)))

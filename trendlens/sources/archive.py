@@ -17,7 +17,7 @@ from trendlens.files import FileInfo, list_files, literal_path, qualified
 from trendlens.functions.counters import parse_integer
 from trendlens.functions.dates import parse_day
 from trendlens.functions.names import DATASET_SUFFIX, dataset_of, lies_directly_in, region_of, source_file_name
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.scratch import materialize
 from trendlens.session import csv_range_bytes
 from trendlens.sources import arrow_files, csv_ranges
@@ -75,10 +75,10 @@ class Archive:
         self._headers = materialize(self._read_headers())
         self._layouts = self._headers.where(F.size("missing") == 0).select("file_name", "positions", "width")
         self._width = self._layouts.agg(F.max("width")).first()[0] or len(SNAPSHOT_COLUMNS)
-        self._rejected_names = set()
-        for name, missing in self.rejected().toLocalIterator():
+        # These are at most the names of the listing, which is held here anyway.
+        self._rejected = dict(self.rejected().collect())
+        for name, missing in self._rejected.items():
             _log.warning("Skipping %s, which lacks the columns %s", name, ", ".join(missing))
-            self._rejected_names.add(name)
 
     def headers(self) -> DataFrame:
         """Return each ``file_name`` with the snapshot columns ``missing`` from it and its ``extra`` ones."""
@@ -92,7 +92,7 @@ class Archive:
         """Return every record as ``file_name``, ``dataset`` and the ten snapshot columns, all as text."""
         fields = [F.col(name) for name in self._field_names()]
         values = [F.elt(F.col("positions")[n], *fields).alias(name) for n, name in enumerate(SNAPSHOT_COLUMNS)]
-        return join_on(self._numbered_fields(), self._layouts, ["file_name"]).select(
+        return join_on(self._numbered_fields(), broadcast_if_small(self._layouts), ["file_name"]).select(
             "file_name", dataset_of("file_name").alias("dataset"), *values
         )
 
@@ -138,7 +138,7 @@ class Archive:
         unread = [
             file
             for file in self._files
-            if (file.size > largest_whole or file.name[0] in "_.") and file.name not in self._rejected_names
+            if (file.size > largest_whole or file.name[0] in "_.") and file.name not in self._rejected
         ]
         if unread and self._can_seek:
             return records.unionByName(self._read_in_ranges(unread, range_bytes))
@@ -153,7 +153,7 @@ class Archive:
         is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
         return (
             self._scan("csv", schema, header=True, multiLine=True, escape=self._escape)
-            .where((F.col("_metadata.file_size") <= largest) & ~source_file_name().isin(self._rejected_names))
+            .where((F.col("_metadata.file_size") <= largest) & ~source_file_name().isin(*self._rejected))
             .where(~is_blank_line)
             .select(source_file_name().alias("file_name"), *map(_without_line_end, names, [*names[1:], None]))
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.files import literal_path
 from trendlens.functions.dates import month_start
-from trendlens.operators.joins import join_on
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 from trendlens.sources.schema import SNAPSHOT_SCHEMA
 
@@ -37,7 +37,7 @@ def latest_month_rows(snapshots: DataFrame) -> DataFrame:
     """Keep the rows of each dataset's latest month, the one that is still changing."""
     latest = snapshots.dropna(subset="day").groupBy("dataset").agg(month_start(F.max("day")).alias("month"))
     by_month = snapshots.withColumn("month", month_start("day"))
-    return join_on(by_month, materialize(latest), PARTITION, "left_semi").drop("month")
+    return lookup_join(by_month, materialize(latest), PARTITION, "left_semi").drop("month")
 
 
 def summarise_months(stored: DataFrame) -> DataFrame:

@@ -129,7 +129,6 @@ class StoredTable:
 
     def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
         if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self._spark.range(0).select(nulls).limit(0)
+            return self._spark.createDataFrame([], schema).limit(0)
         folders = [literal_path(f"{self._path}/data/{commit.folder}") for commit in commits]
         return self._spark.read.schema(schema).parquet(*folders)
