@@ -163,7 +163,7 @@ def test_tags_that_never_meet_but_keep_the_same_company_are_substitutes(spark):
     assert (best["soccer"], best["football"], best["pie"]) == ("football", "soccer", "cake")
 
 
-def test_the_search_for_substitutes_finds_most_of_what_comparing_all_tags_finds(spark, sample):
+def test_the_search_for_substitutes_finds_what_comparing_all_tags_finds(spark, sample):
     links = exact("SELECT * FROM $tag_links", sample)
     index = {tag: n for n, tag in enumerate(sorted({link[0] for link in links}))}
     weights = np.zeros((len(index), len(index)))
@@ -176,4 +176,6 @@ def test_the_search_for_substitutes_finds_most_of_what_comparing_all_tags_finds(
 
     found = tuples(queries.similar_tag_search(spark, sample), "tag", "substitute", "similarity")
     assert [row[2] for row in found] == pytest.approx([cosines[index[a], index[b]] for a, b, _ in found], abs=1e-8)
-    assert sum(similarity >= best[index[tag], -1] - 1e-8 for tag, _, similarity in found) >= 0.9 * (best > 1e-8).sum()
+    for tag, n in index.items():
+        similarities = sorted((similarity for name, _, similarity in found if name == tag), reverse=True)
+        assert similarities == pytest.approx(list(best[n][best[n] > 0.3]), abs=1e-8)

@@ -64,6 +64,15 @@ def test_identical_rows_are_numbered_by_many_tasks(spark):
     assert busiest_task_share(result) <= 0.5
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_numbers_stay_the_same_when_shuffle_files_are_lost(spark):
+    result = numbered(frame(spark, skewed_rows(), KEYED), ["key"], descending("value"), "n")
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_running_total_without_groups(spark):
     rows = frame(spark, [("hot", value) for value in range(50)], KEYED)

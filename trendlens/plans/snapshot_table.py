@@ -23,7 +23,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{SNAPSHOT_SCHEMA}, delivery_id bigint, received_at timestamp, action string"
-        self.snapshots = StoredTable(spark, f"{folder}/snapshots", schema, key=VIDEO_DAY)
+        self.snapshots = StoredTable(spark, f"{folder}/snapshots", schema, key=VIDEO_DAY, hot_keys=True)
         rejected = f"{DELIVERY_SCHEMA}, reason string"
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, key=["delivery_id"])
 

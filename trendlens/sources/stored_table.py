@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from trendlens.files import OwnFolder, create_marker, exists, list_files, literal_path
 from trendlens.operators.joins import join_on
 from trendlens.operators.keys import window_by
+from trendlens.operators.skew import lookup_join
 
 Kind = Literal["replace", "append", "upsert"]
 
@@ -38,15 +39,22 @@ class StoredTable:
 
     With a ``key`` it takes upserts, which write the changed keys only and are applied when the table is
     read. After ``compact_after`` changes the table is written whole again; pass None for a table that is
-    only appended to and is too large for that.
+    only appended to and is too large for that. Set ``hot_keys`` if one key can have any number of rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), compact_after: int | None = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        compact_after: int | None = 32,
+        hot_keys: bool = False,
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._fields = StructType.fromDDL(schema).fields
         self._key, self._compact_after = list(key), compact_after
+        self._join = lookup_join if hot_keys else join_on
         self._commits = self._read_commits()
         self._own_folders: dict[str, OwnFolder] = {}
 
@@ -65,7 +73,7 @@ class StoredTable:
         if len(upserts) > 1:
             age = F.rank().over(window_by(*self._key).orderBy(F.desc("_version")))
             current = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = join_on(rows, changes.select(self._key), self._key, "left_anti")
+        untouched = self._join(rows, changes.select(self._key), self._key, "left_anti")
         return untouched.unionByName(current.where(~F.col("_deleted")).select(rows.columns))
 
     def matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,7 +81,7 @@ class StoredTable:
 
         If the batch is small enough to broadcast, the table is scanned but not shuffled.
         """
-        return join_on(self.read(), batch.select(*columns), columns, "left_semi")
+        return self._join(self.read(), batch.select(*columns), columns, "left_semi")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
