@@ -44,7 +44,7 @@ CATEGORY_FILES = {
         indent=1,
     ),
     "GB_category_id.json": '{"items": [{"id": "10", "snippet": {"title": "Cut off"}}, {"id": "2',
-    "é😀_category_id.json": '{"items": [{"id": "24", "snippet": {"title": " Fun "}}]}',
+    "é😀_category_id.json": '{"items": [null, "text", [], {"id": "24", "snippet": {"title": " Fun "}}]}',
     "USA_category_id.json": '{"items": [{"id": "24", "snippet": {"title": "Misnamed file"}}]}',
 }
 

@@ -122,7 +122,7 @@ def test_the_first_listing_of_a_category_wins_and_broken_files_are_passed_over(s
         ("US", "10", "Music", 1, 1),
         ("US", "2", None, 4, 2),
         ("US", "77", "Unused", 6, 1),
-        ("é😀", "24", " Fun ", 1, 1),
+        ("é😀", "24", " Fun ", 4, 1),
     ]
 
 

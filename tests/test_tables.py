@@ -68,12 +68,12 @@ def test_the_feed_merges_the_same_in_any_batches_and_twice(spark, messy_dir, tmp
     table.load(read_snapshots(spark, messy_dir))
     feed = read_deliveries(spark, messy_dir)
     for part in range(3):
-        table.merge(feed.where(F.col("delivery_id") % 3 == part), f"part-{part}")
+        table.merge(feed.where(F.col("delivery_id") % 3 == part))
     unusable = to_snapshots(feed).where("video_id IS NULL OR day IS NULL")
     reasons = unusable.select("delivery_id", F.when(F.isnull("video_id"), "no_video_id").otherwise("bad_date"))
     assert tuples(table.quarantine.read(), "delivery_id", "reason") == tuples(reasons)
 
-    table.merge(feed, "everything again")
+    table.merge(feed)
     merged = table.snapshots.read().drop("received_at").withColumnRenamed("day", "trending_date")
     assert_matches_sql(merged, definition("snapshot_feed_upsert"), messy_dir)
     assert table.quarantine.read().count() == unusable.count()

@@ -102,7 +102,7 @@ def snapshot_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the snapshots, merge the feed into them so that the newest delivery wins, and return them."""
     table = SnapshotTable(spark, output_dir or scratch_path(spark, "snapshots"))
     table.load(read_snapshots(spark, data_dir))
-    table.merge(read_deliveries(spark, data_dir), "feed")
+    table.merge(read_deliveries(spark, data_dir))
     return table.snapshots.read().drop("received_at").withColumnRenamed("day", "trending_date")
 
 

@@ -1,5 +1,7 @@
 """The snapshot table, kept current from a feed of new, late and corrected records."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,20 +30,19 @@ class SnapshotTable:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, key=["delivery_id"])
 
     def load(self, snapshots: DataFrame) -> None:
-        """Write the starting table."""
+        """Write the starting table, unless it has been written before."""
         origin = {"delivery_id": F.lit(None), "received_at": F.lit(None), "action": F.lit("kept")}
         self.snapshots.replace(snapshots.withColumns(origin), "first-load")
 
-    def merge(self, deliveries: DataFrame, label: str) -> None:
+    def merge(self, deliveries: DataFrame) -> None:
         """Let the newest delivery of each dataset, video and day replace all stored rows of that key.
 
-        A stored delivery gives way only to a newer one, so neither the order of batches nor their
-        boundaries matter. Only the key columns of the table are read, and only the changes are written.
+        A stored delivery gives way only to a newer one, so batches can come in any order and can be
+        repeated. Only the key columns of the table are read, and only the changes are written.
         """
+        label = f"merge-{uuid.uuid4().hex}"
         rejected = deliveries.withColumn("reason", missing_key_reason()).dropna(subset="reason")
         self.quarantine.upsert(rejected, label)
-        if self.snapshots.has(label):
-            return
         usable = sightings(to_snapshots(deliveries))
         values = [name for name in usable.columns if name not in VIDEO_DAY + _ARRIVAL]
         newest = usable.groupBy(varied_first(*VIDEO_DAY)).agg(greatest_row(*_ARRIVAL, *values).alias("row"))

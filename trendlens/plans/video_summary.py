@@ -25,7 +25,7 @@ class VideoSummary:
         self.table = StoredTable(spark, path, SUMMARY_SCHEMA, key=VIDEO)
 
     def load(self, snapshots: DataFrame) -> None:
-        """Build the table from the whole history."""
+        """Build the table from the whole history, unless it has been built before."""
         self.table.replace(summarise_videos(snapshots), "first-load")
 
     def merge(self, snapshots: DataFrame, label: str) -> None:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from trendlens.files import literal_path, qualified
 from trendlens.functions.names import CATEGORY_SUFFIX, category_file_of, lies_directly_in, region_of, source_file_name
 
-CATEGORY_FILE_SCHEMA = "items array<struct<id: string, snippet: struct<title: string>>>"
+# Items are parsed one by one, so that a malformed item does not take the rest of its list with it.
+CATEGORY_FILE_SCHEMA = "items array<string>"
+CATEGORY_ITEM_SCHEMA = "id string, snippet struct<title: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -32,6 +34,7 @@ def parse_category_files(files: DataFrame) -> DataFrame:
     return (
         files.where((F.col("file_name") == category_file_of("file_name")) & is_one_document)
         .select(region_of("file_name").alias("region"), F.posexplode(items).alias("index", "item"))
+        .withColumn("item", F.from_json("item", CATEGORY_ITEM_SCHEMA))
         .where(F.col("item.id").isNotNull())
         .groupBy("region", F.col("item.id").alias("category_key"))
         .agg(

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.files import literal_path
 from trendlens.sources.categories import parse_category_files
 from trendlens.sources.schema import DELIVERY_SCHEMA, FILE_SCHEMA, RECORD_SCHEMA, to_snapshots
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """Read a table with a declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(literal_path(f"{data_dir}/{name}.parquet"))
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
