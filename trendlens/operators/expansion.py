@@ -15,20 +15,28 @@ _LONGEST_RUN = 10_000
 _PORTION = 64
 
 
-def repeat_rows(rows: DataFrame, times: str, index: str | None = None) -> DataFrame:
-    """Repeat each row as often as its column ``times`` says; ``index`` numbers the copies from 1.
+def cut_into_runs(rows: DataFrame, times: str) -> DataFrame:
+    """Cut each row that stands for ``times`` copies into runs of bounded length.
 
-    A row is first cut into runs of bounded length, and the runs are spread over the cluster.
+    In the result ``times`` is the length of a run, and ``first_copy`` the number of its first copy, from 1.
     """
-    spark = rows.sparkSession
-    run = min(rows_per_task(spark), _LONGEST_RUN)
-    runs = (
+    longest = min(rows_per_task(rows.sparkSession), _LONGEST_RUN)
+    return (
         rows.where(F.col(times) > 0)
-        .withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), times, F.lit(run))))
-        .repartition(shuffle_width(spark), *rows.columns, "_from")
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(1).cast("long"), times, F.lit(longest))))
+        .withColumn(times, F.least(F.col(times) - F.col("first_copy") + 1, F.lit(longest)))
     )
-    copy = F.explode(F.sequence("_from", F.least(F.col("_from") + run - 1, F.col(times))))
-    return runs.withColumn(index or "_copy", copy).drop("_from", "_copy")
+
+
+def repeat_rows(rows: DataFrame, times: str, index: str) -> DataFrame:
+    """Replace the column ``times`` by that many copies of each row, numbered from 1 in ``index``.
+
+    The runs of a row are spread over the cluster before they are expanded.
+    """
+    runs = cut_into_runs(rows, times)
+    copies = F.explode(F.sequence("first_copy", F.col("first_copy") + F.col(times) - 1))
+    spread = runs.repartition(shuffle_width(rows.sparkSession), *runs.columns)
+    return spread.withColumn(index, copies).drop(times, "first_copy")
 
 
 def ordered_pairs(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:

@@ -1,14 +1,14 @@
 """The reports with one record per period: each week's top category and each month's top tags."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import or_zero
-from trendlens.operators.expansion import repeat_rows
+from trendlens.operators.expansion import cut_into_runs
 from trendlens.operators.growth import WEEK, category_growth, day_tallies, video_week_growth, with_winners
 from trendlens.operators.joins import join_on
 from trendlens.operators.periods import date_bounds, period_spine
-from trendlens.operators.ranking import ascending, largest_first, numbered, top_k
+from trendlens.operators.ranking import ascending, largest_first, numbered, running_total, top_k
 from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import MONTH, MONTH_TAG, monthly_tag_texts, sorted_ids, tag_postings
 from trendlens.plans.report import Report, date_span
@@ -29,15 +29,19 @@ def weekly_category_report(snapshots: DataFrame, categories: DataFrame) -> Repor
 
     record = ["dataset", "period_no"]
     winning = lookup_join(growth, weeks, [*WEEK, "category_id"])
-    members = materialize(repeat_rows(winning.select(*record, "video_id", "pairs"), "pairs").drop("pairs"))
+    members = materialize(winning.select(*record, "video_id", "pairs"))
+    # A video is listed once per pair. It stays a count until the list or the document is put together.
+    runs = cut_into_runs(members, "pairs")
+    ends = running_total(runs, record, ascending("video_id", "first_copy"), F.col("pairs"), "end")
+    listed = ends.withColumn("position", F.col("end") - F.col("pairs") + 1)
 
     fields = ["category_id", "category_name", "number_of_videos", "total_views"]
-    rows = _with_id_lists(weeks, members, record).select(
+    rows = _with_id_lists(weeks, members, record, _repeated_ids("pairs")).select(
         "dataset", "start_date", "end_date", *fields, "video_ids"
     )
     levels = [
         Level(weeks, ["period_no"], json_object(*date_span(), *fields), "video_ids"),
-        _id_level(members, ["period_no"]),
+        Level(listed, ["period_no", "position"], json_value("video_id"), times="pairs"),
     ]
     return Report(2, "weeks", rows, levels, weeks.select("dataset", "number_of_videos"))
 
@@ -59,25 +63,26 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
 
     path = ["period_no", "tag_rank"]
     members = materialize(lookup_join(postings, tags, MONTH_TAG).select("dataset", *path, "video_id"))
-    rows = _with_id_lists(months, members, ["dataset", *path]).select(
+    listed = numbered(members, ["dataset", *path], ascending("video_id"), "position")
+
+    rows = _with_id_lists(months, members, ["dataset", *path], sorted_ids()).select(
         "dataset", "start_date", "end_date", "tag_rank", "tag", "number_of_videos", "video_ids"
     )
     levels = [
         Level(months.where(F.col("tag_rank") <= 1), ["period_no"], json_object(*date_span()), "tags"),
         Level(tags, path, json_object("tag", "number_of_videos"), "video_ids"),
-        _id_level(members, path),
+        Level(listed, [*path, "position"], json_value("video_id")),
     ]
     return Report(3, "months", rows, levels, tags.select("dataset", "number_of_videos"))
 
 
-def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``video_ids`` to a report's table. Documents list the same ids without building the array."""
-    lists = members.groupBy(*key).agg(sorted_ids().alias("video_ids"))
-    return join_on(records, lists.hint("merge"), key, "left").withColumn(
-        "video_ids", F.coalesce("video_ids", F.array())
-    )
+def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str], ids: Column) -> DataFrame:
+    """Add the aggregate ``ids`` to a report's table. Documents list the same ids without building the array."""
+    # The hint keeps Spark from broadcasting lists that are far longer than their members' table suggests.
+    lists = members.groupBy(*key).agg(ids.alias("video_ids")).hint("merge")
+    return join_on(records, lists, key, "left").withColumn("video_ids", F.coalesce("video_ids", F.array()))
 
 
-def _id_level(members: DataFrame, parent: list[str]) -> Level:
-    listed = numbered(members, ["dataset", *parent], ascending("video_id"), "position")
-    return Level(listed, [*parent, "position"], json_value("video_id"))
+def _repeated_ids(times: str) -> Column:
+    videos = F.sort_array(F.collect_list(F.struct("video_id", times)))
+    return F.flatten(F.transform(videos, lambda video: F.array_repeat(video["video_id"], video[times].cast("int"))))

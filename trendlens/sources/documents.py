@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.files import literal_path
-from trendlens.operators.joins import join_on
+from trendlens.operators.ranking import ascending, running_total
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 from trendlens.session import rows_per_task, shuffle_width
 
@@ -29,7 +30,9 @@ DOCUMENT = ["dataset", "report"]
 
 # Lines are cheap to write, so a document stays in one file up to this multiple of a task's rows.
 _SINGLE_FILE_FACTOR = 10
+
 _MAX_DEPTH = 3
+_LINE_TYPE = "struct<place: struct<at0: bigint, at1: bigint, at2: bigint>, text: string, times: int>"
 _INDENT = 2
 _AFTER_ALL = 2**63 - 1
 _CLOSE = "]}"
@@ -41,12 +44,14 @@ class Level:
 
     ``path`` names the columns of ``rows`` that place an element: the positions of its ancestors, then its
     own, each counted from 1. ``json`` is its text. ``children`` names the list that the next level fills.
+    On the last level, a row stands for as many equal elements as its column ``times`` says, if one is named.
     """
 
     rows: DataFrame
     path: Sequence[str]
     json: Column
     children: str | None = None
+    times: str | None = None
 
 
 def json_object(*fields: Column | str) -> Column:
@@ -55,33 +60,50 @@ def json_object(*fields: Column | str) -> Column:
 
 
 def json_value(value: Column | str) -> Column:
-    """Return the JSON text of one value."""
+    """Return the JSON text of one scalar value."""
     listed = F.to_json(F.array(value))
     return F.btrim(listed, F.lit("[]"))
 
 
 def document_lines(datasets: DataFrame, report: int, root_key: str, levels: Sequence[Level]) -> DataFrame:
-    """Return the lines of one report's documents. Each of ``datasets`` gets one, even without records."""
+    """Return the lines of one report's documents. Each of ``datasets`` gets one, even without records.
+
+    A row has a line's ``text``, its ``place`` in the document and the number of ``times`` that it is written.
+    """
+    parts = [_lines(datasets, _enclosing([], F.lit(f'{{"{root_key}":[')))]
+    parts += [_lines(level.rows, _level_lines(level)) for level in levels]
+    # A section is a stretch of bounded length within one innermost list.
+    innermost = f"at{len(levels) - 1}"
+    stretch = F.floor(F.col("place")[innermost] / rows_per_task(datasets.sparkSession))
+    return reduce(DataFrame.unionByName, parts).withColumns(
+        {"report": F.lit(report), "section": F.col("place").withField(innermost, stretch)}
+    )
+
+
+def _lines(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
+    return rows.select("dataset", F.inline(F.array(*lines)))
+
+
+def _line(path: Sequence[Column], text: Column, times: Column | int = 1, padding: int = 0) -> Column:
+    keys = [*path, *[F.lit(padding)] * (_MAX_DEPTH - len(path))]
+    return F.struct(F.struct(*keys), text, F.lit(times)).cast(_LINE_TYPE)
+
 
-    def line(path: Sequence[str], text: Column, closing: bool = False) -> Column:
-        padding = [F.lit(_AFTER_ALL if closing else 0)] * (_MAX_DEPTH - len(path))
-        keys = [key.cast("long").alias(f"at{n}") for n, key in enumerate([*map(F.col, path), *padding])]
-        return F.struct(F.struct(*keys).alias("place"), text.alias("text"))
+def _enclosing(path: Sequence[Column], opening: Column) -> list[Column]:
+    closing = F.lit(" " * (_INDENT * len(path)) + _CLOSE)
+    return [_line(path, opening), _line(path, closing, padding=_AFTER_ALL)]
 
-    def enclosing(rows: DataFrame, path: Sequence[str], opening: Column) -> DataFrame:
-        closing = F.lit(" " * (_INDENT * len(path)) + _CLOSE)
-        return rows.select("dataset", F.inline(F.array(line(path, opening), line(path, closing, True))))
 
-    parts = [enclosing(datasets, [], F.lit(f'{{"{root_key}":['))]
-    for level in levels:
-        separator = F.when(F.col(level.path[-1]) > 1, ",").otherwise(" ")
-        text = F.concat(F.lpad(separator, _INDENT * len(level.path), " "), level.json)
-        if level.children:
-            opening = F.regexp_replace(text, r"\}\z", f',"{level.children}":[')
-            parts.append(enclosing(level.rows, level.path, opening))
-        else:
-            parts.append(level.rows.withColumn("_line", line(level.path, text)).select("dataset", "_line.*"))
-    return reduce(DataFrame.unionByName, parts).withColumn("report", F.lit(report))
+def _level_lines(level: Level) -> list[Column]:
+    *ancestors, position = path = [F.col(name) for name in level.path]
+    indent = " " * (_INDENT * len(path) - 1)
+    text = F.concat(F.when(position > 1, f"{indent},").otherwise(f"{indent} "), level.json)
+    if level.children:
+        return _enclosing(path, F.regexp_replace(text, r"\}\z", f',"{level.children}":['))
+    if level.times:
+        again = F.concat(F.lit(f"{indent},"), level.json)
+        return [_line(path, text), _line([*ancestors, position + 1], again, F.col(level.times) - 1)]
+    return [_line(path, text)]
 
 
 def write_documents(lines: DataFrame, lengths: DataFrame, folder: str) -> None:
@@ -89,19 +111,10 @@ def write_documents(lines: DataFrame, lengths: DataFrame, folder: str) -> None:
 
     ``lengths`` has rows of dataset, report and ``length`` that add up to about each document's lines.
     """
-    spark = lines.sparkSession
-    limit = _SINGLE_FILE_FACTOR * rows_per_task(spark)
-    too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
-    if too_long.isEmpty():
-        spread = lines.repartition(shuffle_width(spark), *DOCUMENT)
-    else:
-        # All lines of an ordinary document share one key, so only the long ones are cut into ranges.
-        spread = join_on(lines, materialize(too_long), DOCUMENT, "left").repartitionByRange(
-            shuffle_width(spark), *DOCUMENT, F.when(F.isnotnull("length"), F.col("place"))
-        )
     (
-        spread.sortWithinPartitions(*DOCUMENT, "place")
-        .select(*DOCUMENT, "text")
+        _by_writing_task(lines.where(F.col("times") > 0), lengths)
+        .sortWithinPartitions(*DOCUMENT, "place")
+        .select(*DOCUMENT, F.array_join(F.array_repeat("text", F.col("times")), "\n"))
         .write.partitionBy(*DOCUMENT)
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .mode("overwrite")
@@ -109,6 +122,23 @@ def write_documents(lines: DataFrame, lengths: DataFrame, folder: str) -> None:
     )
 
 
+def _by_writing_task(lines: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Give each ordinary document to one task, and the sections of the long ones to consecutive tasks."""
+    spark = lines.sparkSession
+    limit, width = _SINGLE_FILE_FACTOR * rows_per_task(spark), shuffle_width(spark)
+    too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
+    if too_long.isEmpty():
+        return lines.repartition(width, *DOCUMENT)
+
+    section = [*DOCUMENT, "section"]
+    long_lines = lookup_join(lines, materialize(too_long), DOCUMENT, "left_semi")
+    sections = materialize(long_lines.groupBy(*section).agg(F.sum("times").alias("length")))
+    ends = running_total(sections, [], ascending(*section), F.col("length"), "end")
+    tasks = materialize(ends.select(*section, (width + F.col("end") / limit).cast("int").alias("task")))
+    task = F.coalesce("task", F.pmod(F.hash(*DOCUMENT), F.lit(width)))
+    return lookup_join(lines, tasks, section, "left").repartitionById(tasks.agg(F.max("task")).first()[0] + 1, task)
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of documents back, one row per dataset, report and top-level record.
 
