@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendlens.definitions import standalone
 from trendlens.session import BROADCAST_BYTES, ROWS_PER_TASK
 from trendlens.sources.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS, to_snapshots
 
@@ -32,6 +33,10 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def january(day: int) -> date:
+    return date(2024, 1, day)
+
+
 def record(video_id: str | None = "a", day: date | str | None = "2024-01-01", **values) -> dict:
     """Return a snapshot record; ``day`` is an ISO date, and ``values`` override the other columns."""
     text = day and date.fromisoformat(str(day)).strftime("%y.%d.%m")
@@ -67,20 +72,25 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """Return the column names and rows of a DuckDB statement over the tables of a folder."""
+def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """Run a DuckDB statement over the tables of a folder; return its columns, as Spark ``dtypes``, and rows."""
     with duckdb.connect() as database:
         for table in TABLES:
             if Path(f"{data_dir}/{table}.parquet").exists():
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         result = database.sql(statement)
-        return result.columns, result.fetchall()
+        return list(zip(result.columns, map(_spark_type, result.types))), result.fetchall()
+
+
+def exact(statement: str, data_dir: str) -> list[tuple]:
+    """Return the rows of a statement that may use the library's SQL definitions."""
+    return run_sql(standalone(statement), data_dir)[1]
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Compare a result with that of a statement, and return their number of rows."""
     columns, expected = run_sql(statement, data_dir)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result.toArrow().to_pylist(), expected)
     return len(expected)
 
@@ -108,6 +118,15 @@ def read_json_documents(folder: Path) -> dict[tuple[str, int], dict]:
     return documents
 
 
+def _spark_type(duckdb_type) -> str:
+    name = str(duckdb_type).lower().replace('"', "")
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    if name.startswith("struct("):
+        return f"struct<{name[7:-1].replace(', ', ',').replace(' ', ':')}>"
+    return {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}.get(name, name)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -6,12 +6,11 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import record, run_sql, sample_dir, snapshots_of, tuples
+from tests.support import exact, record, sample_dir, snapshots_of, tuples
 from trendlens.analytics import queries
 from trendlens.analytics.networks import tag_themes
 from trendlens.analytics.sketches import heavy_tags
 from trendlens.analytics.tag_sets import related_videos
-from trendlens.definitions import standalone
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -19,10 +18,6 @@ def data_dir(request, messy_dir):
     return messy_dir if request.param == "messy" else sample_dir("sf0.01")
 
 
-def exact(statement: str, data_dir: str) -> list[tuple]:
-    return run_sql(standalone(statement), data_dir)[1]
-
-
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = """
         SELECT dataset, date_trunc('month', day)::DATE AS month, count(*), count(DISTINCT video_id),

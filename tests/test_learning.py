@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, record, run_sql, sample_dir, snapshots_of, tuples
-from trendlens.definitions import standalone
+from tests.support import assert_same_rows, exact, record, sample_dir, snapshots_of, tuples
 from trendlens.learning import queries
 from trendlens.learning.categories import predict_categories
 from trendlens.learning.engagement import reception_clusters
@@ -27,10 +26,6 @@ def sample():
     return sample_dir("sf0.01")
 
 
-def exact(statement: str, data_dir: str) -> list[tuple]:
-    return run_sql(standalone(statement), data_dir)[1]
-
-
 def test_categories_are_predicted_far_better_than_by_the_commonest(spark, sample, tmp_path):
     videos = exact(
         """SELECT DISTINCT ON (video_id) video_id, day, category_id FROM snapshots

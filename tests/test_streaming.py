@@ -1,13 +1,13 @@
 """Streaming jobs on batches built by hand, each with a crash in the middle of a batch and a restart."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, LOADED, ROW, arrow_table, frame, record, tuples, write_files
+from tests.support import HEADER, LOADED, ROW, arrow_table, frame, january, record, tuples, write_files
 from trendlens.sources import stored_table
 from trendlens.sources.schema import DELIVERY_SCHEMA
 from trendlens.streaming.alerts import CrossRegionMatches, ViewMilestones
@@ -20,10 +20,6 @@ from trendlens.streaming.totals import ChannelSpells, ChannelViews, WeeklyTopCat
 NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
 
-def january(day: int) -> date:
-    return date(2024, 1, day)
-
-
 def crash_after_each_commit(run) -> None:
     """Run until it succeeds, failing it straight after every commit so that all partial states occur."""
     create_marker = stored_table.create_marker

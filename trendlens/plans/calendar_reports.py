@@ -13,6 +13,7 @@ from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import MONTH, MONTH_TAG, monthly_tag_texts, sorted_ids, tag_postings
 from trendlens.plans.report import Report, date_span
 from trendlens.scratch import materialize
+from trendlens.session import shuffle_width
 from trendlens.sources.categories import with_category_name
 from trendlens.sources.documents import Level, json_object, json_value
 
@@ -78,8 +79,9 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
 
 def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str], ids: Column) -> DataFrame:
     """Add the aggregate ``ids`` to a report's table. Documents list the same ids without building the array."""
-    # The hint keeps Spark from broadcasting lists that are far longer than their members' table suggests.
-    lists = members.groupBy(*key).agg(ids.alias("video_ids")).hint("merge")
+    # Lists can be far larger than their members' table, so Spark must neither coalesce nor broadcast them.
+    spread = members.repartition(shuffle_width(members.sparkSession), *key)
+    lists = spread.groupBy(*key).agg(ids.alias("video_ids")).hint("merge")
     return join_on(records, lists, key, "left").withColumn("video_ids", F.coalesce("video_ids", F.array()))
 
 
