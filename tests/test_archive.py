@@ -14,7 +14,7 @@ from trendlens.plans.publishing import publish, publish_all
 from trendlens.plans.video_reports import top_videos_report
 from trendlens.session import CSV_RANGE_BYTES, temporary_settings
 from trendlens.sources import arrow_files
-from trendlens.sources.archive import Archive, load_archive
+from trendlens.sources.archive import Archive, dataset_files, load_archive
 from trendlens.sources.categories import read_category_folder
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE, DOUBLED_QUOTES
 from trendlens.sources.schema import SNAPSHOT_COLUMNS
@@ -52,6 +52,12 @@ def test_a_file_that_would_break_the_parser_is_rejected_without_being_read(spark
     assert tuples(archive.snapshots()) == [("US", *LOADED)]
 
 
+def test_a_file_named_with_a_time_is_read_from_a_listing_as_well(spark, tmp_path):
+    folder = write_files(tmp_path, {"US 10:30.csv": f"{HEADER}\n{ROW}"})
+    for files in (None, dataset_files(spark, folder)):
+        assert tuples(Archive(spark, folder, files=files).snapshots()) == [("US 10:30", *LOADED)]
+
+
 def test_the_audit_explains_every_file(spark, tmp_path):
     ignored = ("ignored", None, None, None, None)
     assert tuples(audit_folder(spark, write_files(tmp_path, MIXED_FOLDER))) == [

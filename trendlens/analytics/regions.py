@@ -9,7 +9,7 @@ from trendlens.functions.counters import POPULAR_VIEWS, or_zero
 from trendlens.functions.dates import month_start
 from trendlens.functions.names import region_of
 from trendlens.operators.expansion import ordered_pairs, repeat_rows
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.ranking import ascending, numbered
 from trendlens.operators.videos import VIDEO, sightings
 from trendlens.scratch import materialize
@@ -38,11 +38,12 @@ def overlap(snapshots: DataFrame) -> DataFrame:
     listed = numbered(materialize(sizes), [], ascending("dataset"), "place")
     later = listed.toDF("dataset_b", "videos_b", "place").withColumn("earlier", F.col("place") - 1)
     earlier = listed.toDF("dataset_a", "videos_a", "place_a")
-    pairs = join_on(repeat_rows(later, "earlier", "place_a"), earlier, ["place_a"])
+    pairs = join_on(repeat_rows(later, "earlier", "place_a"), broadcast_if_small(earlier), ["place_a"])
 
     shared = or_zero("shared")
     jaccard = shared / (F.col("videos_a") + F.col("videos_b") - shared)
-    return join_on(pairs, sharing, ["dataset_a", "dataset_b"], "left").select(
+    # Spark estimates the pairs by the small table that they come from, and would broadcast them.
+    return join_on(pairs, sharing.hint("merge"), ["dataset_a", "dataset_b"], "left").select(
         "dataset_a", "dataset_b", "videos_a", "videos_b", shared.alias("shared"), jaccard.alias("jaccard")
     )
 

@@ -7,6 +7,7 @@ and each picks its ten columns by the positions that its own file's header gives
 
 import logging
 import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -28,6 +29,10 @@ _log = logging.getLogger(__name__)
 
 # Cutting a file into ranges reads it twice, which pays only from a few ranges on.
 _RANGES_WORTH_CUTTING = 4
+
+# Spark's readers skip names that begin with an underscore or a dot, and fail on those with a colon.
+_UNREADABLE_NAME = re.compile(r"\A[_.]|:")
+
 _LISTING_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 
 
@@ -132,19 +137,16 @@ class Archive:
     def _numbered_fields(self) -> DataFrame:
         """Return all records as ``file_name`` and numbered fields. Large files are read in ranges."""
         range_bytes = csv_range_bytes(self._spark)
-        largest_whole = _RANGES_WORTH_CUTTING * range_bytes if self._can_seek else math.inf
-        records = self._read_whole(largest_whole)
-        # Spark's reader also skips names that begin with an underscore or a dot.
-        unread = [
-            file
-            for file in self._files
-            if (file.size > largest_whole or file.name[0] in "_.") and file.name not in self._rejected
-        ]
-        if unread and self._can_seek:
-            return records.unionByName(self._read_in_ranges(unread, range_bytes))
-        return records
-
-    def _read_whole(self, largest: float) -> DataFrame:
+
+        def needs_ranges(file: FileInfo) -> bool:
+            return file.size > _RANGES_WORTH_CUTTING * range_bytes or bool(_UNREADABLE_NAME.search(file.name))
+
+        accepted = [file for file in self._files if file.name not in self._rejected]
+        in_ranges = [file for file in accepted if self._can_seek and needs_ranges(file)]
+        records = self._read_whole(skipped={*self._rejected, *(file.name for file in in_ranges)})
+        return records.unionByName(self._read_in_ranges(in_ranges, range_bytes)) if in_ranges else records
+
+    def _read_whole(self, skipped: set[str]) -> DataFrame:
         # With a column to prune the parser pads and cuts records itself, rather than treat them as malformed.
         schema = f"{self._field_schema()}, _unused string"
         names = self._field_names()
@@ -153,8 +155,7 @@ class Archive:
         is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
         return (
             self._scan("csv", schema, header=True, multiLine=True, escape=self._escape)
-            .where((F.col("_metadata.file_size") <= largest) & ~source_file_name().isin(*self._rejected))
-            .where(~is_blank_line)
+            .where(~source_file_name().isin(*skipped) & ~is_blank_line)
             .select(source_file_name().alias("file_name"), *map(_without_line_end, names, [*names[1:], None]))
         )
 
