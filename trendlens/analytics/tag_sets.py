@@ -11,6 +11,7 @@ from trendlens.operators.baskets import MIN_LINK_BASKETS, as_tag_pairs, count_ba
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.joins import join_on
 from trendlens.operators.set_similarity import similar_sets
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import video_tags
 from trendlens.scratch import materialize
 
@@ -22,7 +23,7 @@ def pair_lift(snapshots: DataFrame, min_baskets: int = MIN_LINK_BASKETS) -> Data
     pairs = as_tag_pairs(doubles)
     for side in "ab":
         counts = singles.select("tag", "baskets").toDF(f"tag_{side}", f"baskets_{side}")
-        pairs = join_on(pairs, counts, [f"tag_{side}"])
+        pairs = lookup_join(pairs, counts, [f"tag_{side}"])
     observed = F.col("together").cast("double") * count_baskets(baskets)
     return pairs.withColumn("lift", observed / (F.col("baskets_a").cast("double") * F.col("baskets_b")))
 

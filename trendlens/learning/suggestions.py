@@ -65,7 +65,7 @@ def _peer_votes(uses: DataFrame) -> DataFrame:
         .where(F.col("count") >= _MIN_GROUP_SHARE * F.col("size"))
         .select("group", "tag_no", (F.col("count") / (F.col("size") + _SHRINKAGE)).alias("vote"))
     )
-    return join_on(memberships, materialize(favourites), ["group"]).drop("group")
+    return lookup_join(memberships, materialize(favourites), ["group"]).drop("group")
 
 
 def backtest(snapshots: DataFrame, cutoff: date) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators.graphs import chained, connected_components, relabelled, strengths
 from trendlens.operators.joins import join_on
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
 # If all nodes moved at once, neighbours would swap communities for ever. This share moves in each sweep.
@@ -44,7 +45,7 @@ def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFra
     moves = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _MOVING_PERCENT
     neighbours = state.select(F.col("node").alias("neighbour"), "label")
     options = (
-        join_on(links.where(moves & (F.col("node") != F.col("neighbour"))), neighbours, ["neighbour"])
+        lookup_join(links.where(moves & (F.col("node") != F.col("neighbour"))), neighbours, ["neighbour"])
         .select("node", "label", "weight")
         .unionByName(state.select("node", "label", F.lit(0).alias("weight")))
         .groupBy("node", "label")
@@ -64,8 +65,8 @@ def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFra
 
 def connected_parts(links: DataFrame, labels: DataFrame) -> DataFrame:
     """Split the :func:`communities` that fell apart when a node that bridged them moved on."""
-    inside = join_on(
-        join_on(links, labels.select("node", "label"), ["node"]),
+    inside = lookup_join(
+        lookup_join(links, labels.select("node", "label"), ["node"]),
         labels.select(F.col("node").alias("neighbour"), "label"),
         ["neighbour", "label"],
         "left_semi",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on
+from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
 
@@ -26,10 +27,10 @@ def strengths(links: DataFrame) -> DataFrame:
 
 
 def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each link by their ``label`` in ``labels``, which has one row per ``node``."""
+    """Replace both ends of each link by their ``label`` in ``labels``, a materialized table by ``node``."""
     for end in ("node", "neighbour"):
         end_labels = labels.select(F.col("node").alias(end), "label")
-        links = join_on(links, end_labels, [end]).withColumn(end, F.col("label")).drop("label")
+        links = lookup_join(links, end_labels, [end]).withColumn(end, F.col("label")).drop("label")
     return links
 
 

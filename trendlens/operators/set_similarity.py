@@ -84,7 +84,7 @@ def _minhash_bands(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair the sets of a bucket if enough of their items remain for them to reach the threshold."""
     shared_buckets = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    entries = join_on(buckets, shared_buckets, ["bucket"])
+    entries = lookup_join(buckets, shared_buckets, ["bucket"], size="count")
     left, right = (
         entries.withColumnsRenamed({name: f"{name}_{side}" for name in ("set", "size", "rest")}) for side in "ab"
     )

@@ -13,9 +13,6 @@ CSV_RANGE_BYTES = "spark.trendlens.csvRangeBytes"
 DEFAULT_CSV_RANGE_BYTES = 32 * 1024 * 1024
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The six reports alone generate more classes than the default cache of 100 keeps between waves.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -27,6 +27,8 @@ from trendlens.sources.schema import NUMBER_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_
 
 _log = logging.getLogger(__name__)
 
+_HEADERS_PER_TASK = 200
+
 # Cutting a file into ranges reads it twice, which pays only from a few ranges on.
 _RANGES_WORTH_CUTTING = 4
 
@@ -108,7 +110,8 @@ class Archive:
     def _read_headers(self) -> DataFrame:
         listing = file_table(self._spark, self._files)
         if self._can_seek:
-            lines = csv_ranges.header_lines(listing, self._folder, self._escape)
+            tasks = len(self._files) // _HEADERS_PER_TASK + 1
+            lines = csv_ranges.header_lines(listing, self._folder, self._escape, tasks)
         else:
             lines = self._scanned_header_lines()
         required = F.lit(SNAPSHOT_COLUMNS)

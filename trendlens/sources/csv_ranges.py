@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trendlens.session import shuffle_width
 from trendlens.sources.arrow_files import open_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,9 +27,9 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 _ROWS_PER_BATCH = 10_000
 
 
-def header_lines(files: DataFrame, folder: str, escape: str) -> DataFrame:
+def header_lines(files: DataFrame, folder: str, escape: str, tasks: int) -> DataFrame:
     """Return the ``header`` text of each ``file_name`` that has one, reading nothing else of the files."""
-    spread = files.select("file_name").repartition(shuffle_width(files.sparkSession), "file_name")
+    spread = files.select("file_name").repartition(tasks, "file_name")
     headers = _map_files(spread, folder, partial(_header, _record_pattern(escape)), "header binary")
     return headers.withColumn("header", F.col("header").cast("string"))
 

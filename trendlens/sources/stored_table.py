@@ -22,6 +22,7 @@ from trendlens.files import OwnFolder, create_marker, exists, list_files, litera
 from trendlens.operators.joins import join_on
 from trendlens.operators.keys import window_by
 from trendlens.operators.skew import lookup_join
+from trendlens.scratch import materialize
 
 Kind = Literal["replace", "append", "upsert"]
 
@@ -53,8 +54,7 @@ class StoredTable:
     ):
         self._spark, self._path, self._schema = spark, path, schema
         self._fields = StructType.fromDDL(schema).fields
-        self._key, self._compact_after = list(key), compact_after
-        self._join = lookup_join if hot_keys else join_on
+        self._key, self._compact_after, self._hot_keys = list(key), compact_after, hot_keys
         self._commits = self._read_commits()
         self._own_folders: dict[str, OwnFolder] = {}
 
@@ -73,7 +73,7 @@ class StoredTable:
         if len(upserts) > 1:
             age = F.rank().over(window_by(*self._key).orderBy(F.desc("_version")))
             current = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = self._join(rows, changes.select(self._key), self._key, "left_anti")
+        untouched = self._filtered(rows, changes.select(self._key), "left_anti")
         return untouched.unionByName(current.where(~F.col("_deleted")).select(rows.columns))
 
     def matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,7 +81,7 @@ class StoredTable:
 
         If the batch is small enough to broadcast, the table is scanned but not shuffled.
         """
-        return self._join(self.read(), batch.select(*columns), columns, "left_semi")
+        return self._filtered(self.read(), batch.select(*columns), "left_semi")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
@@ -102,6 +102,11 @@ class StoredTable:
         version = F.lit(len(self._commits))
         self._commit("upsert", rows, label, version.alias("_version"), deleted.alias("_deleted"))
 
+    def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        if self._hot_keys:
+            return lookup_join(rows, materialize(keys), keys.columns, how)
+        return join_on(rows, keys, keys.columns, how)
+
     def _commit(self, kind: Kind, rows: DataFrame, label: str, *extra: Column) -> None:
         if self.has(label):
             return

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trendlens.functions.names import region_of
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.joins import join_on
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import sightings
 from trendlens.scratch import materialize
 from trendlens.sources.schema import to_snapshots
@@ -113,7 +114,7 @@ class CrossRegionMatches(StreamJob):
         def members(side: str) -> DataFrame:
             rows = _as_side(deliveries, side)
             cell = _as_side(deliveries.select(*self._CELL), side).columns
-            return join_on(rows, cell_pairs, cell).select("cell_pair", "count_a", "count_b", *rows.columns)
+            return lookup_join(rows, cell_pairs, cell).select("cell_pair", "count_a", "count_b", *rows.columns)
 
         return (
             matched_pairs(members("a"), members("b"), ["cell_pair", "video_id", "day"], "count_a", "count_b")
