@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 import pytest
 
-from tests.support import AS_IF_LARGE, file_states, read_json_documents, record, snapshots_of
+from tests.support import AS_IF_LARGE, assert_same_rows, exact, file_states, read_json_documents, record, snapshots_of
 from trendlens.plans.publishing import publish, publish_all, refresh_changed
 from trendlens.plans.video_reports import top_videos_report
 from trendlens.session import temporary_settings
@@ -30,6 +30,47 @@ def test_an_ordinary_document_is_one_file(published):
     assert len(list(whole.glob("*/*/part-*"))) == len(read_json_documents(whole)) == 6 * 6
 
 
+def flattened(element, path=()):
+    """Yield a row for each innermost element of a JSON list: the positions and values on the way to it."""
+    if isinstance(element, list):
+        for position, child in enumerate(element, 1):
+            yield from flattened(child, (*path, position))
+    elif isinstance(element, dict):
+        *values, last = element.values()
+        yield from flattened(last, (*path, *values))
+    else:
+        yield (*path, element)
+
+
+SPAN = "strftime(start_date, '%y.%d.%m'), strftime(end_date, '%y.%d.%m')"
+PERIOD = f"dense_rank() OVER (PARTITION BY dataset ORDER BY start_date), {SPAN}"
+IDS = "generate_subscripts(video_ids, 1), unnest(video_ids)"
+CONTENTS = {
+    1: """video_rank, video_id, title, description, latest_views, latest_likes, latest_dislikes, position,
+          strftime(day, '%y.%d.%m'), views, likes, dislikes FROM $top_trending_videos""",
+    2: f"{PERIOD}, category_id, category_name, number_of_videos, total_views, {IDS} FROM $weekly_top_category",
+    3: f"{PERIOD}, tag_rank, tag, number_of_videos, {IDS} FROM $monthly_top_tags",
+    4: f"channel_rank, channel_name, {SPAN}, total_views, position, video_id, views FROM $most_viewed_channels",
+    5: """channel_rank, channel_name, total_trending_days::VARCHAR, position, video_id, video_title, trending_days
+          FROM $most_trending_channels""",
+    6: """dense_rank() OVER (PARTITION BY dataset ORDER BY category_id), category_id, category_name, position,
+          video_id, video_title, ratio_likes_dislikes::VARCHAR, views
+          FROM $best_rated_videos_by_category QUALIFY position > 0""",
+}
+
+
+@pytest.mark.parametrize("report", CONTENTS)
+def test_documents_hold_every_value_of_their_report_in_order(published, messy_dir, report):
+    whole, _ = published
+    written = [
+        row
+        for (dataset, number), document in read_json_documents(whole).items()
+        if number == report
+        for row in flattened(document, (dataset,))
+    ]
+    assert_same_rows(written, exact(f"SELECT dataset, {CONTENTS[report]}", messy_dir))
+
+
 def test_long_documents_are_split_over_files_and_come_out_the_same(published):
     whole, in_parts = published
     assert len(list(in_parts.glob("*/*/part-*"))) > 6 * 6

@@ -19,7 +19,8 @@ class ArchiveIngest(StreamJob):
     """Append the snapshots of each CSV file that arrives in ``input_dir`` to a table.
 
     The stream only discovers files; they are read as in a batch run, each by its own header. Files that
-    lack a column are listed in the table ``rejected``. A file must be moved into the folder complete.
+    lack a column are listed in the table ``rejected``. A file must be moved into the folder complete;
+    empty files, and names that begin with ``_`` or ``.`` as uploads in progress do, are not picked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, input_dir: str, escape: str = BACKSLASH_ESCAPE):
