@@ -135,12 +135,13 @@ def test_ordered_pairs_of_short_and_long_arrays(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_the_matches_of_one_key_come_from_many_tasks(spark):
+@pytest.mark.parametrize(("m", "n"), [(20, 15), (300, 1), (2, 150)])
+def test_the_matches_of_one_key_come_from_many_tasks(spark, m, n):
     def side(name: str, size: int):
-        return frame(spark, [("hot", n, 20, 15) for n in range(size)], f"key string, {name} int, m int, n int")
+        return frame(spark, [("hot", row, m, n) for row in range(size)], f"key string, {name} int, m int, n int")
 
-    result = matched_pairs(side("a", 20), side("b", 15), ["key"], "m", "n")
-    assert tuples(result) == [("hot", a, b) for a in range(20) for b in range(15)]
+    result = matched_pairs(side("a", m), side("b", n), ["key"], "m", "n")
+    assert tuples(result) == [("hot", a, b) for a in range(m) for b in range(n)]
     assert busiest_task_share(result) <= 0.5
 
 

@@ -69,15 +69,16 @@ def matched_pairs(
     """
     spark = left.sparkSession
     tile_keys = [*keys, "_left_band", "_right_band"]
-    band_rows = math.isqrt(rows_per_task(spark))
+    tile_rows = rows_per_task(spark)
 
-    def bands(size: str) -> Column:
-        return F.ceil(F.col(size) / band_rows)
+    def bands(size: str, facing_size: str) -> Column:
+        # Tiles are square unless the facing side is too short for that; then this side's bands are longer.
+        return F.ceil(F.col(size) * F.least(F.col(facing_size), F.lit(math.isqrt(tile_rows))) / tile_rows)
 
     def tiled(side: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
         return (
-            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), bands(own_size)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), bands(other_size) - 1)))
+            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), bands(own_size, other_size)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), bands(other_size, own_size) - 1)))
             .drop(left_rows, right_rows)
             .repartition(shuffle_width(spark), *tile_keys)
         )
