@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes the name of the
     lowest-hashing one among itself and its neighbours, which shrinks the graph by a constant factor. The
-    number of iterations is logarithmic in the size of a component, even if it is one long chain.
+    number of iterations is logarithmic in the size of a component, even if it is one long chain. Each
+    hash function serves three iterations, in which a star collapses fully instead of being halved.
     """
 
     def simplified(graph: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(graph.where(F.col("node") != F.col("neighbour")).select(ends).distinct())
 
     def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(len(contractions)), end).alias("hash"), F.col(end).alias("label"))
+        return F.struct(F.xxhash64(F.lit(len(contractions) // 3), end).alias("hash"), F.col(end).alias("label"))
 
     remaining = simplified(links)
     contractions: list[DataFrame] = []
