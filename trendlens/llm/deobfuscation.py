@@ -22,8 +22,9 @@ LEETSPEAK = {
 }
 SEPARATORS = " *-./_~"
 
-# Log-probabilities of what the channel does to a run of characters.
-_SUBSTITUTED, _INSERTED, _STRETCHED, _DOUBLED, _STRAY = map(math.log, (0.2, 0.5, 0.4, 0.03, 0.02))
+# Log-probabilities of what the channel does to a run of characters, and that a suspect character means itself.
+_SUBSTITUTED, _INSERTED, _STRETCHED, _DOUBLED = map(math.log, (0.2, 0.6, 0.4, 0.03))
+_LITERAL = {" ": math.log(0.1)} | dict.fromkeys(LEETSPEAK, math.log(0.02))
 
 # The model's alphabet: a word boundary, a to z, and one symbol for all other letters.
 _BOUNDARY, _OTHER_LETTER, _SYMBOLS, _ORDER = 0, 27, 28, 4
@@ -98,15 +99,16 @@ def _symbols(reading: str) -> list[int]:
 
 def _readings(character: str, times: int, is_last: bool) -> list[tuple[str, float]]:
     """Return what a run of one character can stand for, each with the channel's log-probability."""
-    is_punctuation = is_last and character in "!*"
-    choices = [(character * times, _STRAY if character in LEETSPEAK and not is_punctuation else 0.0)]
+    if is_last and character in "!*":
+        return [(character * times, 0.0)]
+    lengths = {1: {1: 0.0}, 2: {2: 0.0, 1: _DOUBLED}}.get(times, {1: _STRETCHED, 2: _STRETCHED})
+    letters = LEETSPEAK.get(character, "")
+    sources = {character: 0.0} if character.isalpha() else {c: _SUBSTITUTED - math.log(len(letters)) for c in letters}
+    choices = {letter * n: cost + stretch for letter, cost in sources.items() for n, stretch in lengths.items()}
+    choices[character * times] = _LITERAL.get(character, 0.0)
     if character in SEPARATORS:
-        choices.append(("", _INSERTED))
-    if character.isalpha() and times > 1:
-        choices += [(character, _DOUBLED)] if times == 2 else [(character, _STRETCHED), (character * 2, _STRETCHED)]
-    letters = "" if is_punctuation else LEETSPEAK.get(character, "")
-    cost = _SUBSTITUTED - math.log(len(letters) or 1)
-    return choices + [(letter * length, cost) for letter in letters for length in {1, min(times, 2)}]
+        choices[""] = _INSERTED
+    return list(choices.items())
 
 
 def _joined(texts: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:

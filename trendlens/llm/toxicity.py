@@ -31,7 +31,7 @@ MAX_CUES = 2_000
 _PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 _SUFFIX_BYTES = (5,)
 _MIN_TOXIC_DOCUMENTS, _MIN_LIFT, _MIN_EVIDENCE = 2, 4, 7.0
-_L1, _L2 = 0.1, 0.03
+_L2 = 0.5
 _CHUNK_BYTES = 2 << 20
 _TOTALS = pa.schema({"feature": pa.int64()} | dict.fromkeys(["toxic", "clean", "documents"], pa.float64()))
 
@@ -197,13 +197,14 @@ def _margins(counts: CueCounts, weights: np.ndarray, baseline: np.ndarray) -> np
 
 
 def _regression(counts: CueCounts, toxic: np.ndarray, n_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fit non-negative weights and a non-positive baseline under an elastic-net penalty."""
+    """Fit non-negative weights and a non-positive baseline. Rare toxic examples weigh as much as the clean ones."""
+    importance = np.where(toxic, max(1, np.sum(~toxic) / max(1, np.sum(toxic))), 1)
     weights, baseline = np.zeros(n_cues), np.zeros(2)
     optimiser = Adam([weights, baseline], rate=0.05)
     for _ in range(400):
-        errors = sigmoid(_margins(counts, weights, baseline)) - toxic
+        errors = importance * (sigmoid(_margins(counts, weights, baseline)) - toxic)
         gradient = np.bincount(counts.cues, counts.values * errors[counts.owners], n_cues)
-        optimiser.step([gradient + _L1 + _L2 * weights, errors @ _length_terms(counts.n_words)])
+        optimiser.step([gradient + _L2 * weights, errors @ _length_terms(counts.n_words)])
         np.maximum(weights, 0, out=weights)
         np.minimum(baseline, 0, out=baseline)
     return weights, baseline
