@@ -50,7 +50,7 @@ _GENERATORS = [
     ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+"),
     ("ip", r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}+"),
     ("card", r"[0-9]{4}(?<![0-9]{5})(?:[ ./-]?[0-9]{4}){3}"),
-    ("phone", r"[+(0-9][ ()./0-9-]{5,22}[0-9]"),
+    ("phone", r"[+(0-9][ ()./0-9-]{5,18}[0-9](?![0-9])"),
     ("national_id", r"[0-9]{3}(?<![0-9]{4})[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?"),
     ("birth_date", r"[0-9](?<![0-9]{2})[0-9]{0,3}+[./-][0-9]{1,2}[./-][0-9]{2,4}"),
