@@ -4,12 +4,19 @@ Every iteration is a join and an aggregate, so a hub's links are never gathered
 intermediate results are written tables, so plans stay short and outlive executors.
 """
 
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
+from trendlens.session import rows_per_task
+from trendlens.sources.arrow_files import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -47,7 +54,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node takes the name of the
     lowest-hashing one among itself and its neighbours, which shrinks the graph by a constant factor. The
     number of iterations is logarithmic in the size of a component, even if it is one long chain. Each
-    hash function serves three iterations, in which a star collapses fully instead of being halved.
+    hash function serves three iterations, in which a star collapses fully instead of being halved. The last
+    iterations would be all overhead, so once the links that remain fit one task, union-find ends the work.
     """
 
     def simplified(graph: DataFrame) -> DataFrame:
@@ -59,12 +67,33 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     remaining = simplified(links)
     contractions: list[DataFrame] = []
-    while not remaining.isEmpty():
+    while remaining.count() > rows_per_task(links.sparkSession):
         lowest = F.min(F.least(priority("node"), priority("neighbour")))["label"]
         contractions.append(materialize(both_directions(remaining).groupBy("node").agg(lowest.alias("label"))))
         remaining = simplified(relabelled(remaining, contractions[-1]))
 
-    labels = contractions.pop() if contractions else remaining.toDF("node", "label")
+    labels = remaining.coalesce(1).mapInArrow(_united, remaining.schema).toDF("node", "label")
     for earlier in reversed(contractions):
         labels = chained(earlier, labels)
     return materialize(labels)
+
+
+def find_root(parents: dict, node: Hashable) -> Hashable:
+    """Return the root of a node in a union-find forest, halving its path. Roots have no entry in ``parents``."""
+    while node in parents:
+        parent = parents[node]
+        parents[node] = node = parents.get(parent, parent)
+    return node
+
+
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield every node of a bounded number of links with the root of its component."""
+    parents, nodes = {}, set()
+    for batch in batches:
+        for link in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+            nodes.update(link)
+            low, high = sorted(find_root(parents, end) for end in link)
+            if low != high:
+                parents[high] = low
+    if nodes:
+        yield pa.record_batch([list(nodes), [find_root(parents, node) for node in nodes]], batch.schema)
