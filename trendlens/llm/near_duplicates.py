@@ -23,7 +23,7 @@ from trendlens.llm.order_minhash import OrderMinHash, kmers, labelled, word_sequ
 from trendlens.llm.rows import packed, text_or_empty, unpacked
 from trendlens.llm.tasks import per_text
 from trendlens.operators.expansion import matched_pairs
-from trendlens.operators.graphs import chained, connected_components
+from trendlens.operators.graphs import chained, connected_components, find_root
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 from trendlens.session import shuffle_width
@@ -177,18 +177,10 @@ def _links(batches: Iterator[pa.RecordBatch], similarity: float, k: int) -> Iter
     for batch in batches:
         parents: dict[int, int] = {}
         for label, partner_label, *sequences in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2], batch[3]):
-            root, partner_root = _root(parents, label), _root(parents, partner_label)
+            root, partner_root = find_root(parents, label), find_root(parents, partner_label)
             if root != partner_root:
                 left, right = (kmers(np.frombuffer(words.as_py(), np.uint32), k) for words in sequences)
                 if are_similar(left, right, similarity):
                     parents[root] = partner_root
         ends = [pa.array(list(end), pa.int64()) for end in (parents.keys(), parents.values())]
         yield pa.record_batch(ends, ["node", "neighbour"])
-
-
-def _root(parents: dict[int, int], label: int) -> int:
-    while label in parents:
-        parent = parents[label]
-        parents[label] = parents.get(parent, parent)
-        label = parent
-    return label
