@@ -114,7 +114,7 @@ def recoverable_ids(snapshots: DataFrame) -> DataFrame:
     damaged = materialize(snapshots.where(~is_intact).groupBy(*VIDEO, *identity).agg(F.count("*").alias("snapshots")))
     intact = snapshots.where(is_intact).dropna(subset=identity).select(*identity, "video_id")
     matches = (
-        lookup_join(intact, damaged.select(identity), identity, "left_semi")
+        lookup_join(intact, materialize(damaged.select(identity).distinct()), identity, "left_semi")
         .distinct()
         .groupBy(*identity)
         .agg(F.count("*").alias("candidates"), F.min("video_id").alias("candidate"))

@@ -31,10 +31,11 @@ def is_small(lookup: DataFrame) -> bool:
     """Tell whether the files of a materialized table, or of a selection from one, are small enough to broadcast.
 
     Pass only tables without repeated rows, which compress so well that their size on disk says nothing.
+    A frame that reads no files has an unknown size, and so is not small.
     """
-    spark = lookup.sparkSession
+    spark, files = lookup.sparkSession, lookup.inputFiles()
     limit = broadcast_bytes(spark)
-    return all(size <= limit for size in accumulate(file_size(spark, unquote(uri)) for uri in lookup.inputFiles()))
+    return bool(files) and all(size <= limit for size in accumulate(file_size(spark, unquote(uri)) for uri in files))
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import join_on
+from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.scratch import materialize
 from trendlens.session import rows_per_task, shuffle_width
 
@@ -82,7 +82,7 @@ def running_total(
     )
     local = sliced.repartitionById(slices, "_slice").withColumn(name, within("_slice", *group))
     return (
-        join_on(local, F.broadcast(offsets), [*group, "_slice"], "left")
+        join_on(local, broadcast_if_small(materialize(offsets)), [*group, "_slice"], "left")
         .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
         .drop("_slice", "_offset")
     )
