@@ -59,11 +59,10 @@ def test_heavy_tags_are_found_among_more_tags_than_the_sketch_has_counters(spark
         assert tokens == truth.total() and truth[tag] >= unit and abs(estimate - truth[tag]) <= unit
 
 
-def test_related_videos_are_exact_and_nearly_all_found(spark, data_dir):
+def test_related_videos_are_exact_and_all_found(spark, data_dir):
     related = set(exact("SELECT * FROM $all_related_videos", data_dir))
     found = tuples(queries.approx_related_videos(spark, data_dir))
-    assert {pair for pair in related if pair[3] == 1} <= set(found) <= related
-    assert len(set(found)) == len(found) >= 0.9 * len(related) > 0
+    assert found == sorted(related) != []
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -73,6 +72,15 @@ def test_all_episodes_of_a_long_series_are_related(spark):
     assert tuples(found, "video_a", "video_b") == list(combinations(tags, 2))
 
 
+@pytest.mark.parametrize("crowd", [90, 101])
+def test_a_crowd_around_a_series_hides_none_of_its_pairs(spark, crowd):
+    core = [f"s2-{n}" for n in range(7)]
+    texts = [core] * 30 + [[*core, "x2-0", "x2-1", "x2-2"]] * 30
+    texts += [[*core, *(f"own-{video}-{n}" for n in range(20))] for video in range(crowd)]
+    snapshots = snapshots_of(spark, [record(str(n), tags="|".join(tags)) for n, tags in enumerate(texts)])
+    assert related_videos(snapshots).count() == 1770
+
+
 def test_communities_are_connected_and_modular(spark):
     data_dir = sample_dir("sf0.01")
     links = exact("SELECT * FROM $tag_links", data_dir)

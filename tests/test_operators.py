@@ -18,7 +18,7 @@ from trendlens.operators.graphs import connected_components
 from trendlens.operators.joins import join_on
 from trendlens.operators.quantiles import lower_medians
 from trendlens.operators.ranking import ascending, descending, numbered, running_total, top_k
-from trendlens.operators.set_similarity import similar_sets
+from trendlens.operators.set_similarity import candidate_pairs, similar_sets
 from trendlens.operators.skew import hot_keys, lookup_join
 from trendlens.scratch import materialize
 from trendlens.session import temporary_settings
@@ -153,19 +153,22 @@ def test_medians_are_exact_for_groups_far_larger_than_the_sketch(spark):
     assert_same_rows(result, [(key, len(values), median_low(values)) for key, values in groups.items()])
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, size):
     links = [*((n, n + 1) for n in range(300)), *((1000, n) for n in range(1001, 1100)), (2001, 2000), (7, 7)]
     members: dict[int, set[int]] = {}
-    for node, label in tuples(connected_components(frame(spark, links, "node int, neighbour int"))):
+    with temporary_settings(spark, size):
+        labels = connected_components(frame(spark, links, "node int, neighbour int"))
+    for node, label in tuples(labels):
         members.setdefault(label, set()).add(node)
     assert sorted(members.values(), key=min) == [set(range(301)), set(range(1000, 1100)), {2000, 2001}]
 
 
-@pytest.mark.parametrize(("crowd", "least_recall"), [(10**6, 1.0), (1, 0.95)])
-def test_similar_sets_against_comparing_all(spark, crowd, least_recall):
+@pytest.mark.parametrize("crowd", [10**6, 1])
+def test_similar_sets_against_comparing_all(spark, crowd):
     rng = random.Random(2)
     cores = [rng.sample(range(60), rng.randrange(5, 16)) for _ in range(25)]
-    sets = [{*rng.choice(cores), *rng.sample(range(90), rng.randrange(4))} for _ in range(200)]
+    sets = [{*rng.choice(cores), *rng.sample(range(90), rng.randrange(4))} for _ in range(200)] + [{1}, {1}]
     rows = [(n, len(items), item) for n, items in enumerate(sets) for item in items]
     expected = {
         (a, b, len(one & other), len(one & other) / len(one | other))
@@ -173,5 +176,13 @@ def test_similar_sets_against_comparing_all(spark, crowd, least_recall):
         if 10 * len(one & other) >= 7 * len(one | other)
     }
     found = tuples(similar_sets(frame(spark, rows, "set int, size int, item int"), Fraction(7, 10), crowd))
-    assert set(found) <= expected
-    assert len(set(found)) == len(found) >= least_recall * len(expected) > 100
+    assert found == sorted(expected) and len(found) > 100
+
+
+def test_hub_items_do_not_pair_all_their_holders(spark):
+    rng = random.Random(3)
+    sets = [{-1, *rng.sample(range(60), 9)} for _ in range(3000)]
+    rows = [(n, 10, item) for n, items in enumerate(sets) for item in items]
+    members = frame(spark, rows, "set int, size int, item int")
+    split, unsplit = (candidate_pairs(members, Fraction(7, 10), crowd).count() for crowd in (10, 10**6))
+    assert 4 * split < unsplit and split < 0.03 * len(sets) ** 2 / 2

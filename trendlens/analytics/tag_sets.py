@@ -45,8 +45,7 @@ def frequent(
 def related_videos(snapshots: DataFrame, min_tags: int = 5, min_jaccard: Fraction = Fraction(7, 10)) -> DataFrame:
     """Return pairs of videos, such as episodes of one series, that share most of the tags they ever had.
 
-    Videos with equal tags are searched for as one set and are always paired. The scores are exact;
-    :func:`trendlens.operators.set_similarity.similar_sets` says which other pairs can be missed.
+    Videos with equal tags are searched for as one set. Every related pair is found, with exact scores.
     """
     uses = materialize(video_tags(snapshots))
     videos = _grouped_by_equal_tags(uses, min_tags)

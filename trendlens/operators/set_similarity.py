@@ -1,6 +1,5 @@
 """Finding sets that largely overlap, without comparing all sets that share an item."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +11,9 @@ from trendlens.operators.ranking import ascending, numbered
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
-# Sets that share an item are all compared only if at most this many sets hold the item.
+# A bucket of more sets than this is split by a second item. That changes the work, and not the result.
 CROWD = 100
 
-# The share of pairs at the very threshold that MinHash may miss, and the hashes that make up one band.
-_MISS_RATE = 0.01
-_HASHES_PER_BAND = 4
-
 
 def similar_sets(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -> DataFrame:
     """Return the pairs of sets whose Jaccard similarity is at least ``threshold``.
@@ -27,11 +22,10 @@ def similar_sets(members: DataFrame, threshold: Fraction, crowd: int = CROWD) ->
     has ``set_a`` before ``set_b``, and their exact ``shared`` count and ``jaccard``.
 
     With each set's items ordered from rare to common, two similar sets must share one of their first few
-    items (prefix filtering; Xiao, Wang, Lin and Yu, 2008). That finds every pair, but where even such an
-    item is in more than ``crowd`` sets, its sets must also agree on a MinHash band, which misses at most
-    about one pair in a hundred.
+    items (prefix filtering; Xiao, Wang, Lin and Yu, 2008). They must also be of about one size, and share
+    a second early item, which splits crowded buckets without losing a pair.
     """
-    candidates = materialize(_candidates(_buckets(members, threshold, crowd), threshold))
+    candidates = materialize(candidate_pairs(members, threshold, crowd))
     items_of_a = join_on(members.select(F.col("set").alias("set_a"), "item"), candidates, ["set_a"])
     items_of_b = members.select(F.col("set").alias("set_b"), "item")
     return (
@@ -56,33 +50,31 @@ def _buckets(members: DataFrame, threshold: Fraction, crowd: int) -> DataFrame:
     holders = members.groupBy("item").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     shareable = materialize(lookup_join(members, materialize(holders), ["item"], size="holders"))
     common_first = [F.desc("holders"), *ascending("item")]
-    rarest = materialize(
-        numbered(shareable, ["set"], common_first, "rest").where(
-            F.col("rest") * threshold.denominator >= F.col("size") * threshold.numerator
-        )
-    )
-    crowded = rarest.where(F.col("holders") > crowd)
-    bands = _minhash_bands(join_on(members, crowded.select("set"), ["set"], "left_semi"), threshold)
-    filed = rarest.where(F.col("holders") <= crowd).unionByName(
-        join_on(crowded, bands, ["set"]), allowMissingColumns=True
-    )
-    return materialize(filed.select(F.xxhash64("item", "band").alias("bucket"), "set", "size", "rest"))
 
-
-def _minhash_bands(members: DataFrame, threshold: Fraction) -> DataFrame:
-    band_miss_rate = 1 - float(threshold) ** _HASHES_PER_BAND
-    bands = math.ceil(math.log(_MISS_RATE, band_miss_rate)) if band_miss_rate else 1
-    minima = [F.min(F.xxhash64("band_no", F.lit(n), "item")) for n in range(_HASHES_PER_BAND)]
-    return (
-        members.withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set", "band_no")
-        .agg(F.xxhash64(*minima).alias("band"))
-        .drop("band_no")
+    def suffice(items: Column) -> Column:
+        return items * threshold.denominator >= F.col("size") * threshold.numerator
+
+    early = materialize(numbered(shareable, ["set"], common_first, "rest").where(suffice(F.col("rest") + 1)))
+    # The sizes of two similar sets lie in the same class or in neighbouring ones.
+    size_class = F.floor(F.log(1.001 / float(threshold), "size"))
+    filed = early.where(suffice(F.col("rest"))).withColumn("class", F.explode(F.array(size_class, size_class + 1)))
+    filed = filed.select(F.xxhash64("item", "class").alias("bucket"), "set", "size", "rest")
+    crowded = materialize(filed.groupBy("bucket").count().where(F.col("count") > crowd))
+    filed = lookup_join(filed, crowded, ["bucket"], "left", size="count")
+
+    seconds = early.select("set", F.col("item").alias("second"), F.col("rest").alias("second_rest"))
+    split = (
+        join_on(filed.where(F.isnotnull("count")), seconds, ["set"])
+        .where(F.col("second_rest") < F.col("rest"))
+        .withColumns({"bucket": F.xxhash64("bucket", "second"), "rest": F.col("second_rest") + 1})
     )
+    whole = filed.where(F.isnull("count") | suffice(F.lit(1))).drop("count")
+    return materialize(whole.unionByName(split.select(whole.columns)))
 
 
-def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_pairs(members: DataFrame, threshold: Fraction, crowd: int = CROWD) -> DataFrame:
     """Pair the sets of a bucket if enough of their items remain for them to reach the threshold."""
+    buckets = _buckets(members, threshold, crowd)
     shared_buckets = materialize(buckets.groupBy("bucket").count().where(F.col("count") > 1))
     entries = lookup_join(buckets, shared_buckets, ["bucket"], size="count")
     left, right = (
