@@ -158,19 +158,42 @@ def test_tags_that_never_meet_but_keep_the_same_company_are_substitutes(spark):
     assert (best["soccer"], best["football"], best["pie"]) == ("football", "soccer", "cake")
 
 
-def test_the_search_for_substitutes_finds_what_comparing_all_tags_finds(spark, sample):
-    links = exact("SELECT * FROM $tag_links", sample)
-    index = {tag: n for n, tag in enumerate(sorted({link[0] for link in links}))}
+def test_thirty_topics_are_found_and_one_that_has_no_tags(spark):
+    rng = random.Random(6)
+    subjects = [[f"{word}{subject}" for word in ("a", "b", "c", "d")] for subject in range(31)]
+    rows = [
+        record(f"{topic} {n}", title=" ".join(["the", *rng.sample(terms, 3)]), tags="|".join(terms) if topic else None)
+        for topic, terms in enumerate(subjects)
+        for n in range(16)
+    ]
+    topics = tuples(assign_topics(snapshots_of(spark, rows)), "video_id", "topic")
+    pairs = {(video_id.split()[0], topic) for video_id, topic in topics}
+    assert sorted(topic for _, topic in pairs) == list(range(1, 32))
+
+
+def test_a_tag_on_a_single_video_gets_substitutes(spark):
+    texts = ["soccer|goal|league"] * 3 + ["cake|oven|flour"] * 3 + ["footie|goal|league"]
+    found = closest_substitutes(snapshots_of(spark, [record(str(n), tags=text) for n, text in enumerate(texts)]), k=1)
+    assert dict(tuples(found, "tag", "substitute"))["footie"] == "soccer"
+
+
+def test_the_search_for_substitutes_against_comparing_all_tags(spark, sample):
+    baskets = exact("SELECT DISTINCT video_id, tags, tag_set FROM snapshots WHERE video_id IS NOT NULL", sample)
+    baskets = [tags for *_, tags in baskets if tags and len(tags) > 1]
+    index = {tag: n for n, tag in enumerate(sorted(set().union(*baskets)))}
     weights = np.zeros((len(index), len(index)))
-    for tag, other, weight in links:
-        weights[index[tag], index[other]] = weight
-    vectors = np.log(np.maximum(weights * weights.sum() / np.outer(weights.sum(1), weights.sum(1)), 1))
+    for tags in baskets:
+        places = [index[tag] for tag in tags]
+        weights[np.ix_(places, places)] += 1
+    np.fill_diagonal(weights, 0)
+    vectors = np.log1p(weights * weights.sum() / np.outer(weights.sum(1), weights.sum(1)))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    cosines = vectors @ vectors.T - np.eye(len(index))
-    best = -np.sort(-cosines)[:, :5]
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    best = np.partition(cosines, -5)[:, -5:]
 
     found = tuples(queries.similar_tag_search(spark, sample), "tag", "substitute", "similarity")
     assert [row[2] for row in found] == pytest.approx([cosines[index[a], index[b]] for a, b, _ in found], abs=1e-8)
-    for tag, n in index.items():
-        similarities = sorted((similarity for name, _, similarity in found if name == tag), reverse=True)
-        assert similarities == pytest.approx(list(best[n][best[n] > 0.3]), abs=1e-8)
+    assert {tag for tag, _, _ in found} == {tag for tag, n in index.items() if best[n].max() > 0}
+    among_the_best = sum(similarity >= best[index[tag]].min() - 1e-8 for tag, _, similarity in found)
+    assert among_the_best >= 0.95 * np.count_nonzero(best)

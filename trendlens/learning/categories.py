@@ -4,20 +4,23 @@ from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.learning.training import fit_and_save, video_texts
 from trendlens.scratch import materialize
 
+# Terms are hashed, so the model keeps this size and still hears every term, however many there are.
+_HASHED_TERMS = 2**18
+
 
 def train(videos: DataFrame, model_dir: str) -> PipelineModel:
     """Fit naive Bayes to :func:`video_texts` with a category. It needs one pass, however large they are."""
     stages = [
         StringIndexer(inputCol="category_id", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS),
+        NaiveBayes(smoothing=0.01),
     ]
     return fit_and_save(stages, videos, model_dir)
 
@@ -34,8 +37,7 @@ def predict_categories(snapshots: DataFrame, cutoff: date, model_dir: str) -> Da
 
     With nothing to learn from, the prediction is null.
     """
-    # A term that all videos share keeps the vocabulary from being empty, and so the priors usable.
-    videos = materialize(video_texts(snapshots).withColumn("terms", F.array_append("terms", "")))
+    videos = materialize(video_texts(snapshots))
     training = videos.where((F.col("first_day") < cutoff) & F.isnotnull("category_id"))
     new = videos.where(F.col("first_day") >= cutoff)
     if training.isEmpty():

@@ -1,61 +1,92 @@
 """Topics in titles, tags and descriptions, learned without the fixed categories.
 
 Titles and tags are short and descriptions are mostly filler, so topic models that start at random end up
-sorting videos by language. Here the communities of the tag graph are the seeds. A video whose tags point
-clearly to one community is an example of its topic, and a text model learned from those examples then
-places every video, also those without tags.
+sorting videos by language. Here communities of terms that are used together are the seeds: first those of the
+tags, then those of the title and description words that the tags leave unexplained. A video whose terms point
+clearly to one community is an example of its topic, and the terms of the examples then place all other videos.
+Everything is a table, so there can be any number of topics.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
+from trendlens.functions.tags import TAG_SEPARATOR
 from trendlens.learning.training import TAG_MARK, video_texts
-from trendlens.operators.baskets import tag_links
+from trendlens.operators.baskets import MIN_LINK_BASKETS, tag_links
 from trendlens.operators.communities import communities
 from trendlens.operators.extremes import leader
 from trendlens.operators.joins import join_on
-from trendlens.operators.ranking import largest_first, top_k
+from trendlens.operators.ranking import largest_first, numbered, top_k
+from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import video_tags
 from trendlens.operators.videos import sightings
 from trendlens.scratch import materialize
 
-# A video is an example of a community if at least this many of its tags, and most of them, lie in it.
-_MIN_SEED_TAGS = 2
-_HASHED_TERMS = 2**17
+# A video is an example of a community if at least this many of its terms, and most of them, lie in it.
+_MIN_SEED_TERMS = 2
 _TERMS_SHOWN = 8
 
 
-def assign_topics(snapshots: DataFrame, max_topics: int = 24) -> DataFrame:
+def assign_topics(snapshots: DataFrame) -> DataFrame:
     """Return each video's ``terms`` and ``topic``. Topics count from 1, that with the most examples first.
 
-    Without any community of tags to learn from, the topic is null.
+    The topic is null for a video that has no term in common with any example.
     """
     videos = materialize(video_texts(snapshots).select("video_id", "terms"))
-    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS).transform(videos)
-    examples = _examples(sightings(snapshots), max_topics)
-    if examples.isEmpty():
-        return videos.withColumn("topic", F.lit(None).cast("int"))
-    model = NaiveBayes(modelType="complement").fit(features.join(examples, "video_id"))
-    topic = (F.col("prediction") + 1).cast("int").alias("topic")
-    return materialize(model.transform(features).select(*videos.columns, topic))
-
-
-def _examples(snapshots: DataFrame, max_topics: int) -> DataFrame:
-    """Return the videos that clearly belong to one of the largest communities, numbered from 0 as ``label``."""
-    themes = communities(tag_links(snapshots)).select("node", "label").toDF("tag", "theme")
-    seeds = materialize(
-        join_on(video_tags(snapshots), themes, ["tag"])
+    by_tags = _examples(sightings(snapshots), "tags")
+    examples = by_tags.unionByName(_examples(_unexplained_words(videos, by_tags), "words"))
+    sizes = materialize(examples.groupBy("theme").agg(F.count("*").alias("examples")))
+    topics = materialize(numbered(sizes, [], largest_first("examples", "theme"), "topic"))
+    seeded = lookup_join(examples, topics, ["theme"], size="examples").drop("theme")
+    videos = materialize(join_on(videos, seeded, ["video_id"], "left"))
+    placed = join_on(videos, _placed_by_terms(videos, examples.count()), ["video_id"], "left")
+    return materialize(placed.select("video_id", "terms", F.coalesce("topic", "likeliest").cast("int").alias("topic")))
+
+
+def _examples(texts: DataFrame, origin: str) -> DataFrame:
+    """Return the videos whose ``tags`` texts clearly belong to one community, their ``theme``."""
+    themes = communities(tag_links(texts)).select("node", F.concat(F.lit(f"{origin}:"), "label")).toDF("tag", "theme")
+    return materialize(
+        lookup_join(video_tags(texts), themes, ["tag"])
         .groupBy("video_id", "theme")
         .count()
         .groupBy("video_id")
         .agg(leader("count", "theme").alias("theme"), F.max("count").alias("own"), F.sum("count").alias("all"))
-        .where((F.col("own") >= _MIN_SEED_TAGS) & (2 * F.col("own") > F.col("all")))
+        .where((F.col("own") >= _MIN_SEED_TERMS) & (2 * F.col("own") > F.col("all")))
+        .select("video_id", "theme")
+    )
+
+
+def _unexplained_words(videos: DataFrame, examples: DataFrame) -> DataFrame:
+    """Write as a ``tags`` text, for each video that is no example, its words that examples seldom use."""
+    words = join_on(videos, examples, ["video_id"], "left").withColumn("word", F.explode("terms")).drop("terms")
+    words = words.where(~F.col("word").startswith(TAG_MARK))
+    uses = words.groupBy("word").agg(F.count_if(F.isnull("theme")).alias("others"), F.count("theme").alias("examples"))
+    unexplained = uses.where((F.col("others") >= MIN_LINK_BASKETS) & (F.col("others") > 3 * F.col("examples")))
+    chosen = lookup_join(words.where(F.isnull("theme")), materialize(unexplained), ["word"], size="others")
+    return materialize(chosen.groupBy("video_id").agg(F.concat_ws(TAG_SEPARATOR, F.collect_list("word")).alias("tags")))
+
+
+def _placed_by_terms(videos: DataFrame, all_examples: int) -> DataFrame:
+    """Return the ``likeliest`` topic of the videos that have none.
+
+    Each term votes for the topic that it says most about, with the information that it gives on that topic.
+    """
+    uses = videos.select("video_id", "topic", "examples", F.explode("terms").alias("term"))
+    counts = materialize(uses.where(F.isnotnull("topic")).groupBy("term", "topic", "examples").count())
+    totals = counts.groupBy("term").agg(F.sum("count").alias("total"))
+    share = F.col("count") / (F.col("total") + 1)
+    information = share * F.log(F.col("count") / F.col("total") * all_examples / F.col("examples"))
+    votes = join_on(counts, totals, ["term"]).withColumn("vote", (information * 10**6).cast("long")).groupBy("term")
+    ballots = materialize(votes.agg(leader("vote", "topic").alias("choice"), F.max("vote").alias("vote")))
+    return (
+        lookup_join(uses.where(F.isnull("topic")), ballots, ["term"])
+        .groupBy("video_id", "choice")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("video_id")
+        .agg(leader("votes", "choice").alias("likeliest"))
     )
-    largest = top_k(seeds.groupBy("theme").count(), [], largest_first("count", "theme"), max_topics, "topic")
-    return seeds.join(materialize(largest), "theme").select("video_id", (F.col("topic") - 1).alias("label"))
 
 
 def describe_topics(videos: DataFrame) -> DataFrame:

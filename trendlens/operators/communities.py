@@ -1,10 +1,12 @@
 """Communities of a weighted graph, by the Louvain method (Blondel et al., 2008) in synchronous steps."""
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.functions.counters import or_zero
 from trendlens.operators.graphs import chained, connected_components, relabelled, strengths
 from trendlens.operators.joins import join_on
 from trendlens.operators.skew import lookup_join
@@ -13,39 +15,55 @@ from trendlens.scratch import materialize
 # If all nodes moved at once, neighbours would swap communities for ever. This share moves in each sweep.
 _MOVING_PERCENT = 70
 
-# A level that shrinks the graph by no more than this factor is the last.
-_MIN_SHRINKAGE = 4
+# Modularity counts as rising if it gains this much. Since the movers are drawn by lot, one idle sweep proves little.
+_TOLERANCE = 0.001
+_IDLE_SWEEPS = 2
 
 
-def communities(links: DataFrame, sweeps: int = 4) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """Return each ``node`` with its ``strength`` and the ``label`` of its community.
 
-    ``links`` has ``node``, ``neighbour`` and ``weight``, in both directions. For a number of ``sweeps``,
-    nodes move to the neighbouring community that raises modularity most. The communities then become the
-    nodes of the next level, for as long as that shrinks the graph a lot.
+    ``links`` has ``node``, ``neighbour`` and ``weight``, in both directions. Nodes move to the neighbouring
+    community that raises modularity most, until it stops rising. The communities then become the nodes of
+    the next level, until a level brings no gain.
     """
     graph, nodes = links, materialize(strengths(links).drop("links"))
     total = nodes.agg(F.sum("strength")).first()[0] or 1
     labels = nodes.withColumn("label", F.col("node"))
     for level in count():
-        state = nodes.withColumn("label", F.col("node"))
-        for sweep in range(sweeps):
-            state = materialize(_moved(graph, state, total, f"{level}/{sweep}"))
+        state = _settled(graph, nodes, total, level)
+        if state is None:
+            return materialize(labels)
         labels = chained(labels, state)
-        before, after = state.agg(F.count("*"), F.count_distinct("label")).first()
-        if before <= _MIN_SHRINKAGE * after:
-            break
         graph = materialize(relabelled(graph, state).groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-        nodes = materialize(strengths(graph))
-    return materialize(labels)
+        nodes = materialize(strengths(graph).drop("links"))
 
 
-def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFrame:
-    """Give a pseudo-random share of the nodes their best ``label``; ties favour the present one."""
-    moves = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(100)) < _MOVING_PERCENT
+def _settled(links: DataFrame, nodes: DataFrame, total: int, level: int) -> DataFrame | None:
+    """Return the most modular labels that the sweeps of one level reach, or None if single nodes are as good."""
+    state, best, best_fit, idle = nodes.withColumn("label", F.col("node")), None, -math.inf, 0
+    for sweep in count():
+        choices = materialize(_choices(links, state, total))
+        fit, hoped = (value / total for value in choices.agg(*(or_zero(F.sum(n)) for n in ("fit", "hoped"))).first())
+        if fit >= best_fit + _TOLERANCE:
+            best, best_fit, idle = state if sweep else None, fit, 0
+        else:
+            idle += 1
+        if hoped < fit + _TOLERANCE or idle > _IDLE_SWEEPS:
+            return best
+        moves = F.pmod(F.xxhash64(F.lit(f"{level}/{sweep}"), "node"), F.lit(100)) < _MOVING_PERCENT
+        label = F.when(moves, F.col("best")).otherwise(F.col("present"))
+        state = choices.select("node", "strength", label.alias("label"))
+
+
+def _choices(links: DataFrame, state: DataFrame, total: int) -> DataFrame:
+    """Return each node's ``present`` and ``best`` label, with what it adds to modularity in each: ``fit``, ``hoped``.
+
+    Up to a constant, the sum of ``fit`` over ``total`` is the modularity of ``state``. Ties favour staying.
+    """
     neighbours = state.select(F.col("node").alias("neighbour"), "label")
     options = (
-        lookup_join(links.where(moves & (F.col("node") != F.col("neighbour"))), neighbours, ["neighbour"])
+        lookup_join(links.where(F.col("node") != F.col("neighbour")), neighbours, ["neighbour"])
         .select("node", "label", "weight")
         .unionByName(state.select("node", "label", F.lit(0).alias("weight")))
         .groupBy("node", "label")
@@ -58,8 +76,12 @@ def _moved(links: DataFrame, state: DataFrame, total: int, seed: str) -> DataFra
     gain = F.col("weight") - F.col("strength") * (others / total)
     return (
         join_on(join_on(options, volumes, ["label"]), own, ["node"])
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, stays, "label"))["label"].alias("label"))
+        .groupBy("node", "strength", "present")
+        .agg(
+            F.max(F.struct(gain, stays, "label"))["label"].alias("best"),
+            F.max(F.when(stays, gain)).alias("fit"),
+            F.max(gain).alias("hoped"),
+        )
     )
 
 
