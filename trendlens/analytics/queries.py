@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlens.analytics import (
     categories,
     channels,
+    correlations,
     links,
     lists,
     networks,
@@ -73,6 +74,11 @@ def view_growth_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.growth_curves(read_snapshots(spark, data_dir))
 
 
+def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely views, likes and dislikes move together in each dataset and category."""
+    return correlations.counter_correlations(read_snapshots(spark, data_dir))
+
+
 def daily_list_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The debuts, returns, stays and exits of each day's trending list."""
     return lists.turnover(read_snapshots(spark, data_dir))
