@@ -12,6 +12,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # Tests run thousands of tiny jobs, on which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

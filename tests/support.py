@@ -10,6 +10,7 @@ from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,6 +31,8 @@ AS_IF_LARGE = {ROWS_PER_TASK: "9", BROADCAST_BYTES: "0", "spark.sql.autoBroadcas
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the samples")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -75,9 +78,8 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run a DuckDB statement over the tables of a folder; return its columns, as Spark ``dtypes``, and rows."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            if Path(f"{data_dir}/{table}.parquet").exists():
-                database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         result = database.sql(statement)
         return list(zip(result.columns, map(_spark_type, result.types))), result.fetchall()
 
@@ -102,9 +104,9 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
-def file_states(folder: Path) -> dict[Path, int]:
+def file_states(folder: Path, pattern: str = "*") -> dict[Path, int]:
     """Return the modification time of every file below a folder."""
-    states = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    states = {path: path.stat().st_mtime_ns for path in folder.rglob(pattern) if path.is_file()}
     assert states
     return states
 
@@ -112,9 +114,9 @@ def file_states(folder: Path) -> dict[Path, int]:
 def read_json_documents(folder: Path) -> dict[tuple[str, int], dict]:
     """Parse the documents of an output folder without Spark, by dataset and report number."""
     documents = {}
-    for place in folder.glob("dataset=*/report=*"):
-        dataset, report = (unquote(name.partition("=")[2]) for name in place.parts[-2:])
-        documents[dataset, int(report)] = json.loads(b"".join(map(Path.read_bytes, sorted(place.glob("part-*")))))
+    for file in folder.glob("*.json"):
+        dataset, _, report = file.stem.rpartition("-")
+        documents[unquote(dataset), int(report)] = json.loads(file.read_bytes())
     return documents
 
 

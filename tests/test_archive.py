@@ -62,6 +62,7 @@ def test_the_audit_explains_every_file(spark, tmp_path):
     ignored = ("ignored", None, None, None, None)
     assert tuples(audit_folder(spark, write_files(tmp_path, MIXED_FOLDER))) == [
         ("GB a+b%20[1].csv", "ok", (), ("x,y",), 1, False),
+        ("US_category_id.json", *ignored),
         ("USempty.csv", "missing_columns", tuple(sorted(SNAPSHOT_COLUMNS)), (), None, True),
         ("USheader.csv", "empty", (), (), 0, True),
         ("USlacking.csv", "missing_columns", ("views",), ("Views",), None, True),
@@ -92,6 +93,29 @@ def test_awkward_records_are_read_the_same_whole_and_in_ranges(spark, tmp_path,
     ]
 
 
+@pytest.mark.parametrize("range_bytes", [10**6, 37])
+def test_line_ends_quotes_and_surplus_fields_follow_one_rule_at_every_size(spark, tmp_path, range_bytes):
+    written_and_read = [
+        ("D\n", "D"),
+        ("D\r\n", "D"),
+        ('"l1\r\nl2"\r\n', "l1\r\nl2"),
+        ('"l1\r"\n', "l1\r"),
+        ('"l1\r"\r\n', "l1\r"),
+        ('"a" \t\r\n', "a"),
+        ('"a" b\n', '"a" b'),
+        ('"a\\"x"|"b\\"y"\n', '"a"x"|"b\\"y"'),
+        ('"a\\\\"\n', "a\\"),
+        ('"\n\n' + "\n" * 90 + '"\n', "\n" * 92),
+        ("D" + "," * 30_000 + "\n", "D"),
+        ('"end"', "end"),
+    ]
+    records = [f"{n:02d},24.05.02,T,X,10,t,5,4,3,{text}" for n, (text, _) in enumerate(written_and_read)]
+    folder = write_files(tmp_path, {"US.csv": "".join(["﻿", "\r\n" * 40, HEADER, "\r\n", *records])})
+    with temporary_settings(spark, {CSV_RANGE_BYTES: str(range_bytes)}):
+        rows = tuples(Archive(spark, folder).snapshots(), "video_id", "description")
+    assert [text for _, text in rows] == [text for _, text in written_and_read]
+
+
 @pytest.mark.parametrize("escape", [BACKSLASH_ESCAPE, DOUBLED_QUOTES])
 def test_a_large_file_is_read_by_many_tasks_without_losing_or_inventing_records(spark, tmp_path, escape):
     rng = random.Random(5)
@@ -119,6 +143,7 @@ def test_faulty_records_are_quarantined_with_their_raw_values(spark, tmp_path):
 
 def test_the_first_listing_of_a_category_wins_and_broken_files_are_passed_over(spark, tmp_path):
     files = CATEGORY_FILES | {"old/US_category_id.json": CATEGORY_FILES["US_category_id.json"]}
+    files["_h_category_id.json"] = '{"items": [{"id": "1"}]}'
     files["FR_category_id.json"] = '{"items": [{"id": "1"}]} and more'
     files["DE_category_id.json"] = '{"items": [{"id": "1", "snippet": "flat"}, {"id": 2, "snippet": {"title": "B"}}]}'
     assert tuples(read_category_folder(spark, write_files(tmp_path, files))) == [
@@ -128,6 +153,7 @@ def test_the_first_listing_of_a_category_wins_and_broken_files_are_passed_over(s
         ("US", "10", "Music", 1, 1),
         ("US", "2", None, 4, 2),
         ("US", "77", "Unused", 6, 1),
+        ("_h", "1", None, 1, 1),
         ("é😀", "24", " Fun ", 4, 1),
     ]
 
@@ -145,13 +171,13 @@ def test_a_crashed_run_resumes_without_redoing_finished_datasets(spark, tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(archive_run, "publish_all", crash_halfway_through_bb)
         ResumableRun(spark, folder, str(output)).run(files_per_wave=1)
-    finished_files = file_states(output / "dataset=AA")
+    finished_files = file_states(output, "AA-*")
 
     restart = ResumableRun(spark, folder, str(output))
     restart.run()
     documents = read_json_documents(output)
     assert tuples(restart.finished()) == [("AA", 1), ("BB", 2), ("CC", 2)]
-    assert file_states(output / "dataset=AA") == finished_files
+    assert file_states(output, "AA-*") == finished_files
     assert all(documents[name, n] == documents["AA", n] for name in ("BB", "CC") for n in range(1, 7))
 
     everything = file_states(output)
@@ -160,3 +186,17 @@ def test_a_crashed_run_resumes_without_redoing_finished_datasets(spark, tmp_path
 
     write_files(tmp_path / "in", {"CC.csv": f"{HEADER}\n{ROW}\n{ROW}\n"})
     assert [file.name for file in ResumableRun(spark, folder, str(output)).pending()] == ["CC.csv"]
+
+
+def test_no_stale_document_passes_for_current(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {f"{name}.csv": f"{HEADER}\n{ROW}\n" for name in ("AA", "BB", "US")})
+    output = tmp_path / "out"
+    ResumableRun(spark, folder, str(output)).run()
+
+    changes = {"AA.csv": HEADER, "BB.csv": "video_id\na", "US_category_id.json": CATEGORY_FILES["US_category_id.json"]}
+    again = ResumableRun(spark, write_files(tmp_path / "in", changes), str(output))
+    again.run()
+    documents = read_json_documents(output)
+    assert tuples(again.finished()) == [("US", 2)] and not again.pending()
+    assert {dataset for (dataset, _), document in documents.items() if document} == {"US"}
+    assert documents["US", 6]["categories"][0]["category_name"] == "Music"

@@ -1,16 +1,24 @@
 """Writing documents, replacing them and reading them back."""
 
 import json
-from urllib.parse import unquote
+import re
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, exact, file_states, read_json_documents, record, snapshots_of
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    exact,
+    file_states,
+    read_json_documents,
+    record,
+    snapshots_of,
+    tuples,
+)
 from trendlens.plans.publishing import publish, publish_all, refresh_changed
 from trendlens.plans.video_reports import top_videos_report
-from trendlens.session import temporary_settings
-from trendlens.sources.document_export import export_documents
-from trendlens.sources.documents import read_documents
+from trendlens.session import CSV_RANGE_BYTES, temporary_settings
+from trendlens.sources.documents import read_documents, summarise_documents, withdraw_documents
 from trendlens.sources.tables import read_categories, read_snapshots
 
 
@@ -25,9 +33,12 @@ def published(spark, messy_dir, tmp_path_factory):
     return whole, in_parts
 
 
-def test_an_ordinary_document_is_one_file(published):
+def test_every_document_is_one_indented_ascii_file(published):
     whole, _ = published
-    assert len(list(whole.glob("*/*/part-*"))) == len(read_json_documents(whole)) == 6 * 6
+    assert len(list(whole.iterdir())) == len(read_json_documents(whole)) == 6 * 6
+    for file in whole.iterdir():
+        text = re.sub(r"\\u[0-9A-F]{4}", lambda escape: escape[0].lower(), file.read_text("ascii"))
+        assert text == json.dumps(json.loads(text), indent=4) + "\n"
 
 
 def flattened(element, path=()):
@@ -71,16 +82,15 @@ def test_documents_hold_every_value_of_their_report_in_order(published, messy_di
     assert_same_rows(written, exact(f"SELECT dataset, {CONTENTS[report]}", messy_dir))
 
 
-def test_long_documents_are_split_over_files_and_come_out_the_same(published):
-    whole, in_parts = published
-    assert len(list(in_parts.glob("*/*/part-*"))) > 6 * 6
-    assert read_json_documents(in_parts) == read_json_documents(whole)
+def test_long_documents_are_written_by_many_tasks_and_come_out_the_same(published):
+    whole, in_parts = ({file.name: file.read_bytes() for file in folder.iterdir()} for folder in published)
+    assert in_parts == whole
 
 
-@pytest.mark.parametrize("block_bytes", ["128m", "700"])
+@pytest.mark.parametrize("block_bytes", ["100000000", "700"])
 def test_reading_by_lines_agrees_with_a_json_parser(spark, published, block_bytes):
     _, folder = published
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+    with temporary_settings(spark, {CSV_RANGE_BYTES: block_bytes}):
         rows = read_documents(spark, str(folder)).collect()
     expected = {}
     for key, document in read_json_documents(folder).items():
@@ -96,11 +106,24 @@ def test_reading_by_lines_agrees_with_a_json_parser(spark, published, block_byte
         assert (row.root_key, row.label, row.children, parsed) == expected[row.dataset, row.report, row.position]
 
 
-def test_exported_documents_are_single_files_named_after_dataset_and_report(spark, published, tmp_path):
-    _, in_parts = published
-    expected = {f"{dataset}-{report}.json": text for (dataset, report), text in read_json_documents(in_parts).items()}
-    assert export_documents(spark, str(in_parts), str(tmp_path)) == len(expected)
-    assert {unquote(file.name): json.loads(file.read_bytes()) for file in tmp_path.iterdir()} == expected
+def test_the_summary_counts_records_children_and_lines(spark, published):
+    folder, _ = published
+    expected = []
+    for file in folder.iterdir():
+        [(root_key, records)] = json.loads(file.read_bytes()).items()
+        children = sum(len(list(fields.values())[-1]) for fields in records)
+        expected.append((file.name, root_key, len(records), children, len(file.read_bytes().splitlines())))
+    with temporary_settings(spark, {CSV_RANGE_BYTES: "700"}):
+        assert tuples(summarise_documents(spark, str(folder)).drop("dataset", "report")) == sorted(expected)
+
+
+def test_withdrawn_documents_keep_nothing_and_odd_names_survive(spark, tmp_path):
+    names = ["_a:b", "a%2Fb", "a/b", "gone-1"]
+    snapshots = snapshots_of(spark, [record(dataset=name) for name in names])
+    publish([top_videos_report(snapshots)], snapshots, str(tmp_path))
+    withdraw_documents(snapshots.where("dataset = 'gone-1'"), str(tmp_path))
+    assert tuples(read_documents(spark, str(tmp_path)), "dataset") == [(name,) for name in names[:3]]
+    assert read_json_documents(tmp_path)["gone-1", 1] is None
 
 
 def test_publishing_again_replaces_a_document(spark, tmp_path):
@@ -114,13 +137,13 @@ def test_a_refresh_leaves_the_files_of_other_datasets_untouched(spark, messy_dir
     categories = read_categories(spark, messy_dir)
     snapshots = snapshots_of(spark, [record(dataset="USvideos"), record(dataset="GBvideos")])
     publish_all(snapshots, categories, str(tmp_path))
-    before = file_states(tmp_path / "dataset=GBvideos")
+    before = file_states(tmp_path, "GBvideos-*")
 
     arrivals = snapshots_of(spark, [record(dataset="USvideos"), record(dataset="FRvideos")])
     refresh_changed(snapshots, arrivals, categories, str(tmp_path))
 
     documents = read_json_documents(tmp_path)
-    assert file_states(tmp_path / "dataset=GBvideos") == before
+    assert file_states(tmp_path, "GBvideos-*") == before
     assert documents["USvideos", 5]["channels"][0]["total_trending_days"] == "2"
     assert documents["FRvideos", 5]["channels"][0]["total_trending_days"] == "1"
 

@@ -3,18 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import record, snapshots_of
 from trendlens.analytics import queries
-from trendlens.operators.joins import broadcast_if_small, join_on
+from trendlens.operators.joins import broadcast_if_small, is_small, join_on
 from trendlens.operators.ranking import descending, top_k
 from trendlens.operators.videos import peak_ratios, rated_rows
+from trendlens.plans.publishing import publish_all
 from trendlens.plans.video_reports import top_videos_report
 from trendlens.scratch import materialize
 from trendlens.session import BROADCAST_BYTES, temporary_settings
 from trendlens.sources.stored_table import StoredTable
-from trendlens.sources.tables import read_snapshots
+from trendlens.sources.tables import read_categories, read_snapshots
 
 
 @pytest.fixture
@@ -54,6 +56,34 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, plan_of, size, stra
         assert strategy in plan_of(join_on(spark.range(10), lookup, ["id"]))
 
 
+def test_a_frame_of_unknown_size_is_not_small(spark):
+    assert not is_small(spark.range(10**12))
+
+
+def test_the_six_reports_share_their_passes_over_the_snapshots(spark, messy_dir, tmp_path, monkeypatch):
+    snapshots, scans = read_snapshots(spark, messy_dir), []
+
+    def counting(action, frame_of):
+        def counted(target, *arguments, **options):
+            plan = frame_of(target)._jdf.queryExecution().optimizedPlan().toString()
+            scans.append(len(re.findall(r"Relation \[dataset#\d+,video_id#\d+,trending_date", plan)))
+            return action(target, *arguments, **options)
+
+        return counted
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting(DataFrameWriter.parquet, lambda writer: writer._df))
+    for name in ("collect", "count", "isEmpty"):
+        monkeypatch.setattr(type(snapshots), name, counting(getattr(type(snapshots), name), lambda rows: rows))
+    publish_all(snapshots, read_categories(spark, messy_dir), str(tmp_path))
+    assert 6 <= sum(scans) <= 9
+
+
+@pytest.mark.parametrize("query", [queries.video_histories, queries.monthly_tag_index])
+def test_repeats_are_counted_before_a_list_is_collected(spark, messy_dir, plan_of, query):
+    first_aggregate = re.search(r"Functions \[\d+\]: .*", plan_of(query(spark, messy_dir)))[0]
+    assert "partial_count" in first_aggregate and "collect_list" not in first_aggregate
+
+
 def test_a_history_of_copies_is_not_broadcast_although_it_is_tiny_on_disk(spark, plan_of):
     plan = plan_of(top_videos_report(snapshots_of(spark, [record()] * 1000)).rows)
     tree = plan.partition("\n\n")[0]

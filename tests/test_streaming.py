@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import HEADER, LOADED, ROW, arrow_table, frame, january, record, tuples, write_files
+from tests.test_archive import MIXED_FOLDER
 from trendlens.sources import stored_table
+from trendlens.sources.archive import Archive
 from trendlens.sources.schema import DELIVERY_SCHEMA
 from trendlens.streaming.alerts import CrossRegionMatches, ViewMilestones
 from trendlens.streaming.deduplication import DistinctRecords
 from trendlens.streaming.ingest import ArchiveIngest, LateRowRouter
-from trendlens.streaming.job import watch_records
+from trendlens.streaming.job import AppendingJob, BatchSink, watch_records
 from trendlens.streaming.rankings import BestRatedVideos, MonthlyTopTags, TopVideos
 from trendlens.streaming.totals import ChannelSpells, ChannelViews, WeeklyTopCategory
 
@@ -22,14 +24,21 @@ NOON = datetime(2024, 1, 1, 12, tzinfo=UTC)
 
 def crash_after_each_commit(run) -> None:
     """Run until it succeeds, failing it straight after every commit so that all partial states occur."""
-    create_marker = stored_table.create_marker
+    create_marker, append, appended = stored_table.create_marker, BatchSink.append, set()
 
-    def commit_and_crash(spark, path):
-        create_marker(spark, path)
+    def commit_and_crash(*arguments):
+        create_marker(*arguments)
         raise InterruptedError("made-up crash")
 
+    def append_and_crash_once(sink, rows, label):
+        append(sink, rows, label)
+        if (sink.path, label) not in appended:
+            appended.add((sink.path, label))
+            raise InterruptedError("made-up crash")
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(stored_table, "create_marker", commit_and_crash)
+        patch.setattr(BatchSink, "append", append_and_crash_once)
         for crashes in range(5):
             try:
                 run()
@@ -41,6 +50,16 @@ def crash_after_each_commit(run) -> None:
     raise AssertionError("The batch was never finished.")
 
 
+def crash_before_the_checkpoint(run, folder, batch_id: int) -> None:
+    """Leave a job as if it had stopped between writing a batch and recording that, and start it again."""
+    run()
+    records = list(folder.glob(f"checkpoints/*/commits/*{batch_id}*"))
+    assert records
+    for file in records:
+        file.unlink()
+    run()
+
+
 @pytest.fixture
 def results(spark, tmp_path):
     """Feed batches to a job, restarting it for each and crashing it in the last; return every result."""
@@ -57,6 +76,8 @@ def results(spark, tmp_path):
             pq.write_table(arrow_table(rows, DELIVERY_SCHEMA), watched / f"{number}.parquet")
             if number < len(batches):
                 run()
+            elif isinstance(open_job(spark, str(tmp_path / "job")), AppendingJob):
+                crash_before_the_checkpoint(run, tmp_path / "job", number - 1)
             else:
                 crash_after_each_commit(run)
             seen.append(tuples(open_job(spark, str(tmp_path / "job")).result(), *columns))
@@ -179,3 +200,13 @@ def test_arriving_files_are_loaded_once_and_incomplete_ones_reported(spark, tmp_
     job = run()
     assert tuples(job.snapshots.read()) == [("AA", *LOADED), ("C C[1]", *LOADED)]
     assert tuples(job.rejected.read(), "file_name") == [("DD.csv",)]
+
+
+def test_the_stream_and_a_batch_run_agree_on_which_files_count(spark, tmp_path):
+    for arriving in (MIXED_FOLDER, {".y.csv": f"{HEADER}\n{ROW}", "E.csv": ""}):
+        job = ArchiveIngest(spark, str(tmp_path / "job"), write_files(tmp_path / "in", arriving))
+        job.catch_up(job.watch())
+    archive = Archive(spark, job.input_dir)
+    assert tuples(job.snapshots.read()) == tuples(archive.snapshots())
+    assert tuples(job.rejected.read()) == tuples(archive.rejected())
+    assert {(".y",), ("_hidden",)} < set(tuples(job.snapshots.read(), "dataset"))

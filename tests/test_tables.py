@@ -1,6 +1,6 @@
 """Tables that change: commits, upserts, monthly reloads and scratch space."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,16 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, file_states, frame, record, snapshots_of, tuples
+from tests.support import assert_matches_sql, file_states, frame, read_json_documents, record, snapshots_of, tuples
 from trendlens.definitions import definition
+from trendlens.plans.publishing import publish_all
 from trendlens.plans.snapshot_table import SnapshotTable
+from trendlens.plans.takedown import take_down
 from trendlens.plans.video_summary import VideoSummary, summarise_videos
 from trendlens.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE, read_csv, write_csv
 from trendlens.sources.month_store import read_months, store_months
-from trendlens.sources.schema import to_snapshots
+from trendlens.sources.schema import DELIVERY_SCHEMA, to_snapshots
 from trendlens.sources.stored_table import StoredTable
-from trendlens.sources.tables import read_deliveries, read_records, read_snapshots
+from trendlens.sources.tables import read_categories, read_deliveries, read_records, read_snapshots
 
 SCHEMA = "key string, value int"
 
@@ -79,6 +81,59 @@ def test_the_feed_merges_the_same_in_any_batches_and_twice(spark, messy_dir, tmp
     assert table.quarantine.read().count() == unusable.count()
 
 
+def test_a_one_day_merge_neither_reads_nor_rewrites_other_months(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    table.load(snapshots_of(spark, [record("a", "2024-01-05"), record("a", "2024-02-05")]))
+    [(uri,)] = table.snapshots.read().where("day < '2024-02-01'").select(F.input_file_name()).collect()
+    january = Path(urlparse(uri).path)
+    content = january.read_bytes()
+    january.write_bytes(b"made-up damage, which would fail any reader")
+
+    delivery = record("a", "2024-02-05", views=7, delivery_id=1, received_at=datetime(2024, 2, 6, tzinfo=UTC))
+    table.merge(frame(spark, [delivery], DELIVERY_SCHEMA))
+    january.write_bytes(content)
+    assert tuples(table.snapshots.read(), "views", "action") == [(7, "updated"), (200_000, "kept")]
+    assert len(list(tmp_path.glob(f"snapshots/data/*/{january.parent.name}"))) == 1
+
+
+def test_only_the_partition_with_many_changes_is_compacted(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=2, partition_by=["key"])
+    table.replace(frame(spark, [("busy", 0), ("calm", 0)], SCHEMA), "first")
+    first_files = set(table.read().inputFiles())
+    for value in (1, 2):
+        table.upsert(frame(spark, [("busy", value)], SCHEMA), str(value))
+    files = set(table.read().inputFiles())
+    assert (len(files), len(files & first_files)) == (2, 1)
+    assert tuples(table.read()) == [("busy", 2), ("calm", 0)]
+
+
+def test_a_takedown_leaves_no_trace_and_touches_nothing_else(spark, messy_dir, tmp_path):
+    rows = [
+        record("linked-id-1", channel_title="Gone"),
+        record("#ID?", "2024-02-01", channel_title="Gone"),
+        record("#ID?", "2024-02-01"),
+        record("other-id-22", "2024-03-01"),
+        record("linked-id-1", None, dataset="GBvideos"),
+        record("other-id-22", dataset="FRvideos"),
+    ]
+    table, documents, categories = tmp_path / "table", tmp_path / "documents", read_categories(spark, messy_dir)
+    store_months(snapshots_of(spark, rows), str(table))
+    publish_all(snapshots_of(spark, rows), categories, str(documents))
+    untouched = file_states(table / "dataset=USvideos/month=2024-03-01") | file_states(documents, "FRvideos-*")
+
+    take_down("Gone", str(table), str(documents), categories)
+    in_files = spark.read.parquet(str(table)).dropna(subset="video_id")
+    assert tuples(in_files, "video_id", "channel_title") == [("#ID?", "X"), *[("other-id-22", "X")] * 2]
+    assert read_months(spark, str(table)).count() == 3
+    published = read_json_documents(documents)
+    assert "linked-id-1" not in str(published) and "Gone" not in str(published) and published["GBvideos", 1] is None
+    after = file_states(tmp_path)
+    assert untouched.items() <= after.items()
+
+    take_down("Gone", str(table), str(documents), categories)
+    assert file_states(tmp_path) == after
+
+
 def test_a_merged_summary_equals_one_built_from_everything(spark, messy_dir, tmp_path):
     history, feed = read_snapshots(spark, messy_dir), to_snapshots(read_deliveries(spark, messy_dir))
     VideoSummary(spark, str(tmp_path)).load(history)

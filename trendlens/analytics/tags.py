@@ -20,12 +20,9 @@ def monthly_index(snapshots: DataFrame) -> DataFrame:
 
     Each list is one value. :func:`monthly_postings` has the same index as rows.
     """
-    postings = tag_postings(monthly_tag_texts(snapshots))
-    lists = postings.groupBy(varied_first(*MONTH_TAG)).agg(sorted_ids().alias("video_ids"))
-    ids = F.col("video_ids")
-    distinct_ids = F.size(F.array_distinct(ids)) - F.isnull(F.element_at(ids, -1)).cast("int")
-    return lists.select(
-        *MONTH_TAG, F.size(ids).cast("long").alias("uses"), distinct_ids.cast("long").alias("videos"), ids
+    totals = [F.sum("uses").alias("uses"), F.count("video_id").alias("videos"), sorted_ids("uses").alias("video_ids")]
+    return monthly_postings(snapshots).groupBy(varied_first(*MONTH_TAG)).agg(*totals).select(
+        *MONTH_TAG, "uses", "videos", "video_ids"
     )
 
 

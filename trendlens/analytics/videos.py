@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import POPULAR_VIEWS
+from trendlens.operators.expansion import expanded
 from trendlens.operators.extremes import greatest_row, rows_at_max
 from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.keys import varied_first, window_by
@@ -30,14 +31,15 @@ def histories(snapshots: DataFrame) -> DataFrame:
     The history is one value with an entry per snapshot. :func:`history_entries` lists it as rows.
     """
     entry = ["day", *COUNTERS]
+    counted = F.sort_array(F.collect_list(F.struct(F.struct(*entry).alias("entry"), "times")), asc=False)
     return (
-        snapshots.dropna(subset="video_id")
+        _counted_entries(snapshots)
         .groupBy(varied_first(*VIDEO))
         .agg(
-            F.count("*").alias("appearances"),
+            F.sum("times").alias("appearances"),
             F.min("day").alias("first_day"),
             greatest_row(*entry, "title", "description").alias("latest"),
-            F.sort_array(F.collect_list(F.struct(*entry)), asc=False).alias("history"),
+            expanded(counted, "entry", "times").alias("history"),
         )
         .select(
             *VIDEO,
@@ -52,10 +54,17 @@ def histories(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _counted_entries(snapshots: DataFrame) -> DataFrame:
+    """Count equal history entries where they lie, so that a flood of them travels as one row."""
+    texts = greatest_row("title", "description").alias("texts")
+    entries = snapshots.dropna(subset="video_id").groupBy(varied_first(*VIDEO_DAY, *COUNTERS))
+    return entries.agg(F.count("*").alias("times"), texts).select("*", "texts.*")
+
+
 def history_entries(snapshots: DataFrame) -> DataFrame:
     """Return the entries of all :func:`histories` as numbered rows, so that a history can have any length."""
     entry = ["day", *COUNTERS]
-    entries = snapshots.dropna(subset="video_id").select(*VIDEO, *entry)
+    entries = materialize(snapshots.dropna(subset="video_id").select(*VIDEO, *entry))
     return numbered(entries, VIDEO, descending(*entry), "position").select(*VIDEO, "position", *entry)
 
 

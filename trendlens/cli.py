@@ -13,7 +13,6 @@ from trendlens.plans.archive_run import ResumableRun, run_reports
 from trendlens.session import build_session
 from trendlens.sources.categories import read_category_folder
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
-from trendlens.sources.document_export import export_documents
 from trendlens.streaming.alerts import CrossRegionMatches, ViewMilestones
 from trendlens.streaming.deduplication import DistinctRecords
 from trendlens.streaming.ingest import ArchiveIngest, LateRowRouter
@@ -44,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _reports(arguments: argparse.Namespace) -> None:
-    """Write the six JSON reports of every dataset in a folder of CSV files."""
+    """Write the six reports of every dataset in a folder of CSV files, as <dataset>-<report>.json."""
     job = build_session(), arguments.input_dir, arguments.output_dir, arguments.escape
     if arguments.resume:
         ResumableRun(*job).run()
@@ -52,11 +51,6 @@ def _reports(arguments: argparse.Namespace) -> None:
         run_reports(*job)
 
 
-def _export(arguments: argparse.Namespace) -> None:
-    """Copy written reports into one folder, as <dataset>-<report>.json."""
-    print(export_documents(build_session(), arguments.input_dir, arguments.output_dir), "documents exported")
-
-
 def _audit(arguments: argparse.Namespace) -> None:
     """Tell which files of a folder can be used, and why the others cannot."""
     _deliver(audit_folder(build_session(), arguments.input_dir, arguments.escape), arguments.save)
@@ -118,7 +112,8 @@ def _deliver(result: DataFrame, path: str | None) -> None:
 
 def _run_stream(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
     if interval:
-        job.start(stream, processingTime=interval).awaitTermination()
+        job.start(stream, processingTime=interval)
+        job.spark.streams.awaitAnyTermination()
     else:
         job.catch_up(stream)
         _deliver(job.result(), None)
@@ -147,7 +142,6 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, **shared[argument])
 
     add("reports", _reports, "input_dir", "output_dir", "--escape", "--resume")
-    add("export", _export, "input_dir", "output_dir")
     add("audit", _audit, "input_dir", "--escape", "--save")
     add("load", _load, "input_dir", "output_dir", "--escape", "--save")
     add("ingest", _ingest, "input_dir", "output_dir", "--escape", "--every")

@@ -1,11 +1,14 @@
-"""File metadata operations, through the Hadoop file systems that Spark itself reads and writes."""
+"""File metadata operations on the file systems that Spark itself reads and writes."""
 
 import re
 import uuid
 from typing import NamedTuple
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import SparkSession
 
+from trendlens.sources import arrow_files
+
 
 class FileInfo(NamedTuple):
     """A file in a folder: its path within the folder, its bytes and its modification time in epoch ms."""
@@ -40,6 +43,20 @@ def file_size(spark: SparkSession, path: str) -> int:
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> list[FileInfo]:
     """List a folder's files by name, including the empty and hidden ones that Spark's readers skip."""
+    folder = qualified(spark, folder)
+    if not arrow_files.can_open(folder):
+        return _list_file_by_file(spark, folder, recursive)
+    system, location = arrow_files.open_folder(folder)
+    found = system.get_file_info(FileSelector(location, recursive=recursive))
+    return sorted(
+        FileInfo(info.path.removeprefix(f"{location}/"), info.size, info.mtime_ns // 10**6)
+        for info in found
+        if info.is_file
+    )
+
+
+def _list_file_by_file(spark: SparkSession, folder: str, recursive: bool) -> list[FileInfo]:
+    """List a folder that only Hadoop can open. This takes several calls into the JVM for each file."""
     system, location = _locate(spark, folder)
     found = []
     for status in system.listStatus(location):
@@ -47,7 +64,7 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> lis
         if status.isFile():
             found.append(FileInfo(name, status.getLen(), status.getModificationTime()))
         elif recursive:
-            inner = list_files(spark, f"{folder}/{name}", recursive)
+            inner = _list_file_by_file(spark, f"{folder}/{name}", recursive)
             found.extend(file._replace(name=f"{name}/{file.name}") for file in inner)
     return sorted(found)
 
@@ -58,10 +75,25 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists. An empty file cannot be seen half written."""
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it exists. It cannot be seen half written."""
+    system, location = _locate(spark, path)
+    _, unfinished = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
+    stream = system.create(unfinished, False)
+    stream.write(text.encode())
+    stream.close()
+    if system.exists(location) or not system.rename(unfinished, location):
+        raise FileExistsError(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
 
 
 def literal_path(path: str) -> str:

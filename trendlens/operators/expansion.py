@@ -15,6 +15,11 @@ _LONGEST_RUN = 10_000
 _PORTION = 64
 
 
+def expanded(counted: Column, value: str, times: str) -> Column:
+    """Turn an array of structs into one in which the field ``value`` of each is repeated ``times`` times."""
+    return F.flatten(F.transform(counted, lambda entry: F.array_repeat(entry[value], entry[times].cast("int"))))
+
+
 def cut_into_runs(rows: DataFrame, times: str) -> DataFrame:
     """Cut each row that stands for ``times`` copies into runs of bounded length.
 

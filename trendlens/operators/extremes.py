@@ -27,13 +27,13 @@ def leader(measure: str, name: str) -> Column:
     return F.min(F.struct(F.bitwise_not(measure), name))[name]
 
 
-def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str) -> DataFrame:
+def rows_at_max(rows: DataFrame, group: Sequence[str], measure: str, sizes: DataFrame | None = None) -> DataFrame:
     """Keep all rows that reach their group's highest non-null ``measure``, and add their number, ``ties``.
 
     Ordinary groups are ranked in a window. The peaks of hot groups are aggregated and joined back, so that
-    their rows are filtered where they lie. The group columns are read an extra time.
+    their rows are filtered where they lie. Without ``sizes``, the group columns are read an extra time.
     """
-    hot = hot_keys(rows, group)
+    hot = hot_keys(rows, group, sizes)
     measured = rows.where(F.isnotnull(measure))
     ordinary = measured if hot is None else join_on(measured, hot, group, "left_anti")
     highest_first = window_by(*group).orderBy(F.desc(measure))

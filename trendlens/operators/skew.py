@@ -17,12 +17,15 @@ from trendlens.session import rows_per_task
 _SAMPLED_PER_TASK = 100
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame | None:
     """Return the keys with more than a task's rows and the ``_tasks`` that each needs, or None without any.
 
-    The sizes are estimated from a sample. That decides only where rows are processed, never which.
+    ``sizes`` has the keys followed by their numbers of rows. Without it these are estimated from a sample,
+    which decides only where rows are processed, never which.
     """
     limit = rows_per_task(rows.sparkSession)
+    if sizes is not None:
+        return _keys_above(sizes, keys, sizes.columns[-1], limit)
     sampled = min(limit, _SAMPLED_PER_TASK)
     counts = rows.select(*keys).sample(sampled / limit, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
     return _keys_above(counts, keys, "_rows", sampled)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import month_start
 from trendlens.functions.tags import has_tags, tag_tokens
+from trendlens.operators.expansion import expanded
 
 MONTH = ["dataset", "month"]
 MONTH_TAG = [*MONTH, "tag"]
@@ -39,10 +40,9 @@ def tag_postings(texts: DataFrame) -> DataFrame:
     return texts.select(*MONTH, F.explode(tag_tokens(F.col("tags"))).alias("tag"), "video_id")
 
 
-def sorted_ids(video_id: str = "video_id") -> Column:
-    """Aggregate: one id per row of the group, ascending with nulls last.
+def sorted_ids(times: str) -> Column:
+    """Aggregate: each row's ``video_id`` as many ``times`` as it counts, ascending with nulls last.
 
     The list is a single value, so it is only for results that are defined with a list column.
     """
-    nulls = F.array_repeat(F.lit(None).cast("string"), F.count_if(F.isnull(video_id)).cast("int"))
-    return F.concat(F.sort_array(F.collect_list(video_id)), nulls)
+    return expanded(F.sort_array(F.collect_list(F.struct(F.isnull("video_id"), "video_id", times))), "video_id", times)

@@ -33,9 +33,12 @@ def video_timeline() -> WindowSpec:
     return window_by(*VIDEO).orderBy("day")
 
 
-def latest_rows(snapshots: DataFrame) -> DataFrame:
-    """Keep all rows on each video's latest day in its dataset, repeats included; ``ties`` counts them."""
-    return rows_at_max(snapshots.where(F.col("video_id").isNotNull()), VIDEO, "day")
+def latest_rows(snapshots: DataFrame, appearances: DataFrame | None = None) -> DataFrame:
+    """Keep all rows on each video's latest day in its dataset, repeats included; ``ties`` counts them.
+
+    A table of each video's ``appearances``, if there is one, saves the pass that looks for hot videos.
+    """
+    return rows_at_max(snapshots.where(F.col("video_id").isNotNull()), VIDEO, "day", appearances)
 
 
 def rated_rows(snapshots: DataFrame, min_views: int = POPULAR_VIEWS) -> DataFrame:

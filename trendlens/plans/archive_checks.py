@@ -7,22 +7,26 @@ from trendlens.files import list_files, literal_path
 from trendlens.functions.counters import or_zero
 from trendlens.functions.names import category_file_of
 from trendlens.scratch import materialize, scratch_scope
-from trendlens.sources.archive import Archive, file_table, typed_snapshots, typed_value
+from trendlens.sources.archive import Archive, typed_snapshots, typed_value
+from trendlens.sources.categories import category_files
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
+from trendlens.sources.text_files import file_table
 
 # The keys, date and counters that a clean record must have, in the order in which faults are listed.
 CHECKED_COLUMNS = ["video_id", "trending_date", "channel_title", "category_id", "views", "likes", "dislikes"]
 
 
-def audit_folder(spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAPE) -> DataFrame:
-    """Return one row per file of an input folder, category lists aside, with what a run would make of it.
+def audit_folder(
+    spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAPE, category_dir: str | None = None
+) -> DataFrame:
+    """Return one row per file of an input folder, with what a run would make of it.
 
     ``status`` is ``ignored`` (no dataset), ``missing_columns``, ``empty`` (only a header) or ``ok``.
+    The category lists are looked for in ``category_dir``, by default the same folder.
     """
     archive = Archive(spark, folder, escape)
     listing = file_table(spark, list_files(spark, folder, recursive=True))
-    is_category_file = F.col("file_name") == category_file_of("file_name")
-    category_files = listing.where(is_category_file).select(F.col("file_name").alias("category_file"))
+    lists = category_files(spark, category_dir or folder).listing.select(F.col("file_name").alias("category_file"))
     counts = archive.raw_records().groupBy("file_name").count()
 
     is_dataset, is_complete = F.isnotnull("missing"), F.size("missing") == 0
@@ -33,10 +37,9 @@ def audit_folder(spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAP
         .otherwise("ok")
     )
     return (
-        listing.where(~is_category_file)
-        .join(archive.headers(), "file_name", "left")
+        listing.join(archive.headers(), "file_name", "left")
         .join(counts, "file_name", "left")
-        .join(category_files, category_file_of("file_name") == F.col("category_file"), "left")
+        .join(lists, category_file_of("file_name") == F.col("category_file"), "left")
         .select(
             "file_name",
             status.alias("status"),

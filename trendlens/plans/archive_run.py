@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from trendlens.files import FileInfo, create_folder
 from trendlens.functions.counters import or_zero
-from trendlens.functions.names import dataset_of
+from trendlens.functions.names import category_file_of, dataset_of
 from trendlens.plans.publishing import publish_all
-from trendlens.scratch import materialize, scratch_scope
-from trendlens.sources.archive import Archive, dataset_files, file_table
-from trendlens.sources.categories import read_category_folder
+from trendlens.scratch import materialize, scratch_path, scratch_scope, write_table
+from trendlens.sources.archive import Archive, dataset_files
+from trendlens.sources.categories import category_files, read_category_folder
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
+from trendlens.sources.documents import withdraw_documents
 from trendlens.sources.stored_table import StoredTable
-
-_FILE_VERSION = ["file_name", "size", "modified"]
+from trendlens.sources.text_files import file_table
 
 
 def run_reports(
@@ -27,27 +27,37 @@ def run_reports(
 ) -> DataFrame:
     """Publish the documents of every dataset in ``input_dir``, or only of ``files``, replacing older ones.
 
-    Files that lack a required column are skipped; they are returned with the columns that they lack.
+    Returns each ``file_name`` with the columns ``missing`` from it and its ``status``: ``published``, ``empty``
+    or ``rejected``. Older documents of an empty or rejected file are withdrawn, so that none passes for current.
     The CSV text is parsed once, into a columnar table from which each report reads what it needs.
     """
     archive = Archive(spark, input_dir, escape, files)
+    status = F.when(F.size("missing") > 0, "rejected").when(F.isnull("dataset"), "empty").otherwise("published")
+    outcomes_path = scratch_path(spark, "outcomes")
     with scratch_scope(spark):
-        publish_all(materialize(archive.snapshots()), read_category_folder(spark, input_dir), output_dir)
-    return archive.rejected()
+        snapshots = materialize(archive.snapshots())
+        publish_all(snapshots, read_category_folder(spark, input_dir), output_dir)
+        with_rows = snapshots.select("dataset").distinct()
+        checked = archive.headers().join(with_rows, dataset_of("file_name") == F.col("dataset"), "left")
+        outcomes = write_table(checked.select("file_name", "missing", status.alias("status")), outcomes_path)
+    unpublished = outcomes.where(F.col("status") != "published")
+    withdraw_documents(unpublished.select(dataset_of("file_name").alias("dataset")), output_dir)
+    return outcomes
 
 
 class ResumableRun:
     """:func:`run_reports` in waves of files, so that a stopped run loses only the wave that it was in.
 
     The ledger ``<output_dir>/_finished`` lists a file once all documents of its wave are written. A
-    later run on the same output folder skips the listed files, unless they have changed since.
+    later run on the same output folder skips the listed files, unless they or their category lists have
+    changed since.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str, escape: str = BACKSLASH_ESCAPE):
         self._spark, self._input_dir, self._output_dir, self._escape = spark, input_dir, output_dir, escape
         create_folder(spark, output_dir)
-        schema = "file_name string, size bigint, modified bigint, run int"
-        self._ledger = StoredTable(spark, f"{output_dir}/_finished", schema)
+        schema = "file_name string, version string, status string, run int"
+        self._ledger = StoredTable(spark, f"{output_dir}/_finished", schema, key=["file_name"])
         self._waves_finished = 0
         self.number: int = self._ledger.read().agg(or_zero(F.max("run"))).first()[0] + 1
 
@@ -59,19 +69,26 @@ class ResumableRun:
 
     def pending(self) -> list[FileInfo]:
         """List the dataset files that no run has finished in their present state."""
-        listing = file_table(self._spark, dataset_files(self._spark, self._input_dir))
-        unfinished = listing.join(self._ledger.read(), _FILE_VERSION, "left_anti")
-        return sorted(FileInfo(*file) for file in unfinished.toLocalIterator())
+        listing = self._versioned(dataset_files(self._spark, self._input_dir))
+        unfinished = listing.join(self._ledger.read(), ["file_name", "version"], "left_anti")
+        return sorted(FileInfo(*file) for file in unfinished.select("file_name", "size", "modified").toLocalIterator())
 
     def finish(self, files: Sequence[FileInfo]) -> None:
-        """Publish the documents of one wave of files, and only then record the files as finished."""
+        """Publish the documents of one wave of files, and only then record what became of each file."""
+        versions = self._versioned(files).withColumn("run", F.lit(self.number))
         with scratch_scope(self._spark):
-            run_reports(self._spark, self._input_dir, self._output_dir, self._escape, files)
-        self._waves_finished += 1
-        entries = file_table(self._spark, files).withColumn("run", F.lit(self.number))
-        self._ledger.append(entries, f"run-{self.number}-wave-{self._waves_finished}")
+            outcomes = run_reports(self._spark, self._input_dir, self._output_dir, self._escape, files)
+            self._waves_finished += 1
+            self._ledger.upsert(outcomes.join(versions, "file_name"), f"run-{self.number}-wave-{self._waves_finished}")
 
     def finished(self) -> DataFrame:
-        """Return each finished ``dataset`` with ``finished_in_run``, the number of the last run to do it."""
-        by_dataset = self._ledger.read().groupBy(dataset_of("file_name").alias("dataset"))
-        return by_dataset.agg(F.max("run").alias("finished_in_run"))
+        """Return each ``dataset`` that has its six documents, with the run that wrote them, ``finished_in_run``."""
+        published = self._ledger.read().where(F.col("status") == "published")
+        return published.select(dataset_of("file_name").alias("dataset"), F.col("run").alias("finished_in_run"))
+
+    def _versioned(self, files: Sequence[FileInfo]) -> DataFrame:
+        """Return a listing with a ``version`` that changes with a file and with its region's category list."""
+        state = F.concat_ws("@", "size", "modified")
+        lists = category_files(self._spark, self._input_dir).listing.select("file_name", state).toDF("list", "state")
+        listing = file_table(self._spark, files).join(lists, category_file_of("file_name") == F.col("list"), "left")
+        return listing.withColumn("version", F.concat_ws(" ", state, "state"))

@@ -1,53 +1,51 @@
 """The reports with one record per period: each week's top category and each month's top tags."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import or_zero
 from trendlens.operators.expansion import cut_into_runs
 from trendlens.operators.growth import WEEK, category_growth, day_tallies, video_week_growth, with_winners
 from trendlens.operators.joins import join_on
-from trendlens.operators.periods import date_bounds, period_spine
-from trendlens.operators.ranking import ascending, largest_first, numbered, running_total, top_k
+from trendlens.operators.periods import period_spine
+from trendlens.operators.ranking import ascending, largest_first, running_total, top_k
 from trendlens.operators.skew import lookup_join
 from trendlens.operators.tag_index import MONTH, MONTH_TAG, monthly_tag_texts, sorted_ids, tag_postings
+from trendlens.plans.overview import Overview
 from trendlens.plans.report import Report, date_span
 from trendlens.scratch import materialize
 from trendlens.session import shuffle_width
 from trendlens.sources.categories import with_category_name
-from trendlens.sources.documents import Level, json_object, json_value
+from trendlens.sources.document_layout import Level
 
 
-def weekly_category_report(snapshots: DataFrame, categories: DataFrame) -> Report:
+def weekly_category_report(snapshots: DataFrame, categories: DataFrame, overview: Overview | None = None) -> Report:
     """Report 2: for every week of each dataset, the category whose videos gained the most views.
 
     :mod:`trendlens.operators.growth` defines growth. A week in which no video trended on two days is
     listed without a category.
     """
     growth = materialize(video_week_growth(day_tallies(snapshots)))
-    spine = period_spine(date_bounds(snapshots), "week", "week_start")
+    spine = period_spine((overview or Overview.of(snapshots)).date_bounds(), "week", "week_start")
     weeks = materialize(with_category_name(with_winners(spine, category_growth(growth)), categories))
 
     record = ["dataset", "period_no"]
     winning = lookup_join(growth, weeks, [*WEEK, "category_id"])
-    members = materialize(winning.select(*record, "video_id", "pairs"))
-    # A video is listed once per pair. It stays a count until the list or the document is put together.
-    runs = cut_into_runs(members, "pairs")
-    ends = running_total(runs, record, ascending("video_id", "first_copy"), F.col("pairs"), "end")
-    listed = ends.withColumn("position", F.col("end") - F.col("pairs") + 1)
+    members = materialize(winning.select(*record, "video_id", F.col("pairs").alias("times")))
+    listed = _placed_runs(members, record)
 
     fields = ["category_id", "category_name", "number_of_videos", "total_views"]
-    rows = _with_id_lists(weeks, members, record, _repeated_ids("pairs")).select(
+    rows = _with_id_lists(weeks, members, record).select(
         "dataset", "start_date", "end_date", *fields, "video_ids"
     )
     levels = [
-        Level(weeks, ["period_no"], json_object(*date_span(), *fields), "video_ids"),
-        Level(listed, ["period_no", "position"], json_value("video_id"), times="pairs"),
+        Level(weeks, ["period_no"], [*date_span(), *fields], "video_ids"),
+        Level(listed, ["period_no", "position"], "video_id", times="times"),
     ]
     return Report(2, "weeks", rows, levels, weeks.select("dataset", "number_of_videos"))
 
 
-def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
+def monthly_tags_report(snapshots: DataFrame, k: int = 10, overview: Overview | None = None) -> Report:
     """Report 3: for every month of each dataset, the ``k`` most used tags and their videos.
 
     Every token of a video's tags text lists the video once. A month without tokens is listed without tags.
@@ -55,36 +53,40 @@ def monthly_tags_report(snapshots: DataFrame, k: int = 10) -> Report:
     postings = tag_postings(materialize(monthly_tag_texts(snapshots)))
     uses = postings.groupBy(*MONTH_TAG).agg(F.count("*").alias("number_of_videos"))
     winners = top_k(uses, MONTH, largest_first("number_of_videos", "tag"), k, "tag_rank")
+    spine = period_spine((overview or Overview.of(snapshots)).date_bounds(), "month", "month")
     months = materialize(
-        join_on(period_spine(date_bounds(snapshots), "month", "month"), winners, MONTH, "left").withColumns(
+        join_on(spine, winners, MONTH, "left").withColumns(
             {name: or_zero(name) for name in ("tag_rank", "number_of_videos")}
         )
     )
     tags = months.where(F.col("tag_rank") > 0)
 
     path = ["period_no", "tag_rank"]
-    members = materialize(lookup_join(postings, tags, MONTH_TAG).select("dataset", *path, "video_id"))
-    listed = numbered(members, ["dataset", *path], ascending("video_id"), "position")
+    by_video = lookup_join(postings, tags, MONTH_TAG).groupBy("dataset", *path, "video_id")
+    members = materialize(by_video.agg(F.count("*").alias("times")))
+    listed = _placed_runs(members, ["dataset", *path])
 
-    rows = _with_id_lists(months, members, ["dataset", *path], sorted_ids()).select(
+    rows = _with_id_lists(months, members, ["dataset", *path]).select(
         "dataset", "start_date", "end_date", "tag_rank", "tag", "number_of_videos", "video_ids"
     )
     levels = [
-        Level(months.where(F.col("tag_rank") <= 1), ["period_no"], json_object(*date_span()), "tags"),
-        Level(tags, path, json_object("tag", "number_of_videos"), "video_ids"),
-        Level(listed, [*path, "position"], json_value("video_id")),
+        Level(months.where(F.col("tag_rank") <= 1), ["period_no"], date_span(), "tags"),
+        Level(tags, path, ["tag", "number_of_videos"], "video_ids"),
+        Level(listed, [*path, "position"], "video_id", times="times"),
     ]
     return Report(3, "months", rows, levels, tags.select("dataset", "number_of_videos"))
 
 
-def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str], ids: Column) -> DataFrame:
-    """Add the aggregate ``ids`` to a report's table. Documents list the same ids without building the array."""
+def _placed_runs(members: DataFrame, key: list[str]) -> DataFrame:
+    """Give each video its ``position`` in a list. Its repeats stay a count, ``times``, until they are written."""
+    runs = cut_into_runs(members, "times")
+    ends = running_total(runs, key, ascending("video_id", "first_copy"), F.col("times"), "end")
+    return ends.withColumn("position", F.col("end") - F.col("times") + 1)
+
+
+def _with_id_lists(records: DataFrame, members: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``video_ids`` to a report's table. Documents list the same ids without building the array."""
     # Lists can be far larger than their members' table, so Spark must neither coalesce nor broadcast them.
     spread = members.repartition(shuffle_width(members.sparkSession), *key)
-    lists = spread.groupBy(*key).agg(ids.alias("video_ids")).hint("merge")
+    lists = spread.groupBy(*key).agg(sorted_ids("times").alias("video_ids")).hint("merge")
     return join_on(records, lists, key, "left").withColumn("video_ids", F.coalesce("video_ids", F.array()))
-
-
-def _repeated_ids(times: str) -> Column:
-    videos = F.sort_array(F.collect_list(F.struct("video_id", times)))
-    return F.flatten(F.transform(videos, lambda video: F.array_repeat(video["video_id"], video[times].cast("int"))))

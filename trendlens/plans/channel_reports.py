@@ -7,42 +7,43 @@ from trendlens.operators.joins import join_on
 from trendlens.operators.ranking import largest_first, numbered, top_k
 from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import CHANNEL, latest_rows
+from trendlens.plans.overview import Overview
 from trendlens.plans.report import Report, date_span
 from trendlens.scratch import materialize
-from trendlens.sources.documents import Level, json_object
+from trendlens.sources.document_layout import Level
 
 _RECORD = ["dataset", "channel_rank"]
 
 
-def viewed_channels_report(snapshots: DataFrame, k: int = 20) -> Report:
+def viewed_channels_report(snapshots: DataFrame, k: int = 20, overview: Overview | None = None) -> Report:
     """Report 4: each dataset's ``k`` channels with the most views on their videos' latest rows.
 
     A video that changed its channel counts for the new one. A channel's dates span all its rows.
     """
-    latest = materialize(latest_rows(snapshots).select(*CHANNEL, "video_id", "views"))
+    latest = materialize(latest_rows(snapshots, overview and overview.videos).select(*CHANNEL, "video_id", "views"))
     totals = latest.groupBy(*CHANNEL).agg(F.sum("views").alias("total_views"), F.count("*").alias("latest_rows"))
-    spans = snapshots.groupBy(*CHANNEL).agg(F.min("day").alias("start_date"), F.max("day").alias("end_date"))
+    spans = (overview or Overview.of(snapshots)).totals(*CHANNEL).drop("rows").toDF(*CHANNEL, "start_date", "end_date")
     channels = materialize(join_on(spans, _leading_channels(totals, "total_views", k), CHANNEL))
-    entries = lookup_join(latest, channels, CHANNEL).withColumnRenamed("channel_title", "channel_name")
+    entries = materialize(lookup_join(latest, channels, CHANNEL).withColumnRenamed("channel_title", "channel_name"))
     videos = numbered(entries, _RECORD, largest_first("views", "video_id"), "position")
 
     rows = videos.select(
         *_RECORD, "channel_name", "start_date", "end_date", "total_views", "position", "video_id", "views"
     )
-    heading = json_object(F.col("channel_title").alias("channel_name"), *date_span(), "total_views")
+    heading = [("channel_name", "channel_title"), *date_span(), "total_views"]
     levels = [
         Level(channels, ["channel_rank"], heading, "videos_views"),
-        Level(videos, ["channel_rank", "position"], json_object("video_id", "views")),
+        Level(videos, ["channel_rank", "position"], ["video_id", "views"]),
     ]
     return Report(4, "channels", rows, levels, channels.select("dataset", "latest_rows"))
 
 
-def trending_channels_report(snapshots: DataFrame, k: int = 10) -> Report:
+def trending_channels_report(snapshots: DataFrame, k: int = 10, overview: Overview | None = None) -> Report:
     """Report 5: each dataset's ``k`` channels with the most rows, broken down by video and title.
 
     Two videos on one date are two trending days, and a retitled video has one entry per title.
     """
-    totals = snapshots.groupBy(*CHANNEL).agg(F.count("*").alias("total_trending_days"))
+    totals = (overview or Overview.of(snapshots)).totals(*CHANNEL).withColumnRenamed("rows", "total_trending_days")
     channels = materialize(_leading_channels(totals, "total_trending_days", k))
     name = F.col("channel_title").alias("channel_name")
     entries = materialize(
@@ -54,10 +55,10 @@ def trending_channels_report(snapshots: DataFrame, k: int = 10) -> Report:
 
     video_fields = ["video_id", "video_title", "trending_days"]
     rows = videos.select(*_RECORD, "channel_name", "total_trending_days", "position", *video_fields)
-    heading = json_object(name, F.col("total_trending_days").cast("string").alias("total_trending_days"))
+    heading = [("channel_name", "channel_title"), ("total_trending_days", F.col("total_trending_days").cast("string"))]
     levels = [
         Level(channels, ["channel_rank"], heading, "videos_days"),
-        Level(videos, ["channel_rank", "position"], json_object(*video_fields)),
+        Level(videos, ["channel_rank", "position"], video_fields),
     ]
     return Report(5, "channels", rows, levels, channels.select("dataset", "total_trending_days"))
 

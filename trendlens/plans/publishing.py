@@ -1,24 +1,25 @@
 """Publishing reports as JSON documents, one per dataset and report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.operators.skew import lookup_join
 from trendlens.plans.calendar_reports import monthly_tags_report, weekly_category_report
 from trendlens.plans.channel_reports import trending_channels_report, viewed_channels_report
+from trendlens.plans.overview import Overview
 from trendlens.plans.report import Report
 from trendlens.plans.video_reports import best_rated_report, top_videos_report
 from trendlens.scratch import materialize, scratch_scope
 from trendlens.sources.documents import write_documents
 
 
-def build_reports(snapshots: DataFrame, categories: DataFrame) -> list[Report]:
-    """Build all six reports, side by side so that the small jobs of one do not leave the cluster idle."""
+def build_reports(snapshots: DataFrame, categories: DataFrame, overview: Overview | None = None) -> list[Report]:
+    """Build all six reports."""
     builders = [
         partial(top_videos_report, snapshots),
         partial(weekly_category_report, snapshots, categories),
@@ -27,23 +28,24 @@ def build_reports(snapshots: DataFrame, categories: DataFrame) -> list[Report]:
         partial(trending_channels_report, snapshots),
         partial(best_rated_report, snapshots, categories),
     ]
-    in_this_session = inheritable_thread_target(snapshots.sparkSession)
-    with ThreadPoolExecutor(len(builders)) as pool:
-        running = [pool.submit(in_this_session(copy_context().run), build) for build in builders]
-        return [report.result() for report in running]
+    return _side_by_side(snapshots.sparkSession, [partial(build, overview=overview) for build in builders])
 
 
-def publish(reports: Sequence[Report], snapshots: DataFrame, output_dir: str) -> None:
-    """Write the documents of ``reports`` for each dataset of ``snapshots``, replacing older ones."""
-    datasets = snapshots.select("dataset").distinct()
-    lines = reduce(DataFrame.unionByName, [report.lines(datasets) for report in reports])
-    write_documents(lines, reduce(DataFrame.unionByName, [report.lengths() for report in reports]), output_dir)
+def publish(reports: Sequence[Report], datasets: DataFrame, output_dir: str) -> None:
+    """Write the documents of ``reports`` for each ``dataset`` that occurs in ``datasets``, replacing older ones."""
+    datasets = datasets.select("dataset").distinct()
+    pieces = reduce(DataFrame.unionByName, [report.pieces(datasets) for report in reports])
+    write_documents(pieces, reduce(DataFrame.unionByName, [report.lengths() for report in reports]), output_dir)
 
 
 def publish_all(snapshots: DataFrame, categories: DataFrame, output_dir: str) -> None:
-    """Write all six documents of every dataset of ``snapshots``."""
-    with scratch_scope(snapshots.sparkSession):
-        publish(build_reports(snapshots, categories), snapshots, output_dir)
+    """Write all six documents of every dataset of ``snapshots``. What several reports need is computed once."""
+    spark = snapshots.sparkSession
+    with scratch_scope(spark):
+        shared = [partial(materialize, table) for table in (categories, *Overview.of(snapshots))]
+        categories, *tables = _side_by_side(spark, shared)
+        overview = Overview(*tables)
+        publish(build_reports(snapshots, categories, overview), overview.groups, output_dir)
 
 
 def refresh_changed(
@@ -57,3 +59,11 @@ def refresh_changed(
     history = lookup_join(snapshots, changed, ["dataset"], "left_semi")
     publish_all(history.unionByName(arrivals.select(snapshots.columns)), categories, output_dir)
     return changed
+
+
+def _side_by_side(spark: SparkSession, steps: Sequence[Callable]) -> list:
+    """Run steps at the same time, so that the small jobs of one do not leave the cluster idle."""
+    in_this_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_this_session(copy_context().run), step) for step in steps]
+        return [step.result() for step in running]

@@ -15,6 +15,7 @@ from trendlens.plans.channel_reports import trending_channels_report, viewed_cha
 from trendlens.plans.publishing import publish, publish_all, refresh_changed
 from trendlens.plans.report import Report
 from trendlens.plans.snapshot_table import SnapshotTable
+from trendlens.plans.takedown import summarise_takedown, take_down
 from trendlens.plans.video_reports import best_rated_report, top_videos_report
 from trendlens.scratch import scratch_path
 from trendlens.sources.csv_export import DOUBLED_QUOTES, read_csv, write_csv
@@ -91,6 +92,18 @@ def snapshot_store_by_month(spark: SparkSession, data_dir: str, output_dir: str
     return summarise_months(read_months(spark, output_dir))
 
 
+def channel_takedown(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, channel: str = "Zorvelu Daily"
+) -> DataFrame:
+    """Store and publish the snapshots, remove a channel and its videos from both, and return control totals."""
+    output_dir = output_dir or scratch_path(spark, "takedown")
+    table_dir, documents_dir = f"{output_dir}/snapshots", f"{output_dir}/documents"
+    snapshots, categories = read_snapshots(spark, data_dir), read_categories(spark, data_dir)
+    store_months(snapshots, table_dir)
+    publish_all(snapshots, categories, documents_dir)
+    return summarise_takedown(spark, take_down(channel, table_dir, documents_dir, categories), table_dir, documents_dir)
+
+
 def snapshot_csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the snapshots as CSV with doubled quotes, and return them as read back."""
     output_dir = output_dir or scratch_path(spark, "csv")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import format_day
-from trendlens.sources.documents import Level, document_lines
+from trendlens.sources.document_layout import Field, Level, document_pieces
 
 
 @dataclass(frozen=True)
@@ -24,15 +24,15 @@ class Report:
     levels: Sequence[Level]
     lists: DataFrame
 
-    def lines(self, datasets: DataFrame) -> DataFrame:
-        """Return the lines of this report's document for each of ``datasets``."""
-        return document_lines(datasets, self.number, self.root_key, self.levels)
+    def pieces(self, datasets: DataFrame) -> DataFrame:
+        """Return the pieces of this report's document for each of ``datasets``."""
+        return document_pieces(datasets, self.number, self.root_key, self.levels)
 
     def lengths(self) -> DataFrame:
         """Return what tells the writer how long these documents are, without producing them."""
         return self.lists.toDF("dataset", "length").withColumn("report", F.lit(self.number))
 
 
-def date_span() -> list[Column]:
+def date_span() -> list[Field]:
     """Return ``start_date`` and ``end_date`` as documents show them."""
-    return [format_day(name).alias(name) for name in ("start_date", "end_date")]
+    return [(name, format_day(name)) for name in ("start_date", "end_date")]

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.dates import month_start
 from trendlens.operators.extremes import greatest_row
 from trendlens.operators.joins import join_on
 from trendlens.operators.keys import varied_first
@@ -25,7 +26,10 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{SNAPSHOT_SCHEMA}, delivery_id bigint, received_at timestamp, action string"
-        self.snapshots = StoredTable(spark, f"{folder}/snapshots", schema, key=VIDEO_DAY, hot_keys=True)
+        by_month = ["dataset", month_start("day")]
+        self.snapshots = StoredTable(
+            spark, f"{folder}/snapshots", schema, key=VIDEO_DAY, partition_by=by_month, hot_keys=True
+        )
         rejected = f"{DELIVERY_SCHEMA}, reason string"
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, key=["delivery_id"])
 
@@ -38,7 +42,7 @@ class SnapshotTable:
         """Let the newest delivery of each dataset, video and day replace all stored rows of that key.
 
         A stored delivery gives way only to a newer one, so batches can come in any order and can be
-        repeated. Only the key columns of the table are read, and only the changes are written.
+        repeated. Only the key columns of the months that they touch are read, and only the changes are written.
         """
         label = f"merge-{uuid.uuid4().hex}"
         rejected = deliveries.withColumn("reason", missing_key_reason()).dropna(subset="reason")

@@ -10,19 +10,20 @@ from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.operators.ranking import ascending, descending, largest_first, numbered, top_k
 from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import CATEGORY, VIDEO, leading_peaks, rated_rows
+from trendlens.plans.overview import Overview
 from trendlens.plans.report import Report
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
-from trendlens.sources.documents import Level, json_object
+from trendlens.sources.document_layout import Level
 from trendlens.sources.schema import COUNTERS
 
 
-def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:
+def top_videos_report(snapshots: DataFrame, k: int = 10, overview: Overview | None = None) -> Report:
     """Report 1: each dataset's ``k`` videos with the most rows, with their latest figures and history.
 
     Repeated rows and rows without a day count, and each is an entry of the history, newest first.
     """
-    appearances = snapshots.dropna(subset="video_id").groupBy(*VIDEO).agg(F.count("*").alias("appearances"))
+    appearances = (overview or Overview.of(snapshots)).videos
     winners = materialize(
         top_k(appearances, ["dataset"], largest_first("appearances", "video_id"), k, "video_rank")
     )
@@ -45,14 +46,18 @@ def top_videos_report(snapshots: DataFrame, k: int = 10) -> Report:
         *record, "video_id", "appearances", *latest, "position", "day", *COUNTERS
     )
     levels = [
-        Level(videos, ["video_rank"], json_object(F.col("video_id").alias("id"), *latest), "trending_days"),
-        Level(history, ["video_rank", "position"], json_object(format_day("day").alias("date"), *COUNTERS)),
+        Level(videos, ["video_rank"], [("id", "video_id"), *latest], "trending_days"),
+        Level(history, ["video_rank", "position"], [("date", format_day("day")), *COUNTERS]),
     ]
     return Report(1, "videos", rows, levels, winners.select("dataset", "appearances"))
 
 
 def best_rated_report(
-    snapshots: DataFrame, categories: DataFrame, k: int = 10, min_views: int = POPULAR_VIEWS
+    snapshots: DataFrame,
+    categories: DataFrame,
+    k: int = 10,
+    min_views: int = POPULAR_VIEWS,
+    overview: Overview | None = None,
 ) -> Report:
     """Report 6: each category's ``k`` best like-to-dislike ratios among snapshots above ``min_views``.
 
@@ -62,7 +67,7 @@ def best_rated_report(
     rated = rated_rows(snapshots, min_views)
     peak_rows = lookup_join(rated, materialize(leading_peaks(rated, k)), [*CATEGORY, "video_id", "ratio"])
     best = top_k(peak_rows, CATEGORY, largest_first("ratio", "video_id", "day", "views", "title"), k, "position")
-    used = with_category_name(snapshots.select(*CATEGORY).distinct(), categories)
+    used = with_category_name((overview.groups if overview else snapshots).select(*CATEGORY).distinct(), categories)
     video_fields = ["video_id", "video_title", "ratio_likes_dislikes", "views"]
     rows = materialize(
         join_on(used, best, CATEGORY, "left")
@@ -76,7 +81,7 @@ def best_rated_report(
         "ratio_likes_dislikes", F.col("ratio_likes_dislikes").cast("string")
     )
     levels = [
-        Level(listed, ["category_no"], json_object("category_id", "category_name"), "videos"),
-        Level(videos, ["category_no", "position"], json_object(*video_fields)),
+        Level(listed, ["category_no"], ["category_id", "category_name"], "videos"),
+        Level(videos, ["category_no", "position"], video_fields),
     ]
     return Report(6, "categories", rows, levels, heads.select("dataset", F.lit(k)))

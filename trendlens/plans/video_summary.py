@@ -22,7 +22,7 @@ class VideoSummary:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SUMMARY_SCHEMA, key=VIDEO)
+        self.table = StoredTable(spark, path, SUMMARY_SCHEMA, key=VIDEO, partition_by=["dataset"])
 
     def load(self, snapshots: DataFrame) -> None:
         """Build the table from the whole history, unless it has been built before."""

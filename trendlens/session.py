@@ -10,7 +10,7 @@ DEFAULT_ROWS_PER_TASK = 200_000
 BROADCAST_BYTES = "spark.trendlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 CSV_RANGE_BYTES = "spark.trendlens.csvRangeBytes"
-DEFAULT_CSV_RANGE_BYTES = 32 * 1024 * 1024
+DEFAULT_CSV_RANGE_BYTES = 8 * 1024 * 1024
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -55,7 +55,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def csv_range_bytes(spark: SparkSession) -> int:
-    """Return the number of bytes of a large CSV file that one task reads."""
+    """Return the number of bytes of a CSV file or document that are parsed at once."""
     return int(spark.conf.get(CSV_RANGE_BYTES, str(DEFAULT_CSV_RANGE_BYTES)))
 
 

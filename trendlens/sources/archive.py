@@ -1,52 +1,36 @@
 """An input folder of snapshot CSV files, one per dataset, whose headers may differ.
 
-Spark's CSV reader binds columns by position, so one scan over mixed layouts would swap them. The headers
-are therefore read first. The records of all files are then scanned together as plain numbered fields,
-and each picks its ten columns by the positions that its own file's header gives.
+The headers are read first. The records of all accepted files are then parsed together, and each picks its ten
+columns by the positions that its own file's header gives.
 """
 
 import logging
-import math
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.files import FileInfo, list_files, literal_path, qualified
+from trendlens.files import FileInfo, list_files
 from trendlens.functions.counters import parse_integer
 from trendlens.functions.dates import parse_day
-from trendlens.functions.names import DATASET_SUFFIX, dataset_of, lies_directly_in, region_of, source_file_name
-from trendlens.operators.joins import broadcast_if_small, join_on
+from trendlens.functions.names import DATASET_SUFFIX, dataset_of, region_of
 from trendlens.scratch import materialize
-from trendlens.session import csv_range_bytes
-from trendlens.sources import arrow_files, csv_ranges
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
+from trendlens.sources.csv_records import Dialect, record_ranges, without_line_end
 from trendlens.sources.schema import NUMBER_COLUMNS, SNAPSHOT_COLUMNS, SNAPSHOT_TYPES
+from trendlens.sources.text_files import TextFiles
 
 _log = logging.getLogger(__name__)
 
-_HEADERS_PER_TASK = 200
-
-# Cutting a file into ranges reads it twice, which pays only from a few ranges on.
-_RANGES_WORTH_CUTTING = 4
-
-# Spark's readers skip names that begin with an underscore or a dot, and fail on those with a colon.
-_UNREADABLE_NAME = re.compile(r"\A[_.]|:")
-
-_LISTING_SCHEMA = pa.schema({"file_name": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_REJECTIONS_LOGGED = 100
 
 
 def dataset_files(spark: SparkSession, folder: str) -> list[FileInfo]:
-    """List the datasets of a folder: the files directly in it whose names end in ``.csv``."""
-    return [file for file in list_files(spark, folder) if file.name.endswith(DATASET_SUFFIX)]
-
+    """List the datasets of a folder: the files directly in it whose names end in ``.csv``.
 
-def file_table(spark: SparkSession, files: Sequence[FileInfo]) -> DataFrame:
-    """Return a listing as rows of ``file_name``, ``size`` and ``modified``."""
-    rows = [dict(zip(_LISTING_SCHEMA.names, file)) for file in files]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING_SCHEMA))
+    Batch runs, audits and streams all take their files from here.
+    """
+    return [file for file in list_files(spark, folder) if file.name.endswith(DATASET_SUFFIX)]
 
 
 def typed_value(name: str) -> Column:
@@ -75,16 +59,11 @@ class Archive:
         escape: str = BACKSLASH_ESCAPE,
         files: Sequence[FileInfo] | None = None,
     ):
-        self._spark, self._folder, self._escape = spark, qualified(spark, folder), escape
-        self._whole_folder = files is None
-        self._files = dataset_files(spark, folder) if files is None else list(files)
-        self._can_seek = arrow_files.can_open(self._folder)
+        self._dialect = Dialect(escape)
+        self._files = TextFiles(spark, folder, dataset_files(spark, folder) if files is None else files)
+        self._ranges = record_ranges(self._files, self._dialect)
         self._headers = materialize(self._read_headers())
-        self._layouts = self._headers.where(F.size("missing") == 0).select("file_name", "positions", "width")
-        self._width = self._layouts.agg(F.max("width")).first()[0] or len(SNAPSHOT_COLUMNS)
-        # These are at most the names of the listing, which is held here anyway.
-        self._rejected = dict(self.rejected().collect())
-        for name, missing in self._rejected.items():
+        for name, missing in self.rejected().orderBy("file_name").take(_REJECTIONS_LOGGED):
             _log.warning("Skipping %s, which lacks the columns %s", name, ", ".join(missing))
 
     def headers(self) -> DataFrame:
@@ -92,108 +71,50 @@ class Archive:
         return self._headers.select("file_name", "missing", "extra")
 
     def rejected(self) -> DataFrame:
-        """Return the files that are not loaded, with the columns that they lack."""
+        """Return all files that are not loaded, with the columns that they lack."""
         return self._headers.where(F.size("missing") > 0).select("file_name", "missing")
 
     def raw_records(self) -> DataFrame:
         """Return every record as ``file_name``, ``dataset`` and the ten snapshot columns, all as text."""
-        fields = [F.col(name) for name in self._field_names()]
-        values = [F.elt(F.col("positions")[n], *fields).alias(name) for n, name in enumerate(SNAPSHOT_COLUMNS)]
-        return join_on(self._numbered_fields(), broadcast_if_small(self._layouts), ["file_name"]).select(
-            "file_name", dataset_of("file_name").alias("dataset"), *values
+        layouts = self._headers.where(F.size("missing") == 0).select("file_name", "positions")
+        texts = F.posexplode(self._dialect.records(F.col("content").cast("string"))).alias("index", "record")
+        quoted, rest = self._dialect.fields(F.col("record"))
+        records = (
+            self._files.read(self._ranges.join(layouts, "file_name"))
+            .select("file_name", "positions", "has_header", texts)
+            .withColumn("record", without_line_end(F.col("record")))
+            .where(F.isnotnull("record") & ~(F.col("has_header") & (F.col("index") == 0)))
+            .select("file_name", "positions", quoted.alias("quoted"), rest.alias("rest"))
         )
 
+        def value(place: Column) -> Column:
+            return F.nullif(self._dialect.value(F.get("quoted", place), F.get("rest", place)), F.lit(""))
+
+        values = [value(F.col("positions")[n]).alias(name) for n, name in enumerate(SNAPSHOT_COLUMNS)]
+        return records.select("file_name", dataset_of("file_name").alias("dataset"), *values)
+
     def snapshots(self) -> DataFrame:
         """Return every record as a typed snapshot."""
         return typed_snapshots(self.raw_records())
 
     def _read_headers(self) -> DataFrame:
-        listing = file_table(self._spark, self._files)
-        if self._can_seek:
-            tasks = len(self._files) // _HEADERS_PER_TASK + 1
-            lines = csv_ranges.header_lines(listing, self._folder, self._escape, tasks)
-        else:
-            lines = self._scanned_header_lines()
+        header = self._dialect.first_record(F.col("content").cast("string")).alias("header")
+        lines = self._files.read(self._ranges.where("has_header")).select("file_name", header)
+        names = F.zip_with(*self._dialect.fields(F.col("header")), self._dialect.value)
         required = F.lit(SNAPSHOT_COLUMNS)
         return (
-            listing.join(lines, "file_name", "left")
-            .withColumn("names", F.coalesce(_header_names(F.col("header")), F.array()))
+            self._files.listing.join(lines, "file_name", "left")
+            .withColumn("names", F.coalesce(names, F.array()))
             .select(
                 "file_name",
-                F.size("names").alias("width"),
-                F.transform(required, lambda name: F.array_position("names", name).cast("int")).alias("positions"),
+                F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1).alias("positions"),
                 F.sort_array(F.array_except(required, "names")).alias("missing"),
                 F.sort_array(F.array_except("names", required)).alias("extra"),
             )
         )
 
-    def _scanned_header_lines(self) -> DataFrame:
-        """Find the headers with a scan of the files, on file systems that only Hadoop can open."""
-        return (
-            self._scan("text", "value string")
-            .where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-            .select(source_file_name().alias("file_name"), F.monotonically_increasing_id().alias("n"), "value")
-            .groupBy("file_name")
-            .agg(F.min_by("value", "n").alias("header"))
-        )
-
-    def _numbered_fields(self) -> DataFrame:
-        """Return all records as ``file_name`` and numbered fields. Large files are read in ranges."""
-        range_bytes = csv_range_bytes(self._spark)
-
-        def needs_ranges(file: FileInfo) -> bool:
-            return file.size > _RANGES_WORTH_CUTTING * range_bytes or bool(_UNREADABLE_NAME.search(file.name))
-
-        accepted = [file for file in self._files if file.name not in self._rejected]
-        in_ranges = [file for file in accepted if self._can_seek and needs_ranges(file)]
-        records = self._read_whole(skipped={*self._rejected, *(file.name for file in in_ranges)})
-        return records.unionByName(self._read_in_ranges(in_ranges, range_bytes)) if in_ranges else records
-
-    def _read_whole(self, skipped: set[str]) -> DataFrame:
-        # With a column to prune the parser pads and cuts records itself, rather than treat them as malformed.
-        schema = f"{self._field_schema()}, _unused string"
-        names = self._field_names()
-        # The parser takes a file's line end from its first line. Where CRLF lines follow LF ones, the
-        # carriage return stays on the last field, or makes a record of a blank line.
-        is_blank_line = F.col(names[0]).eqNullSafe("\r") & F.isnull(names[1])
-        return (
-            self._scan("csv", schema, header=True, multiLine=True, escape=self._escape)
-            .where(~source_file_name().isin(*skipped) & ~is_blank_line)
-            .select(source_file_name().alias("file_name"), *map(_without_line_end, names, [*names[1:], None]))
-        )
-
-    def _read_in_ranges(self, files: Sequence[FileInfo], range_bytes: int) -> DataFrame:
-        tasks = math.ceil(sum(file.size for file in files) / range_bytes)
-        listing = file_table(self._spark, files)
-        texts = csv_ranges.record_texts(listing, self._folder, self._escape, range_bytes, tasks)
-        fields = F.from_csv("record", self._field_schema(), {"escape": self._escape})
-        return texts.select("file_name", F.inline(F.array(fields)))
-
-    def _scan(self, file_format: str, schema: str, **options: str | bool) -> DataFrame:
-        paths = [self._folder] if self._whole_folder else [f"{self._folder}/{file.name}" for file in self._files]
-        reader = self._spark.read.options(pathGlobFilter=f"*{DATASET_SUFFIX}", recursiveFileLookup=True)
-        scan = reader.load([literal_path(path) for path in paths], file_format, schema, **options)
-        return scan.where(lies_directly_in(self._folder))
-
-    def _field_names(self) -> list[str]:
-        return [f"_field_{n}" for n in range(self._width)]
-
-    def _field_schema(self) -> str:
-        return ", ".join(f"{name} string" for name in self._field_names())
-
 
 def load_archive(spark: SparkSession, folder: str, escape: str = BACKSLASH_ESCAPE) -> DataFrame:
     """Read a folder into typed rows with their ``dataset`` and ``region``, under the files' column names."""
     snapshots = Archive(spark, folder, escape).snapshots().withColumnRenamed("day", "trending_date")
     return snapshots.select("dataset", region_of("dataset").alias("region"), *SNAPSHOT_COLUMNS)
-
-
-def _without_line_end(field: str, next_field: str | None) -> Column:
-    is_last = F.isnull(next_field) if next_field else F.lit(True)
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(is_last & F.col(field).endswith("\r"), shortened).otherwise(F.col(field)).alias(field)
-
-
-def _header_names(header: Column) -> Column:
-    names = F.regexp_extract_all(F.concat(header, F.lit(",")), F.lit('("[^"]*"|[^,]*),'), 1)
-    return F.transform(names, lambda name: F.regexp_replace(name, r'\A"([^"]*)"\z', "$1"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.files import literal_path, qualified
-from trendlens.functions.names import CATEGORY_SUFFIX, category_file_of, lies_directly_in, region_of, source_file_name
+from trendlens.files import list_files
+from trendlens.functions.names import CATEGORY_SUFFIX, category_file_of, region_of
+from trendlens.sources.text_files import TextFiles
 
 # Items are parsed one by one, so that a malformed item does not take the rest of its list with it.
 CATEGORY_FILE_SCHEMA = "items array<string>"
@@ -12,18 +13,19 @@ CATEGORY_ITEM_SCHEMA = "id string, snippet struct<title: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def category_files(spark: SparkSession, folder: str) -> TextFiles:
+    """Return the category lists of a folder."""
+    return TextFiles(spark, folder, [file for file in list_files(spark, folder) if file.name.endswith(CATEGORY_SUFFIX)])
+
+
 def read_category_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder's ``<region>_category_id.json`` files into one row per region and ``category_key``.
 
     The first item with an id gives its ``category_name`` and ``position``, and ``listings`` counts the
     items with that id. Items without an id, and files that are not valid JSON, give no rows.
     """
-    return parse_category_files(
-        spark.read.options(pathGlobFilter=f"*{CATEGORY_SUFFIX}", recursiveFileLookup=True)
-        .text(literal_path(folder), wholetext=True)
-        .where(lies_directly_in(qualified(spark, folder)))
-        .select(source_file_name().alias("file_name"), F.col("value").alias("content"))
-    )
+    files = category_files(spark, folder)
+    return parse_category_files(files.read(files.whole()).select("file_name", F.col("content").cast("string")))
 
 
 def parse_category_files(files: DataFrame) -> DataFrame:

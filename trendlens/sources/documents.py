@@ -1,142 +1,76 @@
-"""Nested JSON report documents, written and read line by line so that no row ever holds a whole one.
+"""A folder of report documents: one JSON file ``<dataset>-<report>.json`` each, whatever its size.
 
-A document lies in ``<folder>/dataset=<name>/report=<number>/`` and has one list element per line::
-
-    {"channels":[
-      {"channel_name":"X","videos_views":[
-        {"video_id":"a","views":210000}
-       ,{"video_id":"c","views":500}
-      ]}
-    ]}
-
-It is a single file, unless it is too long for one task. It then continues over several part files, which
-give the document when they are concatenated in the order of their numbers.
+Tasks stream a document's pieces into a hidden file, which takes the document's name only when it is complete. A
+very long document is first written as parts by many tasks, and one task then strings the bytes together. Arrow
+must be able to open the folder.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import re
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.files import literal_path
+from trendlens.files import FileInfo, create_folder, list_files, qualified
 from trendlens.operators.ranking import ascending, running_total
 from trendlens.operators.skew import lookup_join
-from trendlens.scratch import materialize
+from trendlens.scratch import materialize, scratch_path
 from trendlens.session import rows_per_task, shuffle_width
+from trendlens.sources.arrow_files import open_folder, ship_with_tasks
+from trendlens.sources.document_layout import INDENT
+from trendlens.sources.text_files import TextFiles, file_table
 
-DOCUMENT = ["dataset", "report"]
-
-# Lines are cheap to write, so a document stays in one file up to this multiple of a task's rows.
-_SINGLE_FILE_FACTOR = 10
-
-_MAX_DEPTH = 3
-_LINE_TYPE = "struct<place: struct<at0: bigint, at1: bigint, at2: bigint>, text: string, times: int>"
-_INDENT = 2
-_AFTER_ALL = 2**63 - 1
-_CLOSE = "]}"
-
-
-@dataclass(frozen=True)
-class Level:
-    """The list elements at one depth of a report's documents.
-
-    ``path`` names the columns of ``rows`` that place an element: the positions of its ancestors, then its
-    own, each counted from 1. ``json`` is its text. ``children`` names the list that the next level fills.
-    On the last level, a row stands for as many equal elements as its column ``times`` says, if one is named.
-    """
-
-    rows: DataFrame
-    path: Sequence[str]
-    json: Column
-    children: str | None = None
-    times: str | None = None
-
-
-def json_object(*fields: Column | str) -> Column:
-    """Return the JSON text of an object with these fields, null ones included."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+ship_with_tasks(__name__)
 
+DOCUMENT = ["dataset", "report"]
+WITHDRAWN = "null\n"
 
-def json_value(value: Column | str) -> Column:
-    """Return the JSON text of one scalar value."""
-    listed = F.to_json(F.array(value))
-    return F.btrim(listed, F.lit("[]"))
+_FILE_NAME = r"(?s)\A(.*)-([0-9])\.json\Z"
+# Pieces are cheap to write, so one task takes a document of up to this multiple of a task's rows.
+_SINGLE_TASK_FACTOR = 10
 
 
-def document_lines(datasets: DataFrame, report: int, root_key: str, levels: Sequence[Level]) -> DataFrame:
-    """Return the lines of one report's documents. Each of ``datasets`` gets one, even without records.
+def write_documents(pieces: DataFrame, lengths: DataFrame, folder: str) -> None:
+    """Write the pieces of documents, replacing older versions of these documents and touching no others.
 
-    A row has a line's ``text``, its ``place`` in the document and the number of ``times`` that it is written.
+    ``lengths`` has rows of dataset, report and ``length`` that add up to about each document's pieces.
     """
-    parts = [_lines(datasets, _enclosing([], F.lit(f'{{"{root_key}":[')))]
-    parts += [_lines(level.rows, _level_lines(level)) for level in levels]
-    # A section is a stretch of bounded length within one innermost list.
-    innermost = f"at{len(levels) - 1}"
-    stretch = F.floor(F.col("place")[innermost] / rows_per_task(datasets.sparkSession))
-    return reduce(DataFrame.unionByName, parts).withColumns(
-        {"report": F.lit(report), "section": F.col("place").withField(innermost, stretch)}
-    )
-
-
-def _lines(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
-    return rows.select("dataset", F.inline(F.array(*lines)))
-
-
-def _line(path: Sequence[Column], text: Column, times: Column | int = 1, padding: int = 0) -> Column:
-    keys = [*path, *[F.lit(padding)] * (_MAX_DEPTH - len(path))]
-    return F.struct(F.struct(*keys), text, F.lit(times)).cast(_LINE_TYPE)
-
-
-def _enclosing(path: Sequence[Column], opening: Column) -> list[Column]:
-    closing = F.lit(" " * (_INDENT * len(path)) + _CLOSE)
-    return [_line(path, opening), _line(path, closing, padding=_AFTER_ALL)]
-
-
-def _level_lines(level: Level) -> list[Column]:
-    *ancestors, position = path = [F.col(name) for name in level.path]
-    indent = " " * (_INDENT * len(path) - 1)
-    text = F.concat(F.when(position > 1, f"{indent},").otherwise(f"{indent} "), level.json)
-    if level.children:
-        return _enclosing(path, F.regexp_replace(text, r"\}\z", f',"{level.children}":['))
-    if level.times:
-        again = F.concat(F.lit(f"{indent},"), level.json)
-        return [_line(path, text), _line([*ancestors, position + 1], again, F.col(level.times) - 1)]
-    return [_line(path, text)]
-
-
-def write_documents(lines: DataFrame, lengths: DataFrame, folder: str) -> None:
-    """Write :func:`document_lines`, replacing older versions of these documents and touching no others.
+    spark = pieces.sparkSession
+    pieces = pieces.where(F.col("times") > 0)
+    limit, width = _SINGLE_TASK_FACTOR * rows_per_task(spark), shuffle_width(spark)
+    too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
+    if too_long.isEmpty():
+        dealt = pieces.repartition(width, *DOCUMENT).withColumn("part", F.lit(0))
+    else:
+        section = [*DOCUMENT, "section"]
+        long_pieces = lookup_join(pieces, materialize(too_long), DOCUMENT, "left_semi")
+        sections = materialize(long_pieces.groupBy(*section).agg(F.sum("times").alias("length")))
+        ends = running_total(sections, [], ascending(*section), F.col("length"), "end")
+        parts = materialize(ends.select(*section, (width + F.col("end") / limit).cast("int").alias("part")))
+        task = F.coalesce("part", F.pmod(F.hash(*DOCUMENT), F.lit(width)))
+        tasks = parts.agg(F.max("part")).first()[0] + 1
+        dealt = lookup_join(pieces, parts, section, "left").repartitionById(tasks, task).fillna({"part": 0})
+    ordered = dealt.sortWithinPartitions(*DOCUMENT, "place")
+    _write_files(ordered.select(_file_name(), "part", F.repeat("text", "times")), folder)
 
-    ``lengths`` has rows of dataset, report and ``length`` that add up to about each document's lines.
-    """
-    (
-        _by_writing_task(lines.where(F.col("times") > 0), lengths)
-        .sortWithinPartitions(*DOCUMENT, "place")
-        .select(*DOCUMENT, F.array_join(F.array_repeat("text", F.col("times")), "\n"))
-        .write.partitionBy(*DOCUMENT)
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .mode("overwrite")
-        .text(folder)
-    )
 
+def withdraw_documents(datasets: DataFrame, folder: str) -> None:
+    """Replace whatever documents these datasets have by the JSON value ``null``, which counts as no document."""
+    withdrawn = list_documents(datasets.sparkSession, folder).join(datasets, "dataset", "left_semi")
+    if not withdrawn.isEmpty():
+        _write_files(withdrawn.select("file_name", F.lit(0), F.lit(WITHDRAWN)), folder)
 
-def _by_writing_task(lines: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Give each ordinary document to one task, and the sections of the long ones to consecutive tasks."""
-    spark = lines.sparkSession
-    limit, width = _SINGLE_FILE_FACTOR * rows_per_task(spark), shuffle_width(spark)
-    too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
-    if too_long.isEmpty():
-        return lines.repartition(width, *DOCUMENT)
 
-    section = [*DOCUMENT, "section"]
-    long_lines = lookup_join(lines, materialize(too_long), DOCUMENT, "left_semi")
-    sections = materialize(long_lines.groupBy(*section).agg(F.sum("times").alias("length")))
-    ends = running_total(sections, [], ascending(*section), F.col("length"), "end")
-    tasks = materialize(ends.select(*section, (width + F.col("end") / limit).cast("int").alias("task")))
-    task = F.coalesce("task", F.pmod(F.hash(*DOCUMENT), F.lit(width)))
-    return lookup_join(lines, tasks, section, "left").repartitionById(tasks.agg(F.max("task")).first()[0] + 1, task)
+def list_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the ``file_name``, ``dataset`` and ``report`` of every document in a folder."""
+    return file_table(spark, _document_files(spark, folder)).select("file_name", *_document_of("file_name"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,26 +80,26 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     ``children`` the length of its own list. ``record_json`` is the whole record and is only assembled if
     it is selected. A document without records gives one row, at position 0.
     """
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("block", "piece")
-    whole = Window.partitionBy(*DOCUMENT)
-    fields = F.from_json(F.concat("opening", F.lit(_CLOSE)), "map<string, string>")
+    whole = Window.partitionBy("file_name")
     is_record = F.col("position") > 0
+    first_field = F.from_json(F.format_string("{%s}", "first_field"), "map<string, string>")
     return (
-        _record_pieces(_read_lines(spark, folder))
-        .withColumn("position", F.count("opening").over(in_order) - 1)
-        .groupBy(*DOCUMENT, "position")
+        _stretches(spark, folder)
+        .withColumn("position", F.count_if("opens_record").over(whole.orderBy("place")))
+        .groupBy("file_name", "position")
         .agg(
-            F.max("opening").alias("opening"),
+            F.max("root_key").alias("root_key"),
+            F.min_by("first_field", F.when(F.col("first_field") != "", F.col("place"))).alias("first_field"),
             F.sum("children").alias("children"),
-            _joined_text("block", "piece").alias("text"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("place", "compact")))["compact"], "").alias("text"),
         )
         .select(
-            *DOCUMENT,
-            F.max(F.when(~is_record, F.map_keys(fields)[0])).over(whole).alias("root_key"),
+            *_document_of("file_name"),
+            F.max("root_key").over(whole).alias("root_key"),
             "position",
-            F.when(is_record, F.map_values(fields)[0]).alias("label"),
+            F.when(is_record, F.map_values(first_field)[0]).alias("label"),
             "children",
-            F.when(is_record, F.col("text")).alias("record_json"),
+            F.when(is_record, F.rtrim("text", F.lit(","))).alias("record_json"),
             F.max("position").over(whole).alias("_records"),
         )
         .where(is_record | (F.col("_records") == 0))
@@ -173,44 +107,99 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def part_number() -> Column:
-    """Return the number of the part file that a row was read from."""
-    return F.regexp_extract("_metadata.file_name", r"\Apart-([0-9]+)", 1).cast("int")
-
-
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the lines of all documents, with their ``depth`` and their order as ``block`` and ``line``."""
-    stored = spark.read.load(literal_path(folder), "text", "value string, dataset string, report string")
-    if not stored.inputFiles():
-        stored = stored.limit(0)
-    body = F.ltrim("value", F.lit(" ,"))
-    depth = ((F.length("value") - F.length(body)) / _INDENT).cast("int")
-    return stored.select(
-        F.coalesce("dataset", F.lit("")).alias("dataset"),
-        F.col("report").cast("int"),
-        F.struct(part_number(), "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        depth.alias("depth"),
-        F.when(depth > 1, F.ltrim("value")).otherwise(body).alias("text"),
-    )
+def summarise_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Return for every document its ``root_key`` and its numbers of ``records``, ``children`` and ``lines``."""
+    totals = [F.count_if("opens_record").alias("records"), *(F.sum(n).alias(n) for n in ("children", "lines"))]
+    by_file = _stretches(spark, folder).groupBy("file_name", *_document_of("file_name"))
+    return by_file.agg(F.max("root_key").alias("root_key"), *totals)
 
 
-def _record_pieces(lines: DataFrame) -> DataFrame:
-    """Reduce each block of a file, which is of bounded size, to the pieces of records that lie in it."""
-    opens = F.col("text") != _CLOSE
-    starts_piece = opens & (F.col("depth") <= 1)
-    in_block = Window.partitionBy(*DOCUMENT, "block").orderBy("line")
-    return (
-        lines.where(opens | (F.col("depth") > 0))
-        .withColumn("piece", F.count_if(starts_piece).over(in_block))
-        .groupBy(*DOCUMENT, "block", "piece")
-        .agg(
-            F.max(F.when(starts_piece, F.col("text"))).alias("opening"),
-            F.count_if(opens & (F.col("depth") == 2)).alias("children"),
-            _joined_text("line").alias("text"),
-        )
+def _document_files(spark: SparkSession, folder: str) -> list[FileInfo]:
+    files = list_files(spark, folder)
+    return [file for file in files if file.size > len(WITHDRAWN) and re.match(_FILE_NAME, file.name)]
+
+
+def _file_name() -> Column:
+    """A slash cannot stand in a file name. It becomes ``%2F``, and what already looks like that is escaped."""
+    dataset = F.replace(F.regexp_replace("dataset", "%((?:25)*2F)", "%25$1"), F.lit("/"), F.lit("%2F"))
+    return F.concat(dataset, F.lit("-"), F.col("report").cast("string"), F.lit(".json"))
+
+
+def _document_of(file_name: str) -> list[Column]:
+    with_slashes = F.replace(F.regexp_extract(file_name, _FILE_NAME, 1), F.lit("%2F"), F.lit("/"))
+    return [
+        F.regexp_replace(with_slashes, "%25((?:25)*2F)", "%$1").alias("dataset"),
+        F.regexp_extract(file_name, _FILE_NAME, 2).cast("int").alias("report"),
+    ]
+
+
+def _stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut the ranges of all documents where a record begins, and describe each stretch by its lines' indents."""
+    key, record, field, child = (f"(?m)^ {{{INDENT * depth}}}" for depth in range(1, 5))
+    files = TextFiles(spark, folder, _document_files(spark, folder))
+    stretches = F.posexplode(F.split(F.col("content").cast("string"), rf"\n(?= {{{2 * INDENT}}}\{{)"))
+    text = F.col("text")
+    return files.read(files.ranges()).select("file_name", "start", stretches.alias("index", "text")).select(
+        "file_name",
+        F.struct("start", "index").alias("place"),
+        text.startswith(" " * 2 * INDENT + "{").alias("opens_record"),
+        F.regexp_extract(text, rf'{key}"(\w+)"', 1).alias("root_key"),
+        F.rtrim(F.regexp_extract(text, rf'{field}(".*)', 1), F.lit(",")).alias("first_field"),
+        F.regexp_count(text, F.lit(rf"{child}[^ }}]")).alias("children"),
+        F.regexp_count(text, F.lit("(?m)^.")).alias("lines"),
+        F.array_join(F.regexp_extract_all(text, F.lit(f"{record} *+(.*)"), 1), "").alias("compact"),
     )
 
 
-def _joined_text(*order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "")
+def _write_files(texts: DataFrame, folder: str) -> None:
+    """Write rows of a file name, a part number and a text, in their order. Part 0 is a whole file."""
+    spark = texts.sparkSession
+    folder, parts_folder = (qualified(spark, path) for path in (folder, scratch_path(spark, "parts")))
+    create_folder(spark, folder)
+    create_folder(spark, parts_folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name, part), runs in groupby(_runs(batches), itemgetter(0, 1)):
+            part_name = uuid.uuid4().hex
+            with _replacing(parts_folder, part_name) if part else _replacing(folder, name) as file:
+                for *_, text in runs:
+                    file.write(text)
+            if part:
+                yield pa.record_batch({"file_name": [name], "part": [part], "part_name": [part_name]})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, location = open_folder(parts_folder)
+        for batch in batches:
+            for document in batch.to_pylist():
+                with _replacing(folder, document["file_name"]) as file:
+                    for part_name in document["parts"]:
+                        with system.open_input_stream(f"{location}/{part_name}") as part:
+                            shutil.copyfileobj(part, file)
+            yield batch
+
+    named = texts.toDF("file_name", "part", "text")
+    parts = materialize(named.mapInArrow(write, "file_name string, part long, part_name string"))
+    if not parts.isEmpty():
+        in_order = F.sort_array(F.collect_list(F.struct("part", "part_name")))["part_name"].alias("parts")
+        documents = parts.repartition(shuffle_width(spark), "file_name").groupBy("file_name").agg(in_order)
+        documents.mapInArrow(join, documents.schema).count()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """Yield the file name, part and joined text of each run of rows that go to one file."""
+    for batch in batches:
+        names = pc.run_end_encode(batch["file_name"])
+        bounds = [0, *names.run_ends.to_pylist()]
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), "")
+        for name, start, text in zip(names.values.to_pylist(), bounds, texts):
+            yield name, batch["part"][start].as_py(), text.as_buffer()
+
+
+@contextmanager
+def _replacing(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """Open a file that takes ``name``, replacing an older one, only once it has been written to its end."""
+    system, location = open_folder(folder)
+    unfinished = f"{location}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished) as file:
+        yield file
+    system.move(unfinished, f"{location}/{name}")

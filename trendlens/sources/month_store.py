@@ -12,15 +12,18 @@ from trendlens.sources.schema import SNAPSHOT_SCHEMA
 PARTITION = ["dataset", "month"]
 
 
-def store_months(snapshots: DataFrame, path: str) -> None:
+def store_months(snapshots: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
     """Write snapshots, replacing the months that they cover and no others. Repeating a load is safe.
 
     Rows without a day go to their dataset's null month. Rebalancing gives each month few files, and
-    splits a month that is too large for one task.
+    splits a month that is too large for one task. Spark replaces only partitions that get a row, so each
+    dataset and month in ``emptied`` gets one that is marked ``vacant``, which readers pass over.
     """
+    rows = snapshots.withColumns({"month": month_start("day"), "vacant": F.lit(False)})
+    if emptied is not None:
+        rows = rows.unionByName(emptied.select(*PARTITION, F.lit(True).alias("vacant")), allowMissingColumns=True)
     (
-        snapshots.withColumn("month", month_start("day"))
-        .hint("rebalance", *PARTITION)
+        rows.hint("rebalance", *PARTITION)
         .write.partitionBy(*PARTITION)
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
@@ -29,8 +32,8 @@ def store_months(snapshots: DataFrame, path: str) -> None:
 
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     """Read the table. A filter on ``dataset`` or ``month`` reads only the matching partitions."""
-    stored = spark.read.schema(f"{SNAPSHOT_SCHEMA}, month date").parquet(literal_path(path))
-    return stored.fillna({"dataset": ""})
+    stored = spark.read.schema(f"{SNAPSHOT_SCHEMA}, vacant boolean, month date").parquet(literal_path(path))
+    return stored.where(~F.col("vacant").eqNullSafe(True)).drop("vacant").fillna({"dataset": ""})
 
 
 def latest_month_rows(snapshots: DataFrame) -> DataFrame:

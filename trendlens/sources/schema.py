@@ -26,7 +26,6 @@ RECORD_SCHEMA = "dataset string, " + ", ".join(f"{name} {kind}" for name, kind i
 SNAPSHOT_SCHEMA = RECORD_SCHEMA.replace("trending_date string", "day date")
 DELIVERY_SCHEMA = f"delivery_id bigint, received_at timestamp, {RECORD_SCHEMA}"
 FILE_SCHEMA = "file_name string, content string"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def to_snapshots(records: DataFrame) -> DataFrame:

@@ -1,46 +1,48 @@
-"""Parquet tables that change through atomic, labelled commits.
+"""Partitioned Parquet tables that change through atomic, labelled commits.
 
 Plain Parquet cannot be updated in place, and overwriting it loses the table if the job stops midway. So
-every change is written to a folder of its own, and takes effect when an empty marker file names it::
+every change is written to a folder of its own, and takes effect when a marker file lists the folders that
+now make up each partition::
 
-    <path>/data/rows-<token>/
-    <path>/_commits/<version>.<kind>.rows-<token>.<label>
+    <path>/data/<rows or changes>-<token>/_partition=<hash>/
+    <path>/_commits/<version>.<label>
 
 A label that is already committed is skipped, which makes a repeated batch harmless. A table has one
 writer at a time.
 """
 
-from collections.abc import Sequence
-from typing import Literal, NamedTuple
+import json
+from collections.abc import Collection, Sequence
+from itertools import chain
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlens.files import OwnFolder, create_marker, exists, list_files, literal_path
+from trendlens.files import OwnFolder, create_marker, exists, list_files, literal_path, read_marker
 from trendlens.operators.joins import join_on
 from trendlens.operators.keys import window_by
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
-Kind = Literal["replace", "append", "upsert"]
-
+_ROWS, _CHANGES = "rows", "changes"
 _CHANGE_COLUMNS = "_version int, _deleted boolean"
+_PARTITION = "_partition"
 
 
-class _Commit(NamedTuple):
-    kind: Kind
-    folder: str
-    label: str
+def conformed(rows: DataFrame, schema: str) -> DataFrame:
+    """Select the columns of the DDL text ``schema``, with its types."""
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
 class StoredTable:
     """A table at ``path`` with the columns of the DDL text ``schema``.
 
     With a ``key`` it takes upserts, which write the changed keys only and are applied when the table is
-    read. After ``compact_after`` changes the table is written whole again; pass None for a table that is
-    only appended to and is too large for that. Set ``hot_keys`` if one key can have any number of rows.
+    read. ``partition_by`` must follow from the key. A batch reads and writes only the partitions that it
+    touches, and a partition is written whole again after ``compact_after`` changes of its own. Set
+    ``hot_keys`` if one key can have any number of rows.
     """
 
     def __init__(
@@ -49,99 +51,92 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        compact_after: int | None = 32,
+        compact_after: int = 32,
+        partition_by: Sequence[Column | str] = (),
         hot_keys: bool = False,
     ):
         self._spark, self._path, self._schema = spark, path, schema
-        self._fields = StructType.fromDDL(schema).fields
         self._key, self._compact_after, self._hot_keys = list(key), compact_after, hot_keys
-        self._commits = self._read_commits()
+        self._partition = F.xxhash64(*partition_by) if partition_by else F.lit(0)
         self._own_folders: dict[str, OwnFolder] = {}
+        log = f"{path}/_commits"
+        markers = [file.name for file in list_files(spark, log) if file.name[0].isdigit()] if exists(spark, log) else []
+        self._labels = {unquote(marker.partition(".")[2]) for marker in markers}
+        self._folders: dict[str, list[str]] = json.loads(read_marker(spark, f"{log}/{markers[-1]}")) if markers else {}
 
     def has(self, label: str) -> bool:
         """Tell whether a change with this label has been committed."""
-        return any(commit.label == label for commit in self._commits)
+        return label in self._labels
 
     def read(self) -> DataFrame:
         """Return the table as of the last commit that this object has seen."""
-        live = self._live_commits()
-        rows = self._scan([commit for commit in live if commit.kind != "upsert"], self._schema)
-        upserts = [commit for commit in live if commit.kind == "upsert"]
-        if not upserts:
-            return rows
-        changes = current = self._scan(upserts, f"{self._schema}, {_CHANGE_COLUMNS}")
-        if len(upserts) > 1:
-            age = F.rank().over(window_by(*self._key).orderBy(F.desc("_version")))
-            current = changes.withColumn("_age", age).where(F.col("_age") == 1)
-        untouched = self._filtered(rows, changes.select(self._key), "left_anti")
-        return untouched.unionByName(current.where(~F.col("_deleted")).select(rows.columns))
+        return self._read(self._folders)
 
     def matching(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Return the rows that agree in ``columns`` with some row of a materialized ``batch``.
-
-        If the batch is small enough to broadcast, the table is scanned but not shuffled.
-        """
-        return self._filtered(self.read(), batch.select(*columns), "left_semi")
+        """Return the rows that agree with some row of ``batch`` in ``columns``, which must decide the partition."""
+        touched = {f"{_PARTITION}={value}" for (value,) in batch.select(self._partition).distinct().collect()}
+        return self._filtered(self._read(touched & self._folders.keys()), batch.select(*columns), "left_semi")
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
-        self._commit("replace", rows, label)
-        self._remove_outdated_folders()
+        self._commit(_ROWS, conformed(rows, self._schema), label, replaced=self._folders)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to a table that has no key."""
         if self._key:
             raise ValueError("A table with a key takes upserts, not appends.")
-        self._commit("append", rows, label)
+        self._commit(_ROWS, conformed(rows, self._schema), label)
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Let ``rows`` replace all stored rows of their keys; those matching ``delete_where`` only delete."""
         if not self._key:
             raise ValueError("A table without a key cannot take upserts.")
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        version = F.lit(len(self._commits))
-        self._commit("upsert", rows, label, version.alias("_version"), deleted.alias("_deleted"))
+        changes = rows.withColumns({"_version": F.lit(len(self._labels)), "_deleted": deleted})
+        self._commit(_CHANGES, conformed(changes, f"{self._schema}, {_CHANGE_COLUMNS}"), label)
+
+    def _read(self, partitions: Collection[str]) -> DataFrame:
+        def paths(kind: str) -> list[str]:
+            places = [f"{folder}/{partition}" for partition in partitions for folder in self._folders[partition]]
+            return [literal_path(f"{self._path}/data/{place}") for place in places if place.startswith(kind)]
+
+        if paths(_ROWS):
+            rows = self._spark.read.schema(self._schema).parquet(*paths(_ROWS))
+        else:
+            rows = self._spark.createDataFrame([], self._schema).limit(0)
+        if not paths(_CHANGES):
+            return rows
+        changes = self._spark.read.schema(f"{self._schema}, {_CHANGE_COLUMNS}").parquet(*paths(_CHANGES))
+        age = F.rank().over(window_by(*self._key).orderBy(F.desc("_version")))
+        current = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_deleted"))
+        return self._filtered(rows, changes.select(self._key), "left_anti").unionByName(current.select(rows.columns))
 
     def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._hot_keys:
-            return lookup_join(rows, materialize(keys), keys.columns, how)
+            return lookup_join(rows, materialize(keys.distinct()), keys.columns, how)
         return join_on(rows, keys, keys.columns, how)
 
-    def _commit(self, kind: Kind, rows: DataFrame, label: str, *extra: Column) -> None:
+    def _commit(self, kind: str, rows: DataFrame, label: str, replaced: Collection[str] = ()) -> None:
         if self.has(label):
             return
-        folder = OwnFolder(self._spark, f"{self._path}/data", "rows")
-        typed = [F.col(field.name).cast(field.dataType) for field in self._fields]
-        rows.select(*typed, *extra).write.parquet(folder.path, mode="append")
-        marker = f"{len(self._commits):010d}.{kind}.{folder.name}.{quote(label, safe='')}"
-        create_marker(self._spark, f"{self._path}/_commits/{marker}")
-        self._commits.append(_Commit(kind, folder.name, label))
+        folder = OwnFolder(self._spark, f"{self._path}/data", kind)
         self._own_folders[folder.name] = folder
-        changes = sum(commit.kind != "replace" for commit in self._live_commits())
-        if self._compact_after and changes >= self._compact_after:
-            self.replace(self.read(), f"compaction-{len(self._commits)}")
-
-    def _read_commits(self) -> list[_Commit]:
-        log = f"{self._path}/_commits"
-        markers = list_files(self._spark, log) if exists(self._spark, log) else []
-        parts = (marker.name.split(".", 3) for marker in markers)
-        return [_Commit(kind, folder, unquote(label)) for _, kind, folder, label in parts]
-
-    def _generations(self) -> list[int]:
-        """Return the versions at which the table started anew."""
-        return [0] + [version for version, commit in enumerate(self._commits) if commit.kind == "replace"]
-
-    def _live_commits(self) -> list[_Commit]:
-        return self._commits[self._generations()[-1] :]
-
-    def _remove_outdated_folders(self) -> None:
-        """Remove what this object wrote before the previous generation, which readers may still be on."""
-        for commit in self._commits[: self._generations()[-2:][0]]:
-            if commit.folder in self._own_folders:
-                self._own_folders.pop(commit.folder).remove()
-
-    def _scan(self, commits: Sequence[_Commit], schema: str) -> DataFrame:
-        if not commits:
-            return self._spark.createDataFrame([], schema).limit(0)
-        folders = [literal_path(f"{self._path}/data/{commit.folder}") for commit in commits]
-        return self._spark.read.schema(schema).parquet(*folders)
+        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+        placed.write.parquet(folder.path, mode="append", partitionBy=_PARTITION)
+
+        before = self._folders
+        after = {partition: folders for partition, folders in before.items() if partition not in replaced}
+        names = [file.name for file in list_files(self._spark, folder.path, recursive=True)]
+        for partition in {name.partition("/")[0] for name in names if name.startswith(_PARTITION)}:
+            after[partition] = [*after.get(partition, []), folder.name]
+        marker = f"{self._path}/_commits/{len(self._labels):010d}.{quote(label, safe='')}"
+        create_marker(self._spark, marker, json.dumps(after))
+        self._folders = after
+        self._labels.add(label)
+
+        if replaced:
+            # Readers may still be on the version that was just replaced, so that one stays.
+            for name in self._own_folders.keys() - set(chain(*before.values(), *after.values())):
+                self._own_folders.pop(name).remove()
+        if crowded := [partition for partition, folders in after.items() if len(folders) > self._compact_after]:
+            self._commit(_ROWS, self._read(crowded), f"compaction-{len(self._labels)}", crowded)

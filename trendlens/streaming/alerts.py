@@ -6,28 +6,31 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.dates import month_start
 from trendlens.functions.names import region_of
 from trendlens.operators.expansion import matched_pairs
-from trendlens.operators.joins import join_on
 from trendlens.operators.skew import lookup_join
 from trendlens.operators.videos import sightings
 from trendlens.scratch import materialize
 from trendlens.sources.schema import to_snapshots
-from trendlens.streaming.job import StreamJob
+from trendlens.streaming.job import UpdatingJob
 
 MILESTONES = (100_000, 1_000_000, 10_000_000)
 
 
-class ViewMilestones(StreamJob):
+class ViewMilestones(UpdatingJob):
     """Raise one alert per video and milestone, for the first delivery with more views, in any dataset.
 
-    An alert is never taken back, so batches should come in the order of ``received_at``.
+    An alert is never taken back, so batches should come in the order of ``received_at``. Spark's state store
+    remembers the batch that first passed each milestone, and only that batch raises the alert.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = MILESTONES):
         super().__init__(spark, folder)
         self.milestones = list(milestones)
-        self.alerts = self.table(
+        self.alerts = self.sink(
             "alerts",
             "video_id string, milestone bigint, delivery_id bigint, received_at timestamp, dataset string, "
             "views bigint",
@@ -35,24 +38,25 @@ class ViewMilestones(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         milestone = F.explode(F.lit(self.milestones).cast("array<bigint>")).alias("milestone")
+        earliest = F.min(F.struct("batch_time", "received_at", "delivery_id", "dataset", "views")).alias("earliest")
         return (
             stream.dropna(subset="video_id")
-            .select("video_id", milestone, "received_at", "delivery_id", "dataset", "views")
+            .select("*", milestone, F.current_timestamp().alias("batch_time"))
             .where(F.col("views") > F.col("milestone"))
+            .groupBy("video_id", "milestone")
+            .agg(earliest, F.max("batch_time").alias("this_batch"))
+            .where(F.col("earliest.batch_time") == F.col("this_batch"))
+            .select("video_id", "milestone", "earliest.*")
         )
 
     def update(self, batch: DataFrame, label: str) -> None:
-        alert = ["video_id", "milestone"]
-        earliest = F.min(F.struct("received_at", "delivery_id", "dataset", "views")).alias("earliest")
-        passed = materialize(batch.groupBy(*alert).agg(earliest).select(*alert, "earliest.*"))
-        raised = self.alerts.matching(passed, alert).select(alert)
-        self.alerts.append(join_on(passed, raised, alert, "left_anti"), label)
+        self.alerts.append(batch, label)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class CrossRegionMatches(StreamJob):
+class CrossRegionMatches(UpdatingJob):
     """Append every pair of deliveries for one video and day from two regions, received within ``max_delay``.
 
     Deliveries are counted in cells of one region and one time slot, and only cells that can match are
@@ -65,7 +69,9 @@ class CrossRegionMatches(StreamJob):
         super().__init__(spark, folder)
         self.max_micros = max_delay // timedelta(microseconds=1)
         self.seen = self.table(
-            "seen", "video_id string, day date, region string, delivery bigint, received bigint, views bigint"
+            "seen",
+            "video_id string, day date, region string, delivery bigint, received bigint, views bigint",
+            partition_by=[month_start("day")],
         )
         self.matches = self.sink(
             "matches",
@@ -85,10 +91,11 @@ class CrossRegionMatches(StreamJob):
 
     def update(self, batch: DataFrame, label: str) -> None:
         first, last = batch.agg(F.min("received"), F.max("received")).first()
-        if first is None:
+        if first is None or self.seen.has(label):
             return
         in_reach = F.col("received").between(first - self.max_micros, last + self.max_micros)
-        earlier = self.seen.read().where(in_reach).withColumn("is_new", F.lit(False))
+        video_days = batch.select("video_id", "day").distinct()
+        earlier = self.seen.matching(video_days, video_days.columns).where(in_reach).withColumn("is_new", F.lit(False))
         deliveries = materialize(
             earlier.unionByName(batch.withColumn("is_new", F.lit(True))).withColumn(
                 "slot", F.floor(F.col("received") / self.max_micros)

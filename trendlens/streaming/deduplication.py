@@ -1,13 +1,11 @@
 """Passing each record of a stream on once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import digest
-from trendlens.scratch import materialize
-from trendlens.sources.documents import json_object
 from trendlens.sources.schema import RECORD_SCHEMA, SNAPSHOT_COLUMNS
-from trendlens.streaming.job import StreamJob
+from trendlens.streaming.job import AppendingJob
 
 _SALTS = 64
 
@@ -18,26 +16,22 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     The state holds a digest per row. Streaming de-duplication does not combine rows before its shuffle,
     so a salted first pass keeps a flood of copies of one row from reaching a single task.
     """
-    keys = {"_digest": digest(json_object(*stream.columns)), "_salt": F.spark_partition_id() % _SALTS}
+    row = F.to_json(F.struct(*stream.columns), {"ignoreNullFields": "false"})
+    keys = {"_digest": digest(row), "_salt": F.spark_partition_id() % _SALTS}
     return stream.withColumns(keys).dropDuplicates(["_digest", "_salt"]).dropDuplicates(["_digest"]).drop(*keys)
 
 
-class DistinctRecords(StreamJob):
+class DistinctRecords(AppendingJob):
     """Append each snapshot record to a table in the batch that first brings it.
 
     Deliveries are the same record if their dataset and all ten snapshot columns are equal, so a
     correction with other counters is a new one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.records = self.sink("records", RECORD_SCHEMA)
+    schema = RECORD_SCHEMA
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select("dataset", *SNAPSHOT_COLUMNS))
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        self.records.append(materialize(batch), label)
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        return {"records": first_arrivals(stream.select("dataset", *SNAPSHOT_COLUMNS))}
 
     def result(self) -> DataFrame:
-        return self.records.read()
+        return self.read("records")

@@ -5,46 +5,48 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.files import FileInfo, literal_path, qualified
+from trendlens.files import FileInfo
 from trendlens.functions.dates import parse_day, utc_date
-from trendlens.functions.names import DATASET_SUFFIX, lies_directly_in, source_file_name
-from trendlens.scratch import materialize
-from trendlens.sources.archive import Archive
+from trendlens.sources.archive import Archive, dataset_files
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE
-from trendlens.sources.schema import BINARY_FILE_SCHEMA, DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason
-from trendlens.streaming.job import ANY_FILE_AGE, StreamJob
+from trendlens.sources.schema import DELIVERY_SCHEMA, SNAPSHOT_SCHEMA, missing_key_reason
+from trendlens.sources.text_files import file_table
+from trendlens.streaming.job import AppendingJob, UpdatingJob
 
+ROUTES = ("current", "late", "quarantine")
 
-class ArchiveIngest(StreamJob):
+
+class ArchiveIngest(UpdatingJob):
     """Append the snapshots of each CSV file that arrives in ``input_dir`` to a table.
 
-    The stream only discovers files; they are read as in a batch run, each by its own header. Files that
-    lack a column are listed in the table ``rejected``. A file must be moved into the folder complete;
-    empty files, and names that begin with ``_`` or ``.`` as uploads in progress do, are not picked up.
+    Spark's file stream would overlook empty and hidden files. So every trigger compares the listing of a batch
+    run with the table ``claimed``, and claims the new names before it loads them; a batch that is repeated then
+    loads the same files. Those that lack a column are listed in the table ``rejected``. A file must be
+    complete when it takes a name that ends in ``.csv``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, input_dir: str, escape: str = BACKSLASH_ESCAPE):
         super().__init__(spark, folder)
-        self.input_dir, self.escape = qualified(spark, input_dir), escape
+        self.input_dir, self.escape = input_dir, escape
+        self.claimed = self.table("claimed", "file_name string, size bigint, modified bigint, batch string")
         self.snapshots = self.sink("snapshots", SNAPSHOT_SCHEMA)
         self.rejected = self.sink("rejected", "file_name string, missing array<string>")
 
-    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """Return the stream of arriving files that this job is started on."""
-        reader = self.spark.readStream.options(
-            pathGlobFilter=f"*{DATASET_SUFFIX}", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-        return reader.load(literal_path(self.input_dir), "binaryFile", BINARY_FILE_SCHEMA, **ANY_FILE_AGE)
+    def watch(self) -> DataFrame:
+        """Return the stream that this job is started on: one tick per trigger."""
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        in_folder = stream.where(lies_directly_in(self.input_dir))
-        return in_folder.select(source_file_name(), "length", F.unix_millis("modificationTime"))
+        return stream
 
     def update(self, batch: DataFrame, label: str) -> None:
-        # One row of metadata per file, and ``files_per_batch`` bounds their number.
-        files = [FileInfo(*file) for file in batch.collect()]
-        if files:
-            archive = Archive(self.spark, self.input_dir, self.escape, files)
+        listing = file_table(self.spark, dataset_files(self.spark, self.input_dir))
+        arrived = listing.join(self.claimed.read(), "file_name", "left_anti")
+        if not arrived.isEmpty():
+            self.claimed.append(arrived.withColumn("batch", F.lit(label)), label)
+        if self.claimed.has(label):
+            own = self.claimed.read().where(F.col("batch") == label).drop("batch")
+            archive = Archive(self.spark, self.input_dir, self.escape, [FileInfo(*file) for file in own.collect()])
             self.rejected.append(archive.rejected(), label)
             self.snapshots.append(archive.snapshots(), label)
 
@@ -61,36 +63,32 @@ class ArchiveIngest(StreamJob):
         )
 
 
-class LateRowRouter(StreamJob):
+class LateRowRouter(AppendingJob):
     """Send each delivery, whole, to one of the tables ``current``, ``late`` and ``quarantine``.
 
     A delivery is late if it was received more than ``max_delay_days`` after its day, in UTC. It is
     quarantined, with the ``reason``, if it has no video id, no readable date or a date in the future.
     """
 
+    schema = f"{DELIVERY_SCHEMA}, day date, delay_days bigint, reason string"
+
     def __init__(self, spark: SparkSession, folder: str, max_delay_days: int = 2):
         super().__init__(spark, folder)
         self.max_delay_days = max_delay_days
-        schema = f"{DELIVERY_SCHEMA}, day date, delay_days bigint, reason string"
-        self.routes = {route: self.sink(route, schema) for route in ("current", "late", "quarantine")}
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
         delay = F.col("delay_days")
         route = F.when(F.isnotnull("reason"), "quarantine").when(delay > self.max_delay_days, "late")
-        return (
+        routed = (
             stream.withColumn("day", parse_day("trending_date"))
             .withColumn("delay_days", F.datediff(utc_date("received_at"), "day"))
             .withColumn("reason", missing_key_reason().when(delay < 0, "future_date"))
             .withColumn("route", route.otherwise("current"))
         )
-
-    def update(self, batch: DataFrame, label: str) -> None:
-        routed = materialize(batch)
-        for route, table in self.routes.items():
-            table.append(routed.where(F.col("route") == route), label)
+        return {name: routed.where(F.col("route") == name) for name in ROUTES}
 
     def result(self) -> DataFrame:
         """Return where each delivery went, and why."""
         shown = ["delivery_id", "dataset", "video_id", "day", "delay_days", "reason"]
-        parts = [table.read().select(*shown, F.lit(route).alias("route")) for route, table in self.routes.items()]
+        parts = [self.read(route).select(*shown, F.lit(route).alias("route")) for route in ROUTES]
         return reduce(DataFrame.unionByName, parts)

@@ -6,14 +6,15 @@ No job sets a watermark, because a snapshot counts however late it arrives.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlens.files import literal_path
+from trendlens.files import create_folder, literal_path
 from trendlens.scratch import scratch_scope
 from trendlens.session import temporary_settings
 from trendlens.sources.schema import DELIVERY_SCHEMA
-from trendlens.sources.stored_table import StoredTable
+from trendlens.sources.stored_table import StoredTable, conformed
 
 # State that is never evicted belongs on disk and not on the executors' heaps.
 STATE_DEFAULTS = {
@@ -34,7 +35,76 @@ def watch_records(spark: SparkSession, folder: str, schema: str = DELIVERY_SCHEM
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables lie in ``folder``. A new job on the same folder resumes it.
+    """A job whose checkpoints and tables lie in ``folder``. A new job on the same folder resumes it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    @abstractmethod
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        """Return the job's streaming queries by name, ready to start."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """Return the job's result as of its last batch."""
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the job on a stream; ``trigger`` is as for Spark's ``DataStreamWriter.trigger``."""
+        session = stream.sparkSession
+        defaults = {name: session.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+        with temporary_settings(session, defaults):
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(
+                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
+                )
+                for name, writer in self.writers(stream).items()
+            ]
+
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process everything that has arrived, and stop."""
+        for query in self.start(stream, availableNow=True):
+            query.awaitTermination()
+
+
+class AppendingJob(StreamJob):
+    """A job that only appends rows of one ``schema`` to tables, which Spark's file sink does exactly once."""
+
+    schema: str
+
+    @abstractmethod
+    def outputs(self, stream: DataFrame) -> dict[str, DataFrame]:
+        """Return the stream of new rows for each table, by its name."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {
+            name: conformed(rows, self.schema).writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+            for name, rows in self.outputs(stream).items()
+        }
+
+    def read(self, name: str) -> DataFrame:
+        """Return the committed rows of one table."""
+        return self.spark.read.schema(self.schema).parquet(literal_path(f"{self.folder}/{name}"))
+
+
+class BatchSink:
+    """A Parquet table with one partition per batch, so that a repeated batch replaces its own rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self.path, self._schema = spark, path, schema
+        create_folder(spark, path)
+
+    def append(self, rows: DataFrame, label: str) -> None:
+        """Add the rows of one batch."""
+        writer = conformed(rows, self._schema).withColumn("batch", F.lit(label)).write.partitionBy("batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """Return the rows of all batches."""
+        return self._spark.read.schema(f"{self._schema}, batch string").parquet(literal_path(self.path)).drop("batch")
+
+
+class UpdatingJob(StreamJob):
+    """A job that revises its tables in every batch.
 
     After a failure Spark offers the last batch again. Tables skip the commits that they already have, so
     :meth:`update` only has to commit each table before the tables whose old contents it was derived from.
@@ -42,9 +112,6 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """Return the stream whose batches :meth:`update` gets."""
@@ -57,34 +124,18 @@ class StreamJob(ABC):
         is what commits the state.
         """
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """Return the job's result as of its last batch."""
-
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job on a stream; ``trigger`` is as for Spark's ``DataStreamWriter.trigger``."""
-        writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._process)
-        )
-        session = stream.sparkSession
-        defaults = {name: session.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-        with temporary_settings(session, defaults):
-            return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def catch_up(self, stream: DataFrame) -> None:
-        """Process everything that has arrived, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"updates": self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)}
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        """Open one of the tables that the job reads in every batch, which is kept compact."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), partition_by: Sequence[Column | str] = ()
+    ) -> StoredTable:
+        """Open one of the tables that the job reads again in later batches."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by=partition_by)
 
-    def sink(self, name: str, schema: str) -> StoredTable:
-        """Open one of the tables that the job only appends to, which is never rewritten."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, compact_after=None)
+    def sink(self, name: str, schema: str) -> BatchSink:
+        """Open one of the tables that the job only appends to."""
+        return BatchSink(self.spark, f"{self.folder}/{name}", schema)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -19,10 +19,10 @@ from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
 from trendlens.sources.schema import COUNTERS, to_snapshots
 from trendlens.streaming.deduplication import first_arrivals
-from trendlens.streaming.job import StreamJob
+from trendlens.streaming.job import UpdatingJob
 
 
-class TopVideos(StreamJob):
+class TopVideos(UpdatingJob):
     """Keep each dataset's ``k`` videos with the most deliveries, with the figures of their newest day."""
 
     output_mode = "update"
@@ -56,7 +56,7 @@ class TopVideos(StreamJob):
         return self.ranking.read()
 
 
-class MonthlyTopTags(StreamJob):
+class MonthlyTopTags(UpdatingJob):
     """Keep every month's tag counts and its ``k`` most used tags; a video's text counts once a month."""
 
     output_mode = "update"
@@ -65,7 +65,7 @@ class MonthlyTopTags(StreamJob):
         super().__init__(spark, folder)
         self.k = k
         month, tag = "dataset string, month date", "tag string, number_of_videos bigint"
-        self.counts = self.table("counts", f"{month}, {tag}", key=MONTH_TAG)
+        self.counts = self.table("counts", f"{month}, {tag}", key=MONTH_TAG, partition_by=["month"])
         self.ranking = self.table("ranking", f"{month}, tag_rank bigint, {tag}")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class MonthlyTopTags(StreamJob):
         return self.ranking.read()
 
 
-class BestRatedVideos(StreamJob):
+class BestRatedVideos(UpdatingJob):
     """Keep each category's ``k`` best like-to-dislike ratios, from all deliveries at a video's peak.
 
     A higher ratio can replace several rows by one and let other videos back in. So the job keeps up to

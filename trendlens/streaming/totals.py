@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.counters import or_zero
+from trendlens.functions.dates import month_start
 from trendlens.operators.growth import (
     VIDEO_WEEK,
     WEEK,
@@ -19,12 +20,12 @@ from trendlens.operators.videos import CHANNEL, VIDEO, VIDEO_DAY, sightings
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
 from trendlens.sources.schema import to_snapshots
-from trendlens.streaming.job import StreamJob
+from trendlens.streaming.job import UpdatingJob
 
 _TALLY = "rows bigint, measured bigint, views bigint"
 
 
-class WeeklyTopCategory(StreamJob):
+class WeeklyTopCategory(UpdatingJob):
     """Keep each week's standings of categories by view growth, and so its winner.
 
     The job remembers the first and last day of every video's week. When a row moves one of them, the
@@ -35,14 +36,16 @@ class WeeklyTopCategory(StreamJob):
         super().__init__(spark, folder)
         self.categories = categories
         week = "dataset string, week_start date"
+        month = [month_start("week_start")]
         self.endpoints = self.table(
-            "endpoints", f"{week}, video_id string, day date, category_id int, {_TALLY}", key=VIDEO_WEEK
+            "endpoints", f"{week}, video_id string, day date, category_id int, {_TALLY}", VIDEO_WEEK, month
         )
         self.standings = self.table(
             "standings",
             f"{week}, category_rank int, category_id int, pairs bigint, measured_pairs bigint, "
             "growth bigint, total_views bigint",
             key=WEEK,
+            partition_by=month,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -63,7 +66,7 @@ class WeeklyTopCategory(StreamJob):
         return winners.select(*WEEK, "category_id", "category_name", pairs, "total_views")
 
 
-class ChannelViews(StreamJob):
+class ChannelViews(UpdatingJob):
     """Keep every channel's total over the deliveries for its videos' latest days.
 
     A newer day withdraws a video's earlier rows, also from another channel, and a channel that is left
@@ -78,8 +81,11 @@ class ChannelViews(StreamJob):
             "current",
             f"dataset string, video_id string, day date, channel_title string, {_TALLY}",
             key=[*VIDEO_DAY, "channel_title"],
+            partition_by=["dataset"],
+        )
+        self.totals = self.table(
+            "totals", f"dataset string, channel_title string, videos bigint, {_TALLY}", CHANNEL, ["dataset"]
         )
-        self.totals = self.table("totals", f"dataset string, channel_title string, videos bigint, {_TALLY}", CHANNEL)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return sightings(to_snapshots(stream)).select(*VIDEO_DAY, "channel_title", "views")
@@ -115,7 +121,7 @@ class ChannelViews(StreamJob):
         return join_on(tallies, latest, VIDEO).withColumn("is_current", F.col("day") == F.col("latest_day"))
 
 
-class ChannelSpells(StreamJob):
+class ChannelSpells(UpdatingJob):
     """Keep each channel's spells: runs of trending days that are at most ``max_gap`` days apart.
 
     A late row can extend a spell or unite two.
@@ -129,6 +135,7 @@ class ChannelSpells(StreamJob):
             "dataset string, channel_title string, start_date date, end_date date, snapshots bigint, "
             "peak_views bigint",
             key=CHANNEL,
+            partition_by=["dataset"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
