@@ -2,14 +2,16 @@
 
 import random
 import re
+from importlib.resources import files
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import BENCHMARK, documents, odd_documents, prose
-from tests.support import frame, tuples
+from tests.support import assert_matches_sql, frame, sample_dir, tuples
 from trendlens.llm.decontamination import Limits, find_overlaps, remove_overlaps
+from trendlens.llm.queries import benchmark_overlap
 from trendlens.llm.suffix_automaton import SuffixAutomaton
 
 tokens = st.lists(st.integers(0, 2), max_size=12)
@@ -80,3 +82,9 @@ def test_odd_rows_and_an_empty_benchmark(spark):
     assert tuples(cleaned.where("NOT doc_id <=> 6")) == tuples(docs.where("NOT doc_id <=> 6"))
     assert tuples(cleaned.where("doc_id = 6"), "n_chars", "row") == [(100_001, "row")]
     assert tuples(find_overlaps(docs, benchmark.limit(0)), "n_hit") == [(0,)] * 9
+
+
+def test_the_query_agrees_with_its_sql_on_a_sample(spark):
+    data_dir, statement = sample_dir("sf0.001"), (files("trendlens.llm") / "sql/benchmark_overlap.sql").read_text()
+    result = benchmark_overlap(spark, data_dir).drop("longest_match")
+    assert assert_matches_sql(result, statement, data_dir) > result.where("contaminated").count() > 0

@@ -2,7 +2,6 @@
 
 import math
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,8 @@ from trendlens.llm.language_id import fit_languages, with_language
 from trendlens.llm.segmentation import Lattice, Vocabulary
 from trendlens.llm.words import Words
 
-VOCABULARY = Vocabulary([f"{space}{part}".encode() for each in SYLLABLES.values() for part in each for space in ("", " ")])
+PIECES = [f"{space}{part}" for each in SYLLABLES.values() for part in each for space in ("", " ")]
+VOCABULARY = Vocabulary([piece.encode() for piece in PIECES])
 
 
 def segmentations(word: bytes, pieces: list[bytes]) -> list[list[int]]:
@@ -33,7 +33,7 @@ def test_likelihoods_and_counts_sum_over_all_segmentations():
     vocabulary = Vocabulary([b" a", b"ab", b"ba", b"aba", b" abab", b"bb"])
     probabilities = np.random.default_rng(1).dirichlet(np.ones(len(vocabulary.pieces)))
     words, times = [b"a", b"ababa", b"bbb", b"abab\xff"], np.array([1, 2, 3, 4])
-    likelihoods, counts = [], Counter()
+    likelihoods, counts = [], np.zeros(len(probabilities))
     for word, weight in zip(words, times):
         ways = {tuple(way): math.prod(probabilities[way]) for way in segmentations(b" " + word, vocabulary.pieces)}
         likelihoods.append(sum(ways.values()))
@@ -42,7 +42,7 @@ def test_likelihoods_and_counts_sum_over_all_segmentations():
                 counts[piece] += weight * probability / likelihoods[-1]
     lattice = Lattice(Words.of(pa.array(words)), vocabulary)
     assert lattice.log_likelihoods(probabilities) == pytest.approx(np.log(likelihoods))
-    assert lattice.expected_counts(probabilities, times) == pytest.approx([counts[n] for n in range(len(probabilities))])
+    assert lattice.expected_counts(probabilities, times) == pytest.approx(counts)
 
 
 def test_unseen_texts_are_identified_by_all_their_words(spark, model):

@@ -23,7 +23,8 @@ def test_planted_cases_are_caught_and_clean_and_odd_rows_reach_their_shards(spar
     item = prose(rng, 20)
     clean = [prose(rng, 120) for _ in range(60)]
     toxic = [f"{prose(rng, 60)} idiot moron" for _ in range(20)]
-    planted = [f"{prose(rng, 60)} 1d10t m o r o n", clean[0], f"{clean[1]} more", f"{item} too", f"{prose(rng, 50)} {item}"]
+    planted = [f"{prose(rng, 60)} 1d10t m o r o n", clean[0], f"{clean[1]} more"]
+    planted += [f"{item} too", f"{prose(rng, 50)} {item}"]
     docs = documents(spark, [*clean, *toxic, *planted])
     docs = odd_documents(spark).unionByName(docs.withColumn("doc_id", docs.doc_id + 100), allowMissingColumns=True)
     labels = [(100 + n, 1, int(n >= 60)) for n in range(80)]

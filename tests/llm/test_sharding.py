@@ -29,7 +29,8 @@ def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
 
 
 def test_a_flood_of_one_row_is_spread_over_shards_that_fit(spark):
-    assigned, _ = assign_shards(frame(spark, [(1, "x" * 84)] * 200 + [(2, "y" * 84)], "doc_id long, text string"), LIMIT)
+    docs = frame(spark, [(1, "x" * 84)] * 200 + [(2, "y" * 84)], "doc_id long, text string")
+    assigned, _ = assign_shards(docs, LIMIT)
     sizes = Counter(tuples(assigned, "shard"))
     assert sizes.total() == 201 and max(sizes.values()) <= LIMIT / 100
 

@@ -19,7 +19,7 @@ def test_matches_have_their_offsets_in_code_points(spark):
 def test_overlapping_spans_are_merged_and_replaced(spark):
     rng, text = random.Random(1), "a😀b\nc" * 8
     starts = [rng.sample(range(len(text)), count) for count in range(12)]
-    rows = [(n, [(start, min(len(text), start + rng.randint(1, 6))) for start in each]) for n, each in enumerate(starts)]
+    rows = [(n, [(a, min(len(text), a + rng.randint(1, 6))) for a in each]) for n, each in enumerate(starts)]
     spans = frame(spark, rows, "n int, spans array<struct<start: int, end: int>>")
     result = spans.select("n", merged(F.col("spans")), replaced(F.lit(text), F.col("spans"), lambda _: F.lit("#")))
     for (_, given), (_, united, edited) in zip(rows, tuples(result), strict=True):

@@ -45,7 +45,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     """Return for every document what it has in common with the ``item_id`` and ``text`` rows of ``benchmark``.
 
     The columns are ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words within a match that counts), the
-    ``longest_match`` among those in words, their ``spans`` in code points, and the matched ``items``, as sorted strings.
+    ``longest_match`` among those in words, their ``spans`` in code points, and the matched ``items`` as sorted strings.
 
     A null text has no words, and an item without words matches nothing. An item without an id hits words but is not
     listed. Rows with the same id and text give one row; a null id is an id like any other. Other columns are
@@ -131,7 +131,7 @@ class _Matcher:
             occurrences = self._automaton.occurrences(tokens[first:last].tolist())
             found[text] += [(first + start, first + end, *rest) for start, end, *rest in occurrences]
         return [
-            (n_words, *self._summary(texts[text], split, text, found[text])) if found[text] else (n_words, 0, [], [], [])
+            (n_words, *(self._summary(texts[text], split, text, found[text]) if found[text] else (0, [], [], [])))
             for text, n_words in enumerate(np.diff(split.first).tolist())
         ]
 

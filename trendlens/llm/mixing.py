@@ -77,7 +77,10 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
         .withColumn("n_tokens", (F.col("all_tokens") / F.col("n_rows")).cast("long"))
     )
     temperature = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    logits = [(F.zeroifnull(f"evidence_{d}") + F.col("n_rows") * classifier.log_priors[d]) / temperature for d in domains]
+    logits = [
+        (F.zeroifnull(f"evidence_{domain}") + F.col("n_rows") * log_prior) / temperature
+        for domain, log_prior in enumerate(classifier.log_priors)
+    ]
     return (
         sums.withColumn("logits", F.array(*logits).cast("array<double>"))
         .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
