@@ -5,7 +5,7 @@ items go into a suffix automaton, and every document's words are streamed throug
 reaches the length limit, ``min_words``, or the coverage limit, the share ``item_coverage`` of a shorter item.
 
 The benchmark is worked off in blocks of about ``block_bytes``, with one pass over the documents each, which bounds
-what the driver holds and broadcasts. No text is shuffled to find matches.
+what is collected and broadcast. No text is shuffled to find matches.
 """
 
 import math

@@ -3,7 +3,7 @@
 A classifier, fitted on a labelled table, gives every document a posterior over the domains. A document of ``t``
 tokens that is drawn at rate ``r`` then adds ``r * t * p`` expected tokens to a domain of posterior ``p``. The rates
 are fitted by projected gradient descent on the squared distance between these totals and the targets. Each step is
-one aggregate over the documents, and only one number per domain reaches the driver.
+one aggregate over the documents, from which only one number per domain is collected.
 """
 
 import math

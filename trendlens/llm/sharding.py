@@ -44,9 +44,14 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> tuple[DataFrame,
         sizes = _sizes(rows)
 
     directory = _directory(sizes, limit)
-    depths = [F.lit(depth) for (depth,) in directory.select("depth").distinct().collect()] or [F.lit(0)]
-    prefixes = F.explode(F.array(*(_bucket(F.col("address"), depth) for depth in depths))).alias("shard")
-    placed = rows.select("row", prefixes).join(broadcast_if_small(directory.select("shard")), "shard")
+    # The bits that every shard uses lead to a few directory entries, of which one is a prefix of the address.
+    common_bits = F.lit(directory.agg(F.min("depth")).first()[0] or 0)
+    entries = directory.select("shard", "depth", _bucket(F.col("shard"), common_bits, F.col("depth")).alias("slot"))
+    placed = (
+        rows.withColumn("slot", _bucket(F.col("address"), common_bits))
+        .join(broadcast_if_small(entries), "slot")
+        .where(_bucket(F.col("address"), F.col("depth")) == F.col("shard"))
+    )
     return unpacked(placed, shard=F.col("shard")), directory
 
 
@@ -75,7 +80,8 @@ def _address(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 64 - _ADDRESS_BITS).bitwiseOR(1 << _ADDRESS_BITS)
 
 
-def _bucket(address: Column, depth: Column, known_bits: int = _ADDRESS_BITS) -> Column:
+def _bucket(address: Column, depth: Column, known_bits: Column | int = _ADDRESS_BITS) -> Column:
+    """Return the bucket at ``depth`` that holds an address, or a deeper bucket of ``known_bits``."""
     return F.call_function("shiftright", address, known_bits - depth)
 
 
