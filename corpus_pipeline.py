@@ -5,11 +5,14 @@ reads only labels and benchmark items. All but the last return the columns that
 with nulls, repeated rows and empty tables is stated at the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlens.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from trendlens.llm.queries import fit_mixture, read
-from trendlens.scratch import materialize
+from trendlens.scratch import scratch_path, scratch_scope, write_table
+from trendlens.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and write one Parquet folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
