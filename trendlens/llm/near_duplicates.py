@@ -1,14 +1,16 @@
 """Classes of near-duplicate documents, proposed by Order MinHash and verified by banded alignment.
 
-Two texts are linked if they share a band key and their sequences of five-word k-mers have an edit similarity of
-0.8 or more. A class is a connected component of these links. No bucket is capped, yet its pairs are not listed:
+Two texts are similar if their sequences of five-word k-mers have an edit similarity of 0.8 or more. Similar texts
+that share a band key always end in one class, and a class is connected by similar pairs. No bucket is capped, yet
+its pairs are not listed:
 
 1. Equal texts are represented by one of them.
 2. Every member of a bucket is aligned with the bucket's anchor. That joins a group of copies in linear work.
-3. A member is set aside if too few of its k-mers occur in any other class. This loses no link, and it empties
-   the buckets that arise from a passage which many different documents share.
-4. Whoever is still outside the anchor's class meets the other members in growing turns, until it joins that
-   class or has met them all.
+3. The members of buckets that still hold several classes are filed again, under their rarest k-mers, of which two
+   similar texts must share one (prefix filtering; Xiao, Wang, Lin and Yu, 2008). This loses no link, and it breaks
+   up the buckets that arise from a passage which many different documents share.
+4. There, whoever is outside the anchor's class meets the other members in growing turns, until it joins that class
+   or has met them all.
 """
 
 from collections.abc import Iterator
@@ -24,14 +26,13 @@ from trendlens.llm.rows import packed, text_or_empty, unpacked
 from trendlens.llm.tasks import per_text
 from trendlens.operators.expansion import matched_pairs
 from trendlens.operators.graphs import chained, connected_components, find_root
+from trendlens.operators.joins import join_on
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
-from trendlens.session import shuffle_width
 
 SIMILARITY = 0.8
 
 _TURN_GROWTH = 64
-_PARTNERS_PER_TASK = 256
 
 
 def duplicate_classes(
@@ -82,15 +83,54 @@ def drop_near_duplicates(
     return unpacked(kept)
 
 
+def _buckets(postings: DataFrame) -> DataFrame:
+    """Return the ``node`` rows of each shared ``key``, with its ``size`` and a pseudo-random member as ``anchor``.
+
+    Of buckets with the same members, told by the hash in ``token``, only one is kept.
+    """
+    anchor = F.min_by("node", F.xxhash64("key", "node")).alias("anchor")
+    buckets = (
+        postings.groupBy("key")
+        .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.bit_xor("token").alias("members"), anchor)
+        .where(F.col("size") > 1)
+        .groupBy("members", "least", "size")
+        .agg(F.min("key").alias("key"), F.min_by("anchor", "key").alias("anchor"))
+        .select("key", "size", "anchor")
+    )
+    return materialize(lookup_join(postings.drop("token"), materialize(buckets), ["key"], size="size"))
+
+
+def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """Keep the buckets, if any, that have ``outsiders``: members whose ``label`` is not the ``anchor_label``."""
+    anchors = classes.select(F.col("node").alias("anchor"), F.col("label").alias("anchor_label"))
+    members = materialize(lookup_join(lookup_join(members, classes, ["node"]), anchors, ["anchor"]))
+    outsiders = members.where(F.col("label") != F.col("anchor_label"))
+    counts = materialize(outsiders.groupBy("key").agg(F.count("*").alias("outsiders")))
+    return None if counts.isEmpty() else lookup_join(members, counts, ["key"])
+
+
+def _pairs_of_turn(members: DataFrame, met: int, due: int) -> DataFrame:
+    """Pair the outsiders of each bucket with the members whose turn lies from ``met`` up to ``due``."""
+    members = members.withColumn("partners", F.least("size", F.lit(due)) - met)
+    bucket = ["key", "outsiders", "partners"]
+    outsiders = members.where(F.col("label") != F.col("anchor_label")).select(*bucket, "node", "label")
+    partners = members.where(F.pmod(F.xxhash64("node"), "size").between(met, due - 1))
+    partners = partners.select(*bucket, F.col("node").alias("partner"), F.col("label").alias("partner_label"))
+    pairs = matched_pairs(outsiders, partners, ["key"], "outsiders", "partners")
+    return pairs.where(F.col("label") != F.col("partner_label")).drop("key")
+
+
 class _Linker:
-    """Finds the classes of distinct texts, given their band ``keys`` by ``node``."""
+    """Finds the classes of distinct texts, given their band ``keys`` by ``node``.
+
+    Word sequences and k-mers are as large as their texts, so they are never broadcast. Their joins are plain ones,
+    whose hot keys adaptive execution splits.
+    """
 
     def __init__(self, texts: DataFrame, sketches: DataFrame, similarity: float, k: int):
-        self._sketches, self._similarity, self._k = sketches, similarity, k
-        postings = sketches.select("node", F.posexplode("keys").alias("band", "key"))
-        anchor = F.min_by("node", F.xxhash64("key", "node")).alias("anchor")
-        buckets = postings.groupBy("key").agg(F.count("*").alias("size"), anchor).where(F.col("size") > 1)
-        self._members = materialize(lookup_join(postings, materialize(buckets), ["key"], size="size"))
+        self._similarity, self._k = similarity, k
+        tokens = sketches.withColumn("token", F.xxhash64("node", "keys"))
+        self._members = _buckets(tokens.select("node", "token", F.explode("keys").alias("key")))
         self._nodes = materialize(self._members.select("node").distinct())
         as_bytes = per_text(lambda chunk: [words.tobytes() for words in word_sequences(chunk)], "binary")
         candidates = lookup_join(texts, self._nodes, ["node"])
@@ -99,70 +139,45 @@ class _Linker:
     def classes(self) -> DataFrame:
         """Return every ``node`` that shares a bucket, with a ``label`` that exactly its class has."""
         others = self._members.where(F.col("node") != F.col("anchor"))
-        with_anchor = others.select("node", F.col("anchor").alias("partner")).distinct()
-        pairs = with_anchor.withColumns({"label": F.col("node"), "partner_label": F.col("partner")})
-        classes = self._merged(self._nodes.withColumn("label", F.col("node")), pairs, 1)
+        pairs = others.select("node", "node", "anchor", "anchor").toDF("node", "label", "partner", "partner_label")
+        classes = self._merged(self._nodes.withColumn("label", F.col("node")), pairs)
 
-        members = self._unsettled(others.where(F.col("size") > 2).drop("size"), classes)
-        if members.isEmpty():
+        rest = _unsettled(others.where(F.col("size") > 2), classes)
+        if rest is None:
             return classes
-        members = self._in_turns(lookup_join(members, self._able_to_link(members), ["node"]))
+        members = _buckets(self._rarest_kmers(rest.select("node", "label").distinct()))
         met, due = 0, _TURN_GROWTH
-        while not (members := self._unsettled(members.where(F.col("size") > met), classes)).isEmpty():
-            classes = self._merged(classes, self._pairs_of_turn(members, met, due), due)
+        while (rest := _unsettled(members.where(F.col("size") > met), classes)) is not None:
+            classes = self._merged(classes, _pairs_of_turn(rest, met, due))
             met, due = due, due * _TURN_GROWTH
         return classes
 
-    @staticmethod
-    def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-        """Keep the buckets that have ``outsiders``: members whose ``label`` is not the ``anchor_label``."""
-        members = lookup_join(members.drop("label", "anchor_label", "outsiders"), classes, ["node"])
-        anchors = classes.select(F.col("node").alias("anchor"), F.col("label").alias("anchor_label"))
-        members = lookup_join(members, anchors, ["anchor"])
-        outsiders = members.where(F.col("label") != F.col("anchor_label"))
-        counts = materialize(outsiders.groupBy("key").agg(F.count("*").alias("outsiders")))
-        return materialize(lookup_join(members, counts, ["key"]))
-
-    def _able_to_link(self, members: DataFrame) -> DataFrame:
-        """Return the nodes that have as many k-mers in common with other classes as one link would need."""
+    def _rarest_kmers(self, nodes: DataFrame) -> DataFrame:
+        """Post each text under the k-mers of which it must share one with any similar text of another class.
+
+        These are the k-mers that other classes have too, less as many of the commonest as would not yet suffice.
+        """
         k = self._k
         elements = per_text(lambda chunk: [_labelled_kmers(words, k) for words in chunk.to_pylist()], "array<long>")
-        words = lookup_join(self._words, materialize(members.select("node", "label").distinct()), ["node"])
-        length = F.greatest(F.length("words") / 4 - k + 1, F.lit(1)).alias("length")
-        occurrences = words.select("node", "label", length, elements("words").alias("kmers"))
-        occurrences = materialize(occurrences).withColumn("kmer", F.explode("kmers")).drop("kmers")
-        spread = occurrences.groupBy("kmer").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*"))
-        in_several = materialize(spread.where(F.col("low") != F.col("high")).drop("low", "high").toDF("kmer", "uses"))
-        common = lookup_join(occurrences, in_several, ["kmer"], size="uses").groupBy("node", "length").count()
-        able = common.where(F.col("count") >= self._similarity * F.col("length") - 1e-6)
-        return materialize(able.select("node").distinct())
-
-    def _in_turns(self, members: DataFrame) -> DataFrame:
-        """Add the bucket's ``size``, each member's ``turn`` below it, and the member's keys in ``earlier`` bands."""
-        sizes = materialize(members.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-        keyed = lookup_join(members, sizes, ["key"], size="size").join(self._sketches, "node")
-        added = {"turn": F.pmod(F.xxhash64("node"), "size"), "earlier": F.slice("keys", 1, F.col("band"))}
-        return materialize(keyed.where(F.get("keys", "band") == F.col("key")).withColumns(added).drop("keys"))
-
-    @staticmethod
-    def _pairs_of_turn(members: DataFrame, met: int, due: int) -> DataFrame:
-        """Pair outsiders with the members whose turn has come, only in the first band in which the two collide."""
-        members = members.withColumn("partners", F.least("size", F.lit(due)) - met)
-        sizes = ["outsiders", "partners"]
-        outsiders = members.where(F.col("label") != F.col("anchor_label"))
-        partners = members.where(F.col("turn").between(met, due - 1))
-        outsiders, partners = (side.select("key", *sizes, "node", "label", "earlier") for side in (outsiders, partners))
-        partners = partners.toDF("key", *sizes, "partner", "partner_label", "partner_earlier")
-        is_new = (F.col("label") != F.col("partner_label")) & ~F.arrays_overlap("earlier", "partner_earlier")
-        return matched_pairs(outsiders, partners, ["key"], *sizes).where(is_new)
-
-    def _merged(self, classes: DataFrame, pairs: DataFrame, partners_each: int) -> DataFrame:
+        texts = materialize(
+            self._words.join(nodes, "node").select(
+                "node", "label", F.xxhash64("node", "words").alias("token"), elements("words").alias("kmers")
+            )
+        )
+        needed = F.greatest(F.ceil(self._similarity * F.size("kmers") - 1e-6), F.lit(1)).cast("int").alias("needed")
+        uses = texts.select("node", "label", "token", needed, "kmers").withColumn("key", F.explode("kmers"))
+        spread = uses.groupBy("key").agg(F.count("*").alias("uses"), (F.min("label") < F.max("label")).alias("shared"))
+        return materialize(
+            join_on(uses, spread.where("shared"), ["key"])
+            .groupBy("node", "token", "needed")
+            .agg(F.sort_array(F.collect_list(F.struct("uses", "key")), asc=False)["key"].alias("keys"))
+            .select("node", "token", F.explode(F.slice("keys", F.col("needed"), F.size("keys"))).alias("key"))
+        )
+
+    def _merged(self, classes: DataFrame, pairs: DataFrame) -> DataFrame:
         """Align pairs, and merge the classes of those that are similar."""
-        pairs = materialize(pairs.select("node", "partner", "label", "partner_label"))
-        portion = F.pmod(F.xxhash64("partner"), F.lit(1 + partners_each // _PARTNERS_PER_TASK))
-        pairs = pairs.repartition(shuffle_width(pairs.sparkSession), "node", portion)
-        pairs = lookup_join(pairs, self._words.toDF("partner", "partner_words"), ["partner"])
-        pairs = lookup_join(pairs, self._words, ["node"]).select("label", "partner_label", "words", "partner_words")
+        pairs = join_on(pairs.distinct(), self._words.toDF("partner", "partner_words"), ["partner"])
+        pairs = join_on(pairs, self._words, ["node"]).select("label", "partner_label", "words", "partner_words")
         similarity, k = self._similarity, self._k
         links = pairs.mapInArrow(lambda batches: _links(batches, similarity, k), "node long, neighbour long")
         return materialize(chained(classes, connected_components(links)))
