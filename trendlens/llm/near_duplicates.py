@@ -180,7 +180,8 @@ class _Linker:
         pairs = join_on(pairs, self._words, ["node"]).select("label", "partner_label", "words", "partner_words")
         similarity, k = self._similarity, self._k
         links = pairs.mapInArrow(lambda batches: _links(batches, similarity, k), "node long, neighbour long")
-        return materialize(chained(classes, connected_components(links)))
+        # A repeated task may connect the same labels by other links, so they are written before any shuffle.
+        return materialize(chained(classes, connected_components(materialize(links))))
 
 
 def _labelled_kmers(words: bytes, k: int) -> np.ndarray:
