@@ -48,6 +48,11 @@ def test_gradients_agree_with_finite_differences():
         assert loss() - before == pytest.approx(np.sum(gradient * step), rel=1e-3, abs=0)
 
 
+def test_a_margin_does_not_depend_on_where_the_batch_is_cut():
+    network, examples = CharCnn(), [("key=", "aB3x" * length, " end") for length in (2, 9000, 3, 5000)]
+    assert network.margins(examples) == pytest.approx([network.margins([each])[0] for each in examples], abs=1e-3)
+
+
 def test_the_threshold_falls_as_far_as_the_recall_demands(spark):
     rng = np.random.default_rng(2)
     margins = rng.normal(0, 2, 20_000)

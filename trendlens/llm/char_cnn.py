@@ -2,7 +2,7 @@
 
 Characters are embedded, convolved, and pooled by maximum and mean over three regions: the context before, the
 candidate, and the context after. A hidden layer turns that into one margin. The examples of a batch lie end to end
-in a single array, so a candidate of any length is read whole and none is padded.
+in a single array that is pooled stretch by stretch, so a candidate of any length is read whole in bounded memory.
 """
 
 import string
@@ -41,9 +41,18 @@ class CharCnn:
 
     def margins(self, examples: Sequence[Example]) -> np.ndarray:
         """Return one margin per example; above 0, the network takes the candidate for true."""
-        ends = np.cumsum([sum(map(len, example)) + _REGIONS * len(_PADDING) for example in examples])
-        cuts = [*np.flatnonzero(np.diff(ends // _CHARACTERS_AT_ONCE, prepend=-1)), len(examples)]
-        return np.concatenate([[], *(self._forward(examples[start:end])[0] for start, end in zip(cuts, cuts[1:]))])
+        if not examples:
+            return np.empty(0)
+        windows, lengths = _encoded(examples)
+        regions = np.repeat(np.arange(len(lengths)), lengths)
+        peaks, sums = np.zeros((2, len(lengths), _FILTERS))
+        for start in range(0, len(windows), _CHARACTERS_AT_ONCE):
+            stretch = slice(start, start + _CHARACTERS_AT_ONCE)
+            _, responses = self._convolved(windows[stretch])
+            present, firsts = np.unique(regions[stretch], return_index=True)
+            peaks[present] = np.maximum(peaks[present], np.maximum.reduceat(responses, firsts))
+            sums[present] += np.add.reduceat(responses, firsts)
+        return self._judged(peaks, sums / lengths[:, None])[-1]
 
     def fit(self, examples: Sequence[Example], labels: np.ndarray, steps: int = 600, batch_size: int = 48) -> None:
         """Minimise the cross-entropy on random batches."""
@@ -55,7 +64,12 @@ class CharCnn:
     def gradients(self, examples: Sequence[Example], labels: np.ndarray) -> list[np.ndarray]:
         """Return the gradient of the mean cross-entropy for each parameter array."""
         embedding, filters, _, hidden_weights, _, output_weights, _ = self.parameters
-        margins, windows, inputs, responses, lengths, peaks, pooled, hidden = self._forward(examples)
+        windows, lengths = _encoded(examples)
+        inputs, responses = self._convolved(windows)
+        starts, sizes = lengths.cumsum() - lengths, lengths[:, None].astype(responses.dtype)
+        peaks = np.maximum.reduceat(responses, starts)
+        pooled, hidden, margins = self._judged(peaks, np.add.reduceat(responses, starts) / sizes)
+
         d_margins = ((sigmoid(margins) - labels) / len(examples)).astype(margins.dtype)[:, None]
         d_hidden = d_margins @ output_weights.T * (hidden > 0)
         d_peaks, d_means = np.hsplit((d_hidden @ hidden_weights.T).reshape(len(lengths), -1), 2)
@@ -64,26 +78,30 @@ class CharCnn:
             return np.repeat(by_region, lengths, axis=0)
 
         is_peak = (responses == per_character(peaks)).astype(margins.dtype)
-        ties = np.add.reduceat(is_peak, lengths.cumsum() - lengths)
-        d_means = d_means / lengths[:, None].astype(margins.dtype)
-        d_responses = (is_peak * per_character(d_peaks / ties) + per_character(d_means)) * (responses > 0)
+        ties = np.add.reduceat(is_peak, starts)
+        d_responses = (is_peak * per_character(d_peaks / ties) + per_character(d_means / sizes)) * (responses > 0)
         d_inputs = (d_responses @ filters.T).reshape(-1, _EMBEDDING)
         d_embedding = np.column_stack([np.bincount(windows.ravel(), d, len(embedding)) for d in d_inputs.T])
         layers = [(inputs, d_responses), (pooled, d_hidden), (hidden, d_margins)]
         return [d_embedding, *(part for given, d in layers for part in (given.T @ d, d.sum(axis=0)))]
 
-    def _forward(self, examples: Sequence[Example]) -> tuple[np.ndarray, ...]:
-        """Return the margins, followed by the intermediate values that their gradient needs."""
-        embedding, filters, filter_bias, hidden_weights, hidden_bias, output_weights, output_bias = self.parameters
-        regions = [region + _PADDING for example in examples for region in example]
-        lengths = np.array([len(region) for region in regions])
-        points = np.frombuffer("".join([_PADDING, *regions]).encode("utf-32-le"), np.uint32)
-        windows = np.lib.stride_tricks.sliding_window_view(np.minimum(points, _NON_ASCII), _WIDTH)
+    def _convolved(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the embedded windows and the filters' responses to them."""
+        embedding, filters, bias = self.parameters[:3]
         inputs = embedding.take(windows, axis=0).reshape(len(windows), -1)
-        responses = np.maximum(inputs @ filters + filter_bias, 0)
-        starts = lengths.cumsum() - lengths
-        peaks = np.maximum.reduceat(responses, starts)
-        means = np.add.reduceat(responses, starts) / lengths[:, None].astype(responses.dtype)
-        pooled = np.hstack([peaks, means]).reshape(len(examples), -1)
+        return inputs, np.maximum(inputs @ filters + bias, 0)
+
+    def _judged(self, peaks: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return each example's pooled features, its hidden layer and its margin."""
+        hidden_weights, hidden_bias, output_weights, output_bias = self.parameters[3:]
+        pooled = np.hstack([peaks, means]).reshape(-1, len(hidden_weights))
         hidden = np.maximum(pooled @ hidden_weights + hidden_bias, 0)
-        return (hidden @ output_weights + output_bias)[:, 0], windows, inputs, responses, lengths, peaks, pooled, hidden
+        return pooled, hidden, (hidden @ output_weights + output_bias)[:, 0]
+
+
+def _encoded(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the window of code points that ends at each character, and the length of each region."""
+    regions = [region + _PADDING for example in examples for region in example]
+    points = np.frombuffer("".join([_PADDING, *regions]).encode("utf-32-le"), np.uint32)
+    windows = np.lib.stride_tricks.sliding_window_view(np.minimum(points, _NON_ASCII), _WIDTH)
+    return windows, np.array([len(region) for region in regions])
