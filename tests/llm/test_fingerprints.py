@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import odd_documents, prose
 from tests.support import frame, tuples
-from trendlens.llm.fingerprints import compare_texts, containment, merge, sketch, with_sketches
+from trendlens.llm.fingerprints import (
+    compare_texts,
+    containment,
+    containment_in_groups,
+    merge,
+    merge_by,
+    sketch,
+    with_sketches,
+)
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
@@ -39,6 +47,15 @@ def test_a_sketch_is_every_hash_below_the_threshold_and_sketches_merge(spark):
     assert within == 1
 
 
+def test_a_document_is_traced_to_the_sources_that_hold_its_parts(spark):
+    rng = random.Random(3)
+    parts = [(prose(rng, 300), source) for source in ("web", "web", "web", None, "books")]
+    patchwork = " ".join(text for text, _ in parts[:4])
+    sources = merge_by(frame(spark, parts * 2, "text string, source string"), "source", scale=1)
+    docs = frame(spark, [(1, patchwork), (1, patchwork), (2, None)], "doc_id long, text string")
+    assert tuples(containment_in_groups(docs, sources, scale=1)) == [(1, "web", 888 / 1196), (1, None, 296 / 1196)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     sketched = with_sketches(docs, scale=1)

@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.rows import packed, unpacked
+from trendlens.llm.rows import IDENTITY, identity, packed, unpacked
 from trendlens.llm.spans import indices, let
+from trendlens.operators.skew import lookup_join
+from trendlens.scratch import materialize
 
 SCALE = 8
 SHINGLE_WORDS = 5
@@ -65,6 +67,26 @@ def with_sketches(docs: DataFrame, scale: int = SCALE) -> DataFrame:
     return docs.withColumn("sketch", sketch(F.col("text"), scale))
 
 
+def merge_by(docs: DataFrame, group: str, scale: int = SCALE) -> DataFrame:
+    """Merge the sketches of each ``group``, such as a source, into a table of ``group`` and ``hash``.
+
+    A merged sketch is held as rows, so a group may be of any size. Null is a group like any other.
+    """
+    sketched = docs.select(F.col(group).alias("group"), sketch(F.col("text"), scale).alias("sketch"))
+    return materialize(_by_hash(sketched).distinct())
+
+
+def containment_in_groups(docs: DataFrame, merged: DataFrame, scale: int = SCALE) -> DataFrame:
+    """Return ``doc_id``, ``group`` and ``containment`` for each group of :func:`merge_by` that a document overlaps.
+
+    Rows with the same id and text give one result, and a document with an empty sketch gives none.
+    """
+    sketched = materialize(docs.select(*identity(), sketch(F.col("text"), scale).alias("sketch")).distinct())
+    hashes = _by_hash(sketched.withColumn("size", F.size("sketch")))
+    common = lookup_join(hashes, merged, ["hash"]).groupBy(*IDENTITY, "size", "group").count()
+    return common.select("doc_id", "group", (F.col("count") / F.col("size")).alias("containment"))
+
+
 def compare_texts(docs: DataFrame, others: Mapping[str, str], scale: int = SCALE) -> DataFrame:
     """Compare each row's ``text`` with further texts of the same row; ``others`` maps a name to their column.
 
@@ -82,3 +104,8 @@ def compare_texts(docs: DataFrame, others: Mapping[str, str], scale: int = SCALE
         added[f"near_{name}"] = resemblance(own, other)
         added[f"within_{name}"] = containment(own, other)
     return unpacked(packed(docs, sketches), **added)
+
+
+def _by_hash(sketched: DataFrame) -> DataFrame:
+    """Replace ``sketch`` by one row per ``hash``. A plain explode would compute it again, for an inferred filter."""
+    return sketched.withColumn("hash", F.explode_outer("sketch")).drop("sketch").dropna(subset="hash")
