@@ -29,7 +29,6 @@ _LITERAL = {" ": math.log(0.1)} | dict.fromkeys(LEETSPEAK, math.log(0.02))
 # The model's alphabet: a word boundary, a to z, and one symbol for all other letters.
 _BOUNDARY, _OTHER_LETTER, _SYMBOLS, _ORDER = 0, 27, 28, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
-_BEAM = 16
 _SYMBOL_OF = np.array([point - 96 if 97 <= point <= 122 else _BOUNDARY for point in range(128)] + [_OTHER_LETTER])
 _IS_LEET, _IS_SEPARATOR = (np.isin(np.arange(129), [*map(ord, marks)]) for marks in (LEETSPEAK, SEPARATORS[1:]))
 
@@ -81,7 +80,7 @@ class Decoder:
                             context = symbol and (context * _SYMBOLS + symbol) % _CONTEXTS
                     if context not in reached or score > reached[context][0]:
                         reached[context] = score, (path, reading)
-            best = reached if len(reached) <= _BEAM else dict(sorted(reached.items(), key=_by_score)[-_BEAM:])
+            best = reached
         pieces, path = [], best[0][1][0]
         while path:
             path, reading = path
@@ -89,10 +88,6 @@ class Decoder:
         return "".join(reversed(pieces))
 
 
-def _by_score(state: tuple[int, tuple]) -> float:
-    return state[1][0]
-
-
 def _symbols(reading: str) -> list[int]:
     return [ord(c) - 96 if "a" <= c <= "z" else _BOUNDARY if c.isascii() else _OTHER_LETTER for c in reading]
 

@@ -10,6 +10,7 @@ import math
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ MAX_RATE = 4.0
 
 _SLOTS = 1 << 16
 _SMOOTHING = 0.5
-_TOLERANCE, _MAX_STEPS, _STEPS_PER_TABLE = 1e-3, 200, 10
+_TOLERANCE, _STEPS_PER_TABLE = 1e-3, 10
 
 
 class DomainClassifier(NamedTuple):
@@ -53,7 +54,7 @@ def fit_domains(examples: DataFrame) -> DomainClassifier:
         for domain in documents
     ]
     table = counts.groupBy("slot").agg(F.array(*weights).cast("array<double>").alias("weights"))
-    return DomainClassifier(list(documents), [math.log(count) for count in documents.values()], table)
+    return DomainClassifier(list(documents), [math.log(n) for n in documents.values()], table)
 
 
 def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
@@ -125,7 +126,7 @@ def fit_rates(
     goals = [shares[domain] * size * sum(natural) for domain in domains]
 
     previous = [math.inf] * len(domains)
-    for step in range(1, _MAX_STEPS + 1):
+    for step in count(1):
         totals = _expected_tokens(rated, len(domains), F.col("rate"))
         # Weighing each domain's error by its natural size, and each rate by its tokens, makes 1 a safe step length.
         errors = [(total - goal) / (mass or 1) for total, goal, mass in zip(totals, goals, natural)]

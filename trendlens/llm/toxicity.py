@@ -59,16 +59,19 @@ class ToxicityModel(NamedTuple):
         return sigmoid(_margins(counts, self.weights, self.baseline))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
+) -> ToxicityModel:
     """Fit the character model on all ``docs``, and the classifier on those that ``labels`` marks ``toxic`` 0 or 1.
 
-    The classifier sees at most ``max_examples`` distinct texts of each class. Null labels and ids are ignored, and
-    a document or text with both labels counts as toxic. Without toxic examples no text reaches the threshold.
+    The classifier sees at most ``max_examples`` distinct texts of each class, and weighs the ``max_cues`` most
+    significant cues. Null labels and ids are ignored, and a document or text with both labels counts as toxic.
+    Without examples of both classes no text reaches the threshold.
     """
     spark = docs.sparkSession
     decoder = fit_decoder(docs)
     examples = _examples(docs, labels, decoder, max_examples)
-    cues = _select_cues(examples)
+    cues = _select_cues(examples, max_cues)
 
     shared_cues = shared(spark, cues)
     features = per_text(
@@ -116,7 +119,7 @@ def _examples(docs: DataFrame, labels: DataFrame, decoder: Decoder, limit: int)
     return materialize(spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("text", restored("text")))
 
 
-def _select_cues(examples: DataFrame) -> np.ndarray:
+def _select_cues(examples: DataFrame, limit: int) -> np.ndarray:
     """Return the sorted hashes of the features with the most evidence, by a likelihood ratio, of being toxic."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
     if n_toxic in (0, n_all):
@@ -135,7 +138,7 @@ def _select_cues(examples: DataFrame) -> np.ndarray:
         & (toxic / share >= _MIN_LIFT * clean / (1 - share))
         & (evidence >= _MIN_EVIDENCE)
     )
-    best = totals.where(is_cue).orderBy(evidence.desc(), "feature").limit(MAX_CUES)
+    best = totals.where(is_cue).orderBy(evidence.desc(), "feature").limit(limit)
     return np.sort(best.select("feature").toArrow()[0].to_numpy().view(np.uint64))
 
 
