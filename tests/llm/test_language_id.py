@@ -58,7 +58,7 @@ def test_odd_rows(spark, model):
     assert tuples(predicted.drop("lang_pred", "score")) == tuples(docs)
     by_id = {doc_id: rest for doc_id, *rest in tuples(predicted, "doc_id", "lang_pred", "score")}
     assert [by_id[n] for n in (1, 2, 3, 5)] == [["und", 0.0]] * 3 + [["en", 1.0]]
-    assert 0 <= by_id[6][1] <= 1
+    assert 0 <= by_id[6][1] <= 1 and with_language(docs.limit(0), model).collect() == []
 
 
 def test_a_model_without_examples_determines_nothing(spark):

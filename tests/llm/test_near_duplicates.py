@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,6 +80,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
     assert found == list(enumerate(classes_by_comparing_all(texts)))
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     docs = odd_documents(spark)
     assert tuples(drop_near_duplicates(docs)) == tuples(docs.where("doc_id IS NULL OR doc_id NOT IN (2, 3)").distinct())

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpus import documents, odd_documents
 from tests.support import frame, tuples
 from trendlens.llm.sharding import ROW_BYTES, assign_shards, write_shards
@@ -28,6 +30,7 @@ def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
     assert len(rows) == 150 and directory.where(f"n_bytes > {LIMIT} AND n_documents > 1").isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_flood_of_one_row_is_spread_over_shards_that_fit(spark):
     docs = frame(spark, [(1, "x" * 84)] * 200 + [(2, "y" * 84)], "doc_id long, text string")
     assigned, _ = assign_shards(docs, LIMIT)
@@ -40,3 +43,7 @@ def test_odd_rows_come_back_from_one_file_per_shard(spark, tmp_path):
     written, directory = write_shards(docs, str(tmp_path / "shards"), 250_000)
     assert tuples(written.drop("shard")) == tuples(docs)
     assert len(list(tmp_path.glob("shards/documents/shard=*/*.parquet"))) == directory.count() > 1
+
+
+def test_an_empty_table_has_no_shards(spark, tmp_path):
+    assert [table.count() for table in write_shards(documents(spark, []), str(tmp_path / "shards"))] == [0, 0]
