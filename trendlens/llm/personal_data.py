@@ -52,7 +52,7 @@ _GENERATORS = [
     ("card", r"[0-9]{4}(?<![0-9]{5})(?:[ ./-]?[0-9]{4}){3}"),
     ("phone", r"[+(0-9][ ()./0-9-]{5,18}[0-9](?![0-9])"),
     ("national_id", r"[0-9]{3}(?<![0-9]{4})[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
-    ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}+(?: ?[0-9]{1,3})?"),
+    ("iban", r"[A-Z]{2}(?<!\w..)[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)"),
     ("birth_date", r"[0-9](?<![0-9]{2})[0-9]{0,3}+[./-][0-9]{1,2}[./-][0-9]{2,4}"),
 ]
 # No rule or generator matches a text without one of these.
