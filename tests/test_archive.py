@@ -1,12 +1,13 @@
 """Reading, checking and resuming runs over a folder of CSV files. All damaged files here are made up."""
 
 import random
+import re
 from datetime import date
 
 import pytest
 
 from tests.messy_tables import CATEGORY_FILES
-from tests.support import HEADER, LOADED, ROW, file_states, read_json_documents, tuples, write_files
+from tests.support import HEADER, LOADED, ROW, assert_same_rows, file_states, read_json_documents, tuples, write_files
 from trendlens.plans import archive_run
 from trendlens.plans.archive_checks import audit_folder, load_with_quarantine
 from trendlens.plans.archive_run import ResumableRun
@@ -22,7 +23,7 @@ from trendlens.sources.schema import SNAPSHOT_COLUMNS
 MIXED_FOLDER = {
     "USplain.csv": f"{HEADER}\n{ROW}\n",
     "USreversed.v2.csv": "\r\n".join(",".join(["x", *line.split(",")[::-1]]) for line in (HEADER, ROW)),
-    "GB a+b%20[1].csv": "﻿" + HEADER.replace("title,", '"title",', 1) + f',"x,y"\n\n{ROW}\n\n',
+    "GB a+b%20[1].csv": "\ufeff" + HEADER.replace("title,", '"title",', 1) + f',"x,y"\n\n{ROW}\n\n',
     "_hidden.csv": f"\n{HEADER}\n{ROW}",
     "USlacking.csv": f"{HEADER.replace('views', 'Views')}\n{ROW}\n",
     "USheader.csv": f"{HEADER}\n",
@@ -34,10 +35,12 @@ MIXED_FOLDER = {
 }
 
 
-def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [10**6, 30])
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path, range_bytes):
     folder = write_files(tmp_path / "in [put]", MIXED_FOLDER)
     datasets = ["GB a+b%20[1]", "USplain", "USreversed.v2", "_hidden"]
-    assert tuples(load_archive(spark, folder)) == [(name, name[:2], *LOADED) for name in datasets]
+    with temporary_settings(spark, {CSV_RANGE_BYTES: str(range_bytes)}):
+        assert tuples(load_archive(spark, folder)) == [(name, name[:2], *LOADED) for name in datasets]
 
 
 def test_headers_are_found_on_a_file_system_that_arrow_cannot_open(spark, tmp_path, monkeypatch):
@@ -110,7 +113,7 @@ def test_line_ends_quotes_and_surplus_fields_follow_one_rule_at_every_size(spark
         ('"end"', "end"),
     ]
     records = [f"{n:02d},24.05.02,T,X,10,t,5,4,3,{text}" for n, (text, _) in enumerate(written_and_read)]
-    folder = write_files(tmp_path, {"US.csv": "".join(["﻿", "\r\n" * 40, HEADER, "\r\n", *records])})
+    folder = write_files(tmp_path, {"US.csv": "".join(["\ufeff", "\r\n" * 40, HEADER, "\r\n", *records])})
     with temporary_settings(spark, {CSV_RANGE_BYTES: str(range_bytes)}):
         rows = tuples(Archive(spark, folder).snapshots(), "video_id", "description")
     assert [text for _, text in rows] == [text for _, text in written_and_read]
@@ -200,3 +203,40 @@ def test_no_stale_document_passes_for_current(spark, tmp_path):
     assert tuples(again.finished()) == [("US", 2)] and not again.pending()
     assert {dataset for (dataset, _), document in documents.items() if document} == {"US"}
     assert documents["US", 6]["categories"][0]["category_name"] == "Music"
+
+
+def parsed_character_by_character(text: str) -> list[list[str]]:
+    records, fields, place = [], [], 0
+    while place < len(text) or fields:
+        quoted = None
+        if text.startswith('"', place):
+            quoted, place = "", place + 1
+            while text[place] != '"':
+                place += text[place : place + 2] in ('\\"', "\\\\")
+                quoted, place = quoted + text[place], place + 1
+            place += 1
+        rest = re.match("[^,\n]*", text[place:])[0]
+        place += len(rest) + 1
+        is_last = text[place - 1 : place] != ","
+        rest = rest.removesuffix("\r") if is_last else rest
+        if quoted is not None or rest or fields or not is_last:
+            fields.append(rest if quoted is None else f'"{quoted}"{rest}' if rest.strip(" \t") else quoted)
+        if is_last and fields:
+            records, fields = [*records, fields], []
+    return records
+
+
+@pytest.mark.parametrize("range_bytes", [10**6, 61])
+def test_random_records_against_a_plain_parser(spark, tmp_path, range_bytes):
+    rng = random.Random(7)
+
+    def field() -> str:
+        inner = "".join(rng.choices(['\\"', "\\\\", "\\n", "\n", "\r\n", ",", "é", "x" * 20], k=rng.randrange(7)))
+        return rng.choice(["", f'"{inner}"']) + rng.choice(["", "", " ", "\r", 'a"b', '|"c"', "😀\\"])
+
+    lines = [",".join(field() for _ in range(rng.choice([0, 1, 3, 12]))) for _ in range(120)]
+    text = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines)
+    with temporary_settings(spark, {CSV_RANGE_BYTES: str(range_bytes)}):
+        records = Archive(spark, write_files(tmp_path, {"US.csv": f"{HEADER}\n{text}"})).raw_records()
+    expected = [[value or None for value in [*row, *[""] * 10][:10]] for row in parsed_character_by_character(text)]
+    assert_same_rows(tuples(records, *SNAPSHOT_COLUMNS), expected)

@@ -82,11 +82,10 @@ class TextFiles:
 
 
 def _lines(file: io.BufferedReader, start: int, end: int) -> tuple[int, bytes]:
-    if start >= len(_BYTE_ORDER_MARK) or file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
+    """Return the lines that begin in a range, with their offset. The first line begins behind a byte order mark."""
+    if start > len(_BYTE_ORDER_MARK) or file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
         file.seek(max(start - 1, 0))
-    if start:
-        file.readline()
+        if start:
+            file.readline()
     first = file.tell()
-    if start and first >= end:
-        return first, b""
-    return first, file.read(max(end - first - 1, 0)) + file.readline()
+    return first, file.read(end - first - 1) + file.readline() if first < end else b""

@@ -33,7 +33,7 @@ class ArchiveIngest(UpdatingJob):
         self.rejected = self.sink("rejected", "file_name string, missing array<string>")
 
     def watch(self) -> DataFrame:
-        """Return the stream that this job is started on: one tick per trigger."""
+        """Return the stream that this job is started on: one tick per trigger, so give that an interval."""
         return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
