@@ -3,10 +3,9 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendlens.operators.joins import broadcast_if_small, join_on
 from trendlens.scratch import materialize
 from trendlens.session import rows_per_task, shuffle_width
 
@@ -63,12 +62,11 @@ def running_total(
     """
     spark = rows.sparkSession
 
-    def within(*keys: str) -> Column:
-        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(weight).over(so_far)
+    def so_far(keys: Sequence[str], sort_keys: Sequence[Column]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*sort_keys).rowsBetween(Window.unboundedPreceding, 0)
 
     if rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > rows_per_task(spark)).isEmpty():
-        return rows.withColumn(name, within(*group))
+        return rows.withColumn(name, F.sum(weight).over(so_far(group, order)))
 
     slices = max(shuffle_width(spark), math.ceil(rows.count() / rows_per_task(spark)))
     sliced = _ordered_slices(rows, [*group, *order], slices)
@@ -80,12 +78,10 @@ def running_total(
         .select(*group, "_slice", F.sum("_weight").over(earlier).alias("_offset"))
         .where(F.col("_offset").isNotNull())
     )
-    local = sliced.repartitionById(slices, "_slice").withColumn(name, within("_slice", *group))
-    return (
-        join_on(local, broadcast_if_small(materialize(offsets)), [*group, "_slice"], "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_slice", "_offset")
-    )
+    # Each offset travels to its slice as a row that sorts first, so it needs neither a join nor a broadcast.
+    with_offsets = sliced.unionByName(offsets, allowMissingColumns=True).repartitionById(slices, "_slice")
+    total = F.sum(F.coalesce("_offset", weight)).over(so_far(["_slice", *group], [F.isnull("_offset"), *order]))
+    return with_offsets.withColumn(name, total).where(F.isnull("_offset")).drop("_slice", "_offset")
 
 
 def _ordered_slices(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
