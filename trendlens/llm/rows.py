@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # These two columns tell documents apart even where ids are null or repeated.
 IDENTITY = ["doc_id", "text_hash"]
 
+_SAMPLE_MARGIN = 100
+
 
 def text_or_empty(name: str = "text") -> Column:
     """Return a text column with null read as the empty text."""
@@ -31,8 +33,12 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
-    """Return at most ``limit`` rows, chosen by the hash of ``keys`` whatever the partitioning."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), *keys)).limit(limit)
+    """Return at most ``limit`` rows, chosen by the hash of ``keys`` whatever the partitioning.
+
+    A limit alone would send that many rows from every partition to one task, so the rows are thinned first.
+    """
+    draw = uniform(F.lit("sample"), *keys)
+    return rows.where(draw * rows.count() < 2 * limit + _SAMPLE_MARGIN).orderBy(draw).limit(limit)
 
 
 def uniform(*keys: Column | str) -> Column:
