@@ -9,7 +9,7 @@ from trendlens.operators.videos import CHANNEL, VIDEO
 
 
 class Overview(NamedTuple):
-    """``groups`` counts and dates the rows of each dataset, channel and category; ``videos`` counts each video's.
+    """``groups`` counts and dates rows that share a dataset, channel and category; ``videos`` counts each video's.
 
     When several reports are built together, both are written once, and spare each report a pass over the snapshots.
     """
@@ -19,13 +19,17 @@ class Overview(NamedTuple):
 
     @staticmethod
     def of(snapshots: DataFrame) -> "Overview":
-        """Return the overview of ``snapshots`` as lazy plans."""
-        totals = [F.count("*").alias("rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")]
+        """Return lazy plans in which each snapshot is a group, so that a lone report aggregates just once."""
+        own_day = {"rows": F.lit(1), "first_day": F.col("day"), "last_day": F.col("day")}
         return Overview(
-            snapshots.groupBy(*CHANNEL, "category_id").agg(*totals),
+            snapshots.withColumns(own_day),
             snapshots.dropna(subset="video_id").groupBy(*VIDEO).agg(F.count("*").alias("appearances")),
         )
 
+    def condensed(self) -> "Overview":
+        """Return the overview with one group per dataset, channel and category, which is the form to write."""
+        return self._replace(groups=self.totals(*CHANNEL, "category_id"))
+
     def totals(self, *keys: str) -> DataFrame:
         """Return ``rows``, ``first_day`` and ``last_day`` for each combination of ``keys``."""
         return self.groups.groupBy(*keys).agg(

@@ -42,7 +42,7 @@ def publish_all(snapshots: DataFrame, categories: DataFrame, output_dir: str) ->
     """Write all six documents of every dataset of ``snapshots``. What several reports need is computed once."""
     spark = snapshots.sparkSession
     with scratch_scope(spark):
-        shared = [partial(materialize, table) for table in (categories, *Overview.of(snapshots))]
+        shared = [partial(materialize, table) for table in (categories, *Overview.of(snapshots).condensed())]
         categories, *tables = _side_by_side(spark, shared)
         overview = Overview(*tables)
         publish(build_reports(snapshots, categories, overview), overview.groups, output_dir)

@@ -67,7 +67,7 @@ def best_rated_report(
     rated = rated_rows(snapshots, min_views)
     peak_rows = lookup_join(rated, materialize(leading_peaks(rated, k)), [*CATEGORY, "video_id", "ratio"])
     best = top_k(peak_rows, CATEGORY, largest_first("ratio", "video_id", "day", "views", "title"), k, "position")
-    used = with_category_name((overview.groups if overview else snapshots).select(*CATEGORY).distinct(), categories)
+    used = with_category_name((overview or Overview.of(snapshots)).groups.select(*CATEGORY).distinct(), categories)
     video_fields = ["video_id", "video_title", "ratio_likes_dislikes", "views"]
     rows = materialize(
         join_on(used, best, CATEGORY, "left")

@@ -43,29 +43,31 @@ def write_documents(pieces: DataFrame, lengths: DataFrame, folder: str) -> None:
     ``lengths`` has rows of dataset, report and ``length`` that add up to about each document's pieces.
     """
     spark = pieces.sparkSession
-    pieces = pieces.where(F.col("times") > 0)
+    pieces, folder = pieces.where(F.col("times") > 0), _prepared(spark, folder)
     limit, width = _SINGLE_TASK_FACTOR * rows_per_task(spark), shuffle_width(spark)
     too_long = lengths.groupBy(*DOCUMENT).agg(F.sum("length").alias("length")).where(F.col("length") > limit)
     if too_long.isEmpty():
-        dealt = pieces.repartition(width, *DOCUMENT).withColumn("part", F.lit(0))
-    else:
-        section = [*DOCUMENT, "section"]
-        long_pieces = lookup_join(pieces, materialize(too_long), DOCUMENT, "left_semi")
-        sections = materialize(long_pieces.groupBy(*section).agg(F.sum("times").alias("length")))
-        ends = running_total(sections, [], ascending(*section), F.col("length"), "end")
-        parts = materialize(ends.select(*section, (width + F.col("end") / limit).cast("int").alias("part")))
-        task = F.coalesce("part", F.pmod(F.hash(*DOCUMENT), F.lit(width)))
-        tasks = parts.agg(F.max("part")).first()[0] + 1
-        dealt = lookup_join(pieces, parts, section, "left").repartitionById(tasks, task).fillna({"part": 0})
-    ordered = dealt.sortWithinPartitions(*DOCUMENT, "place")
-    _write_files(ordered.select(_file_name(), "part", F.repeat("text", "times")), folder)
+        _write_files(_in_order(pieces.repartition(width, *DOCUMENT).withColumn("part", F.lit(0))), folder).collect()
+        return
+
+    section = [*DOCUMENT, "section"]
+    long_pieces = lookup_join(pieces, materialize(too_long), DOCUMENT, "left_semi")
+    sections = materialize(long_pieces.groupBy(*section).agg(F.sum("times").alias("length")))
+    ends = running_total(sections, [], ascending(*section), F.col("length"), "end")
+    parts = materialize(ends.select(*section, (width + F.col("end") / limit).cast("int").alias("part")))
+    task = F.coalesce("part", F.pmod(F.hash(*DOCUMENT), F.lit(width)))
+    tasks = parts.agg(F.max("part")).first()[0] + 1
+    dealt = lookup_join(pieces, parts, section, "left").repartitionById(tasks, task).fillna({"part": 0})
+    parts_folder = _prepared(spark, scratch_path(spark, "parts"))
+    _join_parts(materialize(_write_files(_in_order(dealt), folder, parts_folder)), parts_folder, folder)
 
 
 def withdraw_documents(datasets: DataFrame, folder: str) -> None:
     """Replace whatever documents these datasets have by the JSON value ``null``, which counts as no document."""
+    folder = _prepared(datasets.sparkSession, folder)
     withdrawn = list_documents(datasets.sparkSession, folder).join(datasets, "dataset", "left_semi")
     if not withdrawn.isEmpty():
-        _write_files(withdrawn.select("file_name", F.lit(0), F.lit(WITHDRAWN)), folder)
+        _write_files(withdrawn.select("file_name", F.lit(0), F.lit(WITHDRAWN)), folder).collect()
 
 
 def list_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,12 +153,21 @@ def _stretches(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _write_files(texts: DataFrame, folder: str) -> None:
-    """Write rows of a file name, a part number and a text, in their order. Part 0 is a whole file."""
-    spark = texts.sparkSession
-    folder, parts_folder = (qualified(spark, path) for path in (folder, scratch_path(spark, "parts")))
+def _prepared(spark: SparkSession, folder: str) -> str:
+    """Create a folder, and return the name under which tasks can open it."""
     create_folder(spark, folder)
-    create_folder(spark, parts_folder)
+    return qualified(spark, folder)
+
+
+def _in_order(pieces: DataFrame) -> DataFrame:
+    return pieces.sortWithinPartitions(*DOCUMENT, "place").select(_file_name(), "part", F.repeat("text", "times"))
+
+
+def _write_files(texts: DataFrame, folder: str, parts_folder: str | None = None) -> DataFrame:
+    """Plan to write rows of a file name, a part number and a text, in their order.
+
+    Part 0 is a whole file. All others go to ``parts_folder``, and only they give a row of the result.
+    """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (name, part), runs in groupby(_runs(batches), itemgetter(0, 1)):
@@ -167,6 +178,10 @@ def _write_files(texts: DataFrame, folder: str) -> None:
             if part:
                 yield pa.record_batch({"file_name": [name], "part": [part], "part_name": [part_name]})
 
+    return texts.toDF("file_name", "part", "text").mapInArrow(write, "file_name string, part long, part_name string")
+
+
+def _join_parts(parts: DataFrame, parts_folder: str, folder: str) -> None:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, location = open_folder(parts_folder)
         for batch in batches:
@@ -177,12 +192,9 @@ def _write_files(texts: DataFrame, folder: str) -> None:
                             shutil.copyfileobj(part, file)
             yield batch
 
-    named = texts.toDF("file_name", "part", "text")
-    parts = materialize(named.mapInArrow(write, "file_name string, part long, part_name string"))
-    if not parts.isEmpty():
-        in_order = F.sort_array(F.collect_list(F.struct("part", "part_name")))["part_name"].alias("parts")
-        documents = parts.repartition(shuffle_width(spark), "file_name").groupBy("file_name").agg(in_order)
-        documents.mapInArrow(join, documents.schema).count()
+    in_order = F.sort_array(F.collect_list(F.struct("part", "part_name")))["part_name"].alias("parts")
+    documents = parts.repartition(shuffle_width(parts.sparkSession), "file_name").groupBy("file_name").agg(in_order)
+    documents.mapInArrow(join, documents.schema).count()
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.Buffer]]:
