@@ -113,10 +113,11 @@ def _examples(docs: DataFrame, labels: DataFrame, decoder: Decoder, limit: int)
     toxic, clean = (bounded_sample(known.where(F.col("toxic") == label), limit, "doc_id") for label in (True, False))
     chosen = lookup_join(docs.select("doc_id", "text"), materialize(toxic.unionByName(clean)), ["doc_id"])
     one_per_id = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    spread = one_per_id.repartition(shuffle_width(docs.sparkSession), "text")
+    distinct = one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    spread = distinct.repartition(shuffle_width(docs.sparkSession), F.xxhash64("text"))
     shared_decoder = shared(docs.sparkSession, decoder)
     restored = per_text(lambda texts: shared_decoder.value.restore(texts), "string")
-    return materialize(spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("text", restored("text")))
+    return materialize(spread.withColumn("text", restored("text")))
 
 
 def _select_cues(examples: DataFrame, limit: int) -> np.ndarray:
