@@ -4,6 +4,7 @@ import random
 import re
 from importlib.resources import files
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tests.support import assert_matches_sql, frame, sample_dir, tuples
 from trendlens.llm.decontamination import Limits, find_overlaps, remove_overlaps
 from trendlens.llm.queries import benchmark_overlap
 from trendlens.llm.suffix_automaton import SuffixAutomaton
+from trendlens.llm.window_filter import fit_window_filter
 
 tokens = st.lists(st.integers(0, 2), max_size=12)
 
@@ -41,8 +43,8 @@ def test_the_automaton_knows_longest_matches_and_all_windows(items, text):
     )
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 400])
-def test_overlaps_equal_those_of_a_search_for_every_window(spark, block_bytes):
+@pytest.mark.parametrize("limits", [Limits(), Limits(block_bytes=400), Limits(block_bytes=600, filter_bytes=8)])
+def test_overlaps_equal_those_of_a_search_for_every_window(spark, limits):
     rng = random.Random(1)
     common = prose(rng, 12)
     items = [(n + 7, prose(rng, 25, "fr")) for n in range(3)]
@@ -62,10 +64,39 @@ def test_overlaps_equal_those_of_a_search_for_every_window(spark, block_bytes):
                 hit |= set(range(start, start + length))
                 listed |= {str(item_id)} - {"None"}
         expected.append((doc_id, len(words), len(hit), tuple(sorted(listed))))
-    found = find_overlaps(documents(spark, texts), frame(spark, items * 2, BENCHMARK), Limits(block_bytes=block_bytes))
+    found = find_overlaps(documents(spark, texts), frame(spark, items * 2, BENCHMARK), limits)
     assert tuples(found, "doc_id", "n_words", "n_hit", "items") == expected
 
 
+def test_the_filter_lets_through_just_the_texts_with_a_window(spark):
+    rng = random.Random(3)
+    items = [prose(rng, size, "fr") for size in (4, 10, 30, 30)]
+    benchmark = frame(spark, enumerate([*items, "?!"]), BENCHMARK)
+    window_filter = fit_window_filter(benchmark, Limits().window_length, 1 << 20)
+    words = items[2].split()
+    holding = [f"{prose(rng, 20)}, {passage}" for passage in (items[0], items[1], " ".join(words[20:]))]
+    clean = ["", " ".join(words[:9]), " ".join(words[9:18]), *(prose(rng, 100) for _ in range(50))]
+    assert window_filter.screen(pa.array(holding + clean)) == [
+        (len(words_of(text)), text in holding) for text in holding + clean
+    ]
+
+
+def test_the_corpus_is_read_once_however_many_blocks_there_are(spark):
+    rng, rows_read = random.Random(4), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = odd_documents(spark)
+    items = [prose(rng, 20, "ru") for _ in range(4)] + [docs.where("doc_id = 4").first().text]
+    benchmark = frame(spark, enumerate(items), BENCHMARK)
+    in_blocks = tuples(find_overlaps(docs.mapInArrow(counted, docs.schema), benchmark, Limits(block_bytes=300)))
+    assert rows_read.value == docs.count()
+    assert in_blocks == tuples(find_overlaps(docs, benchmark))
+
+
 def test_spans_are_cut_until_none_is_left_and_mostly_copied_documents_go(spark):
     rng = random.Random(2)
     item, own = prose(rng, 14), "😀 " + prose(rng, 40, "fr")

@@ -4,13 +4,14 @@ Texts are normalised to words: runs of digits, letters and characters beyond ASC
 items go into a suffix automaton, and every document's words are streamed through it. A match counts once it
 reaches the length limit, ``min_words``, or the coverage limit, the share ``item_coverage`` of a shorter item.
 
-The benchmark is worked off in blocks of about ``block_bytes``, with one pass over the documents each, which bounds
-what is collected and broadcast. No text is shuffled to find matches.
+One automaton holds about ``block_bytes`` of the benchmark, which bounds what is collected and broadcast. The corpus
+is read once however many blocks there are: with several, a Bloom filter of all windows first sets aside the texts
+that cannot match, which changes no result. No text is shuffled to find matches.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from trendlens.llm.rows import IDENTITY, identity, packed, unpacked
 from trendlens.llm.spans import merged, replaced
 from trendlens.llm.suffix_automaton import SuffixAutomaton
 from trendlens.llm.tasks import per_text, shared
+from trendlens.llm.window_filter import fit_window_filter
 from trendlens.llm.words import SplitTexts, split_words
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
@@ -34,11 +36,16 @@ _OVERLAP = f"n_words long, longest_match long, word_spans {_RANGES}, spans {_RAN
 
 
 class Limits(NamedTuple):
-    """From when a match counts, and how much benchmark text one automaton holds."""
+    """From when a match counts, how much benchmark text one automaton holds, and how large the filter may grow."""
 
     min_words: int = 10
     item_coverage: float = 1.0
     block_bytes: int = 4 << 20
+    filter_bytes: int = 64 << 20
+
+    def window_length(self, item_words: int) -> int:
+        """Return the number of consecutive words of an item that make a match count."""
+        return max(1, min(self.min_words, math.ceil(self.item_coverage * item_words)))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -51,13 +58,20 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     listed. Rows with the same id and text give one row; a null id is an id like any other. Other columns are
     ignored. With an empty benchmark nothing is hit.
     """
-    scans = [_scan(docs, matcher) for matcher in _matchers(benchmark, limits)]
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
+    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / limits.block_bytes)
+    scans = []
+    if blocks > 1:
+        items = materialize(items)
+        word_counts, docs = _screened(docs, items, limits)
+        scans.append(word_counts)
+    scans += [_scan(docs, matcher) for matcher in _matchers(items, blocks, limits)]
 
     def gathered(name: str) -> Column:
         return F.flatten(F.collect_set(name)).alias(name)
 
     overlaps = (
-        reduce(DataFrame.unionByName, scans)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
         .groupBy(*IDENTITY, "n_words")
         .agg(F.max("longest_match").alias("longest_match"), *map(gathered, ["word_spans", "spans", "items"]))
     )
@@ -66,7 +80,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
         *IDENTITY,
         "n_words",
         hit.alias("n_hit"),
-        "longest_match",
+        F.zeroifnull("longest_match").alias("longest_match"),
         merged(F.col("spans")).alias("spans"),
         F.sort_array(F.array_distinct("items")).alias("items"),
     )
@@ -96,9 +110,19 @@ def remove_overlaps(
         docs = materialize(unpacked(cut, text=F.col("text"), **length))
 
 
-def _matchers(benchmark: DataFrame, limits: Limits) -> Iterator["_Matcher"]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / limits.block_bytes)
+def _screened(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
+    """Return the ``n_words`` of all documents, and the ``doc_id`` and ``text`` of those that may hold a window."""
+    shared_filter = shared(docs.sparkSession, fit_window_filter(items, limits.window_length, limits.filter_bytes))
+    screen = per_text(lambda texts: shared_filter.value.screen(texts), "n_words long, is_suspect boolean")
+    screened = materialize(
+        docs.select(*identity(), "text", screen("text").alias("screen")).select(
+            *IDENTITY, "screen.n_words", F.when(F.col("screen.is_suspect"), F.col("text")).alias("text")
+        )
+    )
+    return screened.drop("text"), materialize(screened.select("doc_id", "text").dropna(subset="text"))
+
+
+def _matchers(items: DataFrame, blocks: int, limits: Limits) -> Iterator["_Matcher"]:
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         yield _Matcher(table["item_id"].to_pylist(), table["text"].combine_chunks(), limits)
@@ -117,7 +141,7 @@ class _Matcher:
         split = split_words(texts)
         vocabulary, tokens = split.words.distinct()
         items = [tokens[start:end].tolist() for start, end in zip(split.first, split.first[1:])]
-        lengths = [max(1, min(limits.min_words, math.ceil(limits.item_coverage * len(item)))) for item in items]
+        lengths = [limits.window_length(len(item)) for item in items]
         self._item_ids, self._vocabulary = item_ids, vocabulary.to_arrow()
         self._shortest = min((length for length, item in zip(lengths, items) if item), default=1)
         self._automaton = SuffixAutomaton(items, lengths)
