@@ -19,7 +19,7 @@ from trendlens.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch
 from trendlens.sources.csv_export import BACKSLASH_ESCAPE, read_csv, write_csv
 from trendlens.sources.month_store import read_months, store_months
 from trendlens.sources.schema import DELIVERY_SCHEMA, to_snapshots
-from trendlens.sources.stored_table import StoredTable
+from trendlens.sources.stored_table import KEY_BUCKETS, StoredTable
 from trendlens.sources.tables import read_categories, read_deliveries, read_records, read_snapshots
 
 SCHEMA = "key string, value int"
@@ -143,6 +143,22 @@ def test_a_merged_summary_equals_one_built_from_everything(spark, messy_dir, tmp
     assert tuples(merged) == tuples(summarise_videos(history.union(feed.select(history.columns))), *merged.columns)
 
 
+def test_a_summary_merge_reads_only_the_bucket_of_its_video(spark, tmp_path):
+    summary = VideoSummary(spark, str(tmp_path))
+    summary.load(snapshots_of(spark, [record(f"video-{n}") for n in range(40)]))
+    homes = dict(summary.table.read().select("video_id", F.input_file_name()).collect())
+    others = {Path(urlparse(uri).path) for uri in homes.values() if uri != homes["video-0"]}
+    contents = {file: file.read_bytes() for file in others}
+    for file in others:
+        file.write_bytes(b"made-up damage, which would fail any reader")
+
+    summary.merge(snapshots_of(spark, [record("video-0")]), "one video")
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(others) == KEY_BUCKETS - 1
+    assert tuples(summary.table.read().groupBy("appearances").count()) == [(1, 39), (2, 1)]
+
+
 def test_a_late_row_counts_but_leaves_the_latest_figures(spark):
     rows = [
         record(day="2024-01-05", views=5, title="new"),

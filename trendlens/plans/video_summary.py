@@ -7,7 +7,7 @@ from trendlens.operators.extremes import greatest_row
 from trendlens.operators.keys import varied_first
 from trendlens.operators.videos import VIDEO
 from trendlens.scratch import materialize, scratch_scope
-from trendlens.sources.stored_table import StoredTable
+from trendlens.sources.stored_table import KEY_BUCKETS, StoredTable, key_bucket
 
 SUMMARY_SCHEMA = (
     "dataset string, video_id string, appearances bigint, first_day date, last_day date, "
@@ -16,13 +16,14 @@ SUMMARY_SCHEMA = (
 
 
 class VideoSummary:
-    """The summary table at ``path``.
+    """The summary table at ``path``, with each dataset's videos in ``buckets`` partitions.
 
     The latest figures come from a video's newest row, so a late row for an older day leaves them alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, SUMMARY_SCHEMA, key=VIDEO, partition_by=["dataset"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = KEY_BUCKETS):
+        partition_by = ["dataset", key_bucket("video_id", buckets)]
+        self.table = StoredTable(spark, path, SUMMARY_SCHEMA, key=VIDEO, partition_by=partition_by)
 
     def load(self, snapshots: DataFrame) -> None:
         """Build the table from the whole history, unless it has been built before."""

@@ -26,6 +26,8 @@ from trendlens.operators.keys import window_by
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
 
+KEY_BUCKETS = 8
+
 _ROWS, _CHANGES = "rows", "changes"
 _CHANGE_COLUMNS = "_version int, _deleted boolean"
 _PARTITION = "_partition"
@@ -36,6 +38,11 @@ def conformed(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
 
 
+def key_bucket(column: str, buckets: int) -> Column:
+    """Return what to partition by where a key holds no period. A table keeps its number of ``buckets`` for life."""
+    return F.pmod(F.xxhash64(column), buckets)
+
+
 class StoredTable:
     """A table at ``path`` with the columns of the DDL text ``schema``.
 

@@ -20,6 +20,7 @@ from trendlens.operators.videos import CHANNEL, VIDEO, VIDEO_DAY, sightings
 from trendlens.scratch import materialize
 from trendlens.sources.categories import with_category_name
 from trendlens.sources.schema import to_snapshots
+from trendlens.sources.stored_table import KEY_BUCKETS, key_bucket
 from trendlens.streaming.job import UpdatingJob
 
 _TALLY = "rows bigint, measured bigint, views bigint"
@@ -70,21 +71,24 @@ class ChannelViews(UpdatingJob):
     """Keep every channel's total over the deliveries for its videos' latest days.
 
     A newer day withdraws a video's earlier rows, also from another channel, and a channel that is left
-    without rows is removed.
+    without rows is removed. Each dataset's videos and channels are kept in ``buckets`` partitions.
     """
 
     _MEASURES = ("rows", "measured", "views")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = KEY_BUCKETS):
         super().__init__(spark, folder)
         self.current = self.table(
             "current",
             f"dataset string, video_id string, day date, channel_title string, {_TALLY}",
             key=[*VIDEO_DAY, "channel_title"],
-            partition_by=["dataset"],
+            partition_by=["dataset", key_bucket("video_id", buckets)],
         )
         self.totals = self.table(
-            "totals", f"dataset string, channel_title string, videos bigint, {_TALLY}", CHANNEL, ["dataset"]
+            "totals",
+            f"dataset string, channel_title string, videos bigint, {_TALLY}",
+            key=CHANNEL,
+            partition_by=["dataset", key_bucket("channel_title", buckets)],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
