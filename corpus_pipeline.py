@@ -6,9 +6,12 @@ with nulls, repeated rows and empty tables is stated at the operator that it cal
 """
 
 import argparse
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlens.files import create_marker, exists, literal_path, read_marker
 from trendlens.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from trendlens.llm.queries import fit_mixture, read
 from trendlens.scratch import scratch_path, scratch_scope, write_table
@@ -51,16 +54,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read from there.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read from there.
 
-    A stage's working tables are removed as soon as its result is written.
+    The results go to ``work_dir``, by default a new folder that lasts until the application ends. A run that is
+    given the ``work_dir`` of a stopped one goes on after the last finished stage; the tables must not have changed
+    in between. A stage's working tables are removed as soon as its result is written.
     """
+    work_dir, tables = work_dir or scratch_path(spark, "pipeline"), sf_dir.rstrip("/")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            docs = write_table(stage(spark, docs, sf_dir), path)
+        marker = f"{work_dir}/{name}.finished"
+        if not exists(spark, marker):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            with scratch_scope(spark):
+                write_table(stage(spark, docs, sf_dir), f"{work_dir}/{attempt}")
+            create_marker(spark, marker, json.dumps({"tables": tables, "result": attempt}))
+        finished = json.loads(read_marker(spark, marker))
+        if finished["tables"] != tables:
+            raise ValueError(f"{work_dir} belongs to a run on {finished['tables']}.")
+        docs = spark.read.parquet(literal_path(f"{work_dir}/{finished['result']}"))
     return docs
 
 
@@ -69,8 +82,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result, so that a run can resume")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output, partitionBy="shard")
+    sharded = run(build_session("corpus-pipeline"), arguments.tables, arguments.work_dir)
+    sharded.write.parquet(arguments.output, partitionBy="shard")
 
 
 if __name__ == "__main__":
