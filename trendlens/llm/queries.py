@@ -1,7 +1,8 @@
 """The corpus operators as jobs on a folder of Parquet tables, each at ``<data_dir>/<name>.parquet``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
+``benchmark`` (item_id, text) and ``pages`` (page_id, url, html). The models for secrets and personal data learn from
+``marked_secrets`` and ``marked_personal_data`` (text, and spans of kind, start and end), which may be empty.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.files import literal_path
-from trendlens.llm import decontamination, language_id, mixing, near_duplicates, sharding, toxicity, warc
+from trendlens.llm import (
+    decontamination,
+    fingerprints,
+    language_id,
+    mixing,
+    near_duplicates,
+    personal_data,
+    secret_scan,
+    sharding,
+    toxicity,
+    warc,
+)
+from trendlens.llm.rows import packed, text_or_empty, unpacked
 from trendlens.llm.spans import listing
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize, scratch_path
@@ -25,6 +38,25 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{data_dir}/{table}.parquet"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the ``fingerprint`` of its whole text."""
+    sketched = fingerprints.with_sketches(read(spark, data_dir, "documents"))
+    return sketched.select("doc_id", fingerprints.to_fingerprint(F.col("sketch")).alias("fingerprint"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ``doc_id``, ``kind``, ``start`` and ``end`` of every secret, without the secret itself."""
+    model = secret_scan.fit_secrets(read(spark, data_dir, "marked_secrets"))
+    return secret_scan.with_secrets(read(spark, data_dir, "documents"), model).select("doc_id", F.inline("spans"))
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the documents with a mark in place of each piece of personal data, and ``n_chars`` to match."""
+    model = personal_data.fit_personal_data(read(spark, data_dir, "marked_personal_data"))
+    marked = personal_data.redact(packed(read(spark, data_dir, "documents"), "text"), model)
+    return unpacked(marked, text=F.col("redacted"), n_chars=F.length(text_or_empty("redacted")).cast("long"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the ``class_id`` of its near duplicates, and tell whether it is the one that is ``kept``."""
     classes = near_duplicates.duplicate_classes(read(spark, data_dir, "documents"))
