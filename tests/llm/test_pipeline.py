@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from tests.llm.corpus import BENCHMARK, LABELS, documents, odd_documents, prose
@@ -42,6 +43,29 @@ def test_empty_tables_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, documents(spark, []), [], [])).count() == 0
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables, work_dir, started = write_tables(tmp_path, documents(spark, "abc"), [], []), str(tmp_path / "work"), []
+
+    def keeping(condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first, failing, second = "doc_id > 0", "if(doc_id = 2, raise_error('stopped'), true)", "doc_id < 2"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(failing))])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run(spark, tables, work_dir)
+    corpus_pipeline.STAGES[1] = ("second", keeping(second))
+    assert tuples(corpus_pipeline.run(spark, tables, work_dir), "text") == [("b",)]
+    assert started == [first, failing, second]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="belongs to a run"):
+        corpus_pipeline.run(spark, write_tables(tmp_path / "other", documents(spark, "d"), [], []), work_dir)
+
+
 @pytest.mark.parametrize(
     ("query", "table", "is_right", "least"),
     [
