@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, exact, record, sample_dir, snapshots_of, tuples
+from tests.support import assert_same_rows, exact, frame, record, sample_dir, snapshots_of, tuples
 from trendlens.learning import queries
 from trendlens.learning.categories import predict_categories
 from trendlens.learning.engagement import reception_clusters
@@ -16,6 +16,9 @@ from trendlens.learning.long_runs import debuts, predict_long_runs
 from trendlens.learning.substitutes import closest_substitutes
 from trendlens.learning.suggestions import suggest
 from trendlens.learning.topics import assign_topics, monthly_shares
+from trendlens.operators.neighbours import nearest_neighbours
+from trendlens.scratch import materialize
+from trendlens.session import ROWS_PER_TASK, temporary_settings
 from trendlens.sources.tables import read_snapshots
 
 MESSY_CUTOFF = date(2023, 11, 2)
@@ -197,3 +200,28 @@ def test_the_search_for_substitutes_against_comparing_all_tags(spark, sample):
     assert {tag for tag, _, _ in found} == {tag for tag, n in index.items() if best[n].max() > 0}
     among_the_best = sum(similarity >= best[index[tag]].min() - 1e-8 for tag, _, similarity in found)
     assert among_the_best >= 0.95 * np.count_nonzero(best)
+
+    hot = {tag for tag, n in index.items() if np.count_nonzero(weights[n]) > 100}
+    missed = {tag for tag, _, similarity in found if similarity < best[index[tag]].min() - 1e-8}
+    assert hot and not hot & missed
+    assert among_the_best == len(found) == np.count_nonzero(best)
+
+
+@pytest.mark.parametrize("rows_per_task", ["200000", "900"])
+def test_long_vectors_in_crowded_dimensions_get_their_true_neighbours(spark, rows_per_task):
+    rng = np.random.default_rng(7)
+    weights = rng.uniform(1, 2, (150, 120)) * (rng.random((150, 120)) < 0.5)
+    weights[140:] = weights[0]
+    vectors = weights / np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines, shared = (vectors @ vectors.T).round(9), np.sign(weights) @ np.sign(weights).T
+    np.fill_diagonal(cosines, 0)
+    expected = [
+        (node, position, other, shared[node, other])
+        for node, row in enumerate(cosines)
+        for position, other in enumerate(np.argsort(-row, kind="stable")[:5], 1)
+    ]
+    rows = [(node, dimension, float(weights[node, dimension])) for node, dimension in np.argwhere(weights).tolist()]
+    entries = materialize(frame(spark, [*rows, (150, 120, 1.0)], "node long, dimension long, weight double"))
+    with temporary_settings(spark, {ROWS_PER_TASK: rows_per_task}):
+        assert sorted(tuples(nearest_neighbours(entries, 5), "node", "position", "neighbour", "shared")) == expected
+        assert nearest_neighbours(entries.limit(0), 5).collect() == []
