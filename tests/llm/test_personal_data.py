@@ -83,3 +83,11 @@ def test_findings_are_redacted_and_odd_rows_left_alone(spark, model):
     rows = tuples(redacted, "text", "redacted", "found")
     assert len(rows) == 10 and {extra for *_, extra in rows} == {"found"}
     assert [after for before, after, _ in rows if after != before] == ["😀 call [PHONE] or [EMAIL]\n" * 2000]
+
+
+def test_a_marked_span_that_is_never_proposed_is_a_miss(spark):
+    rng = random.Random(5)
+    unproposed = [(f"first of May {prose(rng, 6)}", [("birth_date", 0, 12)]) for _ in range(100)]
+    with pytest.warns(UserWarning, match="held-out recall"):
+        model = fit_personal_data(frame(spark, annotated(1, 200) + unproposed, ANNOTATED).coalesce(2))
+    assert 0.3 < model.calibration.recall < 0.7

@@ -87,3 +87,33 @@ def test_odd_rows(spark, model):
     assert tuples(found.drop("base_spans", "spans")) == tuples(docs)
     assert tuples(found.where("size(base_spans) > 0"), "doc_id", "base_spans") == [(6, (("hex", 100_001, 200_001),))]
     assert with_secrets(docs.limit(0), model).collect() == []
+
+
+def test_short_odd_and_plain_values_are_found_whole(spark):
+    # These passwords are made up for the test.
+    secrets = [("pwd=", "hunter2", ""), ("pwd=", "Tr0ub!e#42x", ""), ("passphrase ", "correcthorsebattery", "")]
+    secrets += [("note: pwd = '", "red fox 7", "'"), ("secret key ", "abcd1234e!é", "")]
+    rng, rows = random.Random(3), []
+    for lead, value, close in [*secrets, ("mode=", "fast", ""), ("see: ", "below", "")] * 40:
+        before = f"{prose(rng, 6)} {lead}"
+        spans = [("model", len(before), len(before + value))] * ((lead, value, close) in secrets)
+        rows.append((f"{before}{value}{close} {prose(rng, 4)}", spans))
+    model = fit_secrets(frame(spark, rows[7:], ANNOTATED).coalesce(2))
+    found = with_secrets(documents(spark, [text for text, _ in rows[:7]]), model)
+    assert [list(spans) for _, spans in tuples(found, "doc_id", "spans")] == [spans for _, spans in rows[:7]]
+
+
+def test_a_marked_secret_that_is_never_proposed_is_a_miss(spark):
+    rng = random.Random(4)
+    unproposed = [(f"sesame {prose(rng, 6)}", [("model", 0, 6)]) for _ in range(100)]
+    with pytest.warns(UserWarning, match="held-out recall"):
+        model = fit_secrets(frame(spark, annotated(1, 300) + unproposed, ANNOTATED).coalesce(2))
+    assert 0.3 < model.calibration.recall < 0.7
+
+
+def test_the_threshold_makes_up_for_spans_that_are_never_proposed(spark):
+    true = [5.0] * 97 + [-3.0, -4.0]
+    scored = frame(spark, [(each, True) for each in true] + [(-2.0, False)] * 99, "margin double, label boolean")
+    marked = frame(spark, [(each,) for each in [*true, *[None] * 4]], "margin double")
+    assert calibrate(scored, 0.95).threshold == 0.5
+    assert calibrate(scored, 0.95, marked).recall == pytest.approx(98 / 103)

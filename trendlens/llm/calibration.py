@@ -1,5 +1,7 @@
 """Turning a classifier's margins into probabilities, and choosing the threshold that reaches a given recall."""
 
+import math
+import warnings
 from typing import NamedTuple
 
 import numpy as np
@@ -7,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.rows import uniform
+from trendlens.scratch import materialize
 
 CALIBRATION_SHARE = 0.3
 
@@ -20,11 +23,15 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 class Calibration(NamedTuple):
-    """Platt's map from margin to probability, and the probability from which a candidate is accepted."""
+    """Platt's map from margin to probability, and the probability from which a candidate is accepted.
+
+    ``recall`` is the share of the held-out findings that are found at this threshold, or None if there were none.
+    """
 
     slope: float
     offset: float
     threshold: float
+    recall: float | None = None
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
         """Return the probability for each margin of an array."""
@@ -43,21 +50,55 @@ def is_for_calibration(text: Column) -> Column:
     return uniform(F.lit("calibration"), text) < CALIBRATION_SHARE
 
 
-def calibrate(scored: DataFrame, min_recall: float) -> Calibration:
+def span_margins(texts: DataFrame) -> DataFrame:
+    """Return a ``margin`` for each of the marked ``spans``: that of the best of the ``candidates`` that hold it whole.
+
+    It is infinite for a span within one of the ``base`` spans, which always stand, and null for one that nothing holds.
+    """
+
+    def best_margin(span: Column) -> Column:
+        def holds(found: Column) -> Column:
+            return (found["start"] <= span["start"]) & (found["end"] >= span["end"])
+
+        return F.when(F.exists("base", holds), math.inf).otherwise(F.array_max(F.filter("candidates", holds)["margin"]))
+
+    return materialize(texts).select(F.explode(F.transform("spans", best_margin)).alias("margin"))
+
+
+def calibrate(scored: DataFrame, min_recall: float, marked: DataFrame | None = None) -> Calibration:
     """Fit a :class:`Calibration` to all held-out rows of ``margin`` and boolean ``label``.
 
-    The threshold is even odds, lowered as far as is needed to accept ``min_recall`` of the true rows.
-    Without any true row nothing is accepted.
+    The threshold is even odds, lowered as far as is needed to accept ``min_recall`` of the true rows, and also of the
+    ``marked`` :func:`span_margins`. If too few of these were proposed, all that were are accepted and a warning gives
+    the recall reached. Without any true row nothing is accepted.
     """
     limited = F.greatest(F.least("margin", F.lit(_MARGIN_LIMIT)), F.lit(-_MARGIN_LIMIT))
-    histogram = scored.groupBy(F.floor(limited * _STEPS_PER_UNIT)).agg(F.count_if("label"), F.count("*")).collect()
-    steps, true, total = np.array(sorted(histogram, reverse=True), float).reshape(-1, 3).T
-    if not true.any():
-        return ACCEPT_NONE
-    margins = steps / _STEPS_PER_UNIT
-    slope, offset = _platt(margins, true, total - true)
-    needed = margins[np.argmax(np.cumsum(true) >= min_recall * true.sum())]
-    return Calibration(slope, offset, min(0.5, float(sigmoid(slope * needed + offset))))
+    stepped = F.floor(limited * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+    histogram = scored.groupBy(stepped).agg(F.count_if("label"), F.count("*")).collect()
+    margins, true, total = np.array(sorted(histogram, reverse=True), float).reshape(-1, 3).T
+    best, spans = margins, true
+    if marked is not None:
+        level = F.when(F.isnull("margin"), -math.inf).when(F.col("margin") == math.inf, math.inf).otherwise(stepped)
+        best, spans = np.array(sorted(marked.groupBy(level).count().collect(), reverse=True), float).reshape(-1, 2).T
+
+    calibration, is_found, is_proposed = ACCEPT_NONE, best == math.inf, best > -math.inf
+    if true.any():
+        slope, offset = _platt(margins, true, total - true)
+        wanted = min(min_recall * spans.sum(), spans[is_proposed].sum())
+        needed = min(_margin_for(margins, true, min_recall * true.sum()), _margin_for(best, spans, wanted))
+        calibration = Calibration(slope, offset, min(0.5, float(sigmoid(slope * needed + offset))))
+        is_found = calibration.probabilities(best) >= calibration.threshold
+    if not spans.any():
+        return calibration
+    recall = float(spans[is_found].sum() / spans.sum())
+    if recall < min_recall:
+        warnings.warn(f"The held-out recall is {recall:.3f}, short of {min_recall}.", stacklevel=2)
+    return calibration._replace(recall=recall)
+
+
+def _margin_for(margins: np.ndarray, counts: np.ndarray, wanted: float) -> float:
+    """Return the first of the descending ``margins`` at which their ``counts`` add up to ``wanted``."""
+    return margins[np.argmax(np.cumsum(counts) >= wanted)] if wanted else math.inf
 
 
 def _platt(margins: np.ndarray, true: np.ndarray, false: np.ndarray) -> tuple[float, float]:

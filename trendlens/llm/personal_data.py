@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.boosted_trees import MAX_FEATURE, Tree, fit_trees, margin
-from trendlens.llm.calibration import Calibration, calibrate, is_for_calibration
+from trendlens.llm.calibration import Calibration, calibrate, is_for_calibration, span_margins
 from trendlens.llm.rows import bounded_sample, packed, text_or_empty, unpacked
 from trendlens.llm.spans import let, matches, outermost, replaced
 from trendlens.scratch import materialize
@@ -89,6 +89,7 @@ def fit_personal_data(
 
     A candidate is true if exactly it is marked. The trees learn from at most ``max_examples`` candidates, and all
     candidates of the held-out texts set the threshold. If none of these is true, the model adds nothing.
+    Recall counts every marked span of these texts, so one that no rule or generator finds is a miss.
     """
     held_out = is_for_calibration(F.col("text")).alias("held_out")
     is_marked = F.exists("spans", lambda span: _span(span["kind"], span) == F.col("span"))
@@ -100,8 +101,14 @@ def fit_personal_data(
     sample = bounded_sample(examples.where(~F.col("held_out")), max_examples, "text", "span")
     rows = sample.select("features", "label").collect()
     trees = fit_trees(np.array([row.features for row in rows]), np.array([row.label for row in rows]))
-    scored = examples.where("held_out").select(margin(trees, F.col("features")).alias("margin"), "label")
-    return PersonalDataModel(trees, calibrate(scored, min_recall))
+    margins = margin(trees, F.col("features")).alias("margin")
+    scored = materialize(examples.where("held_out").select("text", "span", margins, "label"))
+    judged = F.col("span").withField("margin", F.col("margin"))
+    proposed = scored.where("label").groupBy("text").agg(F.collect_set(judged).alias("candidates"))
+    marked = annotated.where(is_for_calibration(F.col("text")) & (F.size("spans") > 0)).select(
+        "spans", _base_spans(text_or_empty()).alias("base"), F.xxhash64("text").alias("text")
+    )
+    return PersonalDataModel(trees, calibrate(scored, min_recall, span_margins(marked.join(proposed, "text", "left"))))
 
 
 def with_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:

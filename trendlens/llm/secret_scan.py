@@ -1,8 +1,9 @@
 """Finding passwords, keys and tokens in documents.
 
-Three fixed rules give the base findings, which always stand. Besides, every token that is not a plain word is a
-candidate, and a character convolutional network reads it together with its context. Its margin is calibrated on
-held-out findings, where the threshold is set to reach a given recall.
+Three fixed rules give the base findings, which always stand. Besides, every long token that is not a plain word is a
+candidate, and so is the whole value after a credential word or an assignment sign. A character convolutional network
+reads each together with its context. Its margin is calibrated on held-out findings, where the threshold is set to
+reach a given recall of all marked secrets.
 """
 
 import re
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.calibration import Calibration, calibrate, is_for_calibration
+from trendlens.llm.calibration import Calibration, calibrate, is_for_calibration, span_margins
 from trendlens.llm.char_cnn import CharCnn, Example
 from trendlens.llm.rows import bounded_sample, packed, unpacked
 from trendlens.llm.spans import SPANS
@@ -51,6 +52,16 @@ _CANDIDATE = re.compile(
     r"(?<![\w+/~.-])(?=[\w+/~.-]{8})(?![A-Za-z][a-z]{0,23}+\.*+(?![\w+/~-]))[\w+/~.-]{7,}[\w+/~-]={0,2}", re.ASCII
 )
 
+_SIGN = r"[:=][:=]*+(?:>(?=[\s\"']))?"
+_CREDENTIAL = r"(?:p(?:ass(?:word|wd|phrase|code)?|wd?|in)|secret|token|key|credential|auth(?:orization)?|bearer)s?"
+_LEADS = [
+    re.compile(rf"{_SIGN}\s*+"),
+    re.compile(rf"""(?=[abckpstABCKPST])(?ai:{_CREDENTIAL})(?:["']?\s*+{_SIGN}|\s++is:?\s|\s)\s*+"""),
+]
+# What stands in quotes, or else everything up to the next space.
+_VALUE = re.compile(r""""((?:[^"\\\n]|\\.)++)"(?!\w)|'((?:[^'\\\n]|\\.)++)'(?!\w)|(\S++)""")
+_PUNCTUATION = "\"'.,;:()[]{}"
+
 Span = tuple[str, int, int]
 
 
@@ -61,15 +72,16 @@ class SecretModel(NamedTuple):
     calibration: Calibration
 
     def findings(self, texts: pa.Array) -> list[tuple[list[Span], list[Span]]]:
-        """Return each text's base spans, and the accepted candidates that lie within none of them."""
+        """Return each text's base spans, and the accepted candidates that lie within no other finding."""
         base = _base_spans(texts)
         added: list[list[Span]] = [[] for _ in base]
-        found = [(number, *each) for number, text in enumerate(texts.to_pylist()) for each in _candidates(text)]
+        strings = texts.to_pylist()
+        found = [(number, *each) for number, text in enumerate(strings) for each in _candidates(text)]
         probabilities = self.calibration.probabilities(self.network.margins([example for *_, example in found]))
         for place in np.flatnonzero(probabilities >= self.calibration.threshold):
             number, start, end, _ = found[place]
             added[number].append((MODEL_KIND, start, end))
-        return [(spans, _uncovered(more, spans)) for spans, more in zip(base, added)]
+        return [(spans, _uncovered(text, more, spans)) for text, spans, more in zip(strings, base, added)]
 
 
 def fit_secrets(annotated: DataFrame, min_recall: float = MIN_RECALL, max_examples: int = MAX_EXAMPLES) -> SecretModel:
@@ -77,6 +89,7 @@ def fit_secrets(annotated: DataFrame, min_recall: float = MIN_RECALL, max_exampl
 
     A candidate is true if it overlaps a marked span. The network learns from at most ``max_examples`` candidates,
     and all candidates of the held-out texts set the threshold. If none of these is true, the model adds nothing.
+    Recall counts every marked span of these texts, so one that no rule or candidate holds whole is a miss.
     """
     listed = per_text(
         lambda texts: [list(_candidates(text)) for text in texts.to_pylist()],
@@ -94,7 +107,14 @@ def fit_secrets(annotated: DataFrame, min_recall: float = MIN_RECALL, max_exampl
 
     margin = F.arrow_udf(lambda examples: pa.array(network.margins(examples.to_pylist())), "double")
     scored = findings.where("held_out").select(margin("example").alias("margin"), "label")
-    return SecretModel(network, calibrate(scored, min_recall))
+    judged = per_text(
+        lambda texts: [_judged(text, network) for text in texts.to_pylist()],
+        "array<struct<start: int, end: int, margin: double>>",
+    )
+    marked = annotated.where(is_for_calibration(F.col("text")) & (F.size("spans") > 0)).select(
+        "spans", per_text(_base_spans, SPANS)("text").alias("base"), judged("text").alias("candidates")
+    )
+    return SecretModel(network, calibrate(scored, min_recall, span_margins(marked)))
 
 
 def with_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -120,13 +140,42 @@ def _base_spans(texts: pa.Array) -> list[list[Span]]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int, Example]]:
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        yield start, end, (text[max(0, start - CONTEXT) : start], match[0], text[end : end + CONTEXT])
+    """Yield the candidates by their start, the longer first. A token with punctuation around it is not repeated."""
+    tokens = {match.span() for match in _CANDIDATE.finditer(text)}
+    values = {span for span in _values(text) if _unpunctuated(text, *span) not in tokens}
+    for start, end in sorted(tokens | values, key=lambda span: (span[0], -span[1])):
+        yield start, end, (text[max(0, start - CONTEXT) : start], text[start:end], text[end : end + CONTEXT])
+
+
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Yield the value after each lead, unless it starts within the one before, which keeps the work linear."""
+    for lead in _LEADS:
+        reach = 0
+        for match in lead.finditer(text):
+            if match.end() >= reach and (value := _VALUE.match(text, match.end())):
+                reach = value.end()
+                yield value.span(value.lastindex)
+
+
+def _unpunctuated(text: str, start: int, end: int) -> tuple[int, int]:
+    opened = text[start:end].lstrip(_PUNCTUATION)
+    first = end - len(opened)
+    return (first, first + len(opened.rstrip(_PUNCTUATION))) if opened else (start, end)
+
+
+def _judged(text: str, network: CharCnn) -> list[tuple[int, int, float]]:
+    found = list(_candidates(text))
+    margins = network.margins([example for *_, example in found])
+    return [(start, end, float(margin)) for (start, end, _), margin in zip(found, margins)]
 
 
-def _uncovered(spans: list[Span], covers: list[Span]) -> list[Span]:
-    """Return the spans that lie within none of ``covers``, which are sorted by their start."""
+def _uncovered(text: str, spans: list[Span], covers: list[Span]) -> list[Span]:
+    """Return the outermost spans that add more than punctuation to ``covers``. Both are sorted by their start."""
     starts = [start for _, start, _ in covers]
     reach = list(accumulate((end for *_, end in covers), max, initial=0))
-    return [span for span in spans if reach[bisect_right(starts, span[1])] < span[2]]
+    kept: list[Span] = []
+    for span in spans:
+        start, end = _unpunctuated(text, *span[1:])
+        if reach[bisect_right(starts, start)] < end and (not kept or kept[-1][2] < span[2]):
+            kept.append(span)
+    return kept
