@@ -97,6 +97,19 @@ def test_the_corpus_is_read_once_however_many_blocks_there_are(spark):
     assert in_blocks == tuples(find_overlaps(docs, benchmark))
 
 
+def test_only_the_filter_of_a_large_benchmark_is_broadcast(spark, as_if_large, monkeypatch):
+    rng = random.Random(5)
+    items = [prose(rng, 20, "fr") for _ in range(12)]
+    texts = [f"{prose(rng, 10)} {item}" for item in [*items, *[items[0]] * 40, " ".join(items), ""]]
+    docs, benchmark = documents(spark, texts), frame(spark, enumerate(items), BENCHMARK)
+    expected = tuples(find_overlaps(docs, benchmark))
+
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    assert tuples(find_overlaps(docs, benchmark, Limits(block_bytes=300))) == expected
+    assert len(sent) == 1
+
+
 def test_spans_are_cut_until_none_is_left_and_mostly_copied_documents_go(spark):
     rng = random.Random(2)
     item, own = prose(rng, 14), "😀 " + prose(rng, 40, "fr")

@@ -4,14 +4,14 @@ Texts are normalised to words: runs of digits, letters and characters beyond ASC
 items go into a suffix automaton, and every document's words are streamed through it. A match counts once it
 reaches the length limit, ``min_words``, or the coverage limit, the share ``item_coverage`` of a shorter item.
 
-One automaton holds about ``block_bytes`` of the benchmark, which bounds what is collected and broadcast. The corpus
-is read once however many blocks there are: with several, a Bloom filter of all windows first sets aside the texts
-that cannot match, which changes no result. No text is shuffled to find matches.
+One automaton holds about ``block_bytes`` of the benchmark. A benchmark of one block is broadcast, and no text is
+shuffled. A larger one is never collected: a Bloom filter of all windows sets aside the texts that cannot match, the
+others go to the blocks whose windows they hold, and tasks build the automata. Both ways give the same result and read
+the corpus once.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +19,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from trendlens.llm.rows import IDENTITY, identity, packed, unpacked
-from trendlens.llm.spans import merged, replaced
+from trendlens.llm.spans import let, merged, replaced
 from trendlens.llm.suffix_automaton import SuffixAutomaton
-from trendlens.llm.tasks import per_text, shared
-from trendlens.llm.window_filter import fit_window_filter
+from trendlens.llm.tasks import chunks, per_text, shared
+from trendlens.llm.window_filter import fit_window_filter, window_hashes
 from trendlens.llm.words import SplitTexts, split_words
+from trendlens.operators.joins import join_on
 from trendlens.operators.skew import lookup_join
 from trendlens.scratch import materialize
+from trendlens.session import shuffle_width
 
 MAX_HIT_SHARE = 0.5
 
+# A task that builds an automaton searches about this many times ``block_bytes`` of text with it.
+_TEXT_PER_BLOCK = 8
+
 _RANGES = "array<struct<start: int, end: int>>"
 _OVERLAP = f"n_words long, longest_match long, word_spans {_RANGES}, spans {_RANGES}, items array<string>"
 
@@ -60,20 +67,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / limits.block_bytes)
-    scans = []
-    if blocks > 1:
-        items = materialize(items)
-        word_counts, docs = _screened(docs, items, limits)
-        scans.append(word_counts)
-    scans += [_scan(docs, matcher) for matcher in _matchers(items, blocks, limits)]
+    scans = _routed_scan(docs, materialize(items), blocks, limits) if blocks > 1 else _scan(docs, items, limits)
 
     def gathered(name: str) -> Column:
         return F.flatten(F.collect_set(name)).alias(name)
 
-    overlaps = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-        .groupBy(*IDENTITY, "n_words")
-        .agg(F.max("longest_match").alias("longest_match"), *map(gathered, ["word_spans", "spans", "items"]))
+    overlaps = scans.groupBy(*IDENTITY, "n_words").agg(
+        F.max("longest_match").alias("longest_match"), *map(gathered, ["word_spans", "spans", "items"])
     )
     hit = F.aggregate(merged(F.col("word_spans")), F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return overlaps.select(
@@ -81,7 +81,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
         "n_words",
         hit.alias("n_hit"),
         F.zeroifnull("longest_match").alias("longest_match"),
-        merged(F.col("spans")).alias("spans"),
+        _merged_by_words(F.col("spans"), F.col("word_spans")).alias("spans"),
         F.sort_array(F.array_distinct("items")).alias("items"),
     )
 
@@ -110,8 +110,23 @@ def remove_overlaps(
         docs = materialize(unpacked(cut, text=F.col("text"), **length))
 
 
-def _screened(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFrame, DataFrame]:
-    """Return the ``n_words`` of all documents, and the ``doc_id`` and ``text`` of those that may hold a window."""
+def _merged_by_words(spans: Column, word_spans: Column) -> Column:
+    """Join the spans that have no word between them, also where different blocks found them."""
+
+    def joined(edges: Column) -> Column:
+        def is_gap_before(place: Column) -> Column:
+            return F.coalesce(F.get(edges[2], place) > F.get(edges[3], place - 1), F.lit(True))
+
+        starts = F.filter(edges[0], lambda _, place: is_gap_before(place))
+        ends = F.filter(edges[1], lambda _, place: is_gap_before(place + 1))
+        return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    # Words and code points run in the same order, so edges that are sorted apart still correspond.
+    return let(F.array(*(F.sort_array(of[edge]) for of in (spans, word_spans) for edge in ("start", "end"))), joined)
+
+
+def _routed_scan(docs: DataFrame, items: DataFrame, blocks: int, limits: Limits) -> DataFrame:
+    """Return the ``n_words`` of all documents, and their overlap with each block whose windows they hold."""
     shared_filter = shared(docs.sparkSession, fit_window_filter(items, limits.window_length, limits.filter_bytes))
     screen = per_text(lambda texts: shared_filter.value.screen(texts), "n_words long, is_suspect boolean")
     screened = materialize(
@@ -119,17 +134,44 @@ def _screened(docs: DataFrame, items: DataFrame, limits: Limits) -> tuple[DataFr
             *IDENTITY, "screen.n_words", F.when(F.col("screen.is_suspect"), F.col("text")).alias("text")
         )
     )
-    return screened.drop("text"), materialize(screened.select("doc_id", "text").dropna(subset="text"))
-
-
-def _matchers(items: DataFrame, blocks: int, limits: Limits) -> Iterator["_Matcher"]:
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        yield _Matcher(table["item_id"].to_pylist(), table["text"].combine_chunks(), limits)
-
-
-def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
-    shared_matcher = shared(docs.sparkSession, matcher)
+    suspects = materialize(screened.select(*IDENTITY, "text").dropna(subset="text").distinct())
+    possible = per_text(lambda texts: shared_filter.value.possible_windows(texts), "array<long>")
+    probes = materialize(suspects.select(*IDENTITY, F.explode(possible("text")).alias("window")))
+
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
+    hashes = per_text(lambda texts: window_hashes(texts, limits.window_length), "array<long>")
+    windows = items.select("block", F.explode(hashes("text")).alias("window"))
+    homes = materialize(windows.groupBy("window").agg(F.collect_set("block").alias("blocks")))
+    routes = lookup_join(probes, homes, ["window"]).select(*IDENTITY, F.explode("blocks").alias("block")).distinct()
+    routed = materialize(join_on(suspects, routes.hint("shuffle_hash"), IDENTITY))
+    return screened.drop("text").unionByName(_scan_blocks(routed, items, limits), allowMissingColumns=True)
+
+
+def _scan_blocks(routed: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
+    """Search each text with the automaton of its ``block``. A block with many texts is built by several tasks."""
+    tasks = F.ceil(F.sum(F.octet_length("text")) / (_TEXT_PER_BLOCK * limits.block_bytes)).alias("tasks")
+    demand = materialize(routed.groupBy("block").agg(tasks, F.count("*").alias("texts")))
+    salt, salts = F.pmod(F.xxhash64(*IDENTITY), F.col("tasks")), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+    salted = lookup_join(routed, demand, ["block"], size="texts").withColumn("salt", salt)
+    copied = lookup_join(items, demand, ["block"]).withColumn("salt", salts)
+    overlap = StructType.fromDDL(_OVERLAP)
+    arrow_type = to_arrow_type(overlap)
+
+    def search(rows: pa.Table) -> pa.Table:
+        matcher = _Matcher(rows.filter(rows["text_hash"].is_null()), limits)
+        docs = rows.filter(rows["text_hash"].is_valid())
+        found = [pa.array(matcher.overlaps(texts), arrow_type) for texts in chunks(docs["text"].combine_chunks())]
+        return docs.select(IDENTITY).append_column("overlap", pa.chunked_array(found, arrow_type))
+
+    rows = salted.unionByName(copied, allowMissingColumns=True).drop("tasks", "texts")
+    groups = rows.repartition(shuffle_width(rows.sparkSession), "block", "salt").groupBy("block", "salt")
+    schema = rows.select(*IDENTITY, F.lit(None).cast(overlap).alias("overlap")).schema
+    return groups.applyInArrow(search, schema).select(*IDENTITY, "overlap.*")
+
+
+def _scan(docs: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
+    """Return every document's overlap with a benchmark of one block."""
+    shared_matcher = shared(docs.sparkSession, _Matcher(items.toArrow(), limits))
     overlap = per_text(lambda texts: shared_matcher.value.overlaps(texts), _OVERLAP)
     return docs.select(*identity(), overlap("text").alias("overlap")).select(*IDENTITY, "overlap.*")
 
@@ -137,12 +179,12 @@ def _scan(docs: DataFrame, matcher: "_Matcher") -> DataFrame:
 class _Matcher:
     """The automaton of one block of items, with the vocabulary that turns words into its tokens."""
 
-    def __init__(self, item_ids: list[str | None], texts: pa.Array, limits: Limits):
-        split = split_words(texts)
+    def __init__(self, block: pa.Table, limits: Limits):
+        split = split_words(block["text"].combine_chunks())
         vocabulary, tokens = split.words.distinct()
         items = [tokens[start:end].tolist() for start, end in zip(split.first, split.first[1:])]
         lengths = [limits.window_length(len(item)) for item in items]
-        self._item_ids, self._vocabulary = item_ids, vocabulary.to_arrow()
+        self._item_ids, self._vocabulary = block["item_id"].to_pylist(), vocabulary.to_arrow()
         self._shortest = min((length for length, item in zip(lengths, items) if item), default=1)
         self._automaton = SuffixAutomaton(items, lengths)
 

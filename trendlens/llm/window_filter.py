@@ -3,7 +3,7 @@
 It never overlooks a window. A filter that is too small for its benchmark only lets more texts through.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,13 +29,21 @@ class WindowFilter(NamedTuple):
         """Return each text's number of words, and whether it may hold a window."""
         split = split_words(texts)
         is_suspect = np.zeros(len(texts), bool)
+        for owners, _ in self._passing(split):
+            is_suspect[owners] = True
+        return list(zip(np.diff(split.first).tolist(), is_suspect.tolist()))
+
+    def possible_windows(self, texts: pa.Array) -> list[np.ndarray]:
+        """Return for each text the distinct hashes of its runs of words that may be windows."""
+        return _by_text(self._passing(split_words(texts)), len(texts))
+
+    def _passing(self, split: SplitTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for _, owners, hashes in _runs(split, self.lengths):
             for probe in range(_PROBES):
                 cells, masks = _bits(hashes, probe, len(self.cells))
                 is_set = (self.cells[cells] & masks) != 0
                 owners, hashes = owners[is_set], hashes[is_set]
-            is_suspect[owners] = True
-        return list(zip(np.diff(split.first).tolist(), is_suspect.tolist()))
+            yield owners, hashes
 
 
 def fit_window_filter(items: DataFrame, window_length: Callable[[int], int], max_bytes: int) -> WindowFilter:
@@ -48,9 +56,7 @@ def fit_window_filter(items: DataFrame, window_length: Callable[[int], int], max
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(n_cells, np.int64)
         for split in (split_words(texts) for batch in batches for texts in chunks(batch[0])):
-            lengths = np.array([window_length(size) for size in np.diff(split.first).tolist()])
-            for length, owners, hashes in _runs(split, set(lengths.tolist())):
-                windows = hashes[lengths[owners] == length]
+            for _, windows in _windows(split, window_length):
                 for probe in range(_PROBES):
                     np.bitwise_or.at(own, *_bits(windows, probe, n_cells))
         used = np.flatnonzero(own)
@@ -63,6 +69,25 @@ def fit_window_filter(items: DataFrame, window_length: Callable[[int], int], max
     return WindowFilter(cells, frozenset(window_length(size) for size, _ in item_sizes))
 
 
+def window_hashes(texts: pa.Array, window_length: Callable[[int], int]) -> list[np.ndarray]:
+    """Return for each item's text the distinct hashes of its windows."""
+    return _by_text(_windows(split_words(texts), window_length), len(texts))
+
+
+def _windows(split: SplitTexts, window_length: Callable[[int], int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the item and the hash of every window, one length at a time."""
+    lengths = np.array([window_length(size) for size in np.diff(split.first).tolist()])
+    for length, owners, hashes in _runs(split, set(lengths.tolist())):
+        is_window = lengths[owners] == length
+        yield owners[is_window], hashes[is_window]
+
+
+def _by_text(runs: Iterable[tuple[np.ndarray, np.ndarray]], n_texts: int) -> list[np.ndarray]:
+    owners, hashes = map(np.concatenate, zip((np.empty(0, np.int64), np.empty(0, np.uint64)), *runs))
+    ends = np.bincount(owners, minlength=n_texts).cumsum()
+    return [np.unique(own) for own in np.split(hashes[np.argsort(owners)].view(np.int64), ends)[:-1]]
+
+
 def _runs(split: SplitTexts, lengths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield each of ``lengths`` with the text and the hash of every run of that many words."""
     words, owners = split.words.hashes(), split.owners()
