@@ -34,9 +34,9 @@ class SnapshotTable:
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", rejected, key=["delivery_id"])
 
     def load(self, snapshots: DataFrame) -> None:
-        """Write the starting table, unless it has been written before."""
+        """Write the starting table without a shuffle, unless it has been written before."""
         origin = {"delivery_id": F.lit(None), "received_at": F.lit(None), "action": F.lit("kept")}
-        self.snapshots.replace(snapshots.withColumns(origin), "first-load")
+        self.snapshots.replace(snapshots.withColumns(origin), "first-load", gather=False)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Let the newest delivery of each dataset, video and day replace all stored rows of that key.

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 
 from trendlens.files import OwnFolder, create_marker, exists, list_files, literal_path, read_marker
 from trendlens.operators.joins import join_on
-from trendlens.operators.keys import window_by
-from trendlens.operators.skew import lookup_join
+from trendlens.operators.key_filter import filter_by_keys
+from trendlens.operators.keys import varied_first, window_by
 from trendlens.scratch import materialize
 
 KEY_BUCKETS = 8
@@ -84,9 +84,12 @@ class StoredTable:
         touched = {f"{_PARTITION}={value}" for (value,) in batch.select(self._partition).distinct().collect()}
         return self._filtered(self._read(touched & self._folders.keys()), batch.select(*columns), "left_semi")
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(_ROWS, conformed(rows, self._schema), label, replaced=self._folders)
+    def replace(self, rows: DataFrame, label: str, gather: bool = True) -> None:
+        """Make ``rows`` the whole table.
+
+        To ``gather`` each partition into few files shuffles all rows. Otherwise each task writes the rows that it has.
+        """
+        self._commit(_ROWS, conformed(rows, self._schema), label, replaced=self._folders, gather=gather)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows`` to a table that has no key."""
@@ -120,16 +123,22 @@ class StoredTable:
 
     def _filtered(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._hot_keys:
-            return lookup_join(rows, materialize(keys.distinct()), keys.columns, how)
+            return filter_by_keys(rows, materialize(keys.distinct()), how)
         return join_on(rows, keys, keys.columns, how)
 
-    def _commit(self, kind: str, rows: DataFrame, label: str, replaced: Collection[str] = ()) -> None:
+    def _commit(
+        self, kind: str, rows: DataFrame, label: str, replaced: Collection[str] = (), gather: bool = True
+    ) -> None:
         if self.has(label):
             return
         folder = OwnFolder(self._spark, f"{self._path}/data", kind)
         self._own_folders[folder.name] = folder
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.parquet(folder.path, mode="append", partitionBy=_PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition)
+        if gather:
+            placed = placed.hint("rebalance", _PARTITION)
+        # Rows with like keys tend to have like values, so this order makes both files and spills smaller.
+        ordered = placed.sortWithinPartitions(_PARTITION, *varied_first(*self._key))
+        ordered.write.parquet(folder.path, mode="append", partitionBy=_PARTITION)
 
         before = self._folders
         after = {partition: folders for partition, folders in before.items() if partition not in replaced}
