@@ -98,9 +98,10 @@ def channel_takedown(
     """Store and publish the snapshots, remove a channel and its videos from both, and return control totals."""
     output_dir = output_dir or scratch_path(spark, "takedown")
     table_dir, documents_dir = f"{output_dir}/snapshots", f"{output_dir}/documents"
-    snapshots, categories = read_snapshots(spark, data_dir), read_categories(spark, data_dir)
-    store_months(snapshots, table_dir)
-    publish_all(snapshots, categories, documents_dir)
+    categories = read_categories(spark, data_dir)
+    store_months(read_snapshots(spark, data_dir), table_dir)
+    # The stored rows lie in order of video, which makes the reports' shuffles smaller.
+    publish_all(read_months(spark, table_dir).drop("month"), categories, documents_dir)
     return summarise_takedown(spark, take_down(channel, table_dir, documents_dir, categories), table_dir, documents_dir)
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlens.functions.counters import or_zero
 from trendlens.functions.names import is_whole_video_id
 from trendlens.operators.joins import join_on
+from trendlens.operators.key_filter import filter_by_keys
 from trendlens.operators.skew import lookup_join
 from trendlens.plans.publishing import publish_all
 from trendlens.scratch import materialize
@@ -21,13 +23,11 @@ def take_down(channel: str, table_dir: str, documents_dir: str, categories: Data
     """
     stored = read_months(categories.sparkSession, table_dir)
     is_own = F.col("channel_title").eqNullSafe(channel)
-    videos = stored.where(is_own & is_whole_video_id("video_id")).select("video_id", F.lit(True).alias("linked"))
-    marked = lookup_join(stored, materialize(videos.distinct()), ["video_id"], "left")
-    goes = is_own | F.isnotnull("linked")
-    months = materialize(marked.groupBy(*PARTITION).agg(F.count_if(goes).alias("removed"), F.every(goes).alias("gone")))
+    videos = stored.where(is_own & is_whole_video_id("video_id")).select("video_id")
+    remaining = filter_by_keys(stored.where(~is_own), materialize(videos.distinct()), "left_anti")
+    months = materialize(_losses(stored, remaining))
     changed = months.where(F.col("removed") > 0)
     if not changed.isEmpty():
-        remaining = marked.where(~goes).drop("linked")
         datasets = months.groupBy("dataset").agg(F.sum("removed").alias("removed"), F.every("gone").alias("gone"))
         datasets = materialize(datasets.where(F.col("removed") > 0))
         publish_all(lookup_join(remaining, datasets, ["dataset"], "left_semi").drop("month"), categories, documents_dir)
@@ -42,3 +42,11 @@ def summarise_takedown(spark: SparkSession, removed: DataFrame, table_dir: str,
     documents = summarise_documents(spark, documents_dir).groupBy("dataset").agg(F.count("*").alias("documents"))
     summary = join_on(join_on(removed, months, PARTITION, "left"), documents, ["dataset"], "left")
     return summary.fillna(0, ["snapshots", "videos", "documents"])
+
+
+def _losses(stored: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Return the number of rows ``removed`` from each dataset and month, and whether all are ``gone``."""
+    before, after = (rows.groupBy(*PARTITION).count() for rows in (stored, remaining))
+    counts = join_on(before, after.withColumnRenamed("count", "kept"), PARTITION, "left")
+    removed = F.col("count") - or_zero("kept")
+    return counts.select(*PARTITION, removed.alias("removed"), F.isnull("kept").alias("gone"))

@@ -15,18 +15,19 @@ PARTITION = ["dataset", "month"]
 def store_months(snapshots: DataFrame, path: str, emptied: DataFrame | None = None) -> None:
     """Write snapshots, replacing the months that they cover and no others. Repeating a load is safe.
 
-    Rows without a day go to their dataset's null month. Rebalancing gives each month few files, and
-    splits a month that is too large for one task. Spark replaces only partitions that get a row, so each
-    dataset and month in ``emptied`` gets one that is marked ``vacant``, which readers pass over.
+    Rows without a day go to their dataset's null month. Nothing is shuffled: each task writes a file for each
+    month that it holds, with a video's rows side by side, where their texts compress well. Spark replaces only
+    partitions that get a row, so each dataset and month in ``emptied`` gets one that is marked ``vacant``, which
+    readers pass over.
     """
     rows = snapshots.withColumns({"month": month_start("day"), "vacant": F.lit(False)})
     if emptied is not None:
         rows = rows.unionByName(emptied.select(*PARTITION, F.lit(True).alias("vacant")), allowMissingColumns=True)
     (
-        rows.hint("rebalance", *PARTITION)
+        rows.sortWithinPartitions(*PARTITION, "video_id", "day")
         .write.partitionBy(*PARTITION)
         .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
+        .parquet(path, mode="overwrite", compression="zstd")
     )
 
 
